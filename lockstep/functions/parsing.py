@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.values import finite_or_null
 
-_IDENTIFIER = r"\A *+([0-9]{1,18}) *+\z"
-_NUMBER = r"\A *+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *+\z"
+_IDENTIFIER = r"\A *+[0-9]{1,18} *+\z"
+_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _MONTH_DAY_YEAR = r"\A *+([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4}) *+\z"
 
 
@@ -21,7 +21,7 @@ def parse_identifier(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign and exponent as a double; anything else is null."""
-    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
+    return finite_or_null(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
 def parse_date(text: Column, strict: bool = False) -> Column:

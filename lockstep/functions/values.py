@@ -11,20 +11,39 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def all_present(*columns: str) -> Column:
-    """Whether none of the columns is null or NaN. Infinite values count as present."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in map(quoted, columns)))
+def sum_of(terms: Sequence[str]) -> str:
+    """SQL that adds up terms in pairs, so that hundreds of them do not make a tree too deep to analyse."""
+    half = len(terms) // 2
+    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})" if half else terms[0]
 
 
-def all_finite(*columns: str) -> Column:
-    """Whether none of the columns is null, NaN or infinite. Spark orders NaN above infinity."""
-    tests = (f"{name} IS NOT NULL AND abs(double({name})) < double('Infinity')" for name in map(quoted, columns))
-    return F.expr(" AND ".join(tests))
+def once(value: Column) -> Column:
+    """The value, computed once per row in a generated method of its own. Use it in ``withColumn``.
+
+    Catalyst copies a plain projection into every filter on it, and inlines it in the scan's loop, which
+    the JVM then recompiles whenever a rare branch is first taken. A one-element explode prevents both.
+    Filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(value))
+
+
+def magnitude(columns: Sequence[str]) -> Column:
+    """One number for many columns: null if any is null or NaN, else infinite if any is, else finite.
+
+    It generates far less code than a test per column, which keeps wide scans within what the JVM compiles.
+    """
+    share = 0.5 / len(columns)
+    return F.expr(f"nanvl({sum_of([f'abs({share!r}D * {quoted(name)})' for name in columns])}, NULL)")
+
+
+def is_finite(column: str | Column) -> Column:
+    """Whether a value is neither NaN nor infinite; null for null. Spark orders NaN above infinity."""
+    return F.abs(column) < float("inf")
 
 
 def finite_or_null(value: Column) -> Column:
     """The value if it is finite, else null."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(is_finite(value), value)
 
 
 def is_label(column: str) -> Column:
@@ -39,7 +58,7 @@ def is_probability(column: str) -> Column:
 
 def is_amount(column: str) -> Column:
     """Whether a value is a usable sum of money: finite and above 0."""
-    return all_finite(column) & (F.col(column) > 0)
+    return is_finite(column) & (F.col(column) > 0)
 
 
 def month_start(column: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -29,6 +30,13 @@ class Landmark:
     curvature: float
 
 
+class Guess(NamedTuple):
+    """Weights of all terms, and the mean squared change of the log-odds from the landmark to them."""
+
+    weights: np.ndarray
+    distance: float
+
+
 class Basis:
     """Term 0 is the intercept; the others are the features that vary, centred and scaled.
 
@@ -63,8 +71,8 @@ class Basis:
         """The terms without those that follow from earlier ones."""
         return tuple(terms[place] for place in independent_columns(self._products[np.ix_(terms, terms)]))
 
-    def guess(self, terms: Terms, known: Landmark, penalty: Penalty = NO_PENALTY) -> tuple[float, np.ndarray]:
-        """Predict the best weights of the terms from a landmark, and how far from it they lie."""
+    def guess(self, terms: Terms, known: Landmark, penalty: Penalty = NO_PENALTY) -> Guess:
+        """Predict the best weights of the terms from a landmark, as if all rows had its mean curvature."""
         used = list(terms)
         weights = np.zeros(self.size)
         weights[used] = known.weights[used]
@@ -72,7 +80,7 @@ class Basis:
         gradient = known.gradient[used] + hessian @ (weights - known.weights)
         weights[used] += newton_step(weights[used], gradient, hessian[:, used], penalty)
         move = weights - known.weights
-        return move @ self._products @ move, weights[used]
+        return Guess(weights, move @ self._products @ move)
 
     def model(self, variables: Iterable[str], weights: np.ndarray) -> LogisticModel:
         """Weights of all terms as a model on the variables' own scales. Constants get weight 0."""

@@ -8,10 +8,10 @@ needs two passes.
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from lockstep.models.packed import Cell, PackedRows
 from lockstep.models.tasks import ROW_ERRORS, Probe
 
 # Bounds what one pass sends out and gets back. Further models wait for the next passes.
-MOST_HESSIAN_ENTRIES = 2_000_000
+MOST_HESSIAN_ENTRIES = 4_000_000
 
 
 class UnusableCohort(ValueError):
@@ -77,6 +77,7 @@ class Fit:
 
 class _Solution(NamedTuple):
     landmark: Landmark
+    weights: np.ndarray
     objective: float
     score: float
     converged: bool
@@ -98,51 +99,58 @@ class Fitter:
         self._metric = metric
         self._families: dict[tuple[Split, Penalty], _Family] = {}
 
-    def fit(self, requests: Sequence[Request]) -> list[Fit]:
-        """One fit per request, in the same order."""
-        if unknown := {name for request in requests for name in request.variables} - set(self.packed.features):
-            raise ValueError(f"not among the packed columns: {', '.join(sorted(unknown))}")
-        families = [self._family(request) for request in requests]
-        models = [(family, family.terms(request.variables)) for family, request in zip(families, requests)]
-        missing = [(family, terms) for family, terms in dict.fromkeys(models) if terms not in family.solved]
-        at_once = math.ceil(MOST_HESSIAN_ENTRIES / (1 + len(self.packed.features)) ** 2)
-        for wave in itertools.batched(missing, at_once):
-            self._solve(wave)
+    def fit(self, requests: Sequence[Request], before_pass: Callable[[], None] | None = None) -> list[Fit]:
+        """One fit per request, in the same order.
+
+        ``before_pass`` may call :meth:`estimate`, so that models which will be needed next ride along.
+        """
+        models = self._start(requests)
+        while any(terms in family.running for family, terms in models):
+            if before_pass:
+                before_pass()
+            self._run_pass()
         return [family.result(terms, request.variables) for (family, terms), request in zip(models, requests)]
 
-    def _family(self, request: Request) -> _Family:
-        key = (request.split, request.penalty)
-        if key not in self._families:
-            if not self.packed.has_both_labels(request.split.train):
+    def estimate(self, requests: Sequence[Request]) -> list[float] | None:
+        """Enter models for the coming passes. Return their scores so far, if all are nearly settled."""
+        models = self._start(requests)
+        if all(family.is_near(terms) for family, terms in models):
+            return [family.best[terms].score for family, terms in models]
+        return None
+
+    def _start(self, requests: Sequence[Request]) -> list[tuple[_Family, Terms]]:
+        if unknown := set().union(*(request.variables for request in requests)).difference(self.packed.features):
+            raise ValueError(f"not among the packed columns: {', '.join(sorted(unknown))}")
+        families = [(self._family(split, penalty), variables) for split, variables, penalty in requests]
+        return [(family, family.start(variables, self.tolerance)) for family, variables in families]
+
+    def _family(self, split: Split, penalty: Penalty) -> _Family:
+        if (family := self._families.get((split, penalty))) is None:
+            if not self.packed.has_both_labels(split.train):
                 raise UnusableCohort("the train rows do not have both labels")
-            self._families[key] = _Family(self.packed, request.split, request.penalty, self._metric)
-        return self._families[key]
-
-    def _solve(self, models: Sequence[tuple[_Family, Terms]]) -> None:
-        running: dict[_Family, dict[Terms, Descent]] = defaultdict(dict)
-        for family, terms in models:
-            running[family][terms] = family.begin(terms, self.tolerance)
-        best: dict[_Family, dict[Terms, _Solution]] = defaultdict(dict)
-        while running:
-            probes = {family: family.probes(descents) for family, descents in running.items()}
-            sums = self.packed.measure(list(itertools.chain.from_iterable(probes.values())))
-            self.passes += 1
-            for family, descents in running.items():
-                best[family].update(family.advance(descents, probes[family], sums))
-            running = {
-                family: unfinished
-                for family, descents in running.items()
-                if (unfinished := {terms: descent for terms, descent in descents.items() if not descent.done})
-            }
-        for family, solutions in best.items():
-            family.solved.update(solutions)
+            family = self._families[split, penalty] = _Family(self.packed, split, penalty, self._metric)
+        return family
+
+    def _run_pass(self) -> None:
+        room = math.ceil(MOST_HESSIAN_ENTRIES / (1 + len(self.packed.features)) ** 2)
+        aboard = {}
+        for family in self._families.values():
+            if models := list(itertools.islice(family.running, room)):
+                aboard[family] = models, family.probes(models)
+                room -= len(models)
+        sums = self.packed.measure([probe for _, probes in aboard.values() for probe in probes])
+        self.passes += 1
+        for family, (models, probes) in aboard.items():
+            family.advance(models, probes, sums)
 
 
 class _Family:
     """The models that share a split and a penalty."""
 
     def __init__(self, packed: PackedRows, split: Split, penalty: Penalty, metric: str):
-        self.solved: dict[Terms, _Solution] = {}
+        self.running: dict[Terms, Descent] = {}
+        self.best: dict[Terms, _Solution] = {}
+        self._terms_of: dict[tuple[str, ...], Terms] = {}
         self._basis = Basis(packed.features, packed.moments(split.train))
         self._penalty = penalty
         self._metric = metric
@@ -150,57 +158,70 @@ class _Family:
         self._groups = [packed.names(group) for group in split.test_groups]
         self._group_weights = [packed.weight(group) for group in split.test_groups]
 
-    def terms(self, variables: Sequence[str]) -> Terms:
-        terms = self._basis.terms(variables)
-        return terms if self._penalty.strength else self._basis.independent(terms)
-
-    def begin(self, terms: Terms, tolerance: float) -> Descent:
-        """Start a model from the closest of the fitted models that differ from it by one term."""
-        basis, penalty = self._basis, self._penalty
-        flips = (tuple(sorted(set(terms) ^ {term})) for term in range(1, basis.size))
-        landmarks = [basis.intercept_only, *(self.solved[near].landmark for near in flips if near in self.solved)]
-        guesses = [basis.guess(terms, landmark, penalty) for landmark in landmarks]
-        _, closest = min(guesses, key=lambda guess: guess[0])
-        safe = basis.intercept_only.weights[list(terms)]
-        return Descent(safe, basis.intercept_only_loss, guesses[0][1] - safe, closest, penalty, tolerance)
-
-    def probes(self, descents: Mapping[Terms, Descent]) -> list[Probe]:
+    def start(self, variables: Sequence[str], tolerance: float) -> Terms:
+        """The terms of a list's model, which is set going unless it has been before."""
+        basis, variables = self._basis, tuple(variables)
+        if variables not in self._terms_of:
+            terms = basis.terms(variables)
+            self._terms_of[variables] = terms if self._penalty.strength else basis.independent(terms)
+        terms = self._terms_of[variables]
+        if terms not in self.best and terms not in self.running:
+            self.running[terms] = self._descent(terms, tolerance)
+        return terms
+
+    def is_near(self, terms: Terms) -> bool:
+        """Whether a model is finished or has only a short way left."""
+        return terms in self.best and (terms not in self.running or self.running[terms].is_near)
+
+    def probes(self, models: Sequence[Terms]) -> list[Probe]:
         """What the next pass must measure: the curve on the train rows, then each test group's error."""
-        used = np.zeros((len(descents), self._basis.size), dtype=bool)
-        for row, terms in zip(used, descents):
+        used = np.zeros((len(models), self._basis.size), dtype=bool)
+        for row, terms in zip(used, models):
             row[list(terms)] = True
         weights = np.zeros(used.shape)
-        weights[used] = np.concatenate([descent.trial for descent in descents.values()])
+        weights[used] = np.concatenate([self.running[terms].trial for terms in models])
         errors = [self._basis.error_probe(cells, weights, self._metric) for cells in self._groups]
         return [self._basis.curve_probe(self._train, weights, used), *errors]
 
-    def advance(
-        self, descents: Mapping[Terms, Descent], probes: Sequence[Probe], sums: Mapping[Probe, np.ndarray]
-    ) -> dict[Terms, _Solution]:
-        """Report a pass to its models, and return the new best points."""
+    def advance(self, models: Sequence[Terms], probes: Sequence[Probe], sums: Mapping[Probe, np.ndarray]) -> None:
+        """Report a pass to its models, and note their new best points."""
         curve_probe, *error_probes = probes
         curve = curve_probe.read(sums[curve_probe] / self._train_weight)
-        weights, improved = curve_probe.weights.copy(), []
-        for row, (terms, descent) in enumerate(descents.items()):
-            used = list(terms)
+        nudges, improved = np.zeros_like(curve_probe.weights), []
+        for row, terms in enumerate(models):
+            descent, used = self.running[terms], list(terms)
             if descent.report(curve.loss[row], curve.gradient[row, used], curve.hessian[row, used][:, used]):
-                weights[row, used] = descent.weights
+                nudges[row, used] = descent.last_step
                 improved.append((row, terms, descent))
+            if descent.done:
+                del self.running[terms]
 
-        # A converged model has taken one more tiny step; the error's slope carries its score along.
-        nudges = weights - curve_probe.weights
+        # A short last step need not be measured: the error's slope carries the score along.
         errors = [probe.read(sums[probe] / total, nudges) for probe, total in zip(error_probes, self._group_weights)]
-        scores = np.abs(errors).mean(axis=0) if errors else np.full(len(weights), np.nan)
-        return {
-            terms: _Solution(
-                Landmark(weights[row], curve.gradient[row], curve.hessian[row, 0, 0]),
-                float(descent.objective),
-                float(scores[row]),
-                descent.converged,
-            )
-            for row, terms, descent in improved
-        }
+        scores = np.abs(errors).mean(axis=0) if errors else np.full(len(models), np.nan)
+        for row, terms, descent in improved:
+            measured = Landmark(curve_probe.weights[row], curve.gradient[row].copy(), curve.hessian[row, 0, 0])
+            weights = measured.weights + nudges[row]
+            self.best[terms] = _Solution(measured, weights, descent.objective, scores[row], descent.converged)
 
     def result(self, terms: Terms, variables: Sequence[str]) -> Fit:
-        landmark, objective, score, converged = self.solved[terms]
-        return Fit(self._basis.model(variables, landmark.weights), objective, score, converged)
+        best = self.best[terms]
+        return Fit(self._basis.model(variables, best.weights), float(best.objective), float(best.score), best.converged)
+
+    def _descent(self, terms: Terms, tolerance: float) -> Descent:
+        """Begin at the guess from the closest known model one term away, with the intercept to fall back on."""
+        basis, used = self._basis, list(terms)
+        flips = (_flip(terms, term) for term in range(1, basis.size))
+        landmarks = [basis.intercept_only, *(self.best[near].landmark for near in flips if self.is_near(near))]
+        guesses = [basis.guess(terms, landmark, self._penalty) for landmark in landmarks]
+        safe, closest = basis.intercept_only.weights[used], min(guesses, key=lambda guess: guess.distance)
+        first_step = guesses[0].weights[used] - safe
+        return Descent(safe, basis.intercept_only_loss, first_step, closest.weights[used], self._penalty, tolerance)
+
+
+def _flip(terms: Terms, term: int) -> Terms:
+    """The terms with one added or dropped."""
+    place = bisect.bisect_left(terms, term)
+    if terms[place : place + 1] == (term,):
+        return terms[:place] + terms[place + 1 :]
+    return (*terms[:place], term, *terms[place:])

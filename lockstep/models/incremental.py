@@ -66,7 +66,7 @@ class RunningModel:
         tilt = basis.scaled_gradient(correction)
 
         safe = basis.intercept_only.weights
-        _, first = basis.guess(tuple(range(basis.size)), basis.intercept_only, FAINT_RIDGE)
+        first = basis.guess(tuple(range(basis.size)), basis.intercept_only, FAINT_RIDGE).weights
         guess = basis.weights(self.model) if self.model else first
         descent = Descent(safe, basis.intercept_only_loss + tilt @ safe / total, first - safe, guess, FAINT_RIDGE)
         missed = np.zeros(basis.size)
@@ -78,7 +78,7 @@ class RunningModel:
             loss, gradient = new.loss + old.loss + tilt @ trial, new.gradient + old.gradient + tilt
             if descent.report(loss / total, gradient / total, (new.hessian + old.hessian) / total):
                 missed = new.gradient - _normal_curve(basis, fresh, trial).gradient
-        model = basis.model(batch.features, descent.weights)
+        model = basis.model(batch.features, descent.weights + descent.last_step)
         return RunningModel(merged, correction + basis.unscaled_gradient(missed), model)
 
     def to_document(self) -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions import losses
-from lockstep.functions.values import as_vector, quoted
+from lockstep.functions.values import as_vector, quoted, sum_of
 from lockstep.models.tasks import probabilities
 
 INTERCEPT = "intercept"
@@ -30,7 +30,7 @@ class LogisticModel:
 
     def log_odds(self) -> Column:
         products = (f"{float(weight)!r}D * double({quoted(name)})" for name, weight in self.weights.items())
-        return F.expr(" + ".join([f"{float(self.intercept)!r}D", *products]))
+        return F.expr(sum_of([f"{float(self.intercept)!r}D", *products]))
 
     def probability(self) -> Column:
         """The chance of label 1."""

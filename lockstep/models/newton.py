@@ -8,6 +8,8 @@ import numpy as np
 
 # A step this short, in standard deviations, leaves an error of about its square once it is taken.
 TOLERANCE = 2e-5
+# A step this short foretells the finished model well enough to plan the next fits by it.
+NEAR = 0.05
 # A step that promises less than this has nothing to gain: the rows are separable.
 NO_GAIN = 1e-14
 # How much a mean loss may rise through the order of additions alone.
@@ -82,6 +84,10 @@ class Descent:
 
     It starts from a safe point, with that point's objective and Newton step, and first tries a guess
     that may be much closer. Whenever a trial is worse than the best point, it falls back towards it.
+
+    Attributes:
+        weights: the best point measured so far, and ``objective`` its mean loss plus penalty.
+        is_near: whether the Newton step from there is short enough to be trusted without measuring it.
     """
 
     def __init__(
@@ -96,14 +102,18 @@ class Descent:
         self.weights = weights
         self.objective = objective
         self.trial = guess
-        self.converged = False
-        self.done = False
+        self.is_near = self.converged = self.done = False
         self._step = step
         self._stride = 2.0
         self._penalty = penalty
         self._tolerance = tolerance
         self._passes = 0
 
+    @property
+    def last_step(self) -> np.ndarray:
+        """What is known to be missing from ``weights``."""
+        return self._step * self.is_near
+
     def report(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> bool:
         """Take the mean loss and its derivatives at ``trial``; return whether that is the new best point."""
         self._passes += 1
@@ -120,11 +130,12 @@ class Descent:
 
     def _aim(self, gradient: np.ndarray, hessian: np.ndarray) -> None:
         step = newton_step(self.weights, gradient, hessian, self._penalty)
-        length = np.linalg.norm(step)
+        length = float(np.linalg.norm(step))
         gain = self._penalty.of(self.weights) - self._penalty.of(self.weights + step)
         gain -= step @ (gradient + hessian @ step / 2)
+        self.is_near = length <= max(NEAR, self._tolerance)
         if length <= self._tolerance:
-            self.weights, self.objective = self.weights + step, self.objective - gain
+            self.objective -= gain
             self.done = self.converged = True
         elif gain < NO_GAIN:
             self.done = True
@@ -133,4 +144,4 @@ class Descent:
             repeats = np.linalg.norm(step - self._step) < length / 5
             reach = 4 + 2 * np.linalg.norm(self.weights)
             self._stride = min(self._stride * 4 if repeats else 1.0, reach / length)
-            self._step = step
+        self._step = step

@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(tasks)
 FAN_IN = 64
 # A task needs some rows to be worth starting, and its blocks should fit in memory with ease.
 LEAST_TASK_ROWS = 8192
-MOST_TASK_BYTES = 256 * 2**20
+MOST_TASK_VALUES = 64_000_000
 
 Cell = Row
 
@@ -137,7 +137,7 @@ class PackedRows:
         """
         rows = self.count(self.cells())
         cores = self._blocks.sparkSession.sparkContext.defaultParallelism
-        wanted = math.ceil(max(min(cores, rows / LEAST_TASK_ROWS), rows * self._width * 8 / MOST_TASK_BYTES))
+        wanted = math.ceil(max(min(cores, rows / LEAST_TASK_ROWS), rows * self._width / MOST_TASK_VALUES))
         if rows == 0 or wanted / 2 < self._partitions <= wanted * 2:
             return
         before = self._blocks

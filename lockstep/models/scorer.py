@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from lockstep.study import TEST, TRAIN, Study
 # the pass-through columns. It returns one row of ``model_no`` and ``score`` per model; lower is better.
 Evaluator = Callable[[DataFrame], DataFrame]
 Metric = str | Evaluator
+Wanted = Sequence[tuple[Split, Sequence[str]]]
 
 _MONTH = "metric_month"
 
@@ -99,16 +101,23 @@ class CohortScorer:
             raise UnusableCohort(fault)
         return self.packed.count(split.train), self.packed.count(split.test)
 
-    def fit(self, wanted: Sequence[tuple[Split, Sequence[str]]]) -> list[Fit]:
-        """Fit and score each pair of a split and a subset, all in the same passes."""
+    def fit(self, wanted: Wanted, before_pass: Callable[[], None] | None = None) -> list[Fit]:
+        """Fit and score each pair of a split and a subset, all in the same passes.
+
+        With a built-in metric, ``before_pass`` is called before each pass and may use :meth:`estimate`.
+        """
         if not self._evaluator:
-            return self.fitter.fit([Request(split, variables, self.penalty) for split, variables in wanted])
+            return self.fitter.fit([Request(*pair, self.penalty) for pair in wanted], before_pass)
         fits = self.fitter.fit([Request(Split(split.train), variables, self.penalty) for split, variables in wanted])
         scores = self._evaluate([(split, fit.model) for (split, _), fit in zip(wanted, fits)])
-        return [Fit(fit.model, fit.objective, score, fit.converged) for fit, score in zip(fits, scores)]
+        return [replace(fit, score=score) for fit, score in zip(fits, scores)]
+
+    def score(self, wanted: Wanted, before_pass: Callable[[], None] | None = None) -> list[float]:
+        return [fit.score for fit in self.fit(wanted, before_pass)]
 
-    def score(self, wanted: Sequence[tuple[Split, Sequence[str]]]) -> list[float]:
-        return [fit.score for fit in self.fit(wanted)]
+    def estimate(self, wanted: Wanted) -> list[float] | None:
+        """Enter subsets for the coming passes. Return their scores so far, if all are nearly settled."""
+        return self.fitter.estimate([Request(*pair, self.penalty) for pair in wanted])
 
     def _split_of(self, cells: Sequence[Cell], test: str) -> Split:
         groups = defaultdict(list)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,8 +25,8 @@ BLOCK_SCHEMA = "key string, numbers binary"
 
 # Rows worked on at once: few enough for a models-by-rows array to stay in the processor's cache.
 BLOCK_ROWS = 1024
-# Rows gathered before they are sorted into cells, so that rare cells still get sizeable blocks.
-PACKING_ROWS = 65_536
+# What a task may hold back while it waits for the blocks of rare cells to fill.
+MOST_WAITING_VALUES = 8_000_000
 # exp() overflows a little above this.
 LARGEST_LOG_ODDS = 700.0
 
@@ -35,10 +35,10 @@ Keyed = Iterator[tuple[str, np.ndarray]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def decode(batches: Batches) -> Keyed:
+def decode(batches: Batches, dtype: type = np.float64) -> Keyed:
     for batch in batches:
         for key, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
-            yield key, np.frombuffer(numbers.as_buffer())
+            yield key, np.frombuffer(numbers.as_buffer(), dtype)
 
 
 def encode(items: Iterable[tuple[str, np.ndarray]]) -> pa.RecordBatch:
@@ -63,17 +63,23 @@ def summarise(read: Callable[[Batches], Keyed], merge: Merge, batches: Batches)
 
 def pack(n_keys: int, batches: Batches) -> Batches:
     """Turn rows, whose first ``n_keys`` columns name their cell, into blocks."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= PACKING_ROWS:
-            yield encode(_cut_blocks(pa.concat_batches(held), n_keys))
-            held = []
-    if sum(map(len, held)):
-        yield encode(_cut_blocks(pa.concat_batches(held), n_keys))
-
-
-def _cut_blocks(rows: pa.RecordBatch, n_keys: int) -> Keyed:
+    waiting: dict[str, np.ndarray] = {}
+    for batch in filter(len, batches):
+        blocks = []
+        for cell, values in _by_cell(batch, n_keys):
+            if cell in waiting:
+                values = np.hstack([waiting.pop(cell), values])
+            *full, rest = np.hsplit(values, range(BLOCK_ROWS, values.shape[1], BLOCK_ROWS))
+            blocks += [(cell, block) for block in full]
+            waiting[cell] = rest.copy()
+        if sum(rest.size for rest in waiting.values()) > MOST_WAITING_VALUES:
+            blocks += waiting.items()
+            waiting = {}
+        yield encode((cell, _squeeze(block)) for cell, block in blocks)
+    yield encode((cell, _squeeze(block)) for cell, block in waiting.items())
+
+
+def _by_cell(rows: pa.RecordBatch, n_keys: int) -> Keyed:
     keys = rows.columns[:n_keys]
     values = np.stack([column.to_numpy() for column in rows.columns[n_keys:]])
     cell = np.zeros(len(rows), dtype=np.int64)
@@ -82,15 +88,34 @@ def _cut_blocks(rows: pa.RecordBatch, n_keys: int) -> Keyed:
         _, cell = np.unique(cell * len(rows) + codes, return_inverse=True)
     order = np.argsort(cell, kind="stable")
     for members in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
-        name = json.dumps([key[members[0]].as_py() for key in keys])
-        for piece in np.array_split(members, -(-len(members) // BLOCK_ROWS)):
-            yield name, values.take(piece, axis=1)
+        yield json.dumps([key[members[0]].as_py() for key in keys]), values.take(members, axis=1)
+
+
+def _squeeze(block: np.ndarray) -> np.ndarray:
+    """A block as stored: a byte per value for flags and small counts, and a double only for the rest.
+
+    The bytes are the wide columns, the narrow ones, and last a mark for each column that says which it is.
+    """
+    as_bytes = np.clip(block, 0, 255).astype(np.uint8)
+    narrow = (as_bytes == block).all(axis=1)
+    return np.concatenate([part.ravel().view(np.uint8) for part in (block[~narrow], as_bytes[narrow], narrow)])
+
+
+def _expand(stored: np.ndarray, width: int) -> np.ndarray:
+    narrow = stored[-width:].view(bool)
+    n_narrow = np.count_nonzero(narrow)
+    rows = (len(stored) - width) // (8 * width - 7 * n_narrow)
+    boundary = 8 * rows * (width - n_narrow)
+    block = np.empty((width, rows))
+    block[~narrow] = stored[:boundary].view(np.float64).reshape(-1, rows)
+    block[narrow] = stored[boundary:-width].reshape(-1, rows)
+    return block
 
 
 def block_moments(width: int, batches: Batches) -> Keyed:
     """The moments of each block's features and label, keyed by its cell."""
-    for cell, numbers in decode(batches):
-        block = numbers.reshape(width, -1)
+    for cell, stored in decode(batches, np.uint8):
+        block = _expand(stored, width)
         yield cell, Moments.of(block[:-1], block[-1]).to_vector()
 
 
@@ -224,23 +249,23 @@ def _pair_products(terms: np.ndarray) -> np.ndarray:
 def measure_probes(width: int, probes: Sequence[Probe], batches: Batches) -> Keyed:
     """Every probe's sums over the blocks of its cells, keyed by the probe's position."""
     for batch in batches:
-        blocks = defaultdict(list)
-        for cell, numbers in decode([batch]):
-            blocks[cell].append(numbers.reshape(width, -1))
+        by_cell = defaultdict(list)
+        for cell, stored in decode([batch], np.uint8):
+            by_cell[cell].append(stored)
         for position, probe in enumerate(probes):
-            for block in _join_small_blocks(blocks, probe.cells):
+            blocks = (_expand(stored, width) for cell in probe.cells for stored in by_cell[cell])
+            for block in _join_small_blocks(blocks):
                 yield str(position), probe.measure(block)
 
 
-def _join_small_blocks(blocks: Mapping[str, list[np.ndarray]], cells: Sequence[str]) -> Iterator[np.ndarray]:
+def _join_small_blocks(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, rows = [], 0
-    for cell in cells:
-        for block in blocks.get(cell, ()):
-            held.append(block)
-            rows += block.shape[1]
-            if 2 * rows >= BLOCK_ROWS:
-                yield block if len(held) == 1 else np.hstack(held)
-                held, rows = [], 0
+    for block in blocks:
+        held.append(block)
+        rows += block.shape[1]
+        if 2 * rows >= BLOCK_ROWS:
+            yield block if len(held) == 1 else np.hstack(held)
+            held, rows = [], 0
     if held:
         yield np.hstack(held)
 

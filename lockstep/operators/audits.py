@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.functions.values import all_finite, all_present, is_label, month_start, quoted
-from lockstep.operators.cohorts import in_any_period, split_by_period, usable_rows
+from lockstep.functions.values import as_vector, is_finite, is_label, month_start, once, quoted
+from lockstep.operators.cohorts import MAGNITUDE, in_any_period, split_by_period, usable_rows, with_magnitude
 from lockstep.operators.segments import Segments, memberships, split_by_segment
 from lockstep.sources.tables import small_table
 from lockstep.study import TEST, TRAIN, Study
@@ -15,15 +15,10 @@ _SKETCH_BITS = 14
 
 def check_segments(source: DataFrame, study: Study, segments: Segments) -> DataFrame:
     """For every segment and cohort, empty ones included: its rows by fault, and a verdict."""
-    flags = source.select(
-        "*",
-        all_present(*study.candidates).alias("is_complete"),
-        all_finite(*study.candidates).alias("is_finite"),
-        is_label(study.label).alias("is_labelled"),
-    )
-    complete, finite, labelled = F.col("is_complete"), F.col("is_finite"), F.col("is_labelled")
+    rows = split_by_period(with_magnitude(source, study), study)
+    complete, finite, labelled = F.col(MAGNITUDE).isNotNull(), is_finite(MAGNITUDE), is_label(study.label)
     conditions = {
-        "n_rows": complete.isNotNull(),
+        "n_rows": F.col("is_row"),
         "n_complete": complete,
         "n_infinite": complete & ~finite,
         "n_bad_label": complete & ~labelled,
@@ -33,8 +28,8 @@ def check_segments(source: DataFrame, study: Study, segments: Segments) -> DataF
     pairs = [(segment, cohort) for segment in segments for cohort in study.periods]
     placeholders = small_table(source.sparkSession, pairs, "segment_name string, cohort string")
     counts = (
-        split_by_segment(split_by_period(flags, study), segments)
-        .select("segment_name", "cohort", "is_complete", "is_finite", "is_labelled", study.label)
+        split_by_segment(rows, segments)
+        .select("segment_name", "cohort", MAGNITUDE, study.label, F.lit(True).alias("is_row"))
         .unionByName(placeholders, allowMissingColumns=True)
         .groupBy("segment_name", "cohort")
         .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
@@ -107,28 +102,25 @@ def period_overlap(source: DataFrame, study: Study, by: str) -> DataFrame:
 def repeated_keys(source: DataFrame, study: Study, loaded_at: str) -> DataFrame:
     """The loan-and-day keys with several rows: their distinct versions and loads, and whether labels clash.
 
-    A version is a combination of label and candidates. It is shuffled as a 128-bit fingerprint instead of
-    as dozens of columns.
+    The keys alone show which rows need a closer look. A version is a combination of label and candidates,
+    and is shuffled as a 128-bit fingerprint instead of as dozens of columns.
     """
     keys = [study.entity, study.date]
-    names = [quoted(name) for name in (study.label, *study.candidates)]
-    # Spark's hash skips nulls, so each value is followed by whether it is null.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in names)
-    versions = source.select(*keys, loaded_at, study.label, F.expr(f"struct({values})").alias("version")).select(
-        *keys,
-        loaded_at,
-        study.label,
-        F.xxhash64(F.lit(1), "version").alias("high_bits"),
-        F.xxhash64(F.lit(2), "version").alias("low_bits"),
+    compared = (study.label, *study.candidates)
+    # Spark's hash skips nulls, so their places are hashed as well.
+    gaps = F.expr(f"array({', '.join(f'{quoted(name)} IS NULL' for name in compared)})")
+    versions = source.withColumn("version", once(F.struct(as_vector(compared), gaps))).withColumns(
+        {name: F.xxhash64(F.lit(name), "version") for name in ("high_bits", "low_bits")}
     )
+    repeated = source.groupBy(*keys).count().where("count > 1")
     label = F.col(study.label)
     return (
-        versions.groupBy(*keys)
+        versions.join(repeated, keys, "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("high_bits", "low_bits").alias("n_versions"),
             F.count_distinct(loaded_at).alias("n_loads"),
             (F.bool_or(label.eqNullSafe(0)) & F.bool_or(label.eqNullSafe(1))).alias("label_conflict"),
         )
-        .where("n_rows > 1")
     )

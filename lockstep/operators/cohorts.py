@@ -7,18 +7,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.functions.values import all_finite, all_present, is_label
+from lockstep.functions.values import is_finite, is_label, magnitude, once
 from lockstep.study import Study
 
+MAGNITUDE = "_magnitude"
+
 
 def in_any_period(study: Study) -> Column:
     """Whether a row's day belongs to at least one cohort."""
     return reduce(operator.or_, (period.contains(study.date) for period in study.periods.values()))
 
 
-def is_usable(study: Study) -> Column:
-    """Whether a model can learn from a row: its label is 0 or 1 and every candidate is finite."""
-    return is_label(study.label) & all_finite(*study.candidates)
+def with_magnitude(rows: DataFrame, study: Study) -> DataFrame:
+    """Add the candidates' :data:`MAGNITUDE`: null in an incomplete row, and finite if they all are."""
+    return rows.withColumn(MAGNITUDE, once(magnitude(study.candidates)))
 
 
 def fold_of_loan(study: Study, folds: int) -> Column:
@@ -46,12 +48,13 @@ def complete_rows(source: DataFrame, study: Study) -> DataFrame:
 
     The rule covers all candidates, not just those of one model, so every subset meets the same rows.
     """
-    return segment_rows(source, study).where(all_present(*study.candidates))
+    return with_magnitude(segment_rows(source, study), study).where(F.col(MAGNITUDE).isNotNull()).drop(MAGNITUDE)
 
 
 def usable_rows(source: DataFrame, study: Study) -> DataFrame:
-    """The segment's rows that a model can learn from, whatever their day."""
-    return segment_rows(source, study).where(is_usable(study))
+    """The segment's rows that a model can learn from: the label is 0 or 1 and every candidate is finite."""
+    labelled = segment_rows(source, study).where(is_label(study.label))
+    return with_magnitude(labelled, study).where(is_finite(MAGNITUDE)).drop(MAGNITUDE)
 
 
 def split_by_period(rows: DataFrame, study: Study) -> DataFrame:
@@ -70,19 +73,20 @@ def usable_cohorts(source: DataFrame, study: Study) -> DataFrame:
 
 def cohort_names(source: DataFrame, study: Study) -> DataFrame:
     """One row per cohort, for reports that also list the empty ones."""
-    return source.sparkSession.range(1).select(F.explode(F.lit(list(study.periods))).alias("cohort"))
+    return source.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(study.periods))).alias("cohort"))
 
 
 def count_funnel(source: DataFrame, study: Study) -> DataFrame:
     """Per cohort, the rows left after the period, the segment, completeness, usability and label 1."""
     reached = (
         F.when(~F.expr(study.segment).eqNullSafe(True), 0)
-        .when(~all_present(*study.candidates), 1)
-        .when(~is_usable(study), 2)
-        .when(F.col(study.label) != 1, 3)
+        .when(F.col(MAGNITUDE).isNull(), 1)
+        .when(~(is_label(study.label) & is_finite(MAGNITUDE)), 2)
+        .when(F.col(study.label) == 0, 3)
         .otherwise(4)
     )
-    daily = source.where(in_any_period(study)).groupBy(study.date, reached.alias("reached")).count()
+    rows = with_magnitude(source.where(in_any_period(study)), study)
+    daily = rows.groupBy(F.col(study.date).cast("date").alias(study.date), reached.alias("reached")).count()
     counts = split_by_period(daily, study).unionByName(cohort_names(source, study), allowMissingColumns=True)
     stages = ("n_period", "n_segment", "n_complete", "n_usable", "n_closed")
     return counts.groupBy("cohort").agg(
@@ -91,12 +95,9 @@ def count_funnel(source: DataFrame, study: Study) -> DataFrame:
 
 
 def preview(rows: DataFrame, study: Study, columns: Sequence[str], size: int = 5) -> DataFrame:
-    """The first rows of each cohort in the order of ``columns``, beside the size of the whole cohort."""
+    """A few rows of each cohort, whichever are found first, beside the size of the whole cohort."""
     heads = [
-        rows.where(period.contains(study.date))
-        .select(F.lit(name).alias("cohort"), *columns)
-        .orderBy(*columns)
-        .limit(size)
+        rows.where(period.contains(study.date)).select(F.lit(name).alias("cohort"), *columns).limit(size)
         for name, period in study.periods.items()
     ]
     sizes = split_by_period(rows, study).groupBy("cohort").agg(F.count("*").alias("cohort_rows"))

@@ -31,7 +31,9 @@ def subset_scores(
         return [] if scorer.fault(split) else scorer.score([(split, subset) for subset in subsets])
 
 
-def compare_lists(source: DataFrame, study: Study, lists: Mapping[int, Subset], metric: Metric = "log_loss") -> DataFrame:
+def compare_lists(
+    source: DataFrame, study: Study, lists: Mapping[int, Subset], metric: Metric = "log_loss"
+) -> DataFrame:
     """The score of every numbered list."""
     scores = subset_scores(source, study, list(lists.values()), metric)
     rows = [(list_id, subset, len(subset), score) for (list_id, subset), score in zip(lists.items(), scores)]
@@ -51,7 +53,9 @@ def compare_variants(
     return small_table(source.sparkSession, rows, "variant string, n_train bigint, n_test bigint, score double")
 
 
-def compare_neighbours(source: DataFrame, study: Study, current: Iterable[str], metric: Metric = "log_loss") -> DataFrame:
+def compare_neighbours(
+    source: DataFrame, study: Study, current: Iterable[str], metric: Metric = "log_loss"
+) -> DataFrame:
     """Score a subset (number 0) and each add or drop, and mark the best. Staying put wins a tie."""
     space = SubsetSpace(study.candidates)
     current = space.subset(current)
@@ -77,7 +81,8 @@ def compare_unseen_neighbours(
     ]
     scores = subset_scores(source, study, [move.variables for move in moves], metric)
     rows = [(move.feature, move.action, move.variables, score) for move, score in zip(moves, scores)]
-    return small_table(source.sparkSession, rows, "feature string, action string, variables array<string>, score double")
+    schema = "feature string, action string, variables array<string>, score double"
+    return small_table(source.sparkSession, rows, schema)
 
 
 def estimate_neighbours(source: DataFrame, study: Study, current: Iterable[str], tolerance: float = 0.02) -> DataFrame:
@@ -101,7 +106,9 @@ def estimate_neighbours(source: DataFrame, study: Study, current: Iterable[str],
     return small_table(source.sparkSession, rows, schema)
 
 
-def compare_all_subsets(source: DataFrame, study: Study, shortlist: Sequence[str], metric: Metric = "log_loss") -> DataFrame:
+def compare_all_subsets(
+    source: DataFrame, study: Study, shortlist: Sequence[str], metric: Metric = "log_loss"
+) -> DataFrame:
     """Score every subset of a shortlist, and mark the best of each size. Bit n of ``mask`` is its nth column."""
     if len(shortlist) > LONGEST_SHORTLIST:
         raise ValueError(f"{len(shortlist)} columns have too many subsets to try; search them instead")

@@ -52,7 +52,9 @@ def climb(
     return trace_table(source.sparkSession, search.path)
 
 
-def climb_from_many_starts(source: DataFrame, study: Study, seeds: Sequence[int], metric: Metric = "log_loss") -> DataFrame:
+def climb_from_many_starts(
+    source: DataFrame, study: Study, seeds: Sequence[int], metric: Metric = "log_loss"
+) -> DataFrame:
     """Where a climb ends from each seed's random start, with the best end marked. Paths that meet share fits."""
     space = SubsetSpace(study.candidates)
     climbs = [Climb(space, space.random_subset(seed)) for seed in seeds]
@@ -114,7 +116,8 @@ def climb_with_holdout(source: DataFrame, study: Study, start: Sequence[str], me
         else:
             later = scorer.score([(untouched, step.variables) for step in search.path])
     rows = [(number, step.variables, step.score, later[number]) for number, step in enumerate(search.path)]
-    return small_table(source.sparkSession, rows, "step int, variables array<string>, score double, holdout_score double")
+    schema = "step int, variables array<string>, score double, holdout_score double"
+    return small_table(source.sparkSession, rows, schema)
 
 
 def selection_frequency(

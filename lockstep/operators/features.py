@@ -22,6 +22,13 @@ def join_features(observations: DataFrame, records: DataFrame, study: Study, col
     return by_day.join(records.select(*keys, *columns), keys)
 
 
+def require_unique_keys(records: DataFrame, keys: Sequence[str]) -> None:
+    """Fail if a key has several records, since a join would multiply its observations."""
+    if repeated := records.groupBy(*keys).count().where("count > 1").first():
+        *key, count = repeated
+        raise ValueError(f"the new features have {count} records for {', '.join(map(str, key))}")
+
+
 def join_coverage(observations: DataFrame, records: DataFrame, study: Study) -> DataFrame:
     """Per month, what :func:`join_features` would lose or multiply. It counts per key and forms no pairs."""
     keys = [study.entity, study.date]

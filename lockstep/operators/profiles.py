@@ -1,17 +1,19 @@
 """What the candidate columns look like: alone, against each other and over time."""
 
 import itertools
+import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.functions.values import all_finite, as_vector, finite_or_null, is_label, quoted, text_array
+from lockstep.functions.values import as_vector, finite_or_null, is_finite, is_label, quoted, text_array
 from lockstep.models.basis import independent_columns
 from lockstep.models.moments import Moments
 from lockstep.models.packed import PackedRows
-from lockstep.operators.cohorts import split_by_period
+from lockstep.operators.cohorts import MAGNITUDE, split_by_period, with_magnitude
 from lockstep.operators.ranks import auc, with_ranks
 from lockstep.sources.tables import small_table
 from lockstep.study import TRAIN, Study
@@ -20,14 +22,20 @@ from lockstep.study import TRAIN, Study
 COLLINEAR_SHARE = 1e-6
 # The least share that the stability index credits to a bin, so that an empty bin stays finite.
 LEAST_BIN_SHARE = 1e-4
+SKETCHES_PER_MERGE = 64
 
 
 def missing_values(source: DataFrame, study: Study) -> DataFrame:
     """Per cohort and candidate: its nulls, NaNs and infinities, and the rows whose only gap it is."""
-    gaps = " + ".join(f"int({name} IS NULL OR isnan({name}))" for name in map(quoted, study.candidates))
-    faulty_rows = split_by_period(source.where(~all_finite(*study.candidates)), study).withColumn("gaps", F.expr(gaps))
+    faulty_rows = split_by_period(with_magnitude(source, study).where(finite_or_null(F.col(MAGNITUDE)).isNull()), study)
+    gaps = F.size(F.filter("values", lambda cell: cell.isNull() | F.isnan(cell)))
     value = F.col("value")
-    faults = _unpivot(faulty_rows, study, "cohort", "gaps").where(finite_or_null(value).isNull())
+    faults = (
+        faulty_rows.select("cohort", as_vector(study.candidates).alias("values"))
+        .withColumn("gaps", gaps)
+        .select("cohort", "gaps", F.posexplode("values").alias("position", "value"))
+        .where(finite_or_null(value).isNull())
+    )
     pairs = [(cohort, 0, position, 0.0) for cohort in study.periods for position in range(len(study.candidates))]
     faultless = small_table(source.sparkSession, pairs, "cohort string, gaps int, position int, value double")
     counts = (
@@ -48,7 +56,7 @@ def summaries(rows: DataFrame, study: Study, by: str) -> DataFrame:
     constant = F.min("value") == F.max("value")
     stats = (
         _unpivot(rows, study, by)
-        .where(all_finite("value"))
+        .where(is_finite("value"))
         .groupBy(by, "position")
         .agg(
             F.count("*").alias("n_values"),
@@ -62,26 +70,36 @@ def summaries(rows: DataFrame, study: Study, by: str) -> DataFrame:
     return _named(stats, study)
 
 
-def percentiles(source: DataFrame, study: Study, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
-    """Percentiles of each candidate's finite values per cohort, off by at most 1/``accuracy`` in rank."""
-    shares = [percent / 100 for percent in percents]
-    sketches = []
-    for position, name in enumerate(study.candidates):
-        value = f"IF(abs({quoted(name)}) < double('Infinity'), double({quoted(name)}), NULL)"
-        estimates = f"percentile_approx({value}, array({', '.join(f'{share}D' for share in shares)}), {accuracy})"
-        sketches.append(f"struct({position} AS position, count({value}) AS n_values, {estimates} AS estimates)")
-    per_cohort = split_by_period(source, study).groupBy("cohort").agg(F.expr(f"array({', '.join(sketches)}) AS stats"))
-    estimates = (
-        per_cohort.select("cohort", F.inline("stats"))
-        .select("cohort", "position", "n_values", F.posexplode("estimates").alias("place", "estimate"))
-        .select("cohort", "position", F.lit(list(percents))[F.col("place")].alias("percentile"), "n_values", "estimate")
+def percentiles(source: DataFrame, study: Study, percents: Sequence[int], sketch_size: int = 8192) -> DataFrame:
+    """Approximate percentiles of each candidate's finite values per cohort, from KLL sketches.
+
+    The default size keeps an estimate's rank within about 0.04% of the number of values.
+    """
+    finite = [f"IF(abs({name}) < double('Infinity'), double({name}), NULL)" for name in map(quoted, study.candidates)]
+    columns = ", ".join(
+        f"struct({position} AS position, count({value}) AS n, kll_sketch_agg_double({value}, {sketch_size}) AS sketch)"
+        for position, value in enumerate(finite)
     )
-    return _named(estimates, study)
+    # Sketches merge in two levels, so that no task receives those of every input partition.
+    bundle = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("bundle")
+    merged = (
+        split_by_period(source, study)
+        .groupBy("cohort", bundle)
+        .agg(F.expr(f"array({columns}) AS sketches"))
+        .select("cohort", F.inline("sketches"))
+        .where("n > 0")
+        .groupBy("cohort", "position")
+        .agg(F.sum("n").alias("n_values"), F.expr(f"kll_merge_agg_double(sketch, {sketch_size}) AS sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    pairs = F.explode(F.map_from_arrays(F.lit(list(percents)), estimates)).alias("percentile", "estimate")
+    rows = merged.select("*", pairs).select("cohort", "position", "percentile", "n_values", "estimate")
+    return _named(rows, study)
 
 
 def auc_screen(rows: DataFrame, study: Study) -> DataFrame:
     """How well each candidate alone ranks label 1 above label 0, on the rows where it is finite."""
-    values = _unpivot(rows.where(is_label(study.label)), study, study.label).where(all_finite("value"))
+    values = _unpivot(rows.where(is_label(study.label)), study, study.label).where(is_finite("value"))
     positions = rows.sparkSession.range(len(study.candidates), numPartitions=1).selectExpr("int(id) AS position")
     scores = positions.join(auc(values, ["position"], "value", study.label), "position", "left").select(
         "position",
@@ -99,33 +117,32 @@ def drift(source: DataFrame, study: Study, bins: int = 10) -> DataFrame:
     """
     in_train = study.periods[TRAIN].contains(study.date)
     edges = _quantile_edges(source.where(in_train), study, bins)
-    # A position has one edges row at most, so this side is as small as the list of candidates.
-    values = _unpivot(
-        source, study, F.trunc(study.date, "quarter").alias("quarter_start"), in_train.alias("in_train")
-    ).join(F.broadcast(edges), "position", "left")
-    edges_below = sum(F.when(F.col("value") > F.col(f"edge_{k}"), 1).otherwise(0) for k in range(1, bins))
-    bin_no = F.when(all_finite("value"), edges_below).otherwise(bins).alias("bin_no")
-    counts = values.groupBy("position", "quarter_start", "in_train", bin_no).count()
-
-    def histogram(rows: Column) -> list[Column]:
-        return [F.sum(F.when(rows & (F.col("bin_no") == k), F.col("count")).otherwise(0)) for k in range(bins + 1)]
-
-    whole_train = [total.over(Window.partitionBy("position")) for total in histogram(F.col("in_train"))]
-    histograms = (
-        counts.withColumn("expected", F.array(*whole_train))
-        .groupBy("position", "quarter_start", "expected")
-        .agg(F.array(*histogram(F.lit(True))).alias("actual"), F.sum("count").alias("n_rows"))
-        .withColumn("n_train", _total(F.col("expected")))
-        .where("n_train > 0")
+    columns = ", ".join(_bin_counts(name, edges.get(position, [])) for position, name in enumerate(study.candidates))
+    counts = (
+        source.groupBy(F.trunc(study.date, "quarter").alias("quarter_start"), in_train.alias("in_train"))
+        .agg(F.expr(f"array({columns}) AS histograms"))
+        .select("quarter_start", "in_train", F.posexplode("histograms").alias("position", "histogram"))
+        .select("quarter_start", "in_train", "position", F.posexplode("histogram").alias("bin", "rows"))
+        .repartition("position")
+        .groupBy("position", "quarter_start", "bin")
+        .agg(F.sum("rows").alias("rows"), F.sum(F.when(F.col("in_train"), F.col("rows"))).alias("train_rows"))
     )
 
-    def term(actual: Column, expected: Column) -> Column:
-        now = F.greatest(actual / F.col("n_rows"), F.lit(LEAST_BIN_SHARE))
-        then = F.greatest(expected / F.col("n_train"), F.lit(LEAST_BIN_SHARE))
-        return (now - then) * F.log(now / then)
+    def total(column: str, *keys: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("position", *keys))
 
-    psi = _total(F.zip_with("actual", "expected", term)).alias("psi")
-    return _named(histograms.select("position", "quarter_start", "n_rows", psi), study)
+    shares = counts.select(
+        "*",
+        (F.col("rows") / total("rows", "quarter_start")).alias("now"),
+        (total("train_rows", "bin") / total("train_rows")).alias("then"),
+    )
+    now, then = (F.greatest(name, F.lit(LEAST_BIN_SHARE)) for name in ("now", "then"))
+    indexes = (
+        shares.where(F.col("then").isNotNull())
+        .groupBy("position", "quarter_start")
+        .agg(F.sum("rows").alias("n_rows"), F.sum((now - then) * F.log(now / then)).alias("psi"))
+    )
+    return _named(indexes, study)
 
 
 def correlations(usable: DataFrame, study: Study) -> DataFrame:
@@ -174,25 +191,28 @@ def _moments(usable: DataFrame, study: Study) -> Moments | None:
         return packed.moments(packed.cells()) if packed.cells() else None
 
 
-def _quantile_edges(rows: DataFrame, study: Study, bins: int) -> DataFrame:
-    """Per position, ``edge_k`` is the finite value at rank ceil(k * n / bins)."""
-    counts = _unpivot(rows, study).where(all_finite("value")).groupBy("position", "value").count()
-    reached = (F.col("n_below") + F.col("count")) * bins
-    edges = (F.min(F.when(reached >= k * F.col("n_total"), F.col("value"))).alias(f"edge_{k}") for k in range(1, bins))
-    return with_ranks(counts, ["position"], "value", "count").groupBy("position").agg(*edges)
+def _quantile_edges(rows: DataFrame, study: Study, bins: int) -> dict[int, list[float]]:
+    """By position, a candidate's distinct finite values at the ranks ceil(k * n / bins)."""
+    counts = _unpivot(rows, study).where(is_finite("value")).groupBy("position", "value").count()
+    edges = ", ".join(f"min(IF((n_below + count) * {bins} >= {k} * n_total, value, NULL))" for k in range(1, bins))
+    found = with_ranks(counts, ["position"], "value", "count").groupBy("position").agg(F.expr(f"array({edges})"))
+    return {position: sorted(set(values)) for position, values in found.collect()}
+
 
+def _bin_counts(column: str, edges: Sequence[float]) -> str:
+    """SQL for a column's rows per bin: up to each edge, beyond the last, and not finite."""
+    value, bounds = quoted(column), [f"double('{bound!r}')" for bound in (-math.inf, *edges, sys.float_info.max)]
+    inside = [f"{value} > {low} AND {value} <= {high}" for low, high in itertools.pairwise(bounds)]
+    tests = [*inside, f"(abs({value}) < double('Infinity')) IS NOT TRUE"]
+    return f"array({', '.join(f'count_if({test})' for test in tests)})"
 
-def _unpivot(rows: DataFrame, study: Study, *keep: str | Column) -> DataFrame:
+
+def _unpivot(rows: DataFrame, study: Study, *keep: str) -> DataFrame:
     """One row per row and candidate, with its ``position`` and ``value``. Callers aggregate before any shuffle."""
-    narrow = rows.select(*keep, as_vector(study.candidates).alias("values"))
-    return narrow.select(*narrow.columns[:-1], F.posexplode("values").alias("position", "value"))
+    return rows.select(*keep, F.posexplode(as_vector(study.candidates)).alias("position", "value"))
 
 
 def _named(rows: DataFrame, study: Study) -> DataFrame:
     """Replace ``position`` by the candidate's name, as ``feature``."""
     name = text_array(study.candidates)[F.col("position")]
     return rows.withColumn("position", name).withColumnRenamed("position", "feature")
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

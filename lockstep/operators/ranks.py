@@ -5,12 +5,14 @@ cut into consecutive ranges of about equal size. Running totals are formed withi
 row of totals per range crosses between ranges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.sources.folders import checkpointed
+from lockstep.sources.tables import broadcast_if_small
 
 
 def auc(rows: DataFrame, by: Sequence[str], value: str, label: str) -> DataFrame:
@@ -22,14 +24,17 @@ def auc(rows: DataFrame, by: Sequence[str], value: str, label: str) -> DataFrame
     counts = rows.groupBy(*by, value).agg(
         F.count_if(F.col(label) == 1).alias("positive"), F.count_if(F.col(label) == 0).alias("negative")
     )
-    beaten = _sum_before("negative", Window.partitionBy(*by, "range_no").orderBy(value)) + F.col("negative") / 2
     per_range = (
-        _in_ranges(counts, by, value)
-        .withColumn("wins", F.col("positive") * beaten)
+        _with_running_total(counts, by, value, "negative")
         .groupBy(*by, "range_no")
-        .agg(*(F.sum(name).alias(name) for name in ("positive", "negative", "wins")))
+        .agg(
+            F.sum("positive").alias("positive"),
+            F.sum("negative").alias("negative"),
+            F.sum(F.col("positive") * (F.col("before") + F.col("negative") / 2)).alias("wins"),
+            F.min("before").alias("before"),
+        )
     )
-    beaten_earlier = _sum_before("negative", Window.partitionBy(*by).orderBy("range_no")).cast("double")
+    beaten_earlier = _offset("negative", by).cast("double")
     return (
         per_range.withColumn("wins", F.col("wins") + F.col("positive") * beaten_earlier)
         .groupBy(*by)
@@ -44,27 +49,36 @@ def auc(rows: DataFrame, by: Sequence[str], value: str, label: str) -> DataFrame
 def with_ranks(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
     """To one row per group and distinct value, add ``n_below`` (rows of smaller values) and ``n_total``."""
     # Range bounds come from a sample. Both uses below must see the same ones, so the ranges are written out.
-    ranged = checkpointed(_in_ranges(counts, by, value))
+    ranged = checkpointed(_with_running_total(counts, by, value, count))
+    key = F.struct(*by, "range_no").alias("range_key")
     offsets = (
         ranged.groupBy(*by, "range_no")
-        .agg(F.sum(count).alias("rows"))
-        .select(
-            F.struct(*by, "range_no").alias("range_key"),
-            _sum_before("rows", Window.partitionBy(*by).orderBy("range_no")).alias("n_below"),
-            F.sum("rows").over(Window.partitionBy(*by)).alias("n_total"),
-        )
-    )
-    within = _sum_before(count, Window.partitionBy("range_key").orderBy(value))
-    return (
-        ranged.withColumn("range_key", F.struct(*by, "range_no"))
-        .join(offsets, "range_key")
-        .select(*counts.columns, (F.col("n_below") + within).alias("n_below"), "n_total")
+        .agg(F.sum(count).alias("rows"), F.min("before").alias("before"))
+        .select(key, _offset("rows", by).alias("offset"), F.sum("rows").over(Window.partitionBy(*by)).alias("n_total"))
     )
+    placed = ranged.select("*", key).join(broadcast_if_small(offsets), "range_key")
+    return placed.select(*counts.columns, (F.col("before") + F.col("offset")).alias("n_below"), "n_total")
+
+
+def _with_running_total(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
+    """Sort into ranges, and add ``range_no`` and ``before``: the total count of the range's earlier rows.
+
+    A window would shuffle the sorted rows a second time.
+    """
 
+    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            sizes = batch[count].to_numpy()
+            yield batch.append_column("before", pa.array(total + sizes.cumsum() - sizes, pa.int64()))
+            total += sizes.sum()
 
-def _in_ranges(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    return counts.repartitionByRange(*by, value).withColumn("range_no", F.spark_partition_id())
+    ranges = counts.repartitionByRange(*by, value).sortWithinPartitions(*by, value)
+    totals = ranges.mapInArrow(accumulate, f"{counts.schema.toDDL()}, before bigint")
+    return totals.withColumn("range_no", F.spark_partition_id())
 
 
-def _sum_before(column: str, window: WindowSpec) -> Column:
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
+def _offset(count: str, by: Sequence[str]) -> Column:
+    """On one row per group and range: what turns a running total of the range into one of the group."""
+    earlier_ranges = F.sum(count).over(Window.partitionBy(*by).orderBy("range_no")) - F.col(count)
+    return earlier_ranges - F.col("before")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.functions.losses import sigmoid
-from lockstep.functions.values import finite_or_null, quoted, text_array
+from lockstep.functions.values import finite_or_null, quoted, sum_of, text_array
 from lockstep.study import Study
 
 
@@ -26,7 +26,7 @@ def apply_scorecards(rows: DataFrame, models: DataFrame, study: Study, by: str)
         f"IF(slopes[{place}] IS NULL, 0D, slopes[{place}] * IF(abs({name}) < double('Infinity'), {name}, NULL))"
         for place, name in enumerate(map(quoted, needed))
     )
-    probability = sigmoid(F.expr(" + ".join(["intercept", *products])))
+    probability = sigmoid(F.expr(sum_of(["intercept", *products])))
     return rows.join(cards, in_force, "left").select(*rows.columns, "model_id", probability.alias("probability"))
 
 

@@ -6,9 +6,11 @@ A search only decides: it says which subsets it needs scored, and moves once it
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +71,12 @@ class Search:
     def current(self) -> Subset:
         return self.path[-1].variables if self.path else self.start
 
+    def copy(self) -> Search:
+        """A search in the same state that moves on its own."""
+        twin = copy.copy(self)
+        twin.scores, twin.path = dict(self.scores), list(self.path)
+        return twin
+
     def moves(self) -> list[Move]:
         """The moves allowed from the current subset."""
         return self.space.moves(self.current)
@@ -110,10 +118,10 @@ class Climb(Search):
         self.rule = rule
 
     def objection(self, best: Step) -> str | None:
-        score = self.path[-1].score
+        score, patience = self.path[-1].score, self.rule.patience
         if score - self.next_score() <= self.tie:
             return "optimum"
-        if len(self.path) > self.rule.patience and self.path[-1 - self.rule.patience].score - score < self.rule.min_gain:
+        if len(self.path) > patience and self.path[-1 - patience].score - score < self.rule.min_gain:
             return "plateau"
         return None
 
@@ -145,11 +153,18 @@ class BackwardSearch(Search):
         return "too costly" if best.score - min(step.score for step in self.path) > self.slack else None
 
 
-def step_together(scorer: CohortScorer, searches: Sequence[tuple[Split, Search]]) -> Iterator[None]:
-    """Advance all searches by one step at a time, yielding after each, until all have stopped."""
+def step_together(
+    scorer: CohortScorer, searches: Sequence[tuple[Split, Search]], look_ahead: bool = True
+) -> Iterator[None]:
+    """Advance all searches by one step at a time, yielding after each, until all have stopped.
+
+    With ``look_ahead``, the fits of the likely next step begin while those of this one settle, which about
+    halves the passes. Moves are made on final scores only, so the paths are the same either way.
+    """
     while active := [(split, search) for split, search in searches if not search.stop_reason]:
         wanted = [(search, split, subset) for split, search in active for subset in search.unscored()]
-        scores = scorer.score([(split, subset) for _, split, subset in wanted])
+        before_pass = partial(_look_ahead, scorer, active) if look_ahead else None
+        scores = scorer.score([(split, subset) for _, split, subset in wanted], before_pass)
         for (search, _, subset), score in zip(wanted, scores, strict=True):
             search.scores[subset] = score
         for _, search in active:
@@ -157,6 +172,19 @@ def step_together(scorer: CohortScorer, searches: Sequence[tuple[Split, Search]]
         yield
 
 
+def _look_ahead(scorer: CohortScorer, searches: Sequence[tuple[Split, Search]]) -> None:
+    """Send a copy of each search ahead on estimated scores, which enters the subsets that it asks for."""
+    for split, search in searches:
+        scout = search.copy()
+        while not scout.stop_reason:
+            subsets = scout.unscored()
+            estimates = scorer.estimate([(split, subset) for subset in subsets])
+            if estimates is None:
+                break
+            scout.scores.update(zip(subsets, estimates))
+            scout.advance()
+
+
 def run_together(scorer: CohortScorer, searches: Sequence[tuple[Split, Search]]) -> None:
     """Run each search on its split to its end."""
     for _ in step_together(scorer, searches):

@@ -53,6 +53,7 @@ class SubsetSpace:
         units = dict.fromkeys(unit_of.get(name, (name,)) for name in candidates)
         self.units = [unit for unit in units if forced.isdisjoint(unit)]
         self.forced = frozenset(candidates).difference(*self.units)
+        self._moves: dict[Subset, list[Move]] = {}
 
     def subset(self, names: Iterable[str | None]) -> Subset:
         """The smallest subset that holds the named candidates. Other names are ignored, with a warning."""
@@ -73,11 +74,13 @@ class SubsetSpace:
 
     def moves(self, subset: Subset) -> list[Move]:
         """Every way to add or drop one unit, in candidate order."""
-        held = frozenset(subset)
-        return [
-            Move(unit, "drop" if unit[0] in held else "add", self._ordered(held.symmetric_difference(unit)))
-            for unit in self.units
-        ]
+        if subset not in self._moves:
+            held = frozenset(subset)
+            self._moves[subset] = [
+                Move(unit, "drop" if unit[0] in held else "add", self._ordered(held.symmetric_difference(unit)))
+                for unit in self.units
+            ]
+        return list(self._moves[subset])
 
     def reach(self, path: Sequence[Subset]) -> list[int]:
         """For each subset of a path, how many subsets lie within one move of it or of an earlier one."""

@@ -9,7 +9,7 @@ from lockstep.operators import cohorts
 from lockstep.operators.subsets import named_subset
 from lockstep.queries import sql_fragments as sql
 from lockstep.sources.tables import read_observations, read_table
-from lockstep.study import TEST, TRAIN
+from lockstep.study import TRAIN
 
 _KEYS = ("loannumber", "observation_dt")
 _PASS_THROUGH = ", ".join(book.PASS_THROUGH)
@@ -112,28 +112,15 @@ def preview_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.preview(rows, book.RETURNING_GOVT, [*_KEYS, "creditscore", "dti", "label"])
 
 
-COHORT_PREVIEW_SQL = f"""
-SELECT cohort,
-       CAST(row_number() OVER (
-           PARTITION BY cohort ORDER BY loannumber, observation_dt, creditscore, dti, label NULLS FIRST
-       ) AS INT) AS row_no,
-       count(*) OVER (PARTITION BY cohort) AS cohort_rows, loannumber, observation_dt, creditscore, dti, label
-FROM {sql.COHORT_ROWS} WHERE {book.RETURNING_GOVT.segment} AND {sql.IS_COMPLETE} QUALIFY row_no <= 5"""
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five observations that landed last, to see at a glance how fresh the table is."""
+    columns = ["loaded_at", *_KEYS, "hedgegroup", "label"]
+    return read_observations(spark, data_dir).select(columns).orderBy(*map(F.desc, columns)).limit(5)
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five earliest observations of the train period, before any rule has dropped a row."""
-    columns = ["observation_dt", "loannumber", "hedgegroup", "label"]
-    return cohorts.preview(read_observations(spark, data_dir), book.WHOLE_BOOK.only(TRAIN), columns)
-
-
-EARLIEST_ROWS_SQL = f"""
-SELECT 'train' AS cohort,
-       CAST(row_number() OVER (
-           ORDER BY observation_dt, loannumber, hedgegroup NULLS FIRST, label NULLS FIRST
-       ) AS INT) AS row_no,
-       count(*) OVER () AS cohort_rows, observation_dt, loannumber, hedgegroup, label
-FROM loan_observations WHERE {sql.IN_TRAIN} QUALIFY row_no <= 5"""
+LATEST_ROWS_SQL = """
+SELECT loaded_at, loannumber, observation_dt, hedgegroup, label FROM loan_observations
+ORDER BY ALL DESC NULLS LAST LIMIT 5"""
 
 
 def assemble_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,14 +152,16 @@ FROM loan_observations JOIN {sql.TYPED_FEATURES} USING (loannumber, observation_
 
 def new_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the observations that a join with the rate records would lose or multiply."""
-    return join_coverage(read_observations(spark, data_dir), _typed_rates(spark, data_dir), book.WHOLE_BOOK)
+    keys = Delivery(features=()).typed(read_table(spark, data_dir, "new_features"))
+    return join_coverage(read_observations(spark, data_dir), keys, book.WHOLE_BOOK)
 
 
 JOIN_COVERAGE_SQL = f"""
 WITH records AS MATERIALIZED (SELECT * FROM {sql.TYPED_FEATURES} WHERE observation_dt IS NOT NULL),
 partners AS (
     SELECT observation_dt, true AS observed,
-           (SELECT count(*) FROM records r WHERE r.loannumber = o.loannumber AND r.observation_dt = o.observation_dt) AS n
+           (SELECT count(*) FROM records r
+            WHERE r.loannumber = o.loannumber AND r.observation_dt = o.observation_dt) AS n
     FROM loan_observations o
     UNION ALL
     SELECT observation_dt, false,

@@ -13,7 +13,16 @@ from lockstep.queries.deliveries import RATES
 from lockstep.sources.tables import read_observations, read_table, small_table
 from lockstep.study import TEST, TRAIN
 
-_SHORTLIST = ("banker_performance", "creditscore", "dti", "highltv", "interestrate", "ltv", "nocashamt", "ispurchaseloan")
+_SHORTLIST = (
+    "banker_performance",
+    "creditscore",
+    "dti",
+    "highltv",
+    "interestrate",
+    "ltv",
+    "nocashamt",
+    "ispurchaseloan",
+)
 
 
 def proposed_lists(spark: SparkSession, data_dir: str) -> dict[int, Subset]:
@@ -91,7 +100,8 @@ def new_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     records = RATES.typed(read_table(spark, data_dir, "new_features"))
     pairs = join_features(read_observations(spark, data_dir), records, study, RATES.features)
     additions = {"base": (), "ratio": ("rate_ratio",), "spread": ("rate_spread",), "both": RATES.features}
-    return comparisons.compare_variants(pairs, study, {name: book.BASE_MODEL + more for name, more in additions.items()})
+    variants = {name: book.BASE_MODEL + columns for name, columns in additions.items()}
+    return comparisons.compare_variants(pairs, study, variants)
 
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ FROM {sql.COHORT_ROWS} WHERE {book.RETURNING_GOVT.segment} AND {sql.IS_COMPLETE}
 
 def stream_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the loyalty-perk lines, set bad ones aside and keep the latest record per loan and day."""
-    return DeliveryStream(spark, _new_folder(spark), PERKS).catch_up(follow_table(spark, data_dir, "feature_json_lines"))
+    job = DeliveryStream(spark, _new_folder(spark), PERKS)
+    return job.catch_up(follow_table(spark, data_dir, "feature_json_lines"))
 
 
 CURRENT_PERKS_SQL = f"""
@@ -78,7 +79,8 @@ WEEKLY_CLOSINGS_SQL = f"""
 SELECT hedgegroup, CAST(date_trunc('week', observation_dt) AS DATE) AS week_start, count(*) AS n_rows,
        count(*) FILTER (CAST(loaded_at AS DATE) - observation_dt > 7) AS n_late,
        count(*) FILTER (label = 1) AS n_closed, sum(loanlevel_score) AS expected_closed,
-       n_rows >= 20 AND abs(n_closed - expected_closed) > 3 * sqrt(sum(loanlevel_score * (1 - loanlevel_score))) AS alert
+       n_rows >= 20
+       AND abs(n_closed - expected_closed) > 3 * sqrt(sum(loanlevel_score * (1 - loanlevel_score))) AS alert
 FROM loan_observations WHERE {sql.IS_SCORED} GROUP BY hedgegroup, week_start"""
 
 

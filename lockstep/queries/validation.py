@@ -33,7 +33,7 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new model per product group against the score now in use, on the rows after the train period."""
     variables = (*book.BASE_MODEL, "hassuspense", "status_age_businessdays")
     observations = read_observations(spark, data_dir)
-    return validation.challenge_score(observations, _AFTER_TRAINING, variables, by="hedgegroup", score="loanlevel_score")
+    return validation.challenge_score(observations, _AFTER_TRAINING, variables, "hedgegroup", "loanlevel_score")
 
 
 def weight_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def weight_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_score_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of three columns adds more to the base model than chance would."""
-    additions = ["ltv", "tenure", "isrelo"]
-    return inference.resampled_gains(read_observations(spark, data_dir), book.RETURNING_GOVT, book.BASE_MODEL, additions)
+    observations, additions = read_observations(spark, data_dir), ["ltv", "tenure", "isrelo"]
+    return inference.resampled_gains(observations, book.RETURNING_GOVT, book.BASE_MODEL, additions)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lockstep.functions.parsing import parse_date, parse_identifier, parse_number
-from lockstep.functions.values import quoted
+from lockstep.functions.values import once, quoted
 
 _UNREADABLE = "_unreadable_line"
 
@@ -50,7 +50,8 @@ class Delivery:
         columns[self.date] = parse_date(F.col(self.date), strict_dates)
         if isinstance(cells.schema[self.entity].dataType, StringType):
             columns[self.entity] = parse_identifier(F.col(self.entity))
-        return cells.withColumns(columns)
+        parsed = cells.withColumns(columns).withColumn("_typed", once(F.struct(*columns)))
+        return parsed.withColumns({name: F.col("_typed")[name] for name in columns}).drop("_typed")
 
     def has_keys(self) -> Column:
         return F.col(self.entity).isNotNull() & F.col(self.date).isNotNull()
@@ -64,10 +65,8 @@ class FileDelivery(Delivery, ABC):
 
         The verdict is ``ok``, ``bad_key``, or ``malformed`` for a line that is no record and gets no fields.
         """
-        # Exploding parses each line once. A plain projection would be copied into every later filter.
-        split = lines.where(self._has_content(F.col("raw_line"))).select(
-            "*", F.explode(F.array(self._split(F.col("raw_line")))).alias("_split")
-        )
+        line = F.col("raw_line")
+        split = lines.where(self._has_content(line)).withColumn("_split", once(self._split(line)))
         record = self._record(F.col("_split"))
         cells = split.select(
             *lines.columns, *(record[name].alias(name) for name in self.fields), record.isNull().alias("_malformed")
@@ -81,7 +80,7 @@ class FileDelivery(Delivery, ABC):
 
     def restore_files(self, lines: DataFrame, path: str) -> None:
         """Write archived lines out as delivery files again: one file per task, without a shuffle."""
-        lines.select("raw_line").write.text(path)
+        lines.select("raw_line").write.option("maxRecordsPerFile", 0).text(path)
 
     def _has_content(self, line: Column) -> Column:
         return F.trim(line) != ""
@@ -95,41 +94,53 @@ class FileDelivery(Delivery, ABC):
         """The text fields of that reading, or null if the line is no record."""
 
 
+@dataclass(frozen=True)
 class CsvDelivery(FileDelivery):
-    """Files with a header line, in which a record has exactly the declared fields."""
+    """Files with a header line, in which a record has exactly as many fields as the header.
+
+    ``layout`` names the files' columns if they come in another order than the fields, or with others between.
+    """
+
+    layout: tuple[str, ...] = ()
+
+    @classmethod
+    def from_header(cls, spark: SparkSession, path: str, features: tuple[str, ...], **keys: str) -> CsvDelivery:
+        """The delivery under ``path``, with the layout that its header gives."""
+        delivery = cls(features, layout=tuple(spark.read.csv(path, header=True, **_CSV_OPTIONS).columns), **keys)
+        if missing := [name for name in delivery.fields if name not in delivery.layout]:
+            raise ValueError(f"the files under {path} have no column {', '.join(missing)}")
+        return delivery
 
     @property
     def header(self) -> str:
-        return ",".join(self.fields)
+        return ",".join(self.layout or self.fields)
+
+    @property
+    def _schema(self) -> StructType:
+        return _text_schema([*(self.layout or self.fields), _UNREADABLE])
 
     def read_cells(self, spark: SparkSession, path: str) -> DataFrame:
         """The records of the files under ``path``, all fields as text. A wrong header fails the job."""
         # With column pruning the parser would not count the fields that a query leaves unread.
         reader = spark.read.options(header=True, enforceSchema=False, columnPruning=False, **_CSV_OPTIONS)
-        cells = reader.schema(_text_schema([*self.fields, _UNREADABLE])).csv(path)
-        return cells.where(F.col(_UNREADABLE).isNull()).drop(_UNREADABLE)
+        cells = reader.schema(self._schema).csv(path)
+        return cells.where(F.col(_UNREADABLE).isNull()).select(*self.fields)
 
     def read_records(self, spark: SparkSession, path: str) -> DataFrame:
         return self.typed(self.read_cells(spark, path)).where(self.has_keys())
 
     def restore_files(self, lines: DataFrame, path: str) -> None:
-        # One unquoted column that is named like the header puts that header on top of every file.
-        column = lines.where(self._has_content(F.col("raw_line"))).select(F.col("raw_line").alias(self.header))
-        column.write.csv(
-            path,
-            header=True,
-            sep="\r",
-            quote="",
-            escapeQuotes=False,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        # Every file needs a header. The low 33 bits of the id count the rows within a task.
+        is_first = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+        line = F.concat_ws("\n", F.when(is_first, self.header), "raw_line")
+        records = lines.where(self._has_content(F.col("raw_line")))
+        super().restore_files(records.select(line.alias("raw_line")), path)
 
     def _has_content(self, line: Column) -> Column:
         return super()._has_content(line) & (line != self.header)
 
     def _split(self, line: Column) -> Column:
-        return F.from_csv(line, _text_schema([*self.fields, _UNREADABLE]).toDDL(), _CSV_OPTIONS)
+        return F.from_csv(line, self._schema.toDDL(), _CSV_OPTIONS)
 
     def _record(self, split: Column) -> Column:
         return F.when(split[_UNREADABLE].isNull(), split)

@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.values import quoted
+from lockstep.session import unless_set
 from lockstep.sources.folders import WorkFolder
 from lockstep.study import Period
 
@@ -23,6 +25,14 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_WRITE_TASK = 4_000_000
 
+_TABLE_OPTIONS = {
+    # Lets a refresh overwrite single days.
+    "partitionOverwriteMode": "dynamic",
+    # ORC allocates several such buffers per column and file. The default costs some 60 MB for each day.
+    "orc.compress.size": "16384",
+    "compression": "snappy",
+}
+
 
 class StagingArea:
     """Catalog tables with unique names, whose files lie in one new folder.
@@ -71,7 +81,7 @@ class StagingArea:
             def write(cohort: str) -> None:
                 self._write(cohort, rows.where(F.col("cohort") == cohort).drop("cohort"), days[cohort])
 
-            with ThreadPoolExecutor() as pool:
+            with self._few_listing_tasks(), ThreadPoolExecutor() as pool:
                 writes = [pool.submit(inheritable_thread_target(self.spark)(write), cohort) for cohort in cohorts]
             for finished in writes:
                 finished.result()
@@ -97,10 +107,13 @@ class StagingArea:
         table = self.tables[cohort]
         touched = sorted(day for (day,) in self._dated(arrivals).select(self.date).distinct().collect())
         if touched:
-            fresh = self._dated(rows).where(F.col(self.date).isin(touched)).select(*self.spark.table(table).columns)
+            on_touched_day = f"{quoted(self.date)} IN ({', '.join(map(_date_literal, touched))})"
+            fresh = self._dated(rows).where(on_touched_day).select(*self.spark.table(table).columns)
             days = dict(fresh.groupBy(self.date).count().collect())
-            spread_by_day(fresh, self.date, days).write.insertInto(table, overwrite=True)
-            self.spark.catalog.refreshTable(table)
+            with self._few_listing_tasks():
+                spread_by_day(fresh, self.date, days).write.insertInto(table, overwrite=True)
+                self.spark.catalog.refreshTable(table)
+                self._list_files(table)
         return touched
 
     def remove(self) -> None:
@@ -126,9 +139,18 @@ class StagingArea:
         name = f"{self._prefix}_{cohort}"
         self.tables[cohort] = f"{quoted(self._database)}.{name}" if self._database else name
         path = f"{self.folder.path}/{cohort}-{uuid.uuid4().hex[:8]}"
-        # The table keeps this option, which lets a refresh overwrite single days.
-        writer = spread_by_day(rows, self.date, days).write.option("partitionOverwriteMode", "dynamic")
+        writer = spread_by_day(rows, self.date, days).write.options(**_TABLE_OPTIONS)
         writer.saveAsTable(self.tables[cohort], format="orc", mode="overwrite", partitionBy=self.date, path=path)
+        self._list_files(self.tables[cohort])
+
+    def _list_files(self, table: str) -> None:
+        """Fill Spark's cache of the table's files, which every later read uses."""
+        self.spark.table(table).inputFiles()
+
+    def _few_listing_tasks(self) -> AbstractContextManager:
+        """Left alone, Spark starts a task for each day's folder, which takes longer than reading them."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return unless_set(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
 
 
 def staged_tables(spark: SparkSession, run_name: str) -> list[str]:
@@ -143,11 +165,15 @@ def spread_by_day(rows: DataFrame, date: str, days: Mapping[dt.date, int]) -> Da
     crowded = {day: math.ceil(2 * count * tasks / total) for day, count in days.items() if 2 * count * tasks > total}
     if not crowded:
         return rows.repartition(tasks, date)
-    pieces = F.try_element_at(F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values()))), F.col(date))
+    cases = " ".join(f"WHEN {_date_literal(day)} THEN {pieces}" for day, pieces in crowded.items())
     # The input partition tells apart rows that are copies of each other.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce(pieces, F.lit(1)))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr(f"CASE {quoted(date)} {cases} ELSE 1 END"))
     return rows.repartition(tasks, date, salt)
 
 
+def _date_literal(day: dt.date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
 def _identifier(text: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", text.lower())[:40]

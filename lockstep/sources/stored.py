@@ -102,7 +102,9 @@ class CurrentTable:
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(self.spark, [], self.schema)
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _remove_superseded(self, keep: Sequence[str]) -> None:
         """Delete this run's own merges that neither the current nor the previous listing refers to."""

@@ -37,6 +37,7 @@ SCHEMAS = {
 }
 
 MOST_SETTINGS_ROWS = 100_000
+MOST_BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,6 +70,12 @@ def collect_settings(rows: DataFrame, what: str, limit: int = MOST_SETTINGS_ROWS
     return fetched
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Narrow rows as the broadcast side of a join if there are at most ``limit``; else unchanged, to be shuffled."""
+    head = rows.limit(limit + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if len(head) <= limit else rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn scores or weights into a DataFrame. Going through Arrow spares its readers a Python task."""
     struct = StructType.fromDDL(schema)

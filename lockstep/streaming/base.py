@@ -1,10 +1,12 @@
 """What the streaming jobs have in common."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A restartable job that owns one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,9 +27,10 @@ class StreamJob:
             query.stop()
         return self.read()
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as it stands."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        raise NotImplementedError
+        """The job's work on its streams, and its sink."""

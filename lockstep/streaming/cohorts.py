@@ -33,4 +33,5 @@ class CohortStream(StreamJob):
         return split_by_period(complete_rows(observations, study), study).select(*study.columns, "cohort")
 
     def _writer(self, observations: DataFrame) -> DataStreamWriter:
-        return self._cohorts(observations).writeStream.format("orc").partitionBy("cohort").option("path", self._data.path)
+        writer = self._cohorts(observations).writeStream
+        return writer.format("orc").partitionBy("cohort").option("path", self._data.path)

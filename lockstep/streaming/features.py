@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lockstep.sources.deliveries import Delivery
+from lockstep.sources.deliveries import Delivery, FileDelivery
 from lockstep.sources.stored import BatchTable, CurrentTable
 from lockstep.streaming.base import StreamJob
 
@@ -18,7 +18,7 @@ class DeliveryStream(StreamJob):
     The highest ``line_id`` wins, whichever line comes first. Rejected lines go to ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, delivery: Delivery):
+    def __init__(self, spark: SparkSession, path: str, delivery: FileDelivery):
         super().__init__(spark, path)
         self._delivery = delivery
         self._columns = [*delivery.keys, "line_id", *delivery.features]
@@ -52,15 +52,17 @@ class PairingStream(StreamJob):
     the same days, as an ordinary join whose hot keys adaptive execution can split.
     """
 
-    def __init__(self, spark: SparkSession, path: str, delivery: Delivery, patience: dt.timedelta, label: str = "label"):
+    def __init__(
+        self, spark: SparkSession, path: str, delivery: Delivery, patience: dt.timedelta, label: str = "label"
+    ):
         super().__init__(spark, path)
         self._delivery = delivery
         self._patience = patience
         self._label = label
-        observed = f"{delivery.key_schema}, {label} double"
-        delivered = f"record_id bigint, {delivery.feature_schema}"
+        keys, delivered = delivery.key_schema, f"record_id bigint, {delivery.feature_schema}"
+        observed = f"{keys}, {label} double"
         self._observations = BatchTable(spark, f"{path}/observations", f"{observed}, loaded_at timestamp_ntz")
-        self._records = BatchTable(spark, f"{path}/records", f"{delivery.key_schema}, {delivered}, received_at timestamp_ntz")
+        self._records = BatchTable(spark, f"{path}/records", f"{keys}, {delivered}, received_at timestamp_ntz")
         self._pairs = BatchTable(spark, f"{path}/pairs", f"{observed}, {delivered}")
 
     def read(self) -> DataFrame:

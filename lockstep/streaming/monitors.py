@@ -1,5 +1,6 @@
 """Running figures on the observations as they land."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,15 @@ class _StoredAggregate(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], date: str):
         super().__init__(spark, path)
-        self._table = CurrentTable(spark, f"{path}/figures", f"{schema}, batch_no bigint", keys, ["batch_no"], date, "year")
+        stored = f"{schema}, batch_no bigint"
+        self._table = CurrentTable(spark, f"{path}/figures", stored, keys, ["batch_no"], date, span="year")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")
 
+    @abstractmethod
     def figures(self, observations: DataFrame) -> DataFrame:
         """The aggregate, of a stream or of a table."""
-        raise NotImplementedError
 
     def take_batch(self, changed: DataFrame, batch_no: int) -> None:
         changed = changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")).persist()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lockstep.functions.values import all_finite, is_label
+from lockstep.functions.values import is_finite, is_label, magnitude
 from lockstep.models.incremental import RunningModel
 from lockstep.models.packed import PackedRows
 from lockstep.sources.folders import Folder, Journal
@@ -45,5 +45,5 @@ class ModelStream(StreamJob):
             self._published.write(batch_no, self.current().learn(batch).to_document())
 
     def _writer(self, observations: DataFrame) -> DataStreamWriter:
-        usable = observations.where(is_label(self._label) & all_finite(*self._variables))
+        usable = observations.where(is_label(self._label) & is_finite(magnitude(self._variables)))
         return usable.select(*self._variables, self._label).writeStream.foreachBatch(self.take_batch)

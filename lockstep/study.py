@@ -30,6 +30,10 @@ class Period:
         """Build a period from two dates or ISO date texts."""
         return cls(dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last)))
 
+    def shared_days(self, other: Period) -> int:
+        """How many days lie in both periods."""
+        return max(0, (min(self.last, other.last) - max(self.first, other.first)).days + 1)
+
     def contains(self, column: str) -> Column:
         """Whether a date, or the day of a timestamp, lies in the period."""
         return F.col(column).cast("date").between(self.first, self.last)
