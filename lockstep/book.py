@@ -60,6 +60,24 @@ PASS_THROUGH = ("observation_dt", "loannumber", "hedgestatus", "submodel", "loan
 RULE_TEXT_COLUMNS = ("hedgegroup", "submodel", "status", "hedgestatus")
 RULE_NUMBER_COLUMNS = ("noappraisalrequired", *CANDIDATES)
 
+# Candidates that are measured or counted. All others are 0/1 flags.
+MEASURES = (
+    "banker_performance",
+    "borrowerage",
+    "creditscore",
+    "dti",
+    "interestrate",
+    "ltv",
+    "requiredpts",
+    "status_age_businessdays",
+    "appraisalvalue",
+    "tenure",
+    "timesinsuspense",
+    "log_income",
+    "log_totinsuramt",
+)
+FLAGS = tuple(name for name in CANDIDATES if name not in MEASURES)
+
 # Candidates that are the levels of one category.
 STAGE_LEVELS = tuple(name for name in CANDIDATES if name.startswith("statusgroup_split35___"))
 SUSPENSE_REASONS = tuple(name for name in CANDIDATES if name.startswith("suspensereason_"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ import numpy as np
 from lockstep.models.logistic import LogisticModel
 from lockstep.models.moments import Moments
 from lockstep.models.newton import NO_PENALTY, Penalty, newton_step
-from lockstep.models.tasks import CurveProbe, ErrorProbe
+from lockstep.models.tasks import CurveProbe, ErrorProbe, Part
 
 # A column is redundant if earlier ones leave less than this share of its variance unexplained.
 REDUNDANT_SHARE = 1e-11
@@ -73,7 +74,7 @@ class Basis:
 
     def guess(self, terms: Terms, known: Landmark, penalty: Penalty = NO_PENALTY) -> Guess:
         """Predict the best weights of the terms from a landmark, as if all rows had its mean curvature."""
-        used = list(terms)
+        used = np.array(terms)
         weights = np.zeros(self.size)
         weights[used] = known.weights[used]
         hessian = self._products[used] * known.curvature
@@ -112,18 +113,21 @@ class Basis:
         unscaled[1 + self.features] += gradient[1:] * self.scale
         return unscaled
 
-    def curve_probe(self, cells: Sequence[str], weights: np.ndarray, used: np.ndarray) -> CurveProbe:
+    def curve_probe(self, parts: Sequence[Part], weights: np.ndarray, used: np.ndarray) -> CurveProbe:
         """A probe for models-by-terms ``weights``, where ``used`` marks the terms of each model."""
         shared = used.sum(axis=0) >= max(LEAST_SHARERS, len(used) / 2)
         own = np.nonzero(used & ~shared)
-        return CurveProbe(cells, self.features, self.centre, self.scale, weights, np.flatnonzero(shared), own)
+        return CurveProbe(parts, self.features, self.centre, self.scale, weights, np.flatnonzero(shared), own)
 
-    def error_probe(self, cells: Sequence[str], weights: np.ndarray, metric: str) -> ErrorProbe:
-        return ErrorProbe(cells, self.features, self.centre, self.scale, weights, metric)
+    def error_probe(self, parts: Sequence[Part], weights: np.ndarray, metric: str) -> ErrorProbe:
+        return ErrorProbe(parts, self.features, self.centre, self.scale, weights, metric)
 
 
 def independent_columns(correlation: np.ndarray) -> list[int]:
     """The positions of the columns that earlier ones do not explain."""
+    with suppress(np.linalg.LinAlgError):
+        if np.all(np.square(np.linalg.cholesky(correlation).diagonal()) > REDUNDANT_SHARE):
+            return list(range(len(correlation)))
     unexplained, kept = correlation.copy(), []
     for column in range(len(correlation)):
         share = unexplained[column, column]

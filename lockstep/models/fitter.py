@@ -154,8 +154,8 @@ class _Family:
         self._basis = Basis(packed.features, packed.moments(split.train))
         self._penalty = penalty
         self._metric = metric
-        self._train, self._train_weight = packed.names(split.train), packed.weight(split.train)
-        self._groups = [packed.names(group) for group in split.test_groups]
+        self._train, self._train_weight = packed.parts(split.train), packed.weight(split.train)
+        self._groups = [packed.parts(group) for group in split.test_groups]
         self._group_weights = [packed.weight(group) for group in split.test_groups]
 
     def start(self, variables: Sequence[str], tolerance: float) -> Terms:
@@ -189,7 +189,7 @@ class _Family:
         curve = curve_probe.read(sums[curve_probe] / self._train_weight)
         nudges, improved = np.zeros_like(curve_probe.weights), []
         for row, terms in enumerate(models):
-            descent, used = self.running[terms], list(terms)
+            descent, used = self.running[terms], np.array(terms)
             if descent.report(curve.loss[row], curve.gradient[row, used], curve.hessian[row, used][:, used]):
                 nudges[row, used] = descent.last_step
                 improved.append((row, terms, descent))
@@ -210,7 +210,7 @@ class _Family:
 
     def _descent(self, terms: Terms, tolerance: float) -> Descent:
         """Begin at the guess from the closest known model one term away, with the intercept to fall back on."""
-        basis, used = self._basis, list(terms)
+        basis, used = self._basis, np.array(terms)
         flips = (_flip(terms, term) for term in range(1, basis.size))
         landmarks = [basis.intercept_only, *(self.best[near].landmark for near in flips if self.is_near(near))]
         guesses = [basis.guess(terms, landmark, self._penalty) for landmark in landmarks]

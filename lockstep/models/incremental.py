@@ -72,7 +72,7 @@ class RunningModel:
         missed = np.zeros(basis.size)
         while not descent.done:
             trial = descent.trial
-            probe = basis.curve_probe(batch.names(batch.cells()), trial[None], np.ones((1, basis.size), dtype=bool))
+            probe = basis.curve_probe(batch.parts(batch.cells()), trial[None], np.ones((1, basis.size), dtype=bool))
             new = Curve(*(part[0] for part in probe.read(batch.measure([probe])[probe])))
             old = _normal_curve(basis, self.by_label, trial)
             loss, gradient = new.loss + old.loss + tilt @ trial, new.gradient + old.gradient + tilt

@@ -51,11 +51,13 @@ NO_PENALTY = Penalty()
 
 def newton_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: Penalty) -> np.ndarray:
     """The change of weights that minimises the loss's quadratic model plus the penalty."""
-    ridge = np.full(len(weights), penalty.l2)
-    ridge[0] = 0.0
+    hessian = hessian.copy()
+    diagonal = hessian.reshape(-1)[:: len(hessian) + 1]
     # Separable rows leave directions without curvature; a trace of damping keeps the system solvable.
-    hessian = hessian + np.diag(ridge + hessian.diagonal() * 1e-13 + 1e-30)
-    gradient = gradient + ridge * weights
+    diagonal += diagonal * 1e-13 + 1e-30
+    if penalty.l2:
+        diagonal[1:] += penalty.l2
+        gradient = gradient + np.append(0.0, penalty.l2 * weights[1:])
     if penalty.l1:
         return _coordinate_descent(weights, gradient, hessian, penalty.l1) - weights
     return -np.linalg.solve(hessian, gradient)

@@ -7,13 +7,14 @@ import math
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lockstep.functions.values import quoted
+from lockstep.functions.values import as_vector, quoted
 from lockstep.models import moments, tasks
 from lockstep.models.logistic import LogisticModel
 from lockstep.models.moments import Moments
@@ -23,11 +24,23 @@ cloudpickle.register_pickle_by_value(tasks)
 
 # The most partial results that any one process merges; more than that are merged in a tree.
 FAN_IN = 64
-# A task needs some rows to be worth starting, and its blocks should fit in memory with ease.
-LEAST_TASK_ROWS = 8192
+# A task needs some numbers to be worth starting, and its blocks should fit in memory with ease.
+LEAST_TASK_VALUES = 400_000
 MOST_TASK_VALUES = 64_000_000
 
-Cell = Row
+_WEIGHT = "_row_weight"
+
+Flags = tuple[tuple[str, bool], ...]
+
+
+class Narrowed(NamedTuple):
+    """The rows of a cell in which each feature named in ``flags`` is 1 (true) or is not (false)."""
+
+    cell: Row
+    flags: Flags
+
+
+Cell = Row | Narrowed
 
 
 class PackedRows:
@@ -52,15 +65,17 @@ class PackedRows:
     ):
         self.features = tuple(features)
         self._width = len(self.features) + 2
-        numbers = [*map(quoted, [*self.features, label]), quoted(weight) if weight else "1"]
-        flat = rows.selectExpr(*map(quoted, by), *(f"double({n}) AS _{i}" for i, n in enumerate(numbers)))
-        blocks = flat.mapInArrow(partial(tasks.pack, len(by)), tasks.BLOCK_SCHEMA)
-        self._blocks = _cached(blocks) if keep else blocks
+        weighted = rows.withColumn(_WEIGHT, F.col(weight) if weight else F.lit(1.0))
+        flat = weighted.select(*map(quoted, by), as_vector([*self.features, label, _WEIGHT]).alias("_values"))
+        blocks = flat.mapInArrow(tasks.pack, tasks.BLOCK_SCHEMA)
+        self._caches: list[DataFrame] = []
+        self._blocks = self._cache(blocks) if keep else blocks
         try:
             self._partitions = self._blocks.rdd.getNumPartitions()
             found = self._reduce(self._blocks, partial(tasks.block_moments, self._width), tasks.merge_moments)
-            self._names = {Row(**dict(zip(by, json.loads(name)))): name for name in sorted(found)}
-            self._moments = {cell: Moments.from_vector(found[name]) for cell, name in self._names.items()}
+            self._parts = {Row(**dict(zip(by, json.loads(name)))): tasks.Part(name) for name in sorted(found)}
+            self._moments = {cell: Moments.from_vector(found[part.cell]) for cell, part in self._parts.items()}
+            self._cells = tuple(self._parts)
             if keep:
                 self._resize()
         except BaseException:
@@ -74,15 +89,27 @@ class PackedRows:
         self.close()
 
     def close(self) -> None:
-        self._blocks.unpersist()
+        while self._caches:
+            self._caches.pop().unpersist()
 
     def cells(self, keep: Callable[[Cell], bool] | None = None) -> tuple[Cell, ...]:
         """The cells that have rows, or those of them that ``keep`` accepts."""
-        return tuple(cell for cell in self._names if keep is None or keep(cell))
-
-    def names(self, cells: Iterable[Cell]) -> list[str]:
-        """The keys that the cells' blocks carry."""
-        return [self._names[cell] for cell in cells]
+        return tuple(cell for cell in self._cells if keep is None or keep(cell))
+
+    def narrow(self, wanted: Sequence[Narrowed]) -> list[Narrowed]:
+        """Make parts of cells usable as cells, in one pass and without copying rows. Returns those with rows."""
+        parts = [
+            tasks.Part(self._parts[cell].cell, tuple((self.features.index(name), is_set) for name, is_set in flags))
+            for cell, flags in wanted
+        ]
+        found = self._reduce(self._blocks, partial(tasks.part_moments, self._width, parts), tasks.merge_moments)
+        self._parts.update(zip(wanted, parts))
+        self._moments.update((wanted[int(position)], Moments.from_vector(vector)) for position, vector in found.items())
+        return [cell for cell in wanted if cell in self._moments]
+
+    def parts(self, cells: Iterable[Cell]) -> list[tasks.Part]:
+        """The cells as the tasks know them."""
+        return [self._parts[cell] for cell in cells]
 
     def count(self, cells: Iterable[Cell]) -> int:
         return sum(self._moments[cell].rows for cell in cells)
@@ -105,9 +132,12 @@ class PackedRows:
 
     def measure(self, probes: Sequence[tasks.Probe]) -> dict[tasks.Probe, np.ndarray]:
         """Add up the sums of all probes in one pass, reading only the cells that they name."""
-        wanted = sorted({name for probe in probes for name in probe.cells})
-        blocks = self._blocks if len(wanted) == len(self._names) else self._blocks.where(F.col("key").isin(wanted))
+        wanted = sorted({part.cell for probe in probes for part in probe.parts})
+        blocks = self._blocks if len(wanted) == len(self._cells) else self._blocks.where(F.col("key").isin(wanted))
         sums = self._reduce(blocks, partial(tasks.measure_probes, self._width, probes), np.add)
+        # The first pass after a resize fills the new cache, and the one that fed it can go.
+        if len(self._caches) > 1:
+            self._caches.pop(0).unpersist()
         return {probe: sums[str(position)] for position, probe in enumerate(probes)}
 
     def mean_errors(self, models: Sequence[tuple[Sequence[Cell], LogisticModel]], metric: str) -> list[float]:
@@ -117,7 +147,7 @@ class PackedRows:
         probes = []
         for cells, model in models:
             weights = np.array([[model.intercept, *(model.weights.get(name, 0.0) for name in self.features)]])
-            probes.append(tasks.ErrorProbe(self.names(cells), *unscaled, weights, metric))
+            probes.append(tasks.ErrorProbe(self.parts(cells), *unscaled, weights, metric))
         sums = self.measure(probes) if probes else {}
         return [float(probe.read(sums[probe])[0]) / self.weight(cells) for probe, (cells, _) in zip(probes, models)]
 
@@ -128,25 +158,19 @@ class PackedRows:
         while remaining > FAN_IN:
             remaining = math.ceil(remaining / FAN_IN)
             partials = partials.repartition(remaining).mapInArrow(combine, tasks.BLOCK_SCHEMA)
-        return tasks.merge_by_key(((key, np.frombuffer(numbers)) for key, numbers in partials.collect()), merge)
+        return tasks.merge_by_key(tasks.decode(partials.toArrow().to_batches()), merge)
 
     def _resize(self) -> None:
         """Deal the blocks out again if filters left far too many partitions, or the source has too few.
 
         Every later pass gains from it. Partitions that are about right are left alone, without a shuffle.
         """
-        rows = self.count(self.cells())
+        values = self.count(self.cells()) * self._width
         cores = self._blocks.sparkSession.sparkContext.defaultParallelism
-        wanted = math.ceil(max(min(cores, rows / LEAST_TASK_ROWS), rows * self._width / MOST_TASK_VALUES))
-        if rows == 0 or wanted / 2 < self._partitions <= wanted * 2:
-            return
-        before = self._blocks
-        try:
-            self._blocks, self._partitions = _cached(before.repartition(wanted)), wanted
-            self._blocks.count()
-        finally:
-            before.unpersist()
-
+        wanted = math.ceil(max(min(cores, values / LEAST_TASK_VALUES), values / MOST_TASK_VALUES))
+        if values and not wanted / 2 <= self._partitions <= wanted * 2:
+            self._blocks, self._partitions = self._cache(self._blocks.repartition(wanted)), wanted
 
-def _cached(blocks: DataFrame) -> DataFrame:
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    def _cache(self, blocks: DataFrame) -> DataFrame:
+        self._caches.append(blocks.persist())
+        return blocks

@@ -35,6 +35,13 @@ Keyed = Iterator[tuple[str, np.ndarray]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+class Part(NamedTuple):
+    """The rows of one cell, or those of them in which each feature of ``flags``, by position, is 1 or is not."""
+
+    cell: str
+    flags: tuple[tuple[int, bool], ...] = ()
+
+
 def decode(batches: Batches, dtype: type = np.float64) -> Keyed:
     for batch in batches:
         for key, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -61,12 +68,12 @@ def summarise(read: Callable[[Batches], Keyed], merge: Merge, batches: Batches)
     yield encode(merge_by_key(read(batches), merge).items())
 
 
-def pack(n_keys: int, batches: Batches) -> Batches:
-    """Turn rows, whose first ``n_keys`` columns name their cell, into blocks."""
+def pack(batches: Batches) -> Batches:
+    """Turn rows into blocks. A row's last column is an array of its values, and the others name its cell."""
     waiting: dict[str, np.ndarray] = {}
     for batch in filter(len, batches):
         blocks = []
-        for cell, values in _by_cell(batch, n_keys):
+        for cell, values in _by_cell(batch):
             if cell in waiting:
                 values = np.hstack([waiting.pop(cell), values])
             *full, rest = np.hsplit(values, range(BLOCK_ROWS, values.shape[1], BLOCK_ROWS))
@@ -79,16 +86,16 @@ def pack(n_keys: int, batches: Batches) -> Batches:
     yield encode((cell, _squeeze(block)) for cell, block in waiting.items())
 
 
-def _by_cell(rows: pa.RecordBatch, n_keys: int) -> Keyed:
-    keys = rows.columns[:n_keys]
-    values = np.stack([column.to_numpy() for column in rows.columns[n_keys:]])
+def _by_cell(rows: pa.RecordBatch) -> Keyed:
+    *keys, vectors = rows.columns
+    values = vectors.flatten().to_numpy().reshape(len(rows), -1)
     cell = np.zeros(len(rows), dtype=np.int64)
     for key in keys:
         codes = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
         _, cell = np.unique(cell * len(rows) + codes, return_inverse=True)
     order = np.argsort(cell, kind="stable")
     for members in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
-        yield json.dumps([key[members[0]].as_py() for key in keys]), values.take(members, axis=1)
+        yield json.dumps([key[members[0]].as_py() for key in keys]), values[members].T
 
 
 def _squeeze(block: np.ndarray) -> np.ndarray:
@@ -96,6 +103,7 @@ def _squeeze(block: np.ndarray) -> np.ndarray:
 
     The bytes are the wide columns, the narrow ones, and last a mark for each column that says which it is.
     """
+    block = np.ascontiguousarray(block)
     as_bytes = np.clip(block, 0, 255).astype(np.uint8)
     narrow = (as_bytes == block).all(axis=1)
     return np.concatenate([part.ravel().view(np.uint8) for part in (block[~narrow], as_bytes[narrow], narrow)])
@@ -119,6 +127,12 @@ def block_moments(width: int, batches: Batches) -> Keyed:
         yield cell, Moments.of(block[:-1], block[-1]).to_vector()
 
 
+def part_moments(width: int, parts: Sequence[Part], batches: Batches) -> Keyed:
+    """The moments of each part's blocks, keyed by the part's position."""
+    for position, block in _blocks_of([[part] for part in parts], width, batches):
+        yield str(position), Moments.of(block[:-1], block[-1]).to_vector()
+
+
 def merge_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (Moments.from_vector(left) + Moments.from_vector(right)).to_vector()
 
@@ -152,12 +166,12 @@ class Curve(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Probe:
-    """Trial weights of a family of models, to be measured on the rows of some cells.
+    """Trial weights of a family of models, to be measured on some parts of the rows.
 
     Weights apply to *terms*: the intercept, then the block's ``features`` less ``centre`` over ``scale``.
     """
 
-    cells: Sequence[str]
+    parts: Sequence[Part]
     features: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
@@ -247,15 +261,27 @@ def _pair_products(terms: np.ndarray) -> np.ndarray:
 
 
 def measure_probes(width: int, probes: Sequence[Probe], batches: Batches) -> Keyed:
-    """Every probe's sums over the blocks of its cells, keyed by the probe's position."""
+    """Every probe's sums over its blocks, keyed by the probe's position."""
+    for position, block in _blocks_of([probe.parts for probe in probes], width, batches):
+        yield str(position), probes[position].measure(block)
+
+
+def _blocks_of(unions: Sequence[Sequence[Part]], width: int, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """The blocks of each union of parts, beside its position."""
     for batch in batches:
         by_cell = defaultdict(list)
         for cell, stored in decode([batch], np.uint8):
             by_cell[cell].append(stored)
-        for position, probe in enumerate(probes):
-            blocks = (_expand(stored, width) for cell in probe.cells for stored in by_cell[cell])
+        for position, parts in enumerate(unions):
+            blocks = (_flagged(_expand(stored, width), flags) for cell, flags in parts for stored in by_cell[cell])
             for block in _join_small_blocks(blocks):
-                yield str(position), probe.measure(block)
+                yield position, block
+
+
+def _flagged(block: np.ndarray, flags: Sequence[tuple[int, bool]]) -> np.ndarray:
+    if not flags:
+        return block
+    return block.compress(np.all([(block[feature] == 1) == is_set for feature, is_set in flags], axis=0), axis=1)
 
 
 def _join_small_blocks(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -266,7 +292,7 @@ def _join_small_blocks(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         if 2 * rows >= BLOCK_ROWS:
             yield block if len(held) == 1 else np.hstack(held)
             held, rows = [], 0
-    if held:
+    if rows:
         yield np.hstack(held)
 
 

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lockstep.models.fitter import Split
-from lockstep.models.packed import Cell
+from lockstep.models.packed import Flags, Narrowed
 from lockstep.models.scorer import CohortScorer
 from lockstep.operators.cohorts import usable_cohorts
 from lockstep.operators.search import Climb, first_best, run_together
 from lockstep.operators.subsets import Subset, SubsetSpace
 from lockstep.sources.tables import small_table
-from lockstep.study import HOLDOUT, Study
-
-# Rows are packed once per combination of flags, so the flags must be few.
-MOST_FLAGS = 12
+from lockstep.study import HOLDOUT, TEST, TRAIN, Study
 
 _SCHEMA = (
-    "predicate string, parent string, depth int, is_proposed boolean, n_train bigint, n_holdout bigint,"
+    "predicate string, parent string, depth int, verdict string, n_train bigint, n_holdout bigint,"
     " variables array<string>, holdout_loss double, parent_holdout_loss double"
 )
 
@@ -31,19 +26,18 @@ _SCHEMA = (
 class _Node:
     """The rows with given values of some flags, and what is known of their own model."""
 
-    flags: dict[str, bool]
+    flags: Flags
     steering: Split
     holdout: Split
+    variables: Subset
     parent: _Node | None = None
-    variables: Subset = ()
     loss: float | None = None
     parent_loss: float | None = None
-    is_leaf: bool = True
+    verdict: str = "proposed"
 
 
-class _Cut(NamedTuple):
-    without_flag: _Node
-    with_flag: _Node
+# The two sides of a node: without a flag, and with it.
+_Cut = list[_Node]
 
 
 def propose_segments(
@@ -55,30 +49,29 @@ def propose_segments(
     least_per_label: int = 50,
     min_gain: float = 0.0005,
 ) -> DataFrame:
-    """Grow a tree of segments, one level at a time. The rows with ``is_proposed`` partition the study's rows.
+    """Grow a tree of segments, one level at a time.
 
-    For each segment every flag is tried, with a model on either side, and the best on the test cohort is
-    kept. Both sides then climb to their own columns. Since those choices favour splitting, a split stands
-    only if it also gains ``min_gain`` in log-loss on the holdout cohort. The periods should not overlap.
+    For each segment all ``flags`` (0/1 candidates) are tried, with a model on either side, and the best on
+    the test cohort is kept. Both sides then climb to their own columns. Since those choices favour splitting,
+    a split stands only if it also gains ``min_gain`` in log-loss on the holdout cohort. The three periods
+    should not overlap.
 
     Returns one row per segment of the tree: its SQL ``predicate``, ready for a selection job, its columns,
-    and the holdout log-loss on its rows of its own model and of its parent's.
+    and the holdout log-loss on its rows of its own model and of its parent's. The ``proposed`` segments
+    partition the study's rows. The others were ``split`` further, or are a side of a ``rejected`` split.
     """
-    if len(flags) > MOST_FLAGS:
-        raise ValueError(f"at most {MOST_FLAGS} flags can be tried in one run")
-    marks = {_mark(flag): F.col(flag).eqNullSafe(1) for flag in flags}
-    with CohortScorer(usable_cohorts(source, study).withColumns(marks), study, by=list(marks)) as scorer:
+    with CohortScorer(usable_cohorts(source, study), study) as scorer:
         grower = _Grower(scorer, flags, least_per_label, min_gain)
         nodes = level = grower.roots(start)
         for _ in range(max_depth):
-            level = grower.children(level)
+            level = grower.children([node for node in level if node.verdict == "proposed" and node.holdout.test])
             nodes = nodes + level
         rows = [
             (
                 _predicate(study, node),
                 node.parent and _predicate(study, node.parent),
                 len(node.flags),
-                node.is_leaf,
+                node.verdict,
                 scorer.packed.count(node.steering.train),
                 scorer.packed.count(node.holdout.test),
                 node.variables,
@@ -96,24 +89,26 @@ class _Grower:
     def __init__(self, scorer: CohortScorer, flags: Sequence[str], least_per_label: int, min_gain: float):
         self._scorer = scorer
         self._space = SubsetSpace(scorer.study.candidates)
+        self._cohorts = {cell.cohort: cell for cell in scorer.packed.cells()}
         self._flags = flags
-        self._least_per_label = least_per_label
+        self._least_per_label = max(1, least_per_label)
         self._min_gain = min_gain
 
     def roots(self, start: Sequence[str]) -> list[_Node]:
         """The undivided segment with its own columns, if its cohorts can give scores."""
-        root = self._node({}, None)
+        root = _Node((), self._scorer.split(), self._scorer.split(test=HOLDOUT), self._space.subset(start))
         if self._scorer.fault(root.steering):
             return []
-        root.variables = self._space.subset(start)
         self._climb([root])
         if root.holdout.test:
             (root.loss,) = self._scorer.score([(root.holdout, root.variables)])
         return [root]
 
     def children(self, level: Sequence[_Node]) -> list[_Node]:
-        """Both sides of every split of the level's segments that stands."""
-        cuts = self._best_cuts(level)
+        """Both sides of the best split of each of the level's segments, whether it stands or not."""
+        if not level:
+            return []
+        cuts = self._best_cuts(self._possible_cuts(level))
         sides = [side for cut in cuts for side in cut]
         self._climb(sides)
         own = [(side.holdout, side.variables) for side in sides]
@@ -121,23 +116,38 @@ class _Grower:
         losses = self._scorer.score(own + inherited)
         for side, loss, parent_loss in zip(sides, losses, losses[len(sides) :]):
             side.loss, side.parent_loss = loss, parent_loss
-        standing = [
-            side
+        for cut in cuts:
+            stands = self._mean({side.holdout: side.parent_loss - side.loss for side in cut}) > self._min_gain
+            for side in cut:
+                side.parent.verdict, side.verdict = ("split", "proposed") if stands else ("proposed", "rejected")
+        return sides
+
+    def _possible_cuts(self, level: Sequence[_Node]) -> list[list[_Cut]]:
+        """For each segment, the cuts that leave enough rows on both sides."""
+        options = [
+            [[self._side(node, flag, is_set) for is_set in (False, True)] for flag in self._flags] for node in level
+        ]
+        cells = {
+            side: (*side.steering.train, *side.steering.test, *side.holdout.test)
+            for cuts in options
             for cut in cuts
-            if self._mean({side.holdout: side.parent_loss - side.loss for side in cut}) > self._min_gain
             for side in cut
-        ]
-        for side in standing:
-            side.parent.is_leaf = False
-        return standing
+        }
+        filled = set(self._scorer.packed.narrow([cell for of_side in cells.values() for cell in of_side]))
+
+        def is_large_enough(side: _Node) -> bool:
+            if not filled.issuperset(cells[side]):
+                return False
+            return min(self._scorer.packed.label_counts(side.steering.train)) >= self._least_per_label
 
-    def _best_cuts(self, level: Sequence[_Node]) -> list[_Cut]:
-        """Each segment's most promising cut.
+        return [[cut for cut in cuts if all(map(is_large_enough, cut))] for cuts in options]
+
+    def _best_cuts(self, options: Sequence[Sequence[_Cut]]) -> list[_Cut]:
+        """The most promising cut of each segment that has any.
 
         A side is tried with its parent's columns and with all candidates, which also reveals a column whose
         effects on the two sides cancel out in the parent.
         """
-        options = [[cut for flag in self._flags if (cut := self._cut(node, flag))] for node in level]
         sides = [side for cuts in options for cut in cuts for side in cut]
         wanted = [(side.steering, columns) for side in sides for columns in (side.variables, self._space.candidates)]
         scores = self._scorer.score(wanted)
@@ -148,23 +158,10 @@ class _Grower:
             if cuts
         ]
 
-    def _cut(self, node: _Node, flag: str) -> _Cut | None:
-        if flag in node.flags:
-            return None
-        cut = _Cut(*(self._node({**node.flags, flag: value}, node) for value in (False, True)))
-        return cut if all(map(self._is_large_enough, cut)) else None
-
-    def _node(self, flags: dict[str, bool], parent: _Node | None) -> _Node:
-        def holds(cell: Cell) -> bool:
-            return all(cell[_mark(flag)] == value for flag, value in flags.items())
-
-        splits = self._scorer.split(holds), self._scorer.split(holds, test=HOLDOUT)
-        return _Node(flags, *splits, parent, parent.variables if parent else ())
-
-    def _is_large_enough(self, node: _Node) -> bool:
-        if self._scorer.fault(node.steering) or self._scorer.fault(node.holdout):
-            return False
-        return min(self._scorer.packed.label_counts(node.steering.train)) >= self._least_per_label
+    def _side(self, parent: _Node, flag: str, is_set: bool) -> _Node:
+        flags = (*parent.flags, (flag, is_set))
+        train, test, holdout = ((Narrowed(self._cohorts[cohort], flags),) for cohort in (TRAIN, TEST, HOLDOUT))
+        return _Node(flags, Split.of(train, test), Split.of(train, holdout), parent.variables, parent)
 
     def _climb(self, nodes: Sequence[_Node]) -> None:
         climbs = [(node.steering, Climb(self._space, node.variables)) for node in nodes]
@@ -172,16 +169,12 @@ class _Grower:
         for node, (_, search) in zip(nodes, climbs):
             node.variables = search.current
 
-    def _mean(self, values: dict[Split, float]) -> float:
+    def _mean(self, values: Mapping[Split, float]) -> float:
         """The mean of per-split values, weighted by the splits' test rows."""
         sizes = {split: self._scorer.packed.count(split.test) for split in values}
         return sum(values[split] * size for split, size in sizes.items()) / sum(sizes.values())
 
 
-def _mark(flag: str) -> str:
-    return f"has_{flag}"
-
-
 def _predicate(study: Study, node: _Node) -> str:
-    tests = (f"{flag} = 1" if value else f"{flag} is distinct from 1" for flag, value in node.flags.items())
+    tests = (f"{flag} = 1" if is_set else f"{flag} is distinct from 1" for flag, is_set in node.flags)
     return " and ".join([f"({study.segment})", *tests])

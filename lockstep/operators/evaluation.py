@@ -101,6 +101,7 @@ def calibration(predictions: DataFrame, study: Study) -> DataFrame:
             (F.sum("rows") - F.sum("closed")).alias("lost"),
         )
     )
+    # These windows see ten rows at most.
     caught = F.try_divide(F.sum("lost").over(Window.orderBy("decile")), F.sum("lost").over(Window.partitionBy()))
     return deciles.withColumn("fallout_caught", caught).drop("lost")
 

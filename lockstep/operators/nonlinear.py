@@ -1,7 +1,5 @@
 """A yardstick that can learn thresholds and interactions: a forest on top of the full logistic model."""
 
-import math
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -18,13 +16,14 @@ from lockstep.study import TEST, TRAIN, Study
 LARGEST_LOG_ODDS = 30.0
 # The least curvature credited to a row, which bounds the correction that one surprise can ask for.
 LEAST_CURVATURE = 0.01
-ROWS_PER_TASK = 500_000
+# The linear part is shrunk as if this many rows per column showed no effect.
+PRIOR_ROWS = 40
 
 
 def forest_corrected_predictions(
     source: DataFrame,
     study: Study,
-    trees: int = 24,
+    trees: int = 16,
     depth: int = 6,
     least_leaf_rows: int = 100,
     seed: int = 0,
@@ -42,17 +41,22 @@ def forest_corrected_predictions(
         cells = packed.cells()
         if not packed.has_both_labels(cells):
             return test.withColumn("probability", F.lit(None).cast("double")).where(F.lit(False))
-        n_rows = packed.count(cells)
-        (linear,) = Fitter(packed).fit([Request(Split(cells), study.candidates, Penalty(10 / n_rows))])
+        ridge = Penalty(PRIOR_ROWS / 4 / packed.count(cells))
+        (linear,) = Fitter(packed).fit([Request(Split(cells), study.candidates, ridge)])
 
     p = F.col("linear_probability")
     curvature = F.greatest(p * (1 - p), F.lit(LEAST_CURVATURE))
     assembler = VectorAssembler(inputCols=list(study.candidates), outputCol="features")
-    residuals = assembler.transform(train.withColumn("linear_probability", linear.model.probability())).select(
-        "features", ((F.col(study.label) - p) / curvature).alias("residual"), curvature.alias("curvature")
+    # Rows with equal candidates become one. Hashed and sorted by content, they reach the forest's sampling
+    # in the same order however the source is laid out.
+    patterns = train.groupBy(*study.candidates).agg(F.count("*").alias("copies"), F.avg(study.label).alias("rate"))
+    patterns = patterns.sortWithinPartitions(*study.candidates)
+    residuals = (
+        assembler.transform(patterns.withColumn("linear_probability", linear.model.probability()))
+        .withColumns({"residual": (F.col("rate") - p) / curvature, "curvature": F.col("copies") * curvature})
+        .select("features", "residual", "curvature")
+        .persist()
     )
-    tasks = max(source.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
-    residuals = residuals.repartition(tasks).persist()
     try:
         forest = RandomForestRegressor(
             labelCol="residual",

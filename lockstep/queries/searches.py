@@ -17,8 +17,6 @@ from lockstep.queries.deliveries import RATES
 from lockstep.sources.stored import newest_per_key
 from lockstep.sources.tables import read_observations, read_table
 
-_SEGMENT_FLAGS = ("hassuspense", "nothasappraisalvalue", "retentionclient", "loantype_va", *book.STAGE_LEVELS)
-
 
 def stepwise_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The climb from the first third of the candidates, for returning government-loan clients."""
@@ -126,4 +124,4 @@ def search_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of the 15-year government loans, by flags and stages, that deserve models of their own."""
     study = book.GOVT.with_periods(test=book.STEERING_PERIOD, holdout=book.UNTOUCHED_PERIOD)
-    return propose_segments(read_observations(spark, data_dir), study, _SEGMENT_FLAGS, book.BASE_MODEL)
+    return propose_segments(read_observations(spark, data_dir), study, book.FLAGS, book.BASE_MODEL)

@@ -28,7 +28,7 @@ def stage_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     study = book.RETURNING_GOVT
     area = StagingArea(spark, "returning_govt")
     _stage(area, read_observations(spark, data_dir), study)
-    return area.read_all(study.columns)
+    return area.read_all(study.columns, study.periods)
 
 
 STAGED_COHORTS_SQL = f"""

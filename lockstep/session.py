@@ -1,8 +1,10 @@
-"""A Spark session with the settings that the jobs work best with. Any other session gives the same results."""
+"""Starting and using a Spark session. The jobs give the same results in any other session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster or the command line has not chosen a value.
@@ -22,14 +24,24 @@ def start_session(name: str = "lockstep", settings: Mapping[str, str] | None = N
     return spark
 
 
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> list[Result]:
+    """Run independent Spark work for each item side by side, within the caller's job group."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [finished.result() for finished in running]
+
+
 @contextmanager
-def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a SQL setting a value for the length of a block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a SQL setting a value for the length of a block, and leave the session as it was."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -16,7 +16,11 @@ _UNREADABLE = "_unreadable_line"
 
 # Quotes are escaped by doubling them; a backslash is ordinary text.
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _UNREADABLE}
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _UNREADABLE,
+}
 
 
 @dataclass(frozen=True)
@@ -151,12 +155,13 @@ class JsonDelivery(FileDelivery):
 
     def _split(self, line: Column) -> Column:
         # Spark's parser ignores what follows the first value. Inside an array that becomes a syntax error.
-        wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
-        parsed = F.from_json(wrapped, ArrayType(_text_schema(self.fields)), _JSON_OPTIONS)
-        return F.when(line.rlike(r"\A\s*\{"), parsed)
+        wrapped = F.concat(F.lit('{"values":['), line, F.lit(",null]}"))
+        schema = StructType().add("values", ArrayType(_text_schema(self.fields))).add(_UNREADABLE, StringType())
+        return F.from_json(wrapped, schema, _JSON_OPTIONS)
 
     def _record(self, split: Column) -> Column:
-        return F.when((F.size(split) == 2) & F.get(split, 1).isNull(), F.get(split, 0))
+        values = split["values"]
+        return F.when(split[_UNREADABLE].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

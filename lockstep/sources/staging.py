@@ -8,16 +8,14 @@ import math
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.values import quoted
-from lockstep.session import unless_set
+from lockstep.session import concurrently, setting
 from lockstep.sources.folders import WorkFolder
 from lockstep.study import Period
 
@@ -72,31 +70,34 @@ class StagingArea:
 
         The source is read once. Staging a cohort again replaces its content.
         """
-        rows = self._dated(rows).persist()
+        rows = self._dated(rows).where(F.col("cohort").isin(*cohorts)).persist()
         try:
             days = {cohort: {} for cohort in cohorts}
             for cohort, day, count in rows.groupBy("cohort", self.date).count().collect():
-                days.get(cohort, {})[day] = count
+                days[cohort][day] = count
 
             def write(cohort: str) -> None:
                 self._write(cohort, rows.where(F.col("cohort") == cohort).drop("cohort"), days[cohort])
 
-            with self._few_listing_tasks(), ThreadPoolExecutor() as pool:
-                writes = [pool.submit(inheritable_thread_target(self.spark)(write), cohort) for cohort in cohorts]
-            for finished in writes:
-                finished.result()
+            with self._few_listing_tasks():
+                concurrently(self.spark, write, cohorts)
         finally:
             rows.unpersist()
-        return {cohort: sum(counts.values()) for cohort, counts in days.items()}
+        sizes = {cohort: sum(counts.values()) for cohort, counts in days.items()}
+        log.info("staged %s", ", ".join(f"{size} rows as {self.tables[cohort]}" for cohort, size in sizes.items()))
+        return sizes
 
     def read(self, cohort: str, columns: Sequence[str] = ("*",), period: Period | None = None) -> DataFrame:
         """Read one table by name. A period prunes its partitions."""
         table = self.spark.table(self.tables[cohort])
         return (table.where(period.contains(self.date)) if period else table).select(*columns)
 
-    def read_all(self, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """All tables as one, with a ``cohort`` column."""
-        parts = (self.read(cohort, columns).select(F.lit(cohort).alias("cohort"), "*") for cohort in self.tables)
+    def read_all(self, columns: Sequence[str] = ("*",), periods: Mapping[str, Period] | None = None) -> DataFrame:
+        """All tables as one, with a ``cohort`` column; each within its period, if it is given one."""
+        parts = (
+            self.read(cohort, columns, (periods or {}).get(cohort)).select(F.lit(cohort).alias("cohort"), "*")
+            for cohort in self.tables
+        )
         return reduce(DataFrame.unionByName, parts)
 
     def refresh(self, cohort: str, rows: DataFrame, arrivals: DataFrame) -> list[dt.date]:
@@ -150,7 +151,7 @@ class StagingArea:
     def _few_listing_tasks(self) -> AbstractContextManager:
         """Left alone, Spark starts a task for each day's folder, which takes longer than reading them."""
         cores = self.spark.sparkContext.defaultParallelism
-        return unless_set(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+        return setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 def staged_tables(spark: SparkSession, run_name: str) -> list[str]:

@@ -5,15 +5,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lockstep.functions.values import is_amount
 from lockstep.operators.evaluation import scored_outcomes
 from lockstep.operators.scorecards import apply_scorecards
+from lockstep.session import setting
 from lockstep.sources.stored import CurrentTable
 from lockstep.streaming.base import StreamJob
 from lockstep.study import Study
 
+# The state is small, and each of its partitions costs a file per batch.
+STATE_PARTITIONS = 4
+
 
 class _StoredAggregate(StreamJob):
     """A streaming aggregate whose changed groups are merged into a stored table after each batch.
@@ -27,6 +31,10 @@ class _StoredAggregate(StreamJob):
         stored = f"{schema}, batch_no bigint"
         self._table = CurrentTable(spark, f"{path}/figures", stored, keys, ["batch_no"], date, span="year")
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        with setting(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return super().start(*streams, every=every)
+
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")
 

@@ -1,14 +1,18 @@
 """Supplier files on disk. Their lines, the corrupt ones too, are made up for the tests."""
 
+import csv
 import datetime as dt
+import io
+import json
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lockstep.queries.deliveries import PERKS, QUOTES, RATES
-from lockstep.sources.deliveries import CsvDelivery, ingest
-from lockstep.sources.tables import read_table
+from lockstep.sources.deliveries import CsvDelivery, ingest, read_lines
+from lockstep.sources.tables import read_table, small_table
 from tests.support.results import assert_rows
 
 DAY = dt.date(2019, 2, 3)
@@ -54,6 +58,39 @@ def test_json_values_are_typed_by_their_text(spark, tmp_path):
     assert_rows(ingest(spark, PERKS, path, str(tmp_path / "table"), str(tmp_path / "quarantine")), lines.values())
 
 
+def test_a_damaged_json_line_is_malformed_exactly_when_python_rejects_it(spark):
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    whole = '{"a":{"b":[1,"x"]},"loannumber":"1","perk_amount":[{"c":-1.5e2}],"member_years":{"d":"\\n"},"e":null}'
+    chance, lines = random.Random(0), [whole[:end] for end in range(1, len(whole) + 1)]
+    for _ in range(20_000):
+        line = whole
+        for place in chance.sample(range(len(whole) + 1), chance.randint(1, 2)):
+            line = line[:place] + chance.choice([*'{}[]",:\\ 0e-\t', ""]) + line[place + chance.randint(0, 1) :]
+        lines.append(line)
+    parsed = PERKS.parse(small_table(spark, [(line,) for line in lines], "raw_line string"))
+    assert_rows(parsed.selectExpr("raw_line", "verdict != 'malformed'"), [(line, is_object(line)) for line in lines])
+
+
+def test_any_csv_cells_come_back_as_they_were_written(spark, tmp_path):
+    chance, text = random.Random(0), io.StringIO()
+    rows = [
+        ["".join(chance.choices('a ",\\#\té', k=chance.randint(0, 4))) for _ in range(chance.choice([4, 5, 5, 6]))]
+        for _ in range(5000)
+    ]
+    for row in rows:
+        csv.writer(text, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(row)
+    path = deliver(tmp_path, "a.csv", QUOTES.header, *text.getvalue().splitlines())
+    records = [[cell or None for cell in row] for row in rows if len(row) == 5]
+    assert_rows(QUOTES.read_cells(spark, path), records)
+    memos = QUOTES.parse(read_lines(spark, path)).where("verdict != 'malformed'").select("memo")
+    assert_rows(memos, [record[4:] for record in records])
+
+
 def test_a_csv_layout_can_come_from_the_header(spark, tmp_path):
     path = deliver(tmp_path, "a.csv", "spread,desk,observation_dt,loannumber", "1.5,north,2-3-2019,7")
     assert_rows(CsvDelivery.from_header(spark, path, ("spread",)).read_records(spark, path), [(7, DAY, 1.5)])

@@ -118,11 +118,12 @@ def test_the_forest_is_no_worse_than_the_full_logistic_model(spark, data_dir):
     assert bf.log_loss(predictions.probability, predictions) < 1.01 * bf.log_loss(bf.predict(train, test, bf.ALL), test)
 
 
-def test_the_forest_learns_an_interaction_without_seeing_later_labels(spark, odd_dir):
+def test_the_forest_learns_an_interaction_whatever_the_later_labels_and_row_order(spark, odd_dir):
     study = book.WHOLE_BOOK.with_periods(test=book.AFTER_TRAIN_PERIOD)
     either_but_not_both = ((F.col("dti") > 36) != (F.col("isqlms") == 1)).cast("double")
     rows = read_observations(spark, odd_dir).withColumn("label", either_but_not_both)
     flipped = rows.withColumn("label", F.expr("IF(observation_dt >= '2019-09-01', 1 - label, label)"))
+    flipped = flipped.repartition(5)
     first, second = (forest_corrected_predictions(source, study).toArrow().to_pandas() for source in (rows, flipped))
     assert bf.log_loss(first.probability, first) < 0.6
     assert sorted(first.probability) == pytest.approx(sorted(second.probability), abs=1e-12)
@@ -130,12 +131,13 @@ def test_the_forest_learns_an_interaction_without_seeing_later_labels(spark, odd
 
 def test_discovery_finds_the_planted_segments_and_its_predicates_partition_the_rows(spark, odd_dir):
     tree = searches.discover_segments(spark, odd_dir).collect()
+    assert tree[0].verdict == "split"
     assert [node.predicate.partition(" and ")[2] for node in tree if node.depth == 1] == [
         "hassuspense is distinct from 1",
         "hassuspense = 1",
     ]
     train = usable_cohorts(read_observations(spark, odd_dir), book.WHOLE_BOOK.only("train"))
-    proposed = [node for node in tree if node.is_proposed]
+    proposed = [node for node in tree if node.verdict == "proposed"]
     assert [train.where(node.predicate).count() for node in proposed] == [node.n_train for node in proposed]
     assert sum(node.n_train for node in proposed) == tree[0].n_train
     assert sum(node.holdout_loss * node.n_holdout for node in proposed) < tree[0].holdout_loss * tree[0].n_holdout

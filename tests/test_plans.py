@@ -1,10 +1,16 @@
 """The shape of the physical plans, on which the cost at scale depends."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
+from lockstep import book
+from lockstep.operators.features import join_features
+from lockstep.operators.fitting import with_loan_weights
 from lockstep.queries import audits, cohorts, deliveries, models, monitoring, profiles, storage
+from lockstep.session import setting
 
 
 @pytest.fixture
@@ -61,3 +67,39 @@ def test_scans_and_shuffles_are_few_and_stay_in_the_jvm(plan_of, query, scans, s
     plan = plan_of(query)
     assert (operators(plan, "Scan parquet"), operators(plan, "Exchange")) == (scans, shuffles)
     assert not re.search("EvalPython|MapInArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which a third have one key, in a session that treats kilobytes as a cluster does gigabytes."""
+    small_limits = {
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with ExitStack() as stack:
+        for key, value in small_limits.items():
+            stack.enter_context(setting(spark, key, value))
+        yield spark.range(0, 90_000, numPartitions=32).selectExpr(
+            "IF(id % 3 = 0, 0, id) AS loannumber", "DATE '2019-06-28' AS observation_dt", "xxhash64(id) AS x"
+        )
+
+
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("x") != 0)).collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("cached", [False, True])
+def test_the_feature_join_splits_a_hot_key(hot_rows, cached):
+    records = hot_rows.select("loannumber", "observation_dt").where("loannumber > 0").withColumn("spread", F.lit(1.0))
+    records = records.withColumn("loannumber", F.expr("IF(loannumber = 1, 0, loannumber)"))
+    pairs = join_features(hot_rows, records, book.WHOLE_BOOK, ["spread"])
+    assert largest_task_share(pairs.persist() if cached else pairs) < 0.1
+    pairs.unpersist()
+
+
+def test_loan_weights_keep_a_hot_loan_spread_out(hot_rows):
+    assert largest_task_share(with_loan_weights(hot_rows, "loannumber")) < 0.1
