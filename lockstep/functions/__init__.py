@@ -1 +1 @@
-"""Column expressions built from Spark's own functions."""
+"""Column expressions built from Spark's own functions, and a few helpers for Arrow batches."""

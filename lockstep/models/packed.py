@@ -10,17 +10,14 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lockstep.functions.values import as_vector, quoted
-from lockstep.models import moments, tasks
+from lockstep.models import tasks
 from lockstep.models.logistic import LogisticModel
 from lockstep.models.moments import Moments
-
-cloudpickle.register_pickle_by_value(moments)
-cloudpickle.register_pickle_by_value(tasks)
+from lockstep.session import setting
 
 # The most partial results that any one process merges; more than that are merged in a tree.
 FAN_IN = 64
@@ -29,6 +26,10 @@ LEAST_TASK_VALUES = 400_000
 MOST_TASK_VALUES = 64_000_000
 
 _WEIGHT = "_row_weight"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# At this value Spark does not measure an Arrow batch after every row, which takes longer than filling it.
+# Rows of numbers have a fixed width, so the limit on a batch's rows bounds its bytes as well.
+_UNMEASURED = 2**31 - 1
 
 Flags = tuple[tuple[str, bool], ...]
 
@@ -67,12 +68,13 @@ class PackedRows:
         self._width = len(self.features) + 2
         weighted = rows.withColumn(_WEIGHT, F.col(weight) if weight else F.lit(1.0))
         flat = weighted.select(*map(quoted, by), as_vector([*self.features, label, _WEIGHT]).alias("_values"))
-        blocks = flat.mapInArrow(tasks.pack, tasks.BLOCK_SCHEMA)
-        self._caches: list[DataFrame] = []
-        self._blocks = self._cache(blocks) if keep else blocks
+        packed = flat.mapInArrow(partial(tasks.pack, keep), tasks.PACKED_SCHEMA)
+        self._caches = [packed.persist()] if keep else []
+        self._blocks = packed.where("is_block").drop("is_block")
         try:
-            self._partitions = self._blocks.rdd.getNumPartitions()
-            found = self._reduce(self._blocks, partial(tasks.block_moments, self._width), tasks.merge_moments)
+            with setting(rows.sparkSession, _BATCH_BYTES, _UNMEASURED):
+                self._partitions = packed.rdd.getNumPartitions()
+                found = self._gather(packed.where("NOT is_block").drop("is_block"), tasks.merge_moments)
             self._parts = {Row(**dict(zip(by, json.loads(name)))): tasks.Part(name) for name in sorted(found)}
             self._moments = {cell: Moments.from_vector(found[part.cell]) for cell, part in self._parts.items()}
             self._cells = tuple(self._parts)
@@ -135,9 +137,6 @@ class PackedRows:
         wanted = sorted({part.cell for probe in probes for part in probe.parts})
         blocks = self._blocks if len(wanted) == len(self._cells) else self._blocks.where(F.col("key").isin(wanted))
         sums = self._reduce(blocks, partial(tasks.measure_probes, self._width, probes), np.add)
-        # The first pass after a resize fills the new cache, and the one that fed it can go.
-        if len(self._caches) > 1:
-            self._caches.pop(0).unpersist()
         return {probe: sums[str(position)] for position, probe in enumerate(probes)}
 
     def mean_errors(self, models: Sequence[tuple[Sequence[Cell], LogisticModel]], metric: str) -> list[float]:
@@ -152,12 +151,21 @@ class PackedRows:
         return [float(probe.read(sums[probe])[0]) / self.weight(cells) for probe, (cells, _) in zip(probes, models)]
 
     def _reduce(self, blocks: DataFrame, read: Callable, merge: tasks.Merge) -> dict[str, np.ndarray]:
-        partials = blocks.mapInArrow(partial(tasks.summarise, read, merge), tasks.BLOCK_SCHEMA)
+        """One pass: ``read`` turns blocks into keyed vectors, which are merged by key."""
+        with setting(blocks.sparkSession, _BATCH_BYTES, "8m"):
+            totals = self._gather(blocks.mapInArrow(partial(tasks.summarise, read, merge), tasks.KEYED_SCHEMA), merge)
+        # The first pass after a resize fills the new cache, and the one that fed it can go.
+        if len(self._caches) > 1:
+            self._caches.pop(0).unpersist()
+        return totals
+
+    def _gather(self, partials: DataFrame, merge: tasks.Merge) -> dict[str, np.ndarray]:
+        """Merge the partitions' vectors by key, in a tree if they are many."""
         combine = partial(tasks.summarise, tasks.decode, merge)
         remaining = self._partitions
         while remaining > FAN_IN:
             remaining = math.ceil(remaining / FAN_IN)
-            partials = partials.repartition(remaining).mapInArrow(combine, tasks.BLOCK_SCHEMA)
+            partials = partials.repartition(remaining).mapInArrow(combine, tasks.KEYED_SCHEMA)
         return tasks.merge_by_key(tasks.decode(partials.toArrow().to_batches()), merge)
 
     def _resize(self) -> None:
@@ -169,8 +177,5 @@ class PackedRows:
         cores = self._blocks.sparkSession.sparkContext.defaultParallelism
         wanted = math.ceil(max(min(cores, values / LEAST_TASK_VALUES), values / MOST_TASK_VALUES))
         if values and not wanted / 2 <= self._partitions <= wanted * 2:
-            self._blocks, self._partitions = self._cache(self._blocks.repartition(wanted)), wanted
-
-    def _cache(self, blocks: DataFrame) -> DataFrame:
-        self._caches.append(blocks.persist())
-        return blocks
+            self._blocks, self._partitions = self._blocks.repartition(wanted).persist(), wanted
+            self._caches.append(self._blocks)

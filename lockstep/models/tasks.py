@@ -4,12 +4,13 @@ A *block* is a columns-by-rows array of doubles: the features, then the label, t
 All its rows belong to one *cell*, such as one cohort of one segment. A task turns its blocks into a
 few keyed vectors whose size does not depend on the number of rows.
 
-This module travels to the executors by value, so they need only NumPy and PyArrow installed.
+This module travels to the executors by value, so they need not have the library installed.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,20 +18,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 
+from lockstep.functions.batches import Batches, as_matrix, row_groups
 from lockstep.functions.losses import LEAST_CHANCE
 from lockstep.models.moments import Moments
 
-BLOCK_SCHEMA = "key string, numbers binary"
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[Moments.__module__])
 
-# Rows worked on at once: few enough for a models-by-rows array to stay in the processor's cache.
-BLOCK_ROWS = 1024
+KEYED_SCHEMA = "key string, numbers binary"
+PACKED_SCHEMA = f"{KEYED_SCHEMA}, is_block boolean"
+
+# The size of the arrays that are worked on: small enough to stay in the processor's cache.
+BLOCK_VALUES = 49_152
 # What a task may hold back while it waits for the blocks of rare cells to fill.
 MOST_WAITING_VALUES = 8_000_000
 # exp() overflows a little above this.
 LARGEST_LOG_ODDS = 700.0
 
-Batches = Iterable[pa.RecordBatch]
 Keyed = Iterator[tuple[str, np.ndarray]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -68,34 +74,47 @@ def summarise(read: Callable[[Batches], Keyed], merge: Merge, batches: Batches)
     yield encode(merge_by_key(read(batches), merge).items())
 
 
-def pack(batches: Batches) -> Batches:
-    """Turn rows into blocks. A row's last column is an array of its values, and the others name its cell."""
+def pack(keep_blocks: bool, batches: Batches) -> Batches:
+    """Turn rows into stored blocks, followed by the moments of each cell's features and label.
+
+    A row's last column is an array of its values, and the others name its cell.
+    """
+    moments: dict[str, Moments] = {}
+    for blocks in _fill_blocks(batches):
+        for cell, block in blocks:
+            added = Moments.of(block[:-1], block[-1])
+            moments[cell] = moments[cell] + added if cell in moments else added
+        if keep_blocks:
+            yield _marked(encode((cell, _squeeze(block)) for cell, block in blocks), is_block=True)
+    yield _marked(encode((cell, total.to_vector()) for cell, total in moments.items()), is_block=False)
+
+
+def _marked(batch: pa.RecordBatch, is_block: bool) -> pa.RecordBatch:
+    return batch.append_column("is_block", pa.repeat(is_block, len(batch)))
+
+
+def _fill_blocks(batches: Batches) -> Iterator[list[tuple[str, np.ndarray]]]:
+    """The blocks that each batch fills up, and at last the remainders."""
     waiting: dict[str, np.ndarray] = {}
-    for batch in filter(len, batches):
-        blocks = []
-        for cell, values in _by_cell(batch):
+    for batch in batches:
+        *keys, vectors = batch.columns
+        rows, blocks = as_matrix(vectors), []
+        for key, members in row_groups(keys, len(batch)):
+            cell, values = json.dumps(key), rows[members].T
             if cell in waiting:
                 values = np.hstack([waiting.pop(cell), values])
-            *full, rest = np.hsplit(values, range(BLOCK_ROWS, values.shape[1], BLOCK_ROWS))
+            *full, waiting[cell] = (piece.copy() for piece in _cut(values, len(values)))
             blocks += [(cell, block) for block in full]
-            waiting[cell] = rest.copy()
         if sum(rest.size for rest in waiting.values()) > MOST_WAITING_VALUES:
             blocks += waiting.items()
             waiting = {}
-        yield encode((cell, _squeeze(block)) for cell, block in blocks)
-    yield encode((cell, _squeeze(block)) for cell, block in waiting.items())
+        yield blocks
+    yield list(waiting.items())
 
 
-def _by_cell(rows: pa.RecordBatch) -> Keyed:
-    *keys, vectors = rows.columns
-    values = vectors.flatten().to_numpy().reshape(len(rows), -1)
-    cell = np.zeros(len(rows), dtype=np.int64)
-    for key in keys:
-        codes = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
-        _, cell = np.unique(cell * len(rows) + codes, return_inverse=True)
-    order = np.argsort(cell, kind="stable")
-    for members in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
-        yield json.dumps([key[members[0]].as_py() for key in keys]), values[members].T
+def _cut(block: np.ndarray, values_per_row: int) -> list[np.ndarray]:
+    rows = max(64, BLOCK_VALUES // values_per_row)
+    return [block[:, start : start + rows] for start in range(0, block.shape[1], rows)]
 
 
 def _squeeze(block: np.ndarray) -> np.ndarray:
@@ -120,13 +139,6 @@ def _expand(stored: np.ndarray, width: int) -> np.ndarray:
     return block
 
 
-def block_moments(width: int, batches: Batches) -> Keyed:
-    """The moments of each block's features and label, keyed by its cell."""
-    for cell, stored in decode(batches, np.uint8):
-        block = _expand(stored, width)
-        yield cell, Moments.of(block[:-1], block[-1]).to_vector()
-
-
 def part_moments(width: int, parts: Sequence[Part], batches: Batches) -> Keyed:
     """The moments of each part's blocks, keyed by the part's position."""
     for position, block in _blocks_of([[part] for part in parts], width, batches):
@@ -263,7 +275,10 @@ def _pair_products(terms: np.ndarray) -> np.ndarray:
 def measure_probes(width: int, probes: Sequence[Probe], batches: Batches) -> Keyed:
     """Every probe's sums over its blocks, keyed by the probe's position."""
     for position, block in _blocks_of([probe.parts for probe in probes], width, batches):
-        yield str(position), probes[position].measure(block)
+        probe = probes[position]
+        # A probe's arrays have a row per model, so one with very many takes the block in pieces.
+        for piece in _cut(block, len(probe.weights)) if len(probe.weights) > 2 * width else [block]:
+            yield str(position), probe.measure(piece)
 
 
 def _blocks_of(unions: Sequence[Sequence[Part]], width: int, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
@@ -285,20 +300,19 @@ def _flagged(block: np.ndarray, flags: Sequence[tuple[int, bool]]) -> np.ndarray
 
 
 def _join_small_blocks(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, rows = [], 0
+    held, size = [], 0
     for block in blocks:
         held.append(block)
-        rows += block.shape[1]
-        if 2 * rows >= BLOCK_ROWS:
+        size += block.size
+        if 2 * size >= BLOCK_VALUES:
             yield block if len(held) == 1 else np.hstack(held)
-            held, rows = [], 0
-    if rows:
+            held, size = [], 0
+    if size:
         yield np.hstack(held)
 
 
 def probabilities(intercepts: np.ndarray, weights: np.ndarray, vectors: pa.Array) -> pa.Array:
     """For each feature vector, the list of all models' probabilities."""
-    values = vectors.flatten().to_numpy().reshape(len(vectors), weights.shape[1])
-    log_odds = np.maximum(values @ weights.T + intercepts, -LARGEST_LOG_ODDS)
+    log_odds = np.maximum(as_matrix(vectors) @ weights.T + intercepts, -LARGEST_LOG_ODDS)
     offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(intercepts)
     return pa.ListArray.from_arrays(offsets, (1 / (1 + np.exp(-log_odds))).ravel())

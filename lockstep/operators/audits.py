@@ -102,25 +102,24 @@ def period_overlap(source: DataFrame, study: Study, by: str) -> DataFrame:
 def repeated_keys(source: DataFrame, study: Study, loaded_at: str) -> DataFrame:
     """The loan-and-day keys with several rows: their distinct versions and loads, and whether labels clash.
 
-    The keys alone show which rows need a closer look. A version is a combination of label and candidates,
-    and is shuffled as a 128-bit fingerprint instead of as dozens of columns.
+    A version is a combination of label and candidates, and is shuffled as a 128-bit fingerprint instead of
+    as dozens of columns. Versions and loads are made distinct before they are counted, which spreads out a
+    hot key, and only one row per repeated key reaches the join.
     """
     keys = [study.entity, study.date]
     compared = (study.label, *study.candidates)
     # Spark's hash skips nulls, so their places are hashed as well.
     gaps = F.expr(f"array({', '.join(f'{quoted(name)} IS NULL' for name in compared)})")
-    versions = source.withColumn("version", once(F.struct(as_vector(compared), gaps))).withColumns(
-        {name: F.xxhash64(F.lit(name), "version") for name in ("high_bits", "low_bits")}
+    fingerprint = [F.xxhash64(F.lit(half), "version") for half in ("high", "low")]
+    versions = (
+        source.withColumn("version", once(F.struct(as_vector(compared), gaps)))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(*fingerprint).alias("n_versions"))
     )
-    repeated = source.groupBy(*keys).count().where("count > 1")
     label = F.col(study.label)
-    return (
-        versions.join(repeated, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("high_bits", "low_bits").alias("n_versions"),
-            F.count_distinct(loaded_at).alias("n_loads"),
-            (F.bool_or(label.eqNullSafe(0)) & F.bool_or(label.eqNullSafe(1))).alias("label_conflict"),
-        )
+    loads = source.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(loaded_at).alias("n_loads"),
+        (F.bool_or(label.eqNullSafe(0)) & F.bool_or(label.eqNullSafe(1))).alias("label_conflict"),
     )
+    return versions.join(loads, [*keys, "n_rows"]).where("n_rows > 1")

@@ -1,14 +1,14 @@
 """What the candidate columns look like: alone, against each other and over time."""
 
 import itertools
-import math
-import sys
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lockstep.functions.batches import count_bins
 from lockstep.functions.values import as_vector, finite_or_null, is_finite, is_label, quoted, text_array
 from lockstep.models.basis import independent_columns
 from lockstep.models.moments import Moments
@@ -117,15 +117,19 @@ def drift(source: DataFrame, study: Study, bins: int = 10) -> DataFrame:
     """
     in_train = study.periods[TRAIN].contains(study.date)
     edges = _quantile_edges(source.where(in_train), study, bins)
-    columns = ", ".join(_bin_counts(name, edges.get(position, [])) for position, name in enumerate(study.candidates))
+    position_of_bin = [position for position, of_column in enumerate(edges) for _ in range(len(of_column) + 2)]
+    rows = source.select(
+        F.trunc(study.date, "quarter").alias("quarter_start"),
+        in_train.alias("in_train"),
+        as_vector(study.candidates).alias("values"),
+    )
     counts = (
-        source.groupBy(F.trunc(study.date, "quarter").alias("quarter_start"), in_train.alias("in_train"))
-        .agg(F.expr(f"array({columns}) AS histograms"))
-        .select("quarter_start", "in_train", F.posexplode("histograms").alias("position", "histogram"))
-        .select("quarter_start", "in_train", "position", F.posexplode("histogram").alias("bin", "rows"))
-        .repartition("position")
-        .groupBy("position", "quarter_start", "bin")
+        rows.mapInArrow(partial(count_bins, edges), "quarter_start date, in_train boolean, counts array<bigint>")
+        .select("quarter_start", "in_train", F.posexplode("counts").alias("bin", "rows"))
+        .groupBy("quarter_start", "bin")
         .agg(F.sum("rows").alias("rows"), F.sum(F.when(F.col("in_train"), F.col("rows"))).alias("train_rows"))
+        .withColumn("position", F.expr(f"array({', '.join(map(str, position_of_bin))})[bin]"))
+        .repartition("position")
     )
 
     def total(column: str, *keys: str) -> Column:
@@ -191,20 +195,13 @@ def _moments(usable: DataFrame, study: Study) -> Moments | None:
         return packed.moments(packed.cells()) if packed.cells() else None
 
 
-def _quantile_edges(rows: DataFrame, study: Study, bins: int) -> dict[int, list[float]]:
-    """By position, a candidate's distinct finite values at the ranks ceil(k * n / bins)."""
+def _quantile_edges(rows: DataFrame, study: Study, bins: int) -> list[list[float]]:
+    """Each candidate's distinct finite values at the ranks ceil(k * n / bins)."""
     counts = _unpivot(rows, study).where(is_finite("value")).groupBy("position", "value").count()
     edges = ", ".join(f"min(IF((n_below + count) * {bins} >= {k} * n_total, value, NULL))" for k in range(1, bins))
     found = with_ranks(counts, ["position"], "value", "count").groupBy("position").agg(F.expr(f"array({edges})"))
-    return {position: sorted(set(values)) for position, values in found.collect()}
-
-
-def _bin_counts(column: str, edges: Sequence[float]) -> str:
-    """SQL for a column's rows per bin: up to each edge, beyond the last, and not finite."""
-    value, bounds = quoted(column), [f"double('{bound!r}')" for bound in (-math.inf, *edges, sys.float_info.max)]
-    inside = [f"{value} > {low} AND {value} <= {high}" for low, high in itertools.pairwise(bounds)]
-    tests = [*inside, f"(abs({value}) < double('Infinity')) IS NOT TRUE"]
-    return f"array({', '.join(f'count_if({test})' for test in tests)})"
+    by_position = dict(found.collect())
+    return [sorted(set(by_position.get(position, ()))) for position in range(len(study.candidates))]
 
 
 def _unpivot(rows: DataFrame, study: Study, *keep: str) -> DataFrame:

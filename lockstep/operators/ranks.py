@@ -5,12 +5,12 @@ cut into consecutive ranges of about equal size. Running totals are formed withi
 row of totals per range crosses between ranges.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lockstep.functions.batches import totals_before
 from lockstep.sources.folders import checkpointed
 from lockstep.sources.tables import broadcast_if_small
 
@@ -31,7 +31,6 @@ def auc(rows: DataFrame, by: Sequence[str], value: str, label: str) -> DataFrame
             F.sum("positive").alias("positive"),
             F.sum("negative").alias("negative"),
             F.sum(F.col("positive") * (F.col("before") + F.col("negative") / 2)).alias("wins"),
-            F.min("before").alias("before"),
         )
     )
     beaten_earlier = _offset("negative", by).cast("double")
@@ -53,7 +52,7 @@ def with_ranks(counts: DataFrame, by: Sequence[str], value: str, count: str) ->
     key = F.struct(*by, "range_no").alias("range_key")
     offsets = (
         ranged.groupBy(*by, "range_no")
-        .agg(F.sum(count).alias("rows"), F.min("before").alias("before"))
+        .agg(F.sum(count).alias("rows"))
         .select(key, _offset("rows", by).alias("offset"), F.sum("rows").over(Window.partitionBy(*by)).alias("n_total"))
     )
     placed = ranged.select("*", key).join(broadcast_if_small(offsets), "range_key")
@@ -61,24 +60,16 @@ def with_ranks(counts: DataFrame, by: Sequence[str], value: str, count: str) ->
 
 
 def _with_running_total(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
-    """Sort into ranges, and add ``range_no`` and ``before``: the total count of the range's earlier rows.
+    """Sort into ranges, and add ``range_no`` and ``before``: the group's count of smaller values in the range.
 
-    A window would shuffle the sorted rows a second time.
+    A window would shuffle the rows a second time. Sorting by the value alone lets Spark use its radix sort.
     """
-
-    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            sizes = batch[count].to_numpy()
-            yield batch.append_column("before", pa.array(total + sizes.cumsum() - sizes, pa.int64()))
-            total += sizes.sum()
-
-    ranges = counts.repartitionByRange(*by, value).sortWithinPartitions(*by, value)
-    totals = ranges.mapInArrow(accumulate, f"{counts.schema.toDDL()}, before bigint")
-    return totals.withColumn("range_no", F.spark_partition_id())
+    ranges = counts.repartitionByRange(*by, value).sortWithinPartitions(value)
+    # The total depends on the order of the rows, so the optimiser must not move it or drop the sort.
+    before = F.arrow_udf(totals_before, "bigint").asNondeterministic()
+    return ranges.withColumn("range_no", F.spark_partition_id()).withColumn("before", before("range_no", *by, count))
 
 
 def _offset(count: str, by: Sequence[str]) -> Column:
-    """On one row per group and range: what turns a running total of the range into one of the group."""
-    earlier_ranges = F.sum(count).over(Window.partitionBy(*by).orderBy("range_no")) - F.col(count)
-    return earlier_ranges - F.col("before")
+    """On one row per group and range: the group's count in all earlier ranges."""
+    return F.sum(count).over(Window.partitionBy(*by).orderBy("range_no")) - F.col(count)
