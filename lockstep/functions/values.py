@@ -1,5 +1,6 @@
 """Tests and small transformations of column values."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def date_literal(day: dt.date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
 def sum_of(terms: Sequence[str]) -> str:
     """SQL that adds up terms in pairs, so that hundreds of them do not make a tree too deep to analyse."""
     half = len(terms) // 2
@@ -33,7 +38,7 @@ def magnitude(columns: Sequence[str]) -> Column:
     It generates far less code than a test per column, which keeps wide scans within what the JVM compiles.
     """
     share = 0.5 / len(columns)
-    return F.expr(f"nanvl({sum_of([f'abs({share!r}D * {quoted(name)})' for name in columns])}, NULL)")
+    return F.expr(f"nanvl({sum_of([f'abs({share!r}D * double({quoted(name)}))' for name in columns])}, NULL)")
 
 
 def is_finite(column: str | Column) -> Column:
@@ -61,11 +66,21 @@ def is_amount(column: str) -> Column:
     return is_finite(column) & (F.col(column) > 0)
 
 
+def on_days(column: str, days: Sequence[dt.date]) -> Column:
+    """Whether a date is one of the days, in a form that prunes partitions and files."""
+    return F.expr(f"{quoted(column)} IN ({', '.join(map(date_literal, days))})") if days else F.lit(False)
+
+
 def month_start(column: str) -> Column:
     """The first day of a date's calendar month."""
     return F.trunc(column, "month")
 
 
+def month_number(column: str) -> Column:
+    """A date's calendar month, counted from January of year 0."""
+    return F.year(column) * 12 + F.month(column) - 1
+
+
 def as_vector(columns: Sequence[str]) -> Column:
     """The columns' values as one array of doubles, in the order given; empty for no columns."""
     return F.expr(f"CAST(array({', '.join(f'double({quoted(name)})' for name in columns)}) AS array<double>)")

@@ -27,7 +27,7 @@ from lockstep.models.packed import PackedRows
 from lockstep.models.tasks import Curve
 
 # Keeps the weights finite while the rows so far are separable, at a negligible cost in loss.
-FAINT_RIDGE = Penalty(1e-6)
+FAINT_RIDGE = Penalty(1e-9)
 
 _NODES, _NODE_WEIGHTS = hermegauss(41)
 _NODE_WEIGHTS /= _NODE_WEIGHTS.sum()

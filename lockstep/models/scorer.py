@@ -11,13 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.functions.values import month_start
+from lockstep.functions.values import month_number
 from lockstep.models.fitter import Fit, Fitter, Request, Split, UnusableCohort
 from lockstep.models.logistic import LogisticModel, predict_with_all
 from lockstep.models.newton import NO_PENALTY, Penalty
 from lockstep.models.packed import Cell, PackedRows
 from lockstep.models.tasks import ROW_ERRORS
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.study import TEST, TRAIN, Study
 
 # An evaluator gets the test rows once per model, with ``model_no``, ``probability``, the label, the keys and
@@ -26,7 +26,7 @@ Evaluator = Callable[[DataFrame], DataFrame]
 Metric = str | Evaluator
 Wanted = Sequence[tuple[Split, Sequence[str]]]
 
-_MONTH = "metric_month"
+_MONTH = "month_no"
 
 
 class CohortScorer:
@@ -57,7 +57,7 @@ class CohortScorer:
         self.penalty = penalty
         self._keys = ["cohort", *by]
         if metric == "rate_error":
-            cohorts = cohorts.withColumn(_MONTH, F.unix_date(month_start(study.date)))
+            cohorts = cohorts.withColumn(_MONTH, month_number(study.date))
             self._keys.append(_MONTH)
         self.packed = PackedRows(cohorts, study.candidates if features is None else features, study.label, self._keys)
         self.fitter = Fitter(self.packed, "log_loss" if callable(metric) else metric)

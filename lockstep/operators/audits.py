@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.values import as_vector, is_finite, is_label, month_start, once, quoted
 from lockstep.operators.cohorts import MAGNITUDE, in_any_period, split_by_period, usable_rows, with_magnitude
 from lockstep.operators.segments import Segments, memberships, split_by_segment
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.study import TEST, TRAIN, Study
 
 # 2**14 registers keep a distinct count's standard error under 1%.

@@ -63,7 +63,7 @@ def split_by_period(rows: DataFrame, study: Study) -> DataFrame:
     One scan serves all cohorts, however their periods overlap.
     """
     names = F.array(*(F.when(period.contains(study.date), name) for name, period in study.periods.items()))
-    return rows.where(in_any_period(study)).select(F.explode(names).alias("cohort"), "*").where("cohort IS NOT NULL")
+    return rows.where(in_any_period(study)).withColumn("cohort", F.explode(names)).where("cohort IS NOT NULL")
 
 
 def usable_cohorts(source: DataFrame, study: Study) -> DataFrame:

@@ -16,7 +16,7 @@ from lockstep.models.scorer import CohortScorer, Metric
 from lockstep.operators.cohorts import usable_cohorts
 from lockstep.operators.search import first_best
 from lockstep.operators.subsets import Subset, SubsetSpace
-from lockstep.sources.tables import decimal_type, small_table
+from lockstep.sources.small import decimal_type, small_table
 from lockstep.study import Study
 
 LONGEST_SHORTLIST = 16

@@ -13,7 +13,7 @@ from lockstep.models.scorer import CohortScorer
 from lockstep.operators.cohorts import usable_cohorts
 from lockstep.operators.search import Climb, first_best, run_together
 from lockstep.operators.subsets import Subset, SubsetSpace
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.study import HOLDOUT, TEST, TRAIN, Study
 
 _SCHEMA = (

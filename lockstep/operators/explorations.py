@@ -23,7 +23,7 @@ from lockstep.operators.search import (
     trace_table,
 )
 from lockstep.operators.subsets import SubsetSpace
-from lockstep.sources.tables import decimal_type, small_table
+from lockstep.sources.small import decimal_type, small_table
 from lockstep.study import HOLDOUT, Study
 
 

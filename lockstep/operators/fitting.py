@@ -14,7 +14,7 @@ from lockstep.models.newton import NO_PENALTY, Penalty
 from lockstep.models.packed import PackedRows
 from lockstep.operators.cohorts import usable_cohorts
 from lockstep.sources.folders import checkpointed
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.study import TRAIN, Study
 
 

@@ -15,7 +15,7 @@ from lockstep.models.moments import Moments
 from lockstep.models.packed import PackedRows
 from lockstep.models.scorer import CohortScorer
 from lockstep.operators.cohorts import usable_cohorts
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.study import TEST, TRAIN, Study
 
 ROWS_PER_SHUFFLE_BUCKET = 20_000

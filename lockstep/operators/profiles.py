@@ -15,7 +15,7 @@ from lockstep.models.moments import Moments
 from lockstep.models.packed import PackedRows
 from lockstep.operators.cohorts import MAGNITUDE, split_by_period, with_magnitude
 from lockstep.operators.ranks import auc, with_ranks
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.study import TRAIN, Study
 
 # A column is collinear if the others leave less than this share of its variance unexplained.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.batches import totals_before
 from lockstep.sources.folders import checkpointed
-from lockstep.sources.tables import broadcast_if_small
+from lockstep.sources.small import broadcast_if_small
 
 
 def auc(rows: DataFrame, by: Sequence[str], value: str, label: str) -> DataFrame:

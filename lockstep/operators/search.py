@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lockstep.models.fitter import Split
 from lockstep.models.scorer import CohortScorer
 from lockstep.operators.subsets import Move, Subset, SubsetSpace
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 
 TRACE_SCHEMA = "step int, variables array<string>, length int, score double"
 

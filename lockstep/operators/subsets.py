@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.values import text_array
-from lockstep.sources.tables import collect_settings
+from lockstep.sources.small import collect_settings
 
 log = logging.getLogger(__name__)
 

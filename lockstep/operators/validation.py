@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.losses import squared_error
-from lockstep.functions.values import is_probability
+from lockstep.functions.values import is_probability, month_number
 from lockstep.models.fitter import Fitter, Request, Split
 from lockstep.models.packed import PackedRows
 from lockstep.models.scorer import CohortScorer
 from lockstep.operators.cohorts import fold_of_loan, usable_cohorts, usable_rows
 from lockstep.operators.segments import Segments, split_by_segment
 from lockstep.operators.subsets import Subset
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.study import TEST, TRAIN, Study
 
 GROUPS_AT_ONCE = 1000
@@ -42,10 +42,10 @@ def cross_validate(source: DataFrame, study: Study, lists: Mapping[int, Subset],
 
 def back_test(source: DataFrame, study: Study, variables: Sequence[str], months: int = 12) -> DataFrame:
     """Score every calendar month with a model of the ``months`` before it. The study's periods play no part."""
-    usable = usable_rows(source, study).withColumn("month", F.year(study.date) * 12 + F.month(study.date) - 1)
-    with PackedRows(usable, variables, study.label, ["month"]) as packed:
+    usable = usable_rows(source, study).withColumn("month_no", month_number(study.date))
+    with PackedRows(usable, variables, study.label, ["month_no"]) as packed:
         windows = (
-            Split.of(tuple(cell for cell in packed.cells() if 0 < scored.month - cell.month <= months), (scored,))
+            Split.of(tuple(cell for cell in packed.cells() if 0 < scored.month_no - cell.month_no <= months), (scored,))
             for scored in sorted(packed.cells())
         )
         splits = [split for split in windows if packed.has_both_labels(split.train)]
@@ -53,7 +53,7 @@ def back_test(source: DataFrame, study: Study, variables: Sequence[str], months:
         gaps = packed.mean_errors([(split.test, fit.model) for split, fit in zip(splits, fits)], "rate_error")
         rows = []
         for split, fit, gap in zip(splits, fits, gaps):
-            year, month = divmod(split.test[0].month, 12)
+            year, month = divmod(split.test[0].month_no, 12)
             rate = float(packed.moments(split.test).mean[-1])
             sizes = packed.count(split.train), packed.count(split.test)
             rows.append((dt.date(year, month + 1, 1), *sizes, fit.score, rate + gap, rate))

@@ -10,7 +10,8 @@ from lockstep.operators.evaluation import error_summary
 from lockstep.operators.features import join_features
 from lockstep.operators.subsets import Subset, listed_subsets
 from lockstep.queries.deliveries import RATES
-from lockstep.sources.tables import read_observations, read_table, small_table
+from lockstep.sources.small import small_table
+from lockstep.sources.tables import read_observations, read_table
 from lockstep.study import TEST, TRAIN
 
 _SHORTLIST = (

@@ -12,8 +12,9 @@ from lockstep.operators.cohorts import complete_rows, split_by_period
 from lockstep.queries import sql_fragments as sql
 from lockstep.sources.folders import WorkFolder, checkpointed
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
+from lockstep.sources.small import small_table
 from lockstep.sources.staging import StagingArea
-from lockstep.sources.tables import loaded_before, read_observations, read_table, small_table
+from lockstep.sources.tables import loaded_before, read_observations, read_table
 from lockstep.study import HOLDOUT, TEST, Period, Study
 
 _RECENT_ADJUSTABLE = book.ADJUSTABLE.with_periods(holdout=book.UNTOUCHED_PERIOD).only(HOLDOUT)

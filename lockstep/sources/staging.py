@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.functions.values import quoted
+from lockstep.functions.values import date_literal, on_days, quoted
 from lockstep.session import concurrently, setting
 from lockstep.sources.folders import WorkFolder
 from lockstep.study import Period
@@ -108,8 +108,7 @@ class StagingArea:
         table = self.tables[cohort]
         touched = sorted(day for (day,) in self._dated(arrivals).select(self.date).distinct().collect())
         if touched:
-            on_touched_day = f"{quoted(self.date)} IN ({', '.join(map(_date_literal, touched))})"
-            fresh = self._dated(rows).where(on_touched_day).select(*self.spark.table(table).columns)
+            fresh = self._dated(rows).where(on_days(self.date, touched)).select(*self.spark.table(table).columns)
             days = dict(fresh.groupBy(self.date).count().collect())
             with self._few_listing_tasks():
                 spread_by_day(fresh, self.date, days).write.insertInto(table, overwrite=True)
@@ -166,15 +165,11 @@ def spread_by_day(rows: DataFrame, date: str, days: Mapping[dt.date, int]) -> Da
     crowded = {day: math.ceil(2 * count * tasks / total) for day, count in days.items() if 2 * count * tasks > total}
     if not crowded:
         return rows.repartition(tasks, date)
-    cases = " ".join(f"WHEN {_date_literal(day)} THEN {pieces}" for day, pieces in crowded.items())
+    cases = " ".join(f"WHEN {date_literal(day)} THEN {pieces}" for day, pieces in crowded.items())
     # The input partition tells apart rows that are copies of each other.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr(f"CASE {quoted(date)} {cases} ELSE 1 END"))
     return rows.repartition(tasks, date, salt)
 
 
-def _date_literal(day: dt.date) -> str:
-    return f"DATE '{day.isoformat()}'"
-
-
 def _identifier(text: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", text.lower())[:40]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.sources.folders import Folder, Journal, WorkFolder
-from lockstep.sources.tables import collect_settings, small_table
+from lockstep.sources.small import collect_settings, small_table
 
 
 class BatchTable:
@@ -39,9 +39,9 @@ class BatchTable:
 class CurrentTable:
     """A table with one current row per key: the one that is greatest in the ``newest_by`` columns.
 
-    Rows lie in one folder per month (or ``span``: week, quarter, year) of their date, which must be part
-    of the key. A merge writes new folders for the spans that it touches and then publishes the list of
-    current folders, so readers see all of a merge or none of it. There must be one writer at a time.
+    Rows lie in one folder per ``span`` (day, week, month, quarter or year) of their date, which must be
+    part of the key. A merge writes new folders for the spans that it touches and then publishes the list
+    of current folders, so readers see all of a merge or none of it. There must be one writer at a time.
     """
 
     def __init__(
@@ -61,7 +61,8 @@ class CurrentTable:
         self.schema = schema
         self._keys = list(keys)
         self._newest_by = list(newest_by)
-        self._span = F.coalesce(F.trunc(date, span).cast("string"), F.raise_error("cannot merge a row without a date"))
+        first_day = F.col(date) if span == "day" else F.trunc(date, span)
+        self._span = F.coalesce(first_day.cast("string"), F.raise_error("cannot merge a row without a date"))
         self._listings = Journal(self.folder / "_current")
         self._written: dict[str, WorkFolder] = {}
 

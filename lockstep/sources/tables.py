@@ -1,13 +1,7 @@
-"""The book's Parquet tables, and small tables that go to or come from Python."""
+"""The book's Parquet tables."""
 
-from collections.abc import Iterable, Sequence
-from decimal import Decimal
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lockstep.book import CANDIDATES
 
@@ -36,9 +30,6 @@ SCHEMAS = {
     ),
 }
 
-MOST_SETTINGS_ROWS = 100_000
-MOST_BROADCAST_ROWS = 500_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -60,31 +51,3 @@ def follow_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A plain path must be a folder; a pattern also matches a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def collect_settings(rows: DataFrame, what: str, limit: int = MOST_SETTINGS_ROWS) -> list[Row]:
-    """Fetch a table that people maintain by hand, refusing one too large to be such a table."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return fetched
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = MOST_BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows as the broadcast side of a join if there are at most ``limit``; else unchanged, to be shuffled."""
-    head = rows.limit(limit + 1).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if len(head) <= limit else rows
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn scores or weights into a DataFrame. Going through Arrow spares its readers a Python task."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def decimal_type(values: Sequence[Decimal]) -> str:
-    """The narrowest SQL decimal type that holds every value."""
-    places = max(0, *(-value.as_tuple().exponent for value in values))
-    whole_digits = max(1, *(value.adjusted() + 1 for value in values))
-    return f"decimal({whole_digits + places},{places})"

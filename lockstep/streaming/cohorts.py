@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lockstep.operators.cohorts import complete_rows, split_by_period
 from lockstep.sources.folders import Folder
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.streaming.base import StreamJob
 from lockstep.study import Study
 

@@ -3,10 +3,11 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lockstep.functions.values import on_days
 from lockstep.sources.deliveries import Delivery, FileDelivery
 from lockstep.sources.stored import BatchTable, CurrentTable
 from lockstep.streaming.base import StreamJob
@@ -74,7 +75,7 @@ class PairingStream(StreamJob):
         is_record = F.col("record_id").isNotNull()
         arrivals = arrivals.persist()
         try:
-            same_days = _within_range_of(arrivals, delivery.date)
+            same_days = on_days(delivery.date, [day for (day,) in arrivals.select(delivery.date).distinct().collect()])
             known_rows = self._observations.read(before=batch_no).where(same_days)
             known_records = self._records.read(before=batch_no).where(same_days)
             rows = arrivals.where(~is_record).select(*known_rows.columns)
@@ -102,9 +103,3 @@ class PairingStream(StreamJob):
 
 def _with_time(rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
     return rows.select(*columns, F.col(time).cast("timestamp_ntz"))
-
-
-def _within_range_of(rows: DataFrame, date: str) -> Column:
-    """A filter that lets Parquet skip the stored files that hold none of the rows' days."""
-    first, last = rows.agg(F.min(date), F.max(date)).first()
-    return F.col(date).between(first, last)

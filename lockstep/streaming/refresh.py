@@ -10,7 +10,7 @@ from lockstep.functions.values import is_finite, is_label, magnitude
 from lockstep.models.incremental import RunningModel
 from lockstep.models.packed import PackedRows
 from lockstep.sources.folders import Folder, Journal
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 from lockstep.streaming.base import StreamJob
 
 

@@ -13,6 +13,9 @@ TRAIN = "train"
 TEST = "test"
 HOLDOUT = "holdout"
 
+# Columns that the library adds to a cohort's rows.
+RESERVED_COLUMNS = frozenset({"cohort", "segment_name", "fold", "month_no", "model_no", "probability", "row_weight"})
+
 
 @dataclass(frozen=True)
 class Period:
@@ -68,6 +71,8 @@ class Study:
             raise ValueError("a candidate column is listed twice")
         if self.label in self.candidates:
             raise ValueError(f"the label {self.label!r} cannot be a candidate")
+        if taken := RESERVED_COLUMNS.intersection(self.columns):
+            raise ValueError(f"rename {', '.join(sorted(taken))}: the library uses that name itself")
 
     @property
     def carried(self) -> list[str]:

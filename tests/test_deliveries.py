@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 
 from lockstep.queries.deliveries import PERKS, QUOTES, RATES
 from lockstep.sources.deliveries import CsvDelivery, ingest, read_lines
-from lockstep.sources.tables import read_table, small_table
+from lockstep.sources.small import small_table
+from lockstep.sources.tables import read_table
 from tests.support.results import assert_rows
 
 DAY = dt.date(2019, 2, 3)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.parsing import parse_date, parse_identifier, parse_number
 from lockstep.functions.values import magnitude
-from lockstep.sources.tables import small_table
+from lockstep.sources.small import small_table
 
 
 def parsed(spark, parse, texts):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from lockstep.sources.folders import Journal, WorkFolder, shared_dir
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
+from lockstep.sources.small import broadcast_if_small, collect_settings, small_table
 from lockstep.sources.staging import StagingArea, spread_by_day, staged_tables
 from lockstep.sources.stored import BatchTable, CurrentTable
-from lockstep.sources.tables import broadcast_if_small, collect_settings, small_table
 from tests.support.results import assert_rows
 
 JAN, FEB, MAR = (dt.date(2019, month, 1) for month in (1, 2, 3))

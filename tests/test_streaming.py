@@ -131,6 +131,16 @@ def test_one_batch_gives_the_best_weights(spark, odd_dir):
     assert excess_loss(streams.stream_model_refresh(spark, odd_dir), odd_dir) < 1e-9
 
 
+def test_separable_rows_give_finite_weights_and_almost_no_loss(spark, landing, path):
+    rows = odd_book.tables()["loan_observations"]
+    frame = rows.select(bf.BASE).to_pandas()
+    frame["label"] = (frame.creditscore / 50 - frame.dti / 9 + frame.requiredpts / 0.77 > 11) * 1.0
+    rows = rows.drop_columns("label").append_column("label", [frame.label])
+    weights = ModelStream(spark, path, book.BASE_MODEL).catch_up(landing.add("loan_observations", rows)).collect()
+    frame = frame[np.isfinite(frame).all(axis=1)]
+    assert bf.log_loss(bf.sigmoid(bf.design(frame, bf.BASE) @ [term.weight for term in weights]), frame) < 0.002
+
+
 @pytest.mark.parametrize("tables", ["one_label_dir", "empty_dir"])
 def test_no_weights_without_both_labels(spark, request, tables):
     assert streams.stream_model_refresh(spark, request.getfixturevalue(tables)).count() == 0
