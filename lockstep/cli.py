@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import signal
 from collections.abc import Sequence
 
 from lockstep.plans.job_file import JobFile
@@ -20,5 +21,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lockstep").setLevel(logging.INFO)
-    last = job_file.run(start_session(job_file.job.result_name)).orderBy("step", ascending=False).first()
+    # Schedulers stop a job with SIGTERM. Treated like Ctrl-C, it still removes what was staged.
+    usual_handler = signal.signal(signal.SIGTERM, signal.default_int_handler)
+    try:
+        trace = job_file.run(start_session(job_file.job.result_name))
+    finally:
+        signal.signal(signal.SIGTERM, usual_handler)
+    last = trace.orderBy("step", ascending=False).first()
     print(f"{last.length} columns after {last.step} steps, score {last.score:.6f}: {', '.join(last.variables)}")

@@ -81,6 +81,9 @@ def resampled_gains(
 
     Models are fitted once. In each resample a loan counts a Poisson(1) number of times, which is drawing
     with replacement without having to know the other loans. The draws are hashes, so retries repeat them.
+
+    A resample's departure from the observed gain is taken over the observed number of rows (the linearised
+    bootstrap). Otherwise a loan with a large share of the rows would rescale all others whenever it is left out.
     """
     schema = "feature string, base_loss double, new_loss double, gain_std_error double"
     features = list(dict.fromkeys([*base, *additions]))
@@ -89,17 +92,25 @@ def resampled_gains(
         if scorer.fault(split):
             return small_table(source.sparkSession, [], schema)
         before, *after = scorer.fit([(split, base), *((split, [*base, name]) for name in additions)])
+        n_rows = scorer.packed.count(split.test)
 
     base_loss = before.model.log_loss(study.label)
-    gains = [F.sum(base_loss - fit.model.log_loss(study.label)).alias(f"gain_{n}") for n, fit in enumerate(after)]
-    loans = usable_cohorts(source, study.only(TEST)).groupBy(study.entity).agg(F.count("*").alias("rows"), *gains)
-    drawn = loans.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), study.entity, "resample"))
-    drawn = drawn.withColumn("times", _poisson(F.col("draw")))
-    times = F.col("times")
-    means = [F.try_divide(F.sum(times * F.col(f"gain_{n}")), F.sum(times * F.col("rows"))) for n in range(len(after))]
-    per_resample = drawn.groupBy("resample").agg(F.array(*means).alias("gains"))
-    spreads = per_resample.agg(*(F.stddev(F.col("gains")[n]) for n in range(len(after)))).first()
+    excesses = {
+        f"excess_{n}": base_loss - fit.model.log_loss(study.label) - (before.score - fit.score)
+        for n, fit in enumerate(after)
+    }
+    spreads = (
+        usable_cohorts(source, study.only(TEST))
+        .groupBy(study.entity)
+        .agg(*(F.sum(excess).alias(name) for name, excess in excesses.items()))
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("draw", F.xxhash64(F.lit(seed), study.entity, "resample"))
+        .withColumn("times", _poisson(F.col("draw")))
+        .groupBy("resample")
+        .agg(*(F.sum(F.col("times") * F.col(name)).alias(name) for name in excesses))
+        .agg(*(F.stddev(name) / n_rows for name in excesses))
+        .first()
+    )
     rows = [(name, before.score, fit.score, spread) for name, fit, spread in zip(additions, after, spreads)]
     return small_table(source.sparkSession, rows, schema)
 

@@ -16,7 +16,7 @@ from lockstep.queries import audits, cohorts, models, profiles, searches, valida
 from lockstep.queries.storage import STAGED_COHORTS_SQL
 from lockstep.sources.tables import read_observations
 from tests.support import brute_force as bf
-from tests.support import expected
+from tests.support import expected, odd_book
 from tests.support.results import assert_rows, run_sql
 
 
@@ -95,6 +95,13 @@ def test_resampled_errors_are_close_to_the_clustered_formula(spark, data_dir):
         assert row.gain_std_error == pytest.approx(np.linalg.norm(per_loan) / len(test), rel=0.25)
 
 
+def test_resampled_errors_hold_when_one_loan_has_most_rows(spark, tmp_path):
+    rows = odd_book.tables()["loan_observations"]
+    loans = np.where(np.arange(len(rows)) % 2, odd_book.HOT_LOAN, rows["loannumber"])
+    data_dir = odd_book.write({"loan_observations": rows.set_column(0, "loannumber", [loans])}, tmp_path)
+    test_resampled_errors_are_close_to_the_clustered_formula(spark, data_dir)
+
+
 def test_shuffled_losses_are_those_of_a_random_permutation_and_repeatable(spark, data_dir):
     train, test = bf.cohorts(bf.usable(data_dir))
     weights, x, random = bf.fit(train, bf.BASE), bf.design(test, bf.BASE), np.random.default_rng(0)
