@@ -19,8 +19,9 @@ from lockstep.models.logistic import LogisticModel
 from lockstep.models.moments import Moments
 from lockstep.session import setting
 
-# The most partial results that any one process merges; more than that are merged in a tree.
+# Partial results are merged in a tree, this many to a task, until few enough are left to be fetched.
 FAN_IN = 64
+MOST_FETCHED = 16
 # A task needs some numbers to be worth starting, and its blocks should fit in memory with ease.
 LEAST_TASK_VALUES = 400_000
 MOST_TASK_VALUES = 64_000_000
@@ -75,11 +76,12 @@ class PackedRows:
             with setting(rows.sparkSession, _BATCH_BYTES, _UNMEASURED):
                 self._partitions = packed.rdd.getNumPartitions()
                 found = self._gather(packed.where("NOT is_block").drop("is_block"), tasks.merge_moments)
+            sizes = found.pop(tasks.PARTITION_SIZES, None)
             self._parts = {Row(**dict(zip(by, json.loads(name)))): tasks.Part(name) for name in sorted(found)}
             self._moments = {cell: Moments.from_vector(found[part.cell]) for cell, part in self._parts.items()}
             self._cells = tuple(self._parts)
-            if keep:
-                self._resize()
+            if keep and found:
+                self._resize(largest=Moments.from_vector(sizes).high[0])
         except BaseException:
             self.close()
             raise
@@ -163,19 +165,19 @@ class PackedRows:
         """Merge the partitions' vectors by key, in a tree if they are many."""
         combine = partial(tasks.summarise, tasks.decode, merge)
         remaining = self._partitions
-        while remaining > FAN_IN:
+        while remaining > MOST_FETCHED:
             remaining = math.ceil(remaining / FAN_IN)
             partials = partials.repartition(remaining).mapInArrow(combine, tasks.KEYED_SCHEMA)
         return tasks.merge_by_key(tasks.decode(partials.toArrow().to_batches()), merge)
 
-    def _resize(self) -> None:
-        """Deal the blocks out again if filters left far too many partitions, or the source has too few.
+    def _resize(self, largest: float) -> None:
+        """Deal the blocks out again if there are far too many partitions, or the ``largest`` has too many rows.
 
         Every later pass gains from it. Partitions that are about right are left alone, without a shuffle.
         """
-        values = self.count(self.cells()) * self._width
-        cores = self._blocks.sparkSession.sparkContext.defaultParallelism
+        rows = self.count(self.cells())
+        values, cores = rows * self._width, self._blocks.sparkSession.sparkContext.defaultParallelism
         wanted = math.ceil(max(min(cores, values / LEAST_TASK_VALUES), values / MOST_TASK_VALUES))
-        if values and not wanted / 2 <= self._partitions <= wanted * 2:
+        if self._partitions > 2 * wanted or largest > 2.5 * rows / wanted:
             self._blocks, self._partitions = self._blocks.repartition(wanted).persist(), wanted
             self._caches.append(self._blocks)

@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[Moments.__module__])
 
 KEYED_SCHEMA = "key string, numbers binary"
 PACKED_SCHEMA = f"{KEYED_SCHEMA}, is_block boolean"
+# No cell has this key. It holds the moments of the partitions' row counts.
+PARTITION_SIZES = ""
 
 # The size of the arrays that are worked on: small enough to stay in the processor's cache.
 BLOCK_VALUES = 49_152
@@ -86,6 +88,7 @@ def pack(keep_blocks: bool, batches: Batches) -> Batches:
             moments[cell] = moments[cell] + added if cell in moments else added
         if keep_blocks:
             yield _marked(encode((cell, _squeeze(block)) for cell, block in blocks), is_block=True)
+    moments[PARTITION_SIZES] = Moments.of(np.array([[sum(total.rows for total in moments.values())]]), np.ones(1))
     yield _marked(encode((cell, total.to_vector()) for cell, total in moments.items()), is_block=False)
 
 

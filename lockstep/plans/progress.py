@@ -24,23 +24,23 @@ class SavedProgress:
         self._journal = Journal(folder)
         self._climb = climb
         question = _describe(climb, scorer, split)
-        numbers = self._journal.numbers()
-        if not numbers:
+        entries = len(self._journal)
+        if not entries:
             self._journal.write(0, question)
         elif not _same_question(self._journal.read(0), question):
             raise ValueError(f"the progress in {folder.path} belongs to other settings or other rows")
-        for entry in map(self._journal.read, numbers[1:]):
+        for entry in map(self._journal.read, range(1, entries)):
             climb.scores.update((tuple(variables), score) for variables, score in entry["scores"])
             climb.path = [Step(tuple(variables), score, feature) for variables, score, feature in entry["path"]]
             climb.stop_reason = entry["stop_reason"]
-        self._last = max(numbers, default=0)
+        self._next = max(entries, 1)
         self._saved = set(climb.scores)
 
     def save(self) -> None:
         climb = self._climb
         added = [(subset, score) for subset, score in climb.scores.items() if subset not in self._saved]
-        self._journal.write(self._last + 1, {"scores": added, "path": climb.path, "stop_reason": climb.stop_reason})
-        self._last += 1
+        self._journal.write(self._next, {"scores": added, "path": climb.path, "stop_reason": climb.stop_reason})
+        self._next += 1
         self._saved = set(climb.scores)
 
 

@@ -175,7 +175,8 @@ def ingest(spark: SparkSession, delivery: FileDelivery, path: str, table_path: s
 
     Both paths must be new. Returns the fields and the verdict of everything that was stored.
     """
-    parsed = delivery.parse(read_lines(spark, path)).persist()
+    text_if_rejected = F.when(F.col("verdict") != "ok", F.col("raw_line"))
+    parsed = delivery.parse(read_lines(spark, path)).withColumn("raw_line", text_if_rejected).persist()
     try:
         records = parsed.where("verdict = 'ok'").select(*delivery.fields)
         records.write.parquet(table_path)

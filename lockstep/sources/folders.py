@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 import tempfile
 import uuid
@@ -104,16 +105,28 @@ class WorkFolder(Folder):
 
 
 class Journal:
-    """Numbered JSON documents that a job leaves behind, so that a later run can carry on."""
+    """A sequence of JSON documents that a job leaves behind, so that a later run can carry on."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self.folder.names() if name[0].isdigit()]
+    def __len__(self) -> int:
+        """Found by bisection, as listing a stream's journal would take longer with every batch."""
+        beyond = 1
+        while not self._lacks(beyond - 1):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2, key=self._lacks)
 
     def write(self, number: int, content: Any) -> None:
-        self.folder.write_document(f"{number:010d}.json", content)
+        """Add entry ``number``, the next one. It fails if another writer has got there first."""
+        self.folder.write_document(_entry_name(number), content)
 
     def read(self, number: int) -> Any:
-        return self.folder.read_document(f"{number:010d}.json")
+        return self.folder.read_document(_entry_name(number))
+
+    def _lacks(self, number: int) -> bool:
+        return not (self.folder / _entry_name(number)).exists()
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -87,19 +87,20 @@ class CurrentTable:
     def _merge(self, updates: DataFrame, touched: Sequence[str]) -> None:
         if not touched:
             return
-        version, before = self._latest()
+        merges, before = self._latest()
         stored = self._read(before[span] for span in touched if span in before)
         merged = newest_per_key(stored.unionByName(updates), self._keys, self._newest_by)
         work = WorkFolder(self.spark, "merge", self.folder.path)
         merged.withColumn("span", self._span).write.mode("append").partitionBy("span").parquet(work.path)
         after = before | {span: f"{work.name}/span={span}" for span in touched}
-        self._listings.write(version + 1, after)
+        self._listings.write(merges, after)
         self._written[work.name] = work
         self._remove_superseded(keep=[*before.values(), *after.values()])
 
     def _latest(self) -> tuple[int, dict[str, str]]:
-        version = max(self._listings.numbers(), default=0)
-        return version, self._listings.read(version) if version else {}
+        """The number of merges so far, and the current folder of each span."""
+        merges = len(self._listings)
+        return merges, self._listings.read(merges - 1) if merges else {}
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{folder}" for folder in folders]

@@ -28,8 +28,8 @@ class ModelStream(StreamJob):
         self._published = Journal(Folder(spark, f"{path}/models"))
 
     def current(self) -> RunningModel:
-        numbers = self._published.numbers()
-        return RunningModel.from_document(self._published.read(numbers[-1])) if numbers else RunningModel()
+        batches = len(self._published)
+        return RunningModel.from_document(self._published.read(batches - 1)) if batches else RunningModel()
 
     def read(self) -> DataFrame:
         """One row per term, with the number of rows learned from; none until both labels have been seen."""
@@ -38,7 +38,7 @@ class ModelStream(StreamJob):
         return small_table(self.spark, rows, "term string, weight double, n_rows bigint")
 
     def take_batch(self, rows: DataFrame, batch_no: int) -> None:
-        if batch_no in self._published.numbers():
+        if batch_no < len(self._published):
             return
         labelled = rows.withColumn("outcome", F.col(self._label).cast("int"))
         with PackedRows(labelled, self._variables, self._label, by=["outcome"]) as batch:

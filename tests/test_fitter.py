@@ -117,6 +117,7 @@ def test_models_share_passes_and_none_is_fitted_twice(packed, split):
 
 def test_a_merge_tree_and_a_full_pass_change_no_result(spark, frame, monkeypatch):
     monkeypatch.setattr(packed_module, "FAN_IN", 2)
+    monkeypatch.setattr(packed_module, "MOST_FETCHED", 2)
     monkeypatch.setattr(packed_module, "MOST_TASK_VALUES", 2500)
     monkeypatch.setattr(fitter_module, "MOST_HESSIAN_ENTRIES", 1)
     with PackedRows(spark.createDataFrame(frame).repartition(20), ["a", "b", "c"], "label") as rows:
@@ -125,6 +126,14 @@ def test_a_merge_tree_and_a_full_pass_change_no_result(spark, frame, monkeypatch
         assert [weight for _, weight in fit.model.terms()] == pytest.approx(bf.fit(frame, fit.model.weights), abs=1e-9)
 
 
+@pytest.mark.parametrize(("dealt_by", "is_resized"), [("a", False), ("part", True)])
+def test_only_lopsided_partitions_are_dealt_out_again(spark, frame, monkeypatch, capsys, dealt_by, is_resized):
+    monkeypatch.setattr(packed_module, "MOST_TASK_VALUES", 1500)
+    with PackedRows(spark.createDataFrame(frame).repartition(6, dealt_by), ["a"], "label") as rows:
+        rows._blocks.explain()
+    assert ("RoundRobinPartitioning" in capsys.readouterr().out) == is_resized
+
+
 def test_lost_blocks_are_rebuilt(spark, frame):
     with PackedRows(spark.createDataFrame(frame).repartition(20), ["a", "b"], "label") as rows:
 

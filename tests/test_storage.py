@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lockstep.sources.folders import Journal, WorkFolder, shared_dir
+from lockstep.sources.folders import Folder, Journal, WorkFolder, shared_dir
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
 from lockstep.sources.small import broadcast_if_small, collect_settings, small_table
 from lockstep.sources.staging import StagingArea, spread_by_day, staged_tables
@@ -149,6 +149,16 @@ def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
     assert_rows(table.read(before=1), [(1,), (1,)])
 
 
+def test_a_journal_counts_its_entries_and_never_replaces_one(spark, tmp_path):
+    journal = Journal(Folder(spark, str(tmp_path / "journal")))
+    for number in range(10):
+        assert len(journal) == number
+        journal.write(number, {"entry": number})
+    with pytest.raises(FileExistsError):
+        journal.write(9, "again")
+    assert (len(journal), journal.read(9)) == (10, {"entry": 9})
+
+
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):
     with WorkFolder(spark, "trial") as work:
         assert Path(work.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
