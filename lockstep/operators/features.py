@@ -64,3 +64,9 @@ def date_inventory(cells: DataFrame, column: str) -> DataFrame:
         F.sort_array(F.collect_list(F.when(parsed, F.struct("day", "rows")))).alias("days"),
         F.coalesce(F.sum(F.when(~parsed, F.col("rows"))), F.lit(0)).alias("n_unparsed"),
     ).select(F.col("days.day").alias("dates"), F.col("days.rows").alias("counts"), "n_unparsed")
+
+
+def require_dates(cells: DataFrame, column: str) -> None:
+    """Fail unless every row holds a day, saying how many do not."""
+    if missing := date_inventory(cells, column).first().n_unparsed:
+        raise ValueError(f"{missing} records have no month-day-year date in {column}")

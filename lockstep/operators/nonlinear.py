@@ -1,5 +1,7 @@
 """A yardstick that can learn thresholds and interactions: a forest on top of the full logistic model."""
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -7,9 +9,11 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.losses import sigmoid
 from lockstep.models.fitter import Fitter, Request, Split
+from lockstep.models.logistic import LogisticModel
 from lockstep.models.newton import Penalty
 from lockstep.models.packed import PackedRows
 from lockstep.operators.cohorts import usable_cohorts
+from lockstep.session import setting
 from lockstep.study import TEST, TRAIN, Study
 
 # Log-odds within this bound give probabilities strictly between 0 and 1 in double precision.
@@ -18,6 +22,8 @@ LARGEST_LOG_ODDS = 30.0
 LEAST_CURVATURE = 0.01
 # The linear part is shrunk as if this many rows per column showed no effect.
 PRIOR_ROWS = 40
+ROWS_PER_TASK = 500_000
+LEAST_TASKS = 8
 
 
 def forest_corrected_predictions(
@@ -41,37 +47,46 @@ def forest_corrected_predictions(
         cells = packed.cells()
         if not packed.has_both_labels(cells):
             return test.withColumn("probability", F.lit(None).cast("double")).where(F.lit(False))
-        ridge = Penalty(PRIOR_ROWS / 4 / packed.count(cells))
-        (linear,) = Fitter(packed).fit([Request(Split(cells), study.candidates, ridge)])
+        n_rows = packed.count(cells)
+        (linear,) = Fitter(packed).fit([Request(Split(cells), study.candidates, Penalty(PRIOR_ROWS / 4 / n_rows))])
 
-    p = F.col("linear_probability")
-    curvature = F.greatest(p * (1 - p), F.lit(LEAST_CURVATURE))
     assembler = VectorAssembler(inputCols=list(study.candidates), outputCol="features")
-    # Rows with equal candidates become one. Hashed and sorted by content, they reach the forest's sampling
-    # in the same order however the source is laid out.
-    patterns = train.groupBy(*study.candidates).agg(F.count("*").alias("copies"), F.avg(study.label).alias("rate"))
-    patterns = patterns.sortWithinPartitions(*study.candidates)
-    residuals = (
-        assembler.transform(patterns.withColumn("linear_probability", linear.model.probability()))
-        .withColumns({"residual": (F.col("rate") - p) / curvature, "curvature": F.col("copies") * curvature})
-        .select("features", "residual", "curvature")
-        .persist()
+    learner = RandomForestRegressor(
+        labelCol="residual",
+        weightCol="curvature",
+        predictionCol="correction",
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=least_leaf_rows,
+        featureSubsetStrategy="onethird",
+        subsamplingRate=0.7,
+        seed=seed,
     )
-    try:
-        forest = RandomForestRegressor(
-            labelCol="residual",
-            weightCol="curvature",
-            predictionCol="correction",
-            numTrees=trees,
-            maxDepth=depth,
-            minInstancesPerNode=least_leaf_rows,
-            featureSubsetStrategy="onethird",
-            subsamplingRate=0.7,
-            seed=seed,
-        ).fit(residuals)
-    finally:
-        residuals.unpersist()
+    tasks = max(LEAST_TASKS, math.ceil(n_rows / ROWS_PER_TASK))
+    with setting(source.sparkSession, "spark.sql.shuffle.partitions", tasks):
+        residuals = assembler.transform(_working_residuals(train, study, linear.model))
+        residuals = residuals.select("features", "residual", "curvature").persist()
+        try:
+            forest = learner.fit(residuals)
+        finally:
+            residuals.unpersist()
 
     log_odds = linear.model.log_odds() + F.col("correction")
     bounded = F.greatest(F.least(log_odds, F.lit(LARGEST_LOG_ODDS)), F.lit(-LARGEST_LOG_ODDS))
     return forest.transform(assembler.transform(test)).select(*test.columns, sigmoid(bounded).alias("probability"))
+
+
+def _working_residuals(train: DataFrame, study: Study, model: LogisticModel) -> DataFrame:
+    """Each distinct row of candidates, with the change of log-odds that its labels ask for and its weight.
+
+    Hashed and sorted by content, the rows reach the forest's sampling in one order however the source lies.
+    """
+    p = F.col("probability")
+    curvature = F.greatest(p * (1 - p), F.lit(LEAST_CURVATURE))
+    return (
+        train.groupBy(*study.candidates)
+        .agg(F.count("*").alias("row_weight"), F.avg(study.label).alias(study.label))
+        .sortWithinPartitions(*study.candidates)
+        .withColumn("probability", model.probability())
+        .withColumns({"residual": (F.col(study.label) - p) / curvature, "curvature": F.col("row_weight") * curvature})
+    )

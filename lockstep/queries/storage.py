@@ -2,13 +2,12 @@
 
 from contextlib import suppress
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep import book
-from lockstep.functions.parsing import parse_date
 from lockstep.operators.cohorts import complete_rows, split_by_period
+from lockstep.operators.features import require_dates
 from lockstep.queries import sql_fragments as sql
 from lockstep.sources.folders import WorkFolder, checkpointed
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
@@ -126,11 +125,10 @@ UNION ALL SELECT 'current', hedgegroup, count(*) FROM loan_observations GROUP BY
 
 
 def sink_error_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a delivery's dates strictly, and return the error record that this leaves; none if all are valid."""
+    """Demand a valid date of every rate record, and return the error record that this leaves, if it fails."""
     results = ResultStore(spark, WorkFolder(spark, "results").path)
-    cells = read_table(spark, data_dir, "new_features")
-    with suppress(PySparkException), results.recording_errors():
-        cells.agg(F.max(parse_date(F.col("observation_dt"), strict=True))).collect()
+    with suppress(ValueError), results.recording_errors():
+        require_dates(read_table(spark, data_dir, "new_features"), "observation_dt")
         return small_table(spark, [], ERROR_SCHEMA)
     return results.read(results.error_name, ERROR_SCHEMA)
 

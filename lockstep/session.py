@@ -3,10 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Applied only where the cluster or the command line has not chosen a value.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,7 +28,7 @@ def start_session(name: str = "lockstep", settings: Mapping[str, str] | None = N
     return spark
 
 
-def concurrently[Item, Result](
+def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
     """Run independent Spark work for each item side by side, within the caller's job group."""

@@ -14,12 +14,12 @@ from lockstep.models.scorer import CohortScorer
 from lockstep.operators.search import TRACE_SCHEMA
 from lockstep.plans.job_file import JobFile
 from lockstep.plans.selection import SelectionJob, Staging, run_segment_selections, run_selection
-from lockstep.queries import jobs, storage
+from lockstep.queries import deliveries, jobs, storage
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
 from lockstep.sources.staging import staged_tables
 from lockstep.sources.tables import read_observations
 from tests.support import brute_force as bf
-from tests.support.results import assert_rows
+from tests.support.results import assert_rows, run_sql
 
 FEW = ("creditscore", "dti", "interestrate", "ltv", "ispurchaseloan", "isrelo", "tenure")
 JOB = SelectionJob("trial", replace(book.RETURNING_GOVT, candidates=FEW), start=["dti"], staging=None)
@@ -89,9 +89,10 @@ def test_the_failure_drill_finds_a_record_and_no_leftovers(spark, request, table
     assert rest == [app_id, f"error___{app_id}", True, False, 0]
 
 
-def test_a_strict_date_check_leaves_a_record_only_if_it_fails(spark, odd_dir, empty_dir):
-    (record,) = storage.sink_error_record(spark, odd_dir).collect()
-    assert "not a month-day-year date" in record.msg
+def test_a_date_check_leaves_a_record_only_if_it_fails(spark, odd_dir, empty_dir):
+    ((_, _, missing),) = run_sql(deliveries.FEATURE_DATES_SQL, odd_dir).fetchall()
+    message = f"ValueError: {missing} records have no month-day-year date in observation_dt"
+    assert_rows(storage.sink_error_record(spark, odd_dir), [(message, spark.sparkContext.applicationId)])
     assert storage.sink_error_record(spark, empty_dir).count() == 0
 
 
