@@ -1,31 +1,88 @@
-"""The command line: run the selection job that a TOML file describes."""
+"""The command line: run a selection job from a TOML file, or one of the ready-made queries."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 import signal
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
+from pyspark.sql import DataFrame, SparkSession
+
+from lockstep import queries
 from lockstep.plans.job_file import JobFile
 from lockstep.session import start_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(
-        prog="lockstep", description="Choose the columns that best predict a segment's label, and write the path taken."
-    )
-    parser.add_argument("job_file", help="TOML file with the source, segment, periods, metric and result name")
-    try:
-        job_file = JobFile.load(parser.parse_args(arguments).job_file)
-    except (OSError, ValueError) as error:
-        parser.error(str(error))
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of :mod:`lockstep.queries` that turn a session and a folder into a DataFrame."""
+    found = {}
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            is_public = function.__module__ == module.name and not name.startswith("_")
+            if is_public and list(function.__annotations__.values()) == [SparkSession, str, DataFrame]:
+                found[name] = function
+    return found
+
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lockstep").setLevel(logging.INFO)
     # Schedulers stop a job with SIGTERM. Treated like Ctrl-C, it still removes what was staged.
     usual_handler = signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
-        trace = job_file.run(start_session(job_file.job.result_name))
+        options.command(options)
     finally:
         signal.signal(signal.SIGTERM, usual_handler)
-    last = trace.orderBy("step", ascending=False).first()
-    print(f"{last.length} columns after {last.step} steps, score {last.score:.6f}: {', '.join(last.variables)}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lockstep", description="Choose the columns that best predict a label.")
+    commands = parser.add_subparsers(required=True)
+
+    select = commands.add_parser("select", help="run a selection job and write the path that it took")
+    select.add_argument("job_file", type=_job_file, help="TOML file with the source, segment, periods and metric")
+    select.set_defaults(command=_select)
+
+    query = commands.add_parser("query", help="run a ready-made query on the rate-lock book")
+    query.add_argument("query", type=_query, help="its name; 'lockstep list' shows them all")
+    query.add_argument("data_dir", help="the folder of the book's Parquet tables")
+    query.add_argument("--output", help="a new folder for the whole result as Parquet; without it, rows are shown")
+    query.set_defaults(command=_run_query)
+
+    commands.add_parser("list", help="say what each ready-made query answers").set_defaults(command=_list_queries)
+    return parser
+
+
+def _job_file(path: str) -> JobFile:
+    try:
+        return JobFile.load(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    if query := ready_made_queries().get(name):
+        return query
+    raise argparse.ArgumentTypeError(f"there is no query {name!r}; 'lockstep list' shows them all")
+
+
+def _select(options: argparse.Namespace) -> None:
+    name = options.job_file.job.result_name
+    steps = options.job_file.run(start_session(name)).orderBy("step").collect()
+    for segment, last in {step.asDict().get("segment_name", name): step for step in steps}.items():
+        print(f"{segment}: score {last.score:.6f} after {last.step} steps with {', '.join(last.variables)}")
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    result = options.query(start_session(options.query.__name__), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(50, truncate=100)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    print("\n".join(f"{name:29}{query.__doc__}" for name, query in sorted(ready_made_queries().items())))

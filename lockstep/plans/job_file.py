@@ -5,17 +5,18 @@ from __future__ import annotations
 import pkgutil
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lockstep import book
 from lockstep.models.newton import Penalty
 from lockstep.operators.features import join_features, require_unique_keys
 from lockstep.operators.search import StopRule
-from lockstep.plans.selection import SelectionJob, Staging, run_selection
+from lockstep.plans.selection import SelectionJob, Staging, run_segment_selections, run_selection
 from lockstep.sources.deliveries import CsvDelivery, JsonDelivery
 from lockstep.sources.results import ResultStore
 from lockstep.study import TEST, TRAIN, Period, Study
@@ -75,19 +76,24 @@ class NewFeatures:
 
 @dataclass(frozen=True)
 class JobFile:
-    """Everything that one run needs besides a session."""
+    """Everything that one run needs besides a session. Named ``segments`` each get a selection of their own."""
 
     source: Source
     output: Output
     job: SelectionJob
     new_features: Sequence[NewFeatures] = ()
+    segments: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.segments and self.output.progress_folder:
+            raise ValueError("progress can be saved for a single segment only")
 
     @classmethod
     def load(cls, path: str | Path) -> JobFile:
         """Read and check a file. A setting that is missing or misspelt is an error."""
         try:
             return cls._of(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
-        except (TypeError, ValueError) as error:
+        except (AttributeError, ImportError, TypeError, ValueError) as error:
             raise ValueError(f"{path}: {error}") from error
 
     def run(self, spark: SparkSession) -> DataFrame:
@@ -97,6 +103,9 @@ class JobFile:
             observations = self.source.read(spark)
             for delivery in self.new_features:
                 observations = delivery.join(observations, self.job.study)
+        if self.segments:
+            segments = {name: F.expr(predicate) for name, predicate in self.segments.items()}
+            return run_segment_selections(observations, segments, self.job, results)
         return run_selection(observations, self.job, results, self.output.progress_folder)
 
     @classmethod
@@ -111,6 +120,7 @@ class JobFile:
         penalty: Mapping[str, Any] | None = None,
         staging: Mapping[str, Any] | bool = True,
         new_features: Sequence[Mapping[str, Any]] = (),
+        segments: Mapping[str, str] | None = None,
     ) -> JobFile:
         deliveries = [NewFeatures(**settings) for settings in new_features]
         study = _study(**cohorts).with_new_candidates([name for delivery in deliveries for name in delivery.columns])
@@ -125,7 +135,7 @@ class JobFile:
             staging=Staging(**staging) if isinstance(staging, Mapping) else Staging() if staging else None,
             **search,
         )
-        return cls(Source(**source), Output(**output), job, deliveries)
+        return cls(Source(**source), Output(**output), job, deliveries, segments or {})
 
 
 def _study(

@@ -150,7 +150,7 @@ def test_the_command_line_runs_on_a_table_with_other_columns(spark, observations
         entity = "deal"
         date = "seen_at"
     """)
-    cli.main([str(tmp_path / "job.toml")])
+    cli.main(["select", str(tmp_path / "job.toml")])
 
     path = bf.climb(
         *bf.cohorts(rows[rows.loannumber >= 0]),
@@ -164,12 +164,35 @@ def test_the_command_line_runs_on_a_table_with_other_columns(spark, observations
 
     (tmp_path / "hints.csv").write_text("hint,seen_at,deal\n1,2-3-2019,7\n2,02-03-2019,7")
     with pytest.raises(ValueError, match="2 records for 7, 2019-02-03"):
-        cli.main([str(tmp_path / "job.toml")])
+        cli.main(["select", str(tmp_path / "job.toml")])
+
+
+def test_a_job_file_can_name_several_segments(spark, odd_dir, tmp_path, capsys):
+    (tmp_path / "job.toml").write_text(f"""
+        result_name = "trace"
+        staging = false
+        source.path = "{odd_dir}/loan_observations.parquet"
+        output.folder = "{tmp_path}/out"
+        cohorts = {{train = [2018-01-01, 2019-08-31], test = [2019-09-01, 2020-04-10], candidates = ["dti", "tenure"]}}
+        segments = {{held = "hassuspense = 1", free = "hassuspense = 0"}}
+    """)
+    cli.main(["select", str(tmp_path / "job.toml")])
+    assert sorted(line.partition(":")[0] for line in capsys.readouterr().out.splitlines()) == ["free", "held"]
+    assert ResultStore(spark, f"{tmp_path}/out").of_segment("held").has("trace")
+
+
+def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
+    cli.main(["list"])
+    assert deliveries.collect_dates.__doc__ in capsys.readouterr().out
+    cli.main(["query", "collect_dates", odd_dir, "--output", str(tmp_path / "dates")])
+    assert_rows(spark.read.parquet(str(tmp_path / "dates")), deliveries.collect_dates(spark, odd_dir).collect())
+    with pytest.raises(SystemExit):
+        cli.main(["query", "read_observations", odd_dir])
 
 
 def test_the_example_file_is_valid_with_and_without_its_optional_settings(tmp_path):
     assert JobFile.load(EXAMPLE).job.study.columns == book.RETURNING_GOVT.columns
-    alternatives = r"(?!staging = |path = \"/data/loan)"
+    alternatives = r"(?!staging = |progress_folder = |path = \"/data/loan)"
     (tmp_path / "all.toml").write_text(re.sub(rf"(?m)^# {alternatives}(?=\w+ = |\[)", "", EXAMPLE.read_text()))
     job = JobFile.load(tmp_path / "all.toml").job
     assert job.study.candidates[:3] == ("quote_gap", "contact_count", "creditscore")
@@ -179,5 +202,5 @@ def test_the_example_file_is_valid_with_and_without_its_optional_settings(tmp_pa
 def test_a_misspelt_setting_is_reported_before_spark_starts(tmp_path, capsys):
     (tmp_path / "job.toml").write_text(EXAMPLE.read_text().replace("metric =", "metrik ="))
     with pytest.raises(SystemExit):
-        cli.main([str(tmp_path / "job.toml")])
+        cli.main(["select", str(tmp_path / "job.toml")])
     assert "metrik" in capsys.readouterr().err
