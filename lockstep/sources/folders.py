@@ -29,12 +29,43 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, so that all readers see one result even if executors are lost."""
+    """Write rows to the shared folder, so that all readers see one result even if executors are lost.
+
+    The shuffle files that led to the rows are released at once, as nothing can need them again.
+    """
     spark = rows.sparkSession
     folder = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    own_plan = rows.select("*")
+    written = own_plan.checkpoint()
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return written
+
+
+class Checkpoints:
+    """Checkpoints of intermediate results, whose files are removed at the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        written = checkpointed(rows)
+        path = written._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._folders[written] = Folder(rows.sparkSession, path)
+        return written
+
+    def remove(self, written: DataFrame) -> None:
+        """Remove one of these checkpoints early."""
+        folder = self._folders.pop(written)
+        folder._file_system.delete(folder._hadoop_path, True)
+
+    def __enter__(self) -> Checkpoints:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for written in list(self._folders):
+            self.remove(written)
 
 
 class Folder:
