@@ -19,8 +19,8 @@ from lockstep.sources.small import broadcast_if_small
 
 STEM_BYTES = 4
 SLICE_BYTES = 2 * 2**20
-# A term is taken for abusive if this many times more of the toxic than of the clean examples hold it.
-ABUSIVE_RATIO = 10
+# A term is taken for abusive if this share of the examples that hold it are toxic.
+ABUSIVE_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,14 @@ class ToxicityModel:
     thresholds: np.ndarray
     grades: np.ndarray
 
-    def assess(self, documents: DataFrame, cutoff: float = 0.5) -> DataFrame:
+    def assess(self, documents: DataFrame, cutoff: float = 0.25) -> DataFrame:
         """The rows with a struct ``toxicity``, which replaces any column of that name.
 
         It holds ``severity``, the expected grade; ``grade``, the median one; ``p_toxic``, the probability of a grade
-        above 0; and ``toxic``, whether that exceeds ``cutoff``. Every row is scored alone on its whole text, so ids
-        and repeated rows do not matter. A null or empty text has grade 0 for certain. No documents give no rows.
+        above 0; and ``toxic``, whether that exceeds ``cutoff``. The default weighs a miss as three false alarms.
+
+        Every row is scored alone on its whole text, so ids and repeated rows do not matter. A null or empty text has
+        grade 0 for certain. No documents give no rows.
         """
 
         @F.arrow_udf("severity double, grade int, p_toxic double, toxic boolean")
@@ -68,7 +70,7 @@ def train_toxicity_model(
     split_flags: bool = True,
     most_examples: int = 20_000,
     most_terms: int = 1_000,
-    penalty: float = 0.3,
+    penalty: float = 0.02,
 ) -> ToxicityModel:
     """Fit a model to ``labels``, which give some ``doc_id`` values a whole ``grade`` from 0 (clean) upwards.
 
@@ -88,14 +90,14 @@ def train_toxicity_model(
     labelled = texts.join(broadcast_if_small(sample.limit(most_examples)), "doc_id")
     with Checkpoints() as checkpoints:
         examples = checkpoints.write(_examples(labelled))
-        terms, ratios = _telling_terms(examples, most_terms)
+        terms, leans, toxic_shares = _telling_terms(examples, most_terms)
         grades, counts, n_words = _fetch(examples, terms)
     if split_flags and set(grades) == {0, 1}:
-        density = counts.times(1.0 * (ratios >= ABUSIVE_RATIO)) / np.maximum(n_words, 1)
+        density = counts.times(1.0 * (toxic_shares >= ABUSIVE_SHARE)) / np.maximum(n_words, 1)
         grades = grades * (1 + (density > np.median(density[grades == 1])))
     levels, ranks = np.unique(grades, return_inverse=True)
-    # Scaling by the log of its ratio lets the penalty spare a telling term (Wang and Manning, 2012).
-    matrix, scales = _dampened(counts, n_words), np.log(ratios)
+    # Scaled by its evidence, a telling term is spared by the penalty and a chance one is not.
+    matrix, scales = _dampened(counts, n_words), leans / leans.max(initial=1)
     weights, thresholds = fit_ordinal(matrix._replace(values=matrix.values * scales[matrix.columns]), ranks, penalty)
     return ToxicityModel(terms, weights * scales, thresholds, levels if len(levels) else np.zeros(1, dtype=int))
 
@@ -118,17 +120,15 @@ def _examples(labelled: DataFrame) -> DataFrame:
     return per_text.select("version", "grade", bag("text").alias("bag")).select("version", "grade", "bag.*")
 
 
-def _telling_terms(examples: DataFrame, most_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that lean most towards toxic examples by the chi-squared test, and how many times likelier they are."""
+def _telling_terms(examples: DataFrame, most_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms that lean most to toxic examples by the chi-squared test, how far, and the toxic share of their uses."""
     is_toxic = F.col("grade") > 0
     total, toxic = examples.agg(F.count("*"), F.count_if(is_toxic)).first()
     uses = examples.select(F.explode("terms").alias("term"), "grade").groupBy("term")
     uses = uses.agg(F.count("*").alias("uses"), F.count_if(is_toxic).alias("toxic"))
     lean = (F.col("toxic") - F.col("uses") * toxic / max(total, 1)) / F.sqrt("uses")
-    best = uses.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "term").limit(most_terms).toArrow()
-    in_toxic, in_clean = best["toxic"].to_numpy(), best["uses"].to_numpy() - best["toxic"].to_numpy()
-    share = (toxic + 1) / (total + 2)
-    return best["term"].to_numpy(), (in_toxic / share + 2) / (in_clean / (1 - share) + 2)
+    best = uses.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "term").limit(most_terms)
+    return tuple(column.to_numpy() for column in best.select("term", lean, F.col("toxic") / F.col("uses")).toArrow())
 
 
 def _fetch(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, SparseRows, np.ndarray]:
@@ -164,8 +164,8 @@ def _count_terms(texts: pa.Array) -> tuple[np.ndarray, SparseRows, np.ndarray]:
 
 
 def _dampened(counts: SparseRows, n_words: np.ndarray) -> SparseRows:
-    """Feature values between presence and density: a long text neither dilutes an insult nor piles up chance hits."""
-    return counts._replace(values=np.sqrt(counts.values / np.sqrt(1 + n_words[counts.rows] / 100)))
+    """The log of each term's uses per 200 words, with every text taken as 100 words longer to steady short ones."""
+    return counts._replace(values=np.log1p(200 * counts.values / (100 + n_words[counts.rows])))
 
 
 def _places(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
