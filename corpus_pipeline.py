@@ -22,7 +22,7 @@ from lockstep.sources.folders import WorkFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the corpus's labelled ones, finds more likely toxic than not."""
+    """Drop the documents that a model, trained on the corpus's labelled ones, judges to be toxic."""
     corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return train_toxicity_model(corpus, labels).assess(_wrapped(docs)).where("not toxicity.toxic").select("document.*")
 
