@@ -66,6 +66,11 @@ def split_by_period(rows: DataFrame, study: Study) -> DataFrame:
     return rows.where(in_any_period(study)).withColumn("cohort", F.explode(names)).where("cohort IS NOT NULL")
 
 
+def complete_cohorts(source: DataFrame, study: Study) -> DataFrame:
+    """The complete rows of every cohort, named in ``cohort``, whatever their label."""
+    return split_by_period(complete_rows(source, study), study)
+
+
 def usable_cohorts(source: DataFrame, study: Study) -> DataFrame:
     """The usable rows of every cohort, named in ``cohort``."""
     return split_by_period(usable_rows(source, study), study)

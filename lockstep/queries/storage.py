@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep import book
-from lockstep.operators.cohorts import complete_rows, split_by_period
+from lockstep.operators.cohorts import complete_cohorts
 from lockstep.operators.features import require_dates
 from lockstep.queries import sql_fragments as sql
 from lockstep.sources.folders import WorkFolder, checkpointed
@@ -14,11 +14,9 @@ from lockstep.sources.results import ERROR_SCHEMA, ResultStore
 from lockstep.sources.small import small_table
 from lockstep.sources.staging import StagingArea
 from lockstep.sources.tables import loaded_before, read_observations, read_table
-from lockstep.study import HOLDOUT, TEST, Period, Study
+from lockstep.study import TEST, Period, Study
 
-_RECENT_ADJUSTABLE = book.ADJUSTABLE.with_periods(holdout=book.UNTOUCHED_PERIOD).only(HOLDOUT)
-_RECENT_ADJUSTABLE_ROWS = f"""
-FROM loan_observations WHERE {sql.within(book.UNTOUCHED_PERIOD)} AND {book.ADJUSTABLE.segment} AND {sql.IS_COMPLETE}"""
+_ADJUSTABLE_ROWS = f"FROM {sql.COHORT_ROWS} WHERE {book.ADJUSTABLE.segment} AND {sql.IS_COMPLETE}"
 _LAST_FULL_MONTH = Period.of("2020-03-01", "2020-03-31")
 _FIRST_LOAD_ENDS = "2020-03-16"
 
@@ -39,7 +37,7 @@ WHERE {book.RETURNING_GOVT.segment} AND {sql.IS_COMPLETE}"""
 def refresh_staged_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the test cohort as loaded by mid-March, bring in all later rows, and compare each day's rows."""
     study = book.WHOLE_BOOK.only(TEST)
-    rows = _complete_cohorts(read_observations(spark, data_dir), study)
+    rows = complete_cohorts(read_observations(spark, data_dir), study)
     first_load = loaded_before(_FIRST_LOAD_ENDS)
     with StagingArea(spark, "whole_book") as area:
         area.stage(rows.where(first_load).select("cohort", *study.columns), [TEST])
@@ -57,56 +55,60 @@ FROM loan_observations WHERE {sql.IN_TEST} AND {sql.IS_COMPLETE} GROUP BY observ
 
 
 def sink_orc_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage this year's adjustable-rate cohort, and count the rows in each of its partitions. The table stays."""
-    area = StagingArea(spark, "recent_adjustable")
-    _stage(area, read_observations(spark, data_dir), _RECENT_ADJUSTABLE)
-    return area.read(HOLDOUT).groupBy("observation_dt").agg(F.count("*").alias("n_rows"))
+    """Stage the adjustable-rate train and test cohorts, and count the rows of each partition. The tables stay."""
+    area = StagingArea(spark, "adjustable")
+    _stage(area, read_observations(spark, data_dir), book.ADJUSTABLE)
+    return area.read_all().groupBy("cohort", "observation_dt").agg(F.count("*").alias("n_rows"))
 
 
-PARTITION_SIZES_SQL = f"SELECT observation_dt, count(*) AS n_rows {_RECENT_ADJUSTABLE_ROWS} GROUP BY observation_dt"
+PARTITION_SIZES_SQL = f"""
+SELECT cohort, observation_dt, count(*) AS n_rows {_ADJUSTABLE_ROWS} GROUP BY cohort, observation_dt"""
 
 
 def scan_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage this year's adjustable-rate cohort, and read a few columns of one month by table name."""
-    area = StagingArea(spark, "recent_adjustable")
-    _stage(area, read_observations(spark, data_dir), _RECENT_ADJUSTABLE)
-    return area.read(HOLDOUT, ["loannumber", "observation_dt", "label", *book.BASE_MODEL], _LAST_FULL_MONTH)
+    """Stage the adjustable-rate train and test cohorts, and read a few columns of one month by table name."""
+    area = StagingArea(spark, "adjustable")
+    _stage(area, read_observations(spark, data_dir), book.ADJUSTABLE)
+    return area.read(TEST, ["loannumber", "observation_dt", "label", *book.BASE_MODEL], _LAST_FULL_MONTH)
 
 
 STAGED_MONTH_SQL = f"""
 SELECT loannumber, observation_dt, label, {", ".join(book.BASE_MODEL)}
-{_RECENT_ADJUSTABLE_ROWS} AND {sql.within(_LAST_FULL_MONTH)}"""
+{_ADJUSTABLE_ROWS} AND cohort = '{TEST}' AND {sql.within(_LAST_FULL_MONTH)}"""
 
 
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a reader of a cached staged table sees before and after it is refreshed."""
-    rows = _complete_cohorts(read_observations(spark, data_dir), _RECENT_ADJUSTABLE)
+    """The rows that a reader of each cached staged cohort sees before and after it is refreshed."""
+    study, report = book.ADJUSTABLE, []
+    rows = complete_cohorts(read_observations(spark, data_dir), study)
     first_load = loaded_before(_FIRST_LOAD_ENDS)
-    with StagingArea(spark, "recent_adjustable") as area:
-        area.stage(rows.where(first_load).select("cohort", *_RECENT_ADJUSTABLE.columns), [HOLDOUT])
-        spark.catalog.cacheTable(area.tables[HOLDOUT])
-        before = area.read(HOLDOUT).count()
-        days = area.refresh(HOLDOUT, rows, arrivals=rows.where(~first_load))
-        after = area.read(HOLDOUT).count()
-    return small_table(spark, [(before, after, len(days))], "rows_before bigint, rows_after bigint, n_days bigint")
+    with StagingArea(spark, "adjustable") as area:
+        area.stage(rows.where(first_load).select("cohort", *study.columns), list(study.periods))
+        for cohort in study.periods:
+            spark.catalog.cacheTable(area.tables[cohort])
+            before, own = area.read(cohort).count(), rows.where(F.col("cohort") == cohort)
+            days = area.refresh(cohort, own, arrivals=own.where(~first_load))
+            report.append((cohort, before, area.read(cohort).count(), len(days)))
+    return small_table(spark, report, "cohort string, rows_before bigint, rows_after bigint, n_days bigint")
 
 
 REFRESH_TOTALS_SQL = f"""
-SELECT count(*) FILTER (loaded_at < '{_FIRST_LOAD_ENDS}') AS rows_before, count(*) AS rows_after,
+SELECT cohort, count(*) FILTER (loaded_at < '{_FIRST_LOAD_ENDS}') AS rows_before, count(loaded_at) AS rows_after,
        count(DISTINCT observation_dt) FILTER (loaded_at >= '{_FIRST_LOAD_ENDS}') AS n_days
-{_RECENT_ADJUSTABLE_ROWS}"""
+FROM (VALUES ('train'), ('test')) AS cohorts(cohort) LEFT JOIN (SELECT * {_ADJUSTABLE_ROWS}) AS staged USING (cohort)
+GROUP BY cohort"""
 
 
 def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage a cohort for the length of one block: its rows, and the tables and folders during and after."""
-    with StagingArea(spark, "recent_adjustable") as area:
-        sizes = _stage(area, read_observations(spark, data_dir), _RECENT_ADJUSTABLE)
+    """Stage both cohorts for the length of one block: their rows, and the tables and folders during and after."""
+    with StagingArea(spark, "adjustable") as area:
+        sizes = _stage(area, read_observations(spark, data_dir), book.ADJUSTABLE)
         during = len(area.leftovers())
-    report = (sizes[HOLDOUT], during, len(area.leftovers()))
+    report = (sum(sizes.values()), during, len(area.leftovers()))
     return small_table(spark, [report], "n_rows bigint, staged_during int, staged_left int")
 
 
-CLEANED_UP_SQL = f"SELECT count(*) AS n_rows, 2 AS staged_during, 0 AS staged_left {_RECENT_ADJUSTABLE_ROWS}"
+CLEANED_UP_SQL = f"SELECT count(*) AS n_rows, 3 AS staged_during, 0 AS staged_left {_ADJUSTABLE_ROWS}"
 
 
 def sink_json_keep_previous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +135,5 @@ def sink_error_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read(results.error_name, ERROR_SCHEMA)
 
 
-def _complete_cohorts(source: DataFrame, study: Study) -> DataFrame:
-    return split_by_period(complete_rows(source, study), study)
-
-
 def _stage(area: StagingArea, source: DataFrame, study: Study) -> dict[str, int]:
-    return area.stage(_complete_cohorts(source, study).select("cohort", *study.columns), list(study.periods))
+    return area.stage(complete_cohorts(source, study).select("cohort", *study.columns), list(study.periods))
