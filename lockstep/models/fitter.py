@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from lockstep.models.newton import NO_PENALTY, TOLERANCE, Descent, Penalty
 from lockstep.models.packed import Cell, PackedRows
 from lockstep.models.tasks import ROW_ERRORS, Probe
 
+log = logging.getLogger(__name__)
+
 # Bounds what one pass sends out and gets back. Further models wait for the next passes.
 MOST_HESSIAN_ENTRIES = 2_000_000
 
@@ -118,6 +121,10 @@ class Fitter:
             return [family.best[terms].score for family, terms in models]
         return None
 
+    def abandon(self) -> None:
+        """Forget all splits that have unfinished models, so that a fit which failed does not fail later passes too."""
+        self._families = {key: family for key, family in self._families.items() if not family.running}
+
     def _start(self, requests: Sequence[Request]) -> list[tuple[_Family, Terms]]:
         if unknown := set().union(*(request.variables for request in requests)).difference(self.packed.features):
             raise ValueError(f"not among the packed columns: {', '.join(sorted(unknown))}")
@@ -154,6 +161,7 @@ class _Family:
         self._basis = Basis(packed.features, packed.moments(split.train))
         self._penalty = penalty
         self._metric = metric
+        self._has_warned = False
         self._train, self._train_weight = packed.parts(split.train), packed.weight(split.train)
         self._groups = [packed.parts(group) for group in split.test_groups]
         self._group_weights = [packed.weight(group) for group in split.test_groups]
@@ -206,6 +214,9 @@ class _Family:
 
     def result(self, terms: Terms, variables: Sequence[str]) -> Fit:
         best = self.best[terms]
+        if not best.converged and not self._has_warned:
+            log.warning("the labels are separable by %s, so such models get very large weights", ", ".join(variables))
+            self._has_warned = True
         return Fit(self._basis.model(variables, best.weights), float(best.objective), float(best.score), best.converged)
 
     def _descent(self, terms: Terms, tolerance: float) -> Descent:

@@ -14,8 +14,15 @@ NEAR = 0.05
 NO_GAIN = 1e-14
 # How much a mean loss may rise through the order of additions alone.
 NOISE = 1e-13
-MOST_PASSES = 60
-MOST_SWEEPS = 5000
+# If not even this share of a step lowers the loss, the weights are as good as the arithmetic can tell.
+LEAST_STRIDE = 1e-12
+# Far beyond what any fit needs. Reaching one is an error, never a result.
+MOST_PASSES = 1000
+MOST_SWEEPS = 1_000_000
+
+
+class FitFailed(ArithmeticError):
+    """A fit was still moving when it reached a limit."""
 
 
 @dataclass(frozen=True)
@@ -77,8 +84,8 @@ def _coordinate_descent(start: np.ndarray, gradient: np.ndarray, hessian: np.nda
                 slope += hessian[term] * change
                 largest = max(largest, abs(change))
         if largest < 1e-11:
-            break
-    return np.array(weights)
+            return np.array(weights)
+    raise FitFailed(f"the penalised weights did not settle in {MOST_SWEEPS} sweeps; drop nearly collinear columns")
 
 
 class Descent:
@@ -119,7 +126,6 @@ class Descent:
     def report(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> bool:
         """Take the mean loss and its derivatives at ``trial``; return whether that is the new best point."""
         self._passes += 1
-        self.done = self._passes >= MOST_PASSES
         objective = loss + self._penalty.of(self.trial)
         accepted = objective <= self.objective + NOISE
         if accepted:
@@ -127,6 +133,9 @@ class Descent:
             self._aim(gradient, hessian)
         else:
             self._stride = 1.0 if self._stride > 1 else self._stride / 4
+            self.done = self._stride < LEAST_STRIDE
+        if self._passes >= MOST_PASSES and not self.done:
+            raise FitFailed(f"a fit was still gaining after {MOST_PASSES} passes")
         self.trial = self.weights + self._stride * self._step
         return accepted
 

@@ -45,7 +45,6 @@ def propose_segments(
     study: Study,
     flags: Sequence[str],
     start: Sequence[str],
-    max_depth: int = 2,
     least_per_label: int = 50,
     min_gain: float = 0.0005,
 ) -> DataFrame:
@@ -54,7 +53,8 @@ def propose_segments(
     For each segment all ``flags`` (0/1 candidates) are tried, with a model on either side, and the best on
     the test cohort is kept. Both sides then climb to their own columns. Since those choices favour splitting,
     a split stands only if it also gains ``min_gain`` in log-loss on the holdout cohort. The three periods
-    should not overlap.
+    should not overlap. A branch ends where no split stands, or none leaves ``least_per_label`` train rows of each
+    label on both sides.
 
     Returns one row per segment of the tree: its SQL ``predicate``, ready for a selection job, its columns,
     and the holdout log-loss on its rows of its own model and of its parent's. The ``proposed`` segments
@@ -63,7 +63,7 @@ def propose_segments(
     with CohortScorer(usable_cohorts(source, study), study) as scorer:
         grower = _Grower(scorer, flags, least_per_label, min_gain)
         nodes = level = grower.roots(start)
-        for _ in range(max_depth):
+        while level:
             level = grower.children([node for node in level if node.verdict == "proposed" and node.holdout.test])
             nodes = nodes + level
         rows = [
