@@ -13,7 +13,6 @@ from lockstep.models.logistic import LogisticModel
 from lockstep.models.newton import Penalty
 from lockstep.models.packed import PackedRows
 from lockstep.operators.cohorts import usable_cohorts
-from lockstep.session import setting
 from lockstep.study import TEST, TRAIN, Study
 
 # Log-odds within this bound give probabilities strictly between 0 and 1 in double precision.
@@ -22,8 +21,6 @@ LARGEST_LOG_ODDS = 30.0
 LEAST_CURVATURE = 0.01
 # The linear part is shrunk as if this many rows per column showed no effect.
 PRIOR_ROWS = 40
-ROWS_PER_TASK = 500_000
-LEAST_TASKS = 8
 
 
 def forest_corrected_predictions(
@@ -32,6 +29,9 @@ def forest_corrected_predictions(
     trees: int = 16,
     depth: int = 6,
     least_leaf_rows: int = 100,
+    row_share: float = 0.7,
+    rows_per_task: int = 500_000,
+    least_tasks: int = 8,
     seed: int = 0,
 ) -> DataFrame:
     """The usable test rows with a ``probability``; none unless the train cohort has both labels.
@@ -40,6 +40,9 @@ def forest_corrected_predictions(
     one Newton boosting step on what is left: it regresses the working residuals, weighted by curvature,
     and its prediction is added to the log-odds. All trees grow in the same few passes, where plain boosting
     would need several passes per tree just to learn the linear part again.
+
+    Each tree draws ``row_share`` of all train rows. The rows are dealt to one task per ``rows_per_task``, and to
+    ``least_tasks`` at least. Draws are made per task, so a ``seed`` repeats only with the same two settings.
     """
     train = usable_cohorts(source, study.only(TRAIN)).select(study.label, *study.candidates)
     test = usable_cohorts(source, study.only(TEST))
@@ -59,24 +62,23 @@ def forest_corrected_predictions(
         maxDepth=depth,
         minInstancesPerNode=least_leaf_rows,
         featureSubsetStrategy="onethird",
-        subsamplingRate=0.7,
+        subsamplingRate=row_share,
         seed=seed,
     )
-    tasks = max(LEAST_TASKS, math.ceil(n_rows / ROWS_PER_TASK))
-    with setting(source.sparkSession, "spark.sql.shuffle.partitions", tasks):
-        residuals = assembler.transform(_working_residuals(train, study, linear.model))
-        residuals = residuals.select("features", "residual", "curvature").persist()
-        try:
-            forest = learner.fit(residuals)
-        finally:
-            residuals.unpersist()
+    tasks = max(least_tasks, math.ceil(n_rows / rows_per_task))
+    residuals = assembler.transform(_working_residuals(train, study, linear.model, tasks))
+    residuals = residuals.select("features", "residual", "curvature").persist()
+    try:
+        forest = learner.fit(residuals)
+    finally:
+        residuals.unpersist()
 
     log_odds = linear.model.log_odds() + F.col("correction")
     bounded = F.greatest(F.least(log_odds, F.lit(LARGEST_LOG_ODDS)), F.lit(-LARGEST_LOG_ODDS))
     return forest.transform(assembler.transform(test)).select(*test.columns, sigmoid(bounded).alias("probability"))
 
 
-def _working_residuals(train: DataFrame, study: Study, model: LogisticModel) -> DataFrame:
+def _working_residuals(train: DataFrame, study: Study, model: LogisticModel, tasks: int) -> DataFrame:
     """Each distinct row of candidates, with the change of log-odds that its labels ask for and its weight.
 
     Hashed and sorted by content, the rows reach the forest's sampling in one order however the source lies.
@@ -86,7 +88,9 @@ def _working_residuals(train: DataFrame, study: Study, model: LogisticModel) ->
     return (
         train.groupBy(*study.candidates)
         .agg(F.count("*").alias("row_weight"), F.avg(study.label).alias(study.label))
-        .sortWithinPartitions(*study.candidates)
+        .withColumn("row_hash", F.xxhash64(*study.candidates))
+        .repartition(tasks, "row_hash")
+        .sortWithinPartitions("row_hash")
         .withColumn("probability", model.probability())
         .withColumns({"residual": (F.col(study.label) - p) / curvature, "curvature": F.col("row_weight") * curvature})
     )

@@ -1,5 +1,6 @@
 """Starting and using a Spark session. The jobs give the same results in any other session."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For each session and key with open :func:`setting` blocks: its original value, then each block's.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def start_session(name: str = "lockstep", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizes come from ``settings`` or from ``spark-submit``."""
@@ -39,13 +44,25 @@ def concurrently(
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a SQL setting a value for the length of a block, and leave the session as it was."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
+    """Give a SQL setting a value for the length of a block, and leave the session as it was.
+
+    Jobs that share the session may enter and leave such blocks in any order. The latest block that is still open
+    has its way, and the last to leave restores the original.
+    """
+    block = object()
+    with _overrides_lock:
+        original = spark.conf.get(key, None)
+        spark.conf.set(key, str(value))
+        values = _overrides.setdefault((spark, key), {"original": original})
+        values[block] = str(value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _overrides_lock:
+            del values[block]
+            if len(values) == 1:
+                del _overrides[spark, key]
+            if (latest := next(reversed(values.values()))) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, latest)
