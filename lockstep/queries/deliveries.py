@@ -195,7 +195,7 @@ def _typed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, delivery: FileDelivery) -> DataFrame:
-    stored = WorkFolder(spark, "ingested")
+    stored, archive = WorkFolder(spark, "ingested"), read_table(spark, data_dir, _ARCHIVES[delivery])
     with WorkFolder(spark, "delivery") as work:
         files = restore_delivery(spark, data_dir, delivery, work)
-        return ingest(spark, delivery, files, f"{stored.path}/records", f"{stored.path}/quarantine")
+        return ingest(spark, delivery, files, f"{stored.path}/records", f"{stored.path}/quarantine", archive)

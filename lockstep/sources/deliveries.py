@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from lockstep.functions.parsing import parse_date, parse_identifier, parse_numbe
 from lockstep.functions.values import once, quoted
 
 _UNREADABLE = "_unreadable_line"
+# A name that no supplier can know, as it is drawn anew for each run.
+_MARK = f"_mark_{uuid.uuid4().hex}"
 
 # Quotes are escaped by doubling them; a backslash is ordinary text.
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _UNREADABLE}
@@ -137,11 +140,11 @@ class CsvDelivery(FileDelivery):
         # Every file needs a header. The low 33 bits of the id count the rows within a task.
         is_first = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
         line = F.concat_ws("\n", F.when(is_first, self.header), "raw_line")
-        records = lines.where(self._has_content(F.col("raw_line")))
+        records = lines.where(self._has_content(F.col("raw_line"))).withColumn("raw_line", once(F.col("raw_line")))
         super().restore_files(records.select(line.alias("raw_line")), path)
 
     def _has_content(self, line: Column) -> Column:
-        return super()._has_content(line) & (line != self.header)
+        return super()._has_content(F.rtrim(line, F.lit("\r"))) & (line != self.header)
 
     def _split(self, line: Column) -> Column:
         return F.from_csv(line, self._schema.toDDL(), _CSV_OPTIONS)
@@ -154,37 +157,48 @@ class JsonDelivery(FileDelivery):
     """Files in which a record is a line that holds exactly one JSON object."""
 
     def _split(self, line: Column) -> Column:
-        # Spark's parser ignores what follows the first value. Inside an array that becomes a syntax error.
-        wrapped = F.concat(F.lit('{"values":['), line, F.lit(",null]}"))
-        schema = StructType().add("values", ArrayType(_text_schema(self.fields))).add(_UNREADABLE, StringType())
-        return F.from_json(wrapped, schema, _JSON_OPTIONS)
+        # The parser drops the sign of the integer -0, which would then pass for an identifier.
+        signed = F.regexp_replace(line, r'(?<=\w)"\s*+:\s*+-0(?![0-9.eE])', "$0.0")
+        # It also ignores what follows the first value, so the line must lead on to a mark in the same array.
+        wrapped = F.concat(F.lit(f'{{"{_MARK}":['), signed, F.lit(f',{{"{_MARK}":"end"}}]}}'))
+        values = ArrayType(_text_schema([*self.fields, _MARK]))
+        return F.from_json(wrapped, StructType().add(_MARK, values).add(_UNREADABLE, StringType()), _JSON_OPTIONS)
 
     def _record(self, split: Column) -> Column:
-        values = split["values"]
-        return F.when(split[_UNREADABLE].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+        values = split[_MARK]
+        return F.when(split[_UNREADABLE].isNull() & F.get(values, 1)[_MARK].isNotNull(), F.get(values, 0))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``raw_line``, each with the ``file_name`` that it came from."""
-    text = spark.read.text(path, lineSep="\n")
-    return text.select(F.col("_metadata.file_name"), F.rtrim("value", F.lit("\r")).alias("raw_line"))
+    """The lines of text files as ``raw_line``, each with the ``file_name`` that it came from.
 
-
-def ingest(spark: SparkSession, delivery: FileDelivery, path: str, table_path: str, quarantine_path: str) -> DataFrame:
+    A carriage return after a line's content belongs to the line end. Without other content it is the line's own.
+    """
+    text, line = spark.read.text(path, lineSep="\n"), F.rtrim("value", F.lit("\r"))
+    return text.select("_metadata.file_name", F.when(F.trim(line) != "", line).otherwise(text.value).alias("raw_line"))
+
+
+def ingest(
+    spark: SparkSession,
+    delivery: FileDelivery,
+    path: str,
+    table_path: str,
+    quarantine_path: str,
+    archived_lines: DataFrame | None = None,
+) -> DataFrame:
     """Store a delivery's good records as a typed table, and its other lines, with their text, in quarantine.
 
-    Both paths must be new. Returns the fields and the verdict of everything that was stored.
+    Both paths must be new. A CSV file with a wrong header fails the job before anything is stored. If the files were
+    restored from ``archived_lines``, the quarantine is taken from those, so that it names the supplier's own files.
+    Returns the fields and the verdict of everything that was stored.
     """
-    text_if_rejected = F.when(F.col("verdict") != "ok", F.col("raw_line"))
-    parsed = delivery.parse(read_lines(spark, path)).withColumn("raw_line", text_if_rejected).persist()
-    try:
-        records = parsed.where("verdict = 'ok'").select(*delivery.fields)
-        records.write.parquet(table_path)
-        parsed.where("verdict != 'ok'").write.parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    records = delivery.read_records(spark, path)
+    records.write.parquet(table_path)
+    lines = read_lines(spark, path) if archived_lines is None else archived_lines
+    rejected = delivery.parse(lines).where("verdict != 'ok'")
+    rejected.write.parquet(quarantine_path)
     good = spark.read.schema(records.schema).parquet(table_path).withColumn("verdict", F.lit("ok"))
-    return good.unionByName(spark.read.schema(parsed.schema).parquet(quarantine_path).select(*good.columns))
+    return good.unionByName(spark.read.schema(rejected.schema).parquet(quarantine_path).select(*good.columns))
 
 
 def _text_schema(names: list[str]) -> StructType:

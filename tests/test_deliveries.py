@@ -54,6 +54,12 @@ def test_json_values_are_typed_by_their_text(spark, tmp_path):
         f'{{"loannumber":8,{day},"more":{{"a":}}}}': (None, None, None, None, "malformed"),
         f'{{"loannumber":9,{day},"perk_amount":"\\q"}}': (None, None, None, None, "malformed"),
         f'{{"loannumber":10,{day},"perk_amount":[1,]}}': (None, None, None, None, "malformed"),
+        f'{{"loannumber":11,{day}}},null]}} junk': (None, None, None, None, "malformed"),
+        f'{{"loannumber":12,{day}}},{{}}]}}': (None, None, None, None, "malformed"),
+        f'{{"loannumber":13,{day}}},{{"loannumber":13,{day}}}': (None, None, None, None, "malformed"),
+        f'{{}}],"values":[{{"loannumber":14,{day}}}': (None, None, None, None, "malformed"),
+        f'{{"loannumber" : -0,{day},"perk_amount":-0}}': (None, DAY, 0.0, None, "bad_key"),
+        "\r": (None, None, None, None, "malformed"),
     }
     path = deliver(tmp_path, "a.jsonl", *lines)
     assert_rows(ingest(spark, PERKS, path, str(tmp_path / "table"), str(tmp_path / "quarantine")), lines.values())
@@ -103,6 +109,17 @@ def test_a_file_with_swapped_columns_is_not_read_silently(spark, tmp_path):
     path = deliver(tmp_path, "a.csv", "loannumber,observation_dt,contact_count,quote_gap,memo", "1,2-3-2019,1,2,")
     with pytest.raises((Py4JJavaError, PySparkException), match="header"):
         QUOTES.read_records(spark, path).collect()
+    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
+        ingest(spark, QUOTES, path, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+
+
+def test_the_quarantine_of_restored_files_names_the_suppliers_file(spark, tmp_path):
+    lines = [(1, "north.csv", QUOTES.header), (2, "north.csv", "1,2-3-2019,1,2,"), (3, "north.csv", "cut,short")]
+    archive = small_table(spark, lines, "line_id bigint, file_name string, raw_line string")
+    files, table, quarantine = (str(tmp_path / name) for name in ("files", "table", "quarantine"))
+    QUOTES.restore_files(archive, files)
+    assert ingest(spark, QUOTES, files, table, quarantine, archive).count() == 2
+    assert_rows(spark.read.parquet(quarantine).select(*archive.columns), lines[2:])
 
 
 def test_strict_typing_fails_on_a_bad_date(spark, odd_dir):
