@@ -141,16 +141,16 @@ class PackedRows:
         sums = self._reduce(blocks, partial(tasks.measure_probes, self._width, probes), np.add)
         return {probe: sums[str(position)] for position, probe in enumerate(probes)}
 
-    def mean_errors(self, models: Sequence[tuple[Sequence[Cell], LogisticModel]], metric: str) -> list[float]:
-        """The signed mean row error of each finished model on its cells, all from one pass."""
+    def mean_errors(self, wanted: Sequence[tuple[Sequence[Cell], LogisticModel, str]]) -> list[float]:
+        """The signed mean row error of each finished model on its cells by its metric, all from one pass."""
         count = len(self.features)
         unscaled = np.arange(count), np.zeros(count), np.ones(count)
         probes = []
-        for cells, model in models:
+        for cells, model, metric in wanted:
             weights = np.array([[model.intercept, *(model.weights.get(name, 0.0) for name in self.features)]])
             probes.append(tasks.ErrorProbe(self.parts(cells), *unscaled, weights, metric))
         sums = self.measure(probes) if probes else {}
-        return [float(probe.read(sums[probe])[0]) / self.weight(cells) for probe, (cells, _) in zip(probes, models)]
+        return [float(probe.read(sums[probe])[0]) / self.weight(cells) for probe, (cells, *_) in zip(probes, wanted)]
 
     def _reduce(self, blocks: DataFrame, read: Callable, merge: tasks.Merge) -> dict[str, np.ndarray]:
         """One pass: ``read`` turns blocks into keyed vectors, which are merged by key."""

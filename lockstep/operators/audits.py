@@ -104,22 +104,19 @@ def repeated_keys(source: DataFrame, study: Study, loaded_at: str) -> DataFrame:
 
     A version is a combination of label and candidates, and is shuffled as a 128-bit fingerprint instead of
     as dozens of columns. Versions and loads are made distinct before they are counted, which spreads out a
-    hot key, and only one row per repeated key reaches the join.
+    hot key.
     """
     keys = [study.entity, study.date]
     compared = (study.label, *study.candidates)
     # Spark's hash skips nulls, so their places are hashed as well.
     gaps = F.expr(f"array({', '.join(f'{quoted(name)} IS NULL' for name in compared)})")
     fingerprint = [F.xxhash64(F.lit(half), "version") for half in ("high", "low")]
-    versions = (
-        source.withColumn("version", once(F.struct(as_vector(compared), gaps)))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(*fingerprint).alias("n_versions"))
-    )
     label = F.col(study.label)
-    loads = source.groupBy(*keys).agg(
+    versions = source.withColumn("version", once(F.struct(as_vector(compared), gaps)))
+    per_key = versions.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
+        F.count_distinct(*fingerprint).alias("n_versions"),
         F.count_distinct(loaded_at).alias("n_loads"),
         (F.bool_or(label.eqNullSafe(0)) & F.bool_or(label.eqNullSafe(1))).alias("label_conflict"),
     )
-    return versions.join(loads, [*keys, "n_rows"]).where("n_rows > 1")
+    return per_key.where("n_rows > 1")

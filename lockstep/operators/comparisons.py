@@ -86,10 +86,10 @@ def compare_unseen_neighbours(
 
 
 def estimate_neighbours(source: DataFrame, study: Study, current: Iterable[str], tolerance: float = 0.02) -> DataFrame:
-    """Estimate the log-loss after each add or drop, mostly from one pass beyond the current model's fit.
+    """Estimate the log-loss after each add or drop, within the passes that fit the current model.
 
-    Each neighbour is guessed from the current model and improved by a single Newton step, which its test
-    error follows to first order. Only a neighbour whose step exceeds ``tolerance`` gets another pass.
+    A neighbour leaves the passes once its Newton step is below ``tolerance``. It takes that step unmeasured, and its
+    test error follows to first order. Only the current model goes on to full precision.
     """
     space = SubsetSpace(study.candidates)
     current = space.subset(current)
@@ -97,10 +97,10 @@ def estimate_neighbours(source: DataFrame, study: Study, current: Iterable[str],
     with CohortScorer(usable_cohorts(source, study), study) as scorer:
         split = scorer.split()
         if not scorer.fault(split):
-            (score,) = scorer.score([(split, current)])
-            scorer.fitter.tolerance = tolerance
             moves = space.moves(current)
-            estimates = scorer.score([(split, move.variables) for move in moves])
+            scorer.estimate([(split, current)])
+            scorer.fitter.tolerance = tolerance
+            score, *estimates = scorer.score([(split, current), *((split, move.variables) for move in moves)])
             rows = [(move.feature, move.action, score, estimate) for move, estimate in zip(moves, estimates)]
     schema = "feature string, action string, current_score double, estimated_score double"
     return small_table(source.sparkSession, rows, schema)

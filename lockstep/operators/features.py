@@ -1,6 +1,7 @@
 """Bringing newly delivered columns together with the observations."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql.types import StringType
 
 from lockstep.functions.parsing import parse_date
 from lockstep.functions.values import month_start
+from lockstep.sources.folders import Checkpoints
+from lockstep.sources.stored import newest_per_key
 from lockstep.study import Study
 
 
@@ -22,6 +25,16 @@ def join_features(observations: DataFrame, records: DataFrame, study: Study, col
     return by_day.join(records.select(*keys, *columns), keys)
 
 
+@contextmanager
+def latest_records(records: DataFrame, study: Study, newest_by: Sequence[str]) -> Iterator[DataFrame]:
+    """The newest record of each loan and day, written to the shared folder for the length of a block.
+
+    Joined straight to the aggregate, the observations would inherit its partitioning, which Spark cannot split.
+    """
+    with Checkpoints() as checkpoints:
+        yield checkpoints.write(newest_per_key(records, [study.entity, study.date], newest_by))
+
+
 def require_unique_keys(records: DataFrame, keys: Sequence[str]) -> None:
     """Fail if a key has several records, since a join would multiply its observations."""
     if repeated := records.groupBy(*keys).count().where("count > 1").first():

@@ -1,6 +1,8 @@
 """Fitting one list of columns, and applying the model."""
 
 from collections.abc import Sequence
+from itertools import product
+from statistics import fmean
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -8,12 +10,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lockstep.functions.values import month_number
 from lockstep.models.fitter import Fitter, Request, Split
 from lockstep.models.logistic import LogisticModel
 from lockstep.models.newton import NO_PENALTY, Penalty
 from lockstep.models.packed import PackedRows
 from lockstep.operators.cohorts import usable_cohorts
-from lockstep.sources.folders import checkpointed
+from lockstep.sources.folders import Checkpoints
 from lockstep.sources.small import small_table
 from lockstep.study import TRAIN, Study
 
@@ -45,6 +48,26 @@ def fit_and_predict(source: DataFrame, study: Study, variables: Sequence[str], c
     return rows.withColumn("probability", model.probability())
 
 
+def cohort_errors(source: DataFrame, study: Study, variables: Sequence[str]) -> DataFrame:
+    """The log-loss, Brier score and mean monthly rate error of the train cohort's model on every cohort with rows.
+
+    The source is read once, and only the model's columns are kept for the fit and the scores.
+    """
+    cohorts, rows = usable_cohorts(source, study).withColumn("month_no", month_number(study.date)), []
+    with PackedRows(cohorts, variables, study.label, by=["cohort", "month_no"]) as packed:
+        months = {name: packed.cells(lambda cell, cohort=name: cell.cohort == cohort) for name in study.periods}
+        if packed.has_both_labels(months[TRAIN]):
+            (fit,) = Fitter(packed).fit([Request(Split(months[TRAIN]), variables)])
+            wanted = list(product(packed.cells(), ("log_loss", "brier", "rate_error")))
+            errors = dict(zip(wanted, packed.mean_errors([([cell], fit.model, metric) for cell, metric in wanted])))
+            for name, cells in filter(all, months.items()):
+                sizes = [packed.count([cell]) for cell in cells]
+                per_row = (fmean([errors[cell, metric] for cell in cells], sizes) for metric in ("log_loss", "brier"))
+                rows.append((name, sum(sizes), *per_row, fmean(abs(errors[cell, "rate_error"]) for cell in cells)))
+    schema = "cohort string, n_rows bigint, log_loss double, brier double, rate_error double"
+    return small_table(source.sparkSession, rows, schema)
+
+
 def fit_mllib_model(
     source: DataFrame, study: Study, variables: Sequence[str], penalty: Penalty = NO_PENALTY
 ) -> PipelineModel:
@@ -63,7 +86,8 @@ def fit_mllib_model(
 def loan_weighted_scores(source: DataFrame, study: Study, variables: Sequence[str]) -> DataFrame:
     """Fit with every loan weighing the same, and give each cohort's log-loss per loan and per row."""
     train = usable_cohorts(source, study.only(TRAIN)).select(study.entity, study.label, *variables)
-    model = fit_rows(with_loan_weights(train, study.entity), variables, study.label, weight="row_weight")
+    with Checkpoints() as checkpoints:
+        model = fit_rows(with_loan_weights(train, study.entity, checkpoints), variables, study.label, "row_weight")
     if model is None:
         schema = "cohort string, n_rows bigint, n_loans bigint, loan_loss double, row_loss double"
         return small_table(source.sparkSession, [], schema)
@@ -80,13 +104,13 @@ def loan_weighted_scores(source: DataFrame, study: Study, variables: Sequence[st
     )
 
 
-def with_loan_weights(rows: DataFrame, entity: str) -> DataFrame:
+def with_loan_weights(rows: DataFrame, entity: str, checkpoints: Checkpoints) -> DataFrame:
     """Add ``row_weight``: one over the number of rows of the same loan.
 
     The join is salted with the input partition. A loan with very many rows stays as spread out as it
     was read, and its window holds one count per partition rather than its rows.
     """
-    salted = checkpointed(rows.withColumn("salt", F.spark_partition_id()))
+    salted = checkpoints.write(rows.withColumn("salt", F.spark_partition_id()))
     loan_rows = F.sum("count").over(Window.partitionBy(entity))
     weights = salted.groupBy(entity, "salt").count().select(entity, "salt", (1 / loan_rows).alias("row_weight"))
     return salted.join(weights, [entity, "salt"]).drop("salt")

@@ -50,7 +50,7 @@ def back_test(source: DataFrame, study: Study, variables: Sequence[str], months:
         )
         splits = [split for split in windows if packed.has_both_labels(split.train)]
         fits = Fitter(packed).fit([Request(split, variables) for split in splits])
-        gaps = packed.mean_errors([(split.test, fit.model) for split, fit in zip(splits, fits)], "rate_error")
+        gaps = packed.mean_errors([(split.test, fit.model, "rate_error") for split, fit in zip(splits, fits)])
         rows = []
         for split, fit, gap in zip(splits, fits, gaps):
             year, month = divmod(split.test[0].month_no, 12)

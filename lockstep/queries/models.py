@@ -47,8 +47,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of one fit of the base model in its train period, and in the periods before and after."""
     study = book.RETURNING_GOVT.with_periods(back_test=book.BACK_TEST_PERIOD)
-    predictions = fitting.fit_and_predict(read_observations(spark, data_dir), study, book.BASE_MODEL, [*study.periods])
-    return error_summary(predictions, study, ["cohort"])
+    return fitting.cohort_errors(read_observations(spark, data_dir), study, book.BASE_MODEL)
 
 
 def evaluate_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,10 @@ from lockstep import book
 from lockstep.operators import explorations
 from lockstep.operators.discovery import propose_segments
 from lockstep.operators.evaluation import hedge_gap
-from lockstep.operators.features import join_features
+from lockstep.operators.features import join_features, latest_records
 from lockstep.operators.search import StopRule
 from lockstep.operators.subsets import named_subset
 from lockstep.queries.deliveries import RATES
-from lockstep.sources.stored import newest_per_key
 from lockstep.sources.tables import read_observations, read_table
 
 
@@ -44,9 +43,9 @@ def search_new_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The climb with the latest delivered rate columns of each loan and day in front of the candidates."""
     study = book.RETURNING_GOVT.with_new_candidates(RATES.features)
     records = RATES.typed(read_table(spark, data_dir, "new_features"))
-    latest = newest_per_key(records, RATES.keys, ["received_at", "record_id"])
-    pairs = join_features(read_observations(spark, data_dir), latest, study, RATES.features)
-    return explorations.climb(pairs, study, book.BASE_MODEL)
+    with latest_records(records.where(RATES.has_keys()), study, ["received_at", "record_id"]) as latest:
+        pairs = join_features(read_observations(spark, data_dir), latest, study, RATES.features)
+        return explorations.climb(pairs, study, book.BASE_MODEL)
 
 
 def search_trace(spark: SparkSession, data_dir: str) -> DataFrame:

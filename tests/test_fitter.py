@@ -8,12 +8,14 @@ import pytest
 
 from lockstep import book
 from lockstep.models import fitter as fitter_module
+from lockstep.models import newton
 from lockstep.models import packed as packed_module
 from lockstep.models.fitter import Fitter, Request, Split, UnusableCohort
-from lockstep.models.newton import NO_PENALTY, Penalty
+from lockstep.models.newton import NO_PENALTY, FitFailed, Penalty
 from lockstep.models.packed import PackedRows
 from lockstep.models.scorer import CohortScorer
 from lockstep.operators.cohorts import usable_cohorts
+from lockstep.operators.comparisons import compare_neighbours, estimate_neighbours
 from lockstep.operators.evaluation import error_summary
 from lockstep.operators.fitting import fit_mllib_model, fit_model
 from lockstep.operators.search import Climb, step_together
@@ -90,10 +92,10 @@ def test_of_redundant_columns_the_earliest_takes_the_weight(packed, split):
 
 
 @pytest.mark.parametrize("columns", [["a", "rare"], ["copy_of_label", "b"]])
-def test_separable_rows_end_soon_with_finite_weights(packed, split, columns):
+def test_separable_rows_end_soon_with_finite_weights(packed, split, columns, caplog):
     fitter = Fitter(packed)
     (fit,) = fitter.fit([Request(split, columns)])
-    assert not fit.converged
+    assert not fit.converged and "separable" in caplog.text
     assert fitter.passes < 20
     assert all(map(math.isfinite, [fit.score, *(weight for _, weight in fit.model.terms())]))
 
@@ -196,3 +198,25 @@ def test_looking_ahead_saves_passes_and_keeps_the_path(spark, medium_dir):
     (path, passes), (plain_path, plain_passes) = climb(True), climb(False)
     assert path == plain_path
     assert passes < 0.6 * plain_passes
+
+
+@pytest.mark.parametrize(("limit", "penalty"), [("MOST_PASSES", NO_PENALTY), ("MOST_SWEEPS", Penalty(0.001, 1.0))])
+def test_a_fit_that_reaches_a_limit_fails(packed, split, monkeypatch, limit, penalty):
+    monkeypatch.setattr(newton, limit, 1)
+    with pytest.raises(FitFailed):
+        Fitter(packed).fit([Request(split, ["a", "b"], penalty)])
+
+
+def test_estimates_take_no_more_passes_and_less_work_than_exact_scores(spark, medium_dir, monkeypatch):
+    models_per_pass, measure = [], PackedRows.measure
+
+    def counting(self, probes):
+        models_per_pass[-1].append(len(probes[0].weights))
+        return measure(self, probes)
+
+    monkeypatch.setattr(PackedRows, "measure", counting)
+    for compare in (compare_neighbours, estimate_neighbours):
+        models_per_pass.append([])
+        compare(read_observations(spark, medium_dir), book.WHOLE_BOOK, book.BASE_MODEL)
+    exact, estimated = models_per_pass
+    assert len(estimated) <= len(exact) and sum(estimated) < 0.75 * sum(exact)

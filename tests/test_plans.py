@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lockstep import book
-from lockstep.operators.features import join_features
+from lockstep.operators.features import join_features, latest_records
 from lockstep.operators.fitting import with_loan_weights
 from lockstep.queries import audits, cohorts, deliveries, models, monitoring, profiles, storage
 from lockstep.session import setting
+from lockstep.sources.folders import Checkpoints
 
 
 @pytest.fixture
@@ -58,6 +59,7 @@ def test_a_period_prunes_a_staged_tables_partitions(plan_of):
         (deliveries.new_feature_coverage, 2, 2),
         (models.predict_holdout, 1, 0),
         (audits.validate_segments, 1, 1),
+        (audits.repeated_key_audit, 1, 2),
         (profiles.missing_value_report, 1, 1),
         (profiles.candidate_profile, 1, 1),
         (monitoring.daily_close_rate, 1, 2),
@@ -101,5 +103,22 @@ def test_the_feature_join_splits_a_hot_key(hot_rows, cached):
     pairs.unpersist()
 
 
+def test_the_join_with_the_latest_records_splits_a_hot_key(hot_rows):
+    with latest_records(hot_rows.withColumnRenamed("x", "spread"), book.WHOLE_BOOK, ["spread"]) as records:
+        assert largest_task_share(join_features(hot_rows, records, book.WHOLE_BOOK, ["spread"])) < 0.1
+
+
 def test_loan_weights_keep_a_hot_loan_spread_out(hot_rows):
-    assert largest_task_share(with_loan_weights(hot_rows, "loannumber")) < 0.1
+    with Checkpoints() as checkpoints:
+        assert largest_task_share(with_loan_weights(hot_rows, "loannumber", checkpoints)) < 0.1
+
+
+def test_settings_are_restored_when_two_jobs_leave_in_the_order_they_came(spark):
+    key, first, second = "spark.sql.shuffle.partitions", ExitStack(), ExitStack()
+    original = spark.conf.get(key)
+    first.enter_context(setting(spark, key, 11))
+    second.enter_context(setting(spark, key, 12))
+    first.close()
+    assert spark.conf.get(key) == "12"
+    second.close()
+    assert spark.conf.get(key) == original
