@@ -12,6 +12,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def date_literal(day: dt.date) -> str:
     return f"DATE '{day.isoformat()}'"
 

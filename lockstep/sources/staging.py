@@ -14,15 +14,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.functions.values import date_literal, on_days, quoted
+from lockstep.functions.values import on_days, quoted, text_literal
 from lockstep.session import concurrently, setting
-from lockstep.sources.folders import WorkFolder
+from lockstep.sources.folders import Folder, Journal, WorkFolder
 from lockstep.study import Period
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_WRITE_TASK = 4_000_000
 
+_CONTENTS = "_contents"
 _TABLE_OPTIONS = {
     # Lets a refresh overwrite single days.
     "partitionOverwriteMode": "dynamic",
@@ -32,7 +33,44 @@ _TABLE_OPTIONS = {
 }
 
 
-class StagingArea:
+class StagedCohorts:
+    """Catalog tables of cohorts by name, partitioned by ``date``. It offers no way to change or remove them."""
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, str], date: str = "observation_dt"):
+        self.spark = spark
+        self.tables = dict(tables)
+        self.date = date
+
+    @staticmethod
+    def reopen(spark: SparkSession, path: str) -> StagedCohorts:
+        """The cohorts that a :class:`StagingArea` left in its folder. Tables that the catalog lacks are entered."""
+        contents = Journal(Folder(spark, path) / _CONTENTS)
+        if not contents:
+            raise FileNotFoundError(f"nothing is staged under {path}")
+        latest = contents.read(len(contents) - 1)
+        for table, (location, schema) in latest["places"].items():
+            if not spark.catalog.tableExists(table):
+                definition = f"CREATE TABLE {table} ({schema}) USING orc PARTITIONED BY ({quoted(latest['date'])})"
+                spark.sql(f"{definition} LOCATION {text_literal(f'{path}/{location}')}")
+                with _few_listing_tasks(spark):
+                    spark.catalog.recoverPartitions(table)
+        return StagedCohorts(spark, latest["tables"], latest["date"])
+
+    def read(self, cohort: str, columns: Sequence[str] = ("*",), period: Period | None = None) -> DataFrame:
+        """Read one table by name. A period prunes its partitions."""
+        table = self.spark.table(self.tables[cohort])
+        return (table.where(period.contains(self.date)) if period else table).select(*columns)
+
+    def read_all(self, columns: Sequence[str] = ("*",), periods: Mapping[str, Period] | None = None) -> DataFrame:
+        """All tables as one, with a ``cohort`` column; each within its period, if it is given one."""
+        parts = (
+            self.read(cohort, columns, (periods or {}).get(cohort)).select(F.lit(cohort).alias("cohort"), "*")
+            for cohort in self.tables
+        )
+        return reduce(DataFrame.unionByName, parts)
+
+
+class StagingArea(StagedCohorts):
     """Catalog tables with unique names, whose files lie in one new folder.
 
     As a context manager it removes the tables and their files, on success and on failure.
@@ -52,10 +90,9 @@ class StagingArea:
         parent: str | None = None,
         database: str | None = None,
     ):
-        self.spark = spark
-        self.date = date
+        super().__init__(spark, {}, date)
         self.folder = WorkFolder(spark, "staging", parent)
-        self.tables: dict[str, str] = {}
+        self._places: dict[str, tuple[str, str]] = {}
         self._prefix = f"staged_{_identifier(run_name)}_{uuid.uuid4().hex}"
         self._database = database
 
@@ -79,27 +116,16 @@ class StagingArea:
             def write(cohort: str) -> None:
                 self._write(cohort, rows.where(F.col("cohort") == cohort).drop("cohort"), days[cohort])
 
-            with self._few_listing_tasks():
+            with _few_listing_tasks(self.spark):
                 concurrently(self.spark, write, cohorts)
         finally:
             rows.unpersist()
+        contents = Journal(self.folder / _CONTENTS)
+        contents.write(len(contents), {"date": self.date, "tables": self.tables, "places": self._places})
         sizes = {cohort: sum(counts.values()) for cohort, counts in days.items()}
         log.info("staged %s", ", ".join(f"{size} rows as {self.tables[cohort]}" for cohort, size in sizes.items()))
         return sizes
 
-    def read(self, cohort: str, columns: Sequence[str] = ("*",), period: Period | None = None) -> DataFrame:
-        """Read one table by name. A period prunes its partitions."""
-        table = self.spark.table(self.tables[cohort])
-        return (table.where(period.contains(self.date)) if period else table).select(*columns)
-
-    def read_all(self, columns: Sequence[str] = ("*",), periods: Mapping[str, Period] | None = None) -> DataFrame:
-        """All tables as one, with a ``cohort`` column; each within its period, if it is given one."""
-        parts = (
-            self.read(cohort, columns, (periods or {}).get(cohort)).select(F.lit(cohort).alias("cohort"), "*")
-            for cohort in self.tables
-        )
-        return reduce(DataFrame.unionByName, parts)
-
     def refresh(self, cohort: str, rows: DataFrame, arrivals: DataFrame) -> list[dt.date]:
         """Rebuild from ``rows`` the days on which there are ``arrivals``, and return those days.
 
@@ -110,7 +136,7 @@ class StagingArea:
         if touched:
             fresh = self._dated(rows).where(on_days(self.date, touched)).select(*self.spark.table(table).columns)
             days = dict(fresh.groupBy(self.date).count().collect())
-            with self._few_listing_tasks():
+            with _few_listing_tasks(self.spark):
                 spread_by_day(fresh, self.date, days).write.insertInto(table, overwrite=True)
                 self.spark.catalog.refreshTable(table)
                 self._list_files(table)
@@ -138,20 +164,16 @@ class StagingArea:
             raise ValueError(f"a staged cohort's name takes lower-case letters, digits and underscores, not {cohort!r}")
         name = f"{self._prefix}_{cohort}"
         self.tables[cohort] = f"{quoted(self._database)}.{name}" if self._database else name
-        path = f"{self.folder.path}/{cohort}-{uuid.uuid4().hex[:8]}"
+        place = self.folder / f"{cohort}-{uuid.uuid4().hex[:8]}"
         writer = spread_by_day(rows, self.date, days).write.options(**_TABLE_OPTIONS)
-        writer.saveAsTable(self.tables[cohort], format="orc", mode="overwrite", partitionBy=self.date, path=path)
+        writer.saveAsTable(self.tables[cohort], format="orc", mode="overwrite", partitionBy=self.date, path=place.path)
+        self._places[self.tables[cohort]] = place.name, rows.schema.toNullable().toDDL()
         self._list_files(self.tables[cohort])
 
     def _list_files(self, table: str) -> None:
         """Fill Spark's cache of the table's files, which every later read uses."""
         self.spark.table(table).inputFiles()
 
-    def _few_listing_tasks(self) -> AbstractContextManager:
-        """Left alone, Spark starts a task for each day's folder, which takes longer than reading them."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-
 
 def staged_tables(spark: SparkSession, run_name: str) -> list[str]:
     """The tables in the current database that runs of this name have staged and not removed."""
@@ -165,11 +187,19 @@ def spread_by_day(rows: DataFrame, date: str, days: Mapping[dt.date, int]) -> Da
     crowded = {day: math.ceil(2 * count * tasks / total) for day, count in days.items() if 2 * count * tasks > total}
     if not crowded:
         return rows.repartition(tasks, date)
-    cases = " ".join(f"WHEN {date_literal(day)} THEN {pieces}" for day, pieces in crowded.items())
+    first = min(crowded)
+    by_offset = (crowded.get(first + dt.timedelta(offset), 1) for offset in range((max(crowded) - first).days + 1))
+    pieces = F.get(F.expr(f"array({', '.join(map(str, by_offset))})"), F.datediff(date, F.lit(first)))
     # The input partition tells apart rows that are copies of each other.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr(f"CASE {quoted(date)} {cases} ELSE 1 END"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), rows.columns[0]), pieces)
     return rows.repartition(tasks, date, salt)
 
 
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Left alone, Spark starts a task for each day's folder, which takes longer than reading them."""
+    cores = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 def _identifier(text: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", text.lower())[:40]

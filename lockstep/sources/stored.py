@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import datetime as dt
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.functions.values import on_days, quoted
 from lockstep.sources.folders import Folder, Journal, WorkFolder
 from lockstep.sources.small import collect_settings, small_table
 
+# For each ISO date, the files that hold its rows, relative to the table's folder.
+Listing = Mapping[str, Sequence[str]]
+
 
 class BatchTable:
     """An append-only table with one folder per numbered batch."""
@@ -19,6 +25,10 @@ class BatchTable:
         self.folder = Folder(spark, path)
         self.schema = schema
 
+    def __len__(self) -> int:
+        """The number of stored batches."""
+        return sum(name.startswith("batch_no=") for name in self.folder.names())
+
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
         target = self.folder / f"batch_no={batch_no}"
@@ -36,82 +46,104 @@ class BatchTable:
         return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
 
 
+class DatedBatchTable:
+    """An append-only table that is read by day, without listing or opening the files of other days.
+
+    Batches are numbered from 0 without gaps. Each publishes a listing of all files so far by day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: str):
+        self.folder = Folder(spark, path)
+        self.schema = schema
+        self._date = date
+        self._listings = Journal(self.folder / "_batches")
+
+    def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Store a batch unless it is stored already, and return it as stored."""
+        before = self._listing(batch_no)
+        if batch_no >= len(self._listings):
+            added = _write_by_day(rows, self._date, WorkFolder(self.folder.spark, "batch", self.folder.path))
+            self._listings.write(batch_no, before | {day: [*before.get(day, ()), *new] for day, new in added.items()})
+        return _read_files(self.folder, self.schema, _files(self._listing(batch_no + 1)) - _files(before))
+
+    def read(self, days: Sequence[dt.date], before: int) -> DataFrame:
+        """The rows of some days in the batches numbered below ``before``."""
+        files = _files(_only(self._listing(before), map(str, days)))
+        return _read_files(self.folder, self.schema, files).where(on_days(self._date, days))
+
+    def _listing(self, batches: int) -> dict[str, Sequence[str]]:
+        return self._listings.read(batches - 1) if batches else {}
+
+
 class CurrentTable:
     """A table with one current row per key: the one that is greatest in the ``newest_by`` columns.
 
-    Rows lie in one folder per ``span`` (day, week, month, quarter or year) of their date, which must be
-    part of the key. A merge writes new folders for the spans that it touches and then publishes the list
-    of current folders, so readers see all of a merge or none of it. There must be one writer at a time.
+    The date must be part of the key. A merge writes the days that it touches to new files and then publishes the
+    listing of each day's current files, so readers see all of a merge or none of it. There must be one writer at a
+    time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        newest_by: Sequence[str],
-        date: str,
-        span: str = "month",
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], newest_by: Sequence[str], date: str
     ):
         if date not in keys:
-            raise ValueError(f"{date} must be part of the key, or one key could lie in two folders")
+            raise ValueError(f"{date} must be part of the key, or one key could lie in two days")
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self._keys = list(keys)
         self._newest_by = list(newest_by)
-        first_day = F.col(date) if span == "day" else F.trunc(date, span)
-        self._span = F.coalesce(first_day.cast("string"), F.raise_error("cannot merge a row without a date"))
+        self._date = date
+        self._day = F.coalesce(F.col(date).cast("string"), F.raise_error("cannot merge a row without a date"))
         self._listings = Journal(self.folder / "_current")
         self._written: dict[str, WorkFolder] = {}
 
     def read(self) -> DataFrame:
-        _, folders = self._latest()
-        return self._read(folders.values())
+        return self._read(self._listing(len(self._listings)))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert new keys and replace rows that are superseded. Order and repeats of merges do not matter."""
-        self._merge(updates, [span for (span,) in updates.select(self._span).distinct().collect()])
+        self._merge(updates, [day for (day,) in updates.select(self._day).distinct().collect()])
 
     def merge_in_turn(self, updates: DataFrame, delivery: Column) -> None:
         """Work off a backlog: one merge for each value of ``delivery``, in ascending order."""
         updates = updates.persist()
         try:
-            plan = updates.groupBy(delivery.alias("delivery")).agg(F.collect_set(self._span)).orderBy("delivery")
+            plan = updates.groupBy(delivery.alias("delivery")).agg(F.collect_set(self._day)).orderBy("delivery")
             for value, touched in collect_settings(plan, "deliveries"):
                 self._merge(updates.where(delivery.eqNullSafe(value)), touched)
         finally:
             updates.unpersist()
 
+    def superseded(self) -> list[str]:
+        """The folders within the table that neither the current nor the previous listing needs.
+
+        A run removes its own. Those of earlier runs are for a retention job to remove while no merge is running.
+        """
+        merges = len(self._listings)
+        needed = {_folder_of(file) for back in (0, 1) for file in _files(self._listing(max(0, merges - back)))}
+        return [name for name in self.folder.names() if name.startswith("merge-") and name not in needed]
+
     def _merge(self, updates: DataFrame, touched: Sequence[str]) -> None:
         if not touched:
             return
-        merges, before = self._latest()
-        stored = self._read(before[span] for span in touched if span in before)
-        merged = newest_per_key(stored.unionByName(updates), self._keys, self._newest_by)
-        work = WorkFolder(self.spark, "merge", self.folder.path)
-        merged.withColumn("span", self._span).write.mode("append").partitionBy("span").parquet(work.path)
-        after = before | {span: f"{work.name}/span={span}" for span in touched}
-        self._listings.write(merges, after)
+        merges = len(self._listings)
+        before, work = self._listing(merges), WorkFolder(self.spark, "merge", self.folder.path)
         self._written[work.name] = work
-        self._remove_superseded(keep=[*before.values(), *after.values()])
+        merged = newest_per_key(self._read(_only(before, touched)).unionByName(updates), self._keys, self._newest_by)
+        after = before | _write_by_day(merged.withColumn("_merge", F.lit(work.name)), self._date, work)
+        self._listings.write(merges, after)
+        for name in self._written.keys() - map(_folder_of, _files(before) | _files(after)):
+            self._written.pop(name).remove()
 
-    def _latest(self) -> tuple[int, dict[str, str]]:
-        """The number of merges so far, and the current folder of each span."""
-        merges = len(self._listings)
-        return merges, self._listings.read(merges - 1) if merges else {}
+    def _listing(self, merges: int) -> dict[str, Sequence[str]]:
+        return self._listings.read(merges - 1) if merges else {}
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _remove_superseded(self, keep: Sequence[str]) -> None:
-        """Delete this run's own merges that neither the current nor the previous listing refers to."""
-        for name in self._written.keys() - {folder.partition("/")[0] for folder in keep}:
-            self._written.pop(name).remove()
+    def _read(self, listing: Listing) -> DataFrame:
+        """The listed days. Their files may also hold other days, of which later merges have newer versions."""
+        rows = _read_files(self.folder, f"{self.schema}, _merge string", _files(listing))
+        current = ", ".join(f"'{day} {_folder_of(files[0])}'" for day, files in listing.items()) or "NULL"
+        return rows.where(f"concat_ws(' ', {quoted(self._date)}, _merge) IN ({current})").drop("_merge")
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
@@ -119,3 +151,30 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*newest_by)).alias("winner")
     return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
+
+
+def _write_by_day(rows: DataFrame, date: str, work: WorkFolder) -> Listing:
+    """Write rows so that each day lies in few files. Spark merges small days into one file and splits crowded ones."""
+    rows.hint("rebalance", date).sortWithinPartitions(date).write.mode("append").parquet(work.path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(work.path)
+    listing = defaultdict(list)
+    for day, name in written.select(F.col(date).cast("string"), "_metadata.file_name").distinct().collect():
+        listing[day].append(f"{work.name}/{name}")
+    return listing
+
+
+def _read_files(table: Folder, schema: str, files: Iterable[str]) -> DataFrame:
+    paths = sorted(f"{table.path}/{file}" for file in files)
+    return table.spark.read.schema(schema).parquet(*paths) if paths else small_table(table.spark, [], schema)
+
+
+def _only(listing: Listing, days: Iterable[str]) -> Listing:
+    return {day: listing[day] for day in days if day in listing}
+
+
+def _files(listing: Listing) -> set[str]:
+    return {file for files in listing.values() for file in files}
+
+
+def _folder_of(file: str) -> str:
+    return file.partition("/")[0]

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lockstep.operators.cohorts import complete_rows, split_by_period
+from lockstep.operators.cohorts import complete_cohorts
 from lockstep.sources.folders import Folder
 from lockstep.sources.small import small_table
 from lockstep.streaming.base import StreamJob
 from lockstep.study import Study
 
+_DATA, _SCHEMA = "cohorts", "schema.json"
+
 
 class CohortStream(StreamJob):
     """Appends each complete row of the segment to its cohorts' ORC data.
@@ -20,18 +22,23 @@ class CohortStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, study: Study, source_schema: str):
         super().__init__(spark, path)
         self._study = study
-        self._data = Folder(spark, f"{path}/cohorts")
-        self._nothing = self._cohorts(small_table(spark, [], source_schema))
+        if not (Folder(spark, path) / _SCHEMA).exists():
+            schema = self._cohorts(small_table(spark, [], source_schema)).schema
+            Folder(spark, path).write_document(_SCHEMA, schema.toDDL())
 
     def read(self) -> DataFrame:
-        if not self._data.exists():
-            return self._nothing
-        return self.spark.read.schema(self._nothing.schema).orc(self._data.path)
+        return streamed_cohorts(self.spark, self.path)
 
     def _cohorts(self, observations: DataFrame) -> DataFrame:
-        study = self._study
-        return split_by_period(complete_rows(observations, study), study).select(*study.columns, "cohort")
+        return complete_cohorts(observations, self._study).select(*self._study.columns, "cohort")
 
     def _writer(self, observations: DataFrame) -> DataStreamWriter:
         writer = self._cohorts(observations).writeStream
-        return writer.format("orc").partitionBy("cohort").option("path", self._data.path)
+        return writer.format("orc").partitionBy("cohort").option("path", f"{self.path}/{_DATA}")
+
+
+def streamed_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    """What the :class:`CohortStream` in a folder has staged so far, with ``cohort``. The stream may be running."""
+    folder = Folder(spark, path)
+    schema, data = folder.read_document(_SCHEMA), folder / _DATA
+    return spark.read.schema(schema).orc(data.path) if data.exists() else small_table(spark, [], schema)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lockstep.functions.values import on_days
 from lockstep.sources.deliveries import Delivery, FileDelivery
-from lockstep.sources.stored import BatchTable, CurrentTable
+from lockstep.sources.stored import BatchTable, CurrentTable, DatedBatchTable
 from lockstep.streaming.base import StreamJob
 
 
@@ -49,8 +48,8 @@ class PairingStream(StreamJob):
     however often it is delivered.
 
     Spark's own stream-to-stream join must either drop rows behind a watermark or keep every row in its state
-    store. Here the past lies in Parquet tables instead. A batch joins its new rows with the stored rows of
-    the same days, as an ordinary join whose hot keys adaptive execution can split.
+    store. Here the past lies in Parquet tables instead. A batch opens only the files of its own days, and joins
+    its new rows with theirs, as an ordinary join whose hot keys adaptive execution can split.
     """
 
     def __init__(
@@ -62,8 +61,9 @@ class PairingStream(StreamJob):
         self._label = label
         keys, delivered = delivery.key_schema, f"record_id bigint, {delivery.feature_schema}"
         observed = f"{keys}, {label} double"
-        self._observations = BatchTable(spark, f"{path}/observations", f"{observed}, loaded_at timestamp_ntz")
-        self._records = BatchTable(spark, f"{path}/records", f"{keys}, {delivered}, received_at timestamp_ntz")
+        rows, records = f"{observed}, loaded_at timestamp_ntz", f"{keys}, {delivered}, received_at timestamp_ntz"
+        self._observations = DatedBatchTable(spark, f"{path}/observations", rows, delivery.date)
+        self._records = DatedBatchTable(spark, f"{path}/records", records, delivery.date)
         self._pairs = BatchTable(spark, f"{path}/pairs", f"{observed}, {delivered}")
 
     def read(self) -> DataFrame:
@@ -75,9 +75,9 @@ class PairingStream(StreamJob):
         is_record = F.col("record_id").isNotNull()
         arrivals = arrivals.persist()
         try:
-            same_days = on_days(delivery.date, [day for (day,) in arrivals.select(delivery.date).distinct().collect()])
-            known_rows = self._observations.read(before=batch_no).where(same_days)
-            known_records = self._records.read(before=batch_no).where(same_days)
+            days = [day for (day,) in arrivals.select(delivery.date).distinct().collect()]
+            known_rows = self._observations.read(days, before=batch_no)
+            known_records = self._records.read(days, before=batch_no)
             rows = arrivals.where(~is_record).select(*known_rows.columns)
             records = arrivals.where(is_record).select(*known_records.columns).distinct()
             rows = self._observations.append(batch_no, rows)

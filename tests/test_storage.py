@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lockstep.sources.folders import Folder, Journal, WorkFolder, shared_dir
+from lockstep.sources.folders import Checkpoints, Folder, Journal, WorkFolder, shared_dir
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
 from lockstep.sources.small import broadcast_if_small, collect_settings, small_table
-from lockstep.sources.staging import StagingArea, spread_by_day, staged_tables
-from lockstep.sources.stored import BatchTable, CurrentTable
+from lockstep.sources.staging import StagedCohorts, StagingArea, spread_by_day, staged_tables
+from lockstep.sources.stored import BatchTable, CurrentTable, DatedBatchTable
 from tests.support.results import assert_rows
 
 JAN, FEB, MAR = (dt.date(2019, month, 1) for month in (1, 2, 3))
@@ -64,6 +64,18 @@ def test_a_refresh_rewrites_touched_days_only_and_can_be_repeated(spark, tmp_pat
         assert list(tmp_path.rglob(f"observation_dt={JAN}/*.orc")) == january != []
 
 
+def test_a_staging_area_can_be_reopened_even_if_the_catalog_has_lost_it(spark, tmp_path):
+    rows = cohort_rows(spark, (1, JAN), (2, FEB))
+    with StagingArea(spark, "reopened", parent=str(tmp_path / "it's here")) as area:
+        area.stage(cohort_rows(spark, (9, MAR)), ["train", "test"])
+        area.stage(rows, ["train"])
+        spark.sql(f"DROP TABLE {area.tables['train']}")
+        assert_rows(StagedCohorts.reopen(spark, area.folder.path).read_all(), rows.collect())
+    assert area.leftovers() == []
+    with pytest.raises(FileNotFoundError):
+        StagedCohorts.reopen(spark, area.folder.path)
+
+
 def test_a_crowded_day_of_copies_is_written_by_several_tasks(spark):
     rows = spark.range(0, 9000, numPartitions=64).select(F.lit(JAN).alias("day"))
     sizes = spread_by_day(rows, "day", {JAN: 9000}).groupBy(F.spark_partition_id()).count()
@@ -133,10 +145,39 @@ def test_a_run_removes_its_own_superseded_merges_but_not_an_earlier_runs(spark,
     table = current_table(spark, tmp_path)
     for version in range(1, 5):
         merge(table, (1, JAN, version, version))
-    assert earlier.exists()
+    assert earlier.exists() and table.superseded() == [earlier.name]
     assert len(list(tmp_path.glob("merge-*"))) == 3
 
 
+def test_a_merge_rewrites_no_other_day(spark, tmp_path):
+    table, month = current_table(spark, tmp_path), [(1, JAN.replace(day=day), 1, day) for day in range(1, 31)]
+    merge(table, *month)
+    earlier = set(tmp_path.glob("merge-*"))
+    merge(table, (1, JAN, 2, 0))
+    (latest,) = set(tmp_path.glob("merge-*")) - earlier
+    assert spark.read.parquet(str(latest)).count() == 1
+    assert_rows(table.read(), [(1, JAN, 2, 0), *month[1:]])
+
+
+def test_reading_a_day_opens_only_that_days_files(spark, tmp_path):
+    table = DatedBatchTable(spark, str(tmp_path), "day date, x int", "day")
+    days = [*(JAN.replace(day=day) for day in range(1, 30)), JAN]
+    for batch_no, day in [*enumerate(days), (29, FEB)]:
+        stored = table.append(batch_no, small_table(spark, [(day, batch_no)], table.schema))
+    assert_rows(stored, [(JAN, 29)])
+    assert len(table.read([JAN], before=30).inputFiles()) == 2
+    assert_rows(table.read([JAN, FEB], before=29), [(JAN, 0)])
+
+
+def test_checkpoints_of_a_block_are_removed_with_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    with Checkpoints() as checkpoints:
+        assert checkpoints.write(spark.range(9).repartition(2)).count() == 9
+        assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert set(shared.glob("*/rdd-*")) == before
+
+
 def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "table"), "x int")
     assert table.read().count() == 0
