@@ -1,23 +1,25 @@
-"""Updating a logistic model from new rows alone, with a fixed-size summary in place of the old ones.
+"""Updating a logistic model from new rows alone, with a small summary in place of the old ones.
 
-The summary holds the mean and covariance of the features for each label. These merge exactly, in any order.
-A model's log-odds are a sum over the features and so nearly normal within a label, which gives the old rows'
-loss at *any* weights by one-dimensional quadrature. What that approximation gets wrong in the gradient is
-measured on each batch while it is at hand, and kept as a correction.
+The summary holds the mean and covariance of the features in each *cell*: the rows of one label whose values have
+like magnitudes. These merge exactly, in any order. A model's log-odds are a sum over the features and so nearly
+normal within a cell, which gives the old rows' loss at *any* weights by one-dimensional quadrature. What that
+approximation gets wrong in the gradient is measured on each batch while it is at hand, and kept as a correction.
 
 Unlike a quadratic expansion around the last weights, this does not forget batches that had a single label,
-and it holds when the weights later move far.
+and it holds when the weights later move far. Outliers have cells of their own, so they do not distort the rest.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 from numpy.polynomial.hermite_e import hermegauss
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from lockstep.models.basis import Basis
 from lockstep.models.logistic import LogisticModel
@@ -32,32 +34,54 @@ FAINT_RIDGE = Penalty(1e-9)
 _NODES, _NODE_WEIGHTS = hermegauss(41)
 _NODE_WEIGHTS /= _NODE_WEIGHTS.sum()
 
+# The moments of each label and region.
+Cells = Mapping[tuple[int, str], Moments]
+
+
+def order_of_magnitude(value: Column) -> Column:
+    """The signed number of times that a value must be quartered to come below 3."""
+    return (F.signum(value) * F.floor(F.log(4.0, 1 + F.abs(value.cast("double"))))).cast("int")
+
+
+def region(variables: Sequence[str], usual: Sequence[int]) -> Column:
+    """Name a row by its variable furthest from the ``usual`` orders of magnitude, or by those if it has them all.
+
+    The range of a double bounds the number of names, however many rows there are.
+    """
+    orders = [order_of_magnitude(F.col(name)) for name in variables]
+    departures = (
+        F.struct(F.abs(order - norm).alias("by"), F.concat(F.lit(f"{name}: "), order).alias("name"))
+        for name, order, norm in zip(variables, orders, usual, strict=True)
+    )
+    furthest = F.array_max(F.array(*departures))["name"]
+    return F.when(F.array(*orders) == F.lit(list(usual)), f"usual: {list(usual)}").otherwise(furthest)
+
 
 @dataclass(frozen=True, eq=False)
 class RunningModel:
     """A model and the summary of all rows that it has learned from.
 
     Attributes:
-        by_label: the moments of the rows with each label.
+        cells: the moments of the rows in each cell.
         correction: exact minus approximate summed gradient, for the intercept and each unscaled feature.
         model: None until both labels have been seen.
     """
 
-    by_label: Mapping[int, Moments] = field(default_factory=dict)
+    cells: Cells = field(default_factory=dict)
     correction: np.ndarray | None = None
     model: LogisticModel | None = None
 
     @property
     def rows(self) -> int:
-        return sum(moments.rows for moments in self.by_label.values())
+        return sum(moments.rows for moments in self.cells.values())
 
     def learn(self, batch: PackedRows) -> RunningModel:
-        """The state after a batch, which must be packed by its label as an integer."""
-        fresh = {cell[0]: batch.moments([cell]) for cell in batch.cells()}
-        merged = {**self.by_label}
-        for label, moments in fresh.items():
-            merged[label] = merged[label] + moments if label in merged else moments
-        if not fresh or len(merged) < 2:
+        """The state after a batch, which must be packed by its label as an integer and its :func:`region`."""
+        fresh = {tuple(cell): batch.moments([cell]) for cell in batch.cells()}
+        merged = {**self.cells}
+        for cell, moments in fresh.items():
+            merged[cell] = merged[cell] + moments if cell in merged else moments
+        if not fresh or len({label for label, _ in merged}) < 2:
             return RunningModel(merged, self.correction, self.model)
 
         basis = Basis(batch.features, reduce(operator.add, merged.values()))
@@ -74,16 +98,16 @@ class RunningModel:
             trial = descent.trial
             probe = basis.curve_probe(batch.parts(batch.cells()), trial[None], np.ones((1, basis.size), dtype=bool))
             new = Curve(*(part[0] for part in probe.read(batch.measure([probe])[probe])))
-            old = _normal_curve(basis, self.by_label, trial)
+            old = _normal_curve(basis, self.cells, trial)
             loss, gradient = new.loss + old.loss + tilt @ trial, new.gradient + old.gradient + tilt
             if descent.report(loss / total, gradient / total, (new.hessian + old.hessian) / total):
-                missed = new.gradient - _normal_curve(basis, fresh, trial).gradient
+                missed = new.gradient + old.gradient - _normal_curve(basis, merged, trial).gradient
         model = basis.model(batch.features, descent.weights + descent.last_step)
         return RunningModel(merged, correction + basis.unscaled_gradient(missed), model)
 
     def to_document(self) -> dict:
         return {
-            "by_label": {label: moments.to_vector().tolist() for label, moments in self.by_label.items()},
+            "cells": [[*cell, moments.to_vector().tolist()] for cell, moments in self.cells.items()],
             "correction": None if self.correction is None else self.correction.tolist(),
             "model": self.model and {"intercept": self.model.intercept, "weights": self.model.weights},
         }
@@ -91,16 +115,16 @@ class RunningModel:
     @classmethod
     def from_document(cls, document: dict) -> RunningModel:
         return cls(
-            {int(label): Moments.from_vector(np.array(vector)) for label, vector in document["by_label"].items()},
+            {tuple(cell): Moments.from_vector(np.array(vector)) for *cell, vector in document["cells"]},
             document["correction"] and np.array(document["correction"]),
             document["model"] and LogisticModel(**document["model"]),
         )
 
 
-def _normal_curve(basis: Basis, by_label: Mapping[int, Moments], weights: np.ndarray) -> Curve:
-    """The summed loss and its derivatives if the log-odds were normal within each label."""
+def _normal_curve(basis: Basis, cells: Cells, weights: np.ndarray) -> Curve:
+    """The summed loss and its derivatives if the log-odds were normal within each cell."""
     loss, gradient, hessian = 0.0, np.zeros(basis.size), np.zeros((basis.size, basis.size))
-    for label, moments in by_label.items():
+    for (label, _), moments in cells.items():
         mean, covariance = basis.scaled_moments(moments)
         spread = max(np.sqrt(max(weights @ covariance @ weights, 0.0)), 1e-6)
         direction = covariance @ weights / spread

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lockstep.functions.values import is_finite, is_label, magnitude
-from lockstep.models.incremental import RunningModel
+from lockstep.models.incremental import RunningModel, order_of_magnitude, region
 from lockstep.models.packed import PackedRows
 from lockstep.sources.folders import Folder, Journal
 from lockstep.sources.small import small_table
@@ -40,8 +40,10 @@ class ModelStream(StreamJob):
     def take_batch(self, rows: DataFrame, batch_no: int) -> None:
         if batch_no < len(self._published):
             return
-        labelled = rows.withColumn("outcome", F.col(self._label).cast("int"))
-        with PackedRows(labelled, self._variables, self._label, by=["outcome"]) as batch:
+        orders = (F.mode(order_of_magnitude(F.col(name)), deterministic=True) for name in self._variables)
+        usual = [order or 0 for order in rows.agg(*orders).first()]
+        cell = {"_outcome": F.col(self._label).cast("int"), "_region": region(self._variables, usual)}
+        with PackedRows(rows.withColumns(cell), self._variables, self._label, by=list(cell)) as batch:
             self._published.write(batch_no, self.current().learn(batch).to_document())
 
     def _writer(self, observations: DataFrame) -> DataStreamWriter:

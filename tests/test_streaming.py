@@ -4,6 +4,7 @@ import datetime as dt
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -127,6 +128,23 @@ def test_refreshed_weights_are_nearly_the_best_in_any_order(spark, landing, path
     assert excess_loss(weights, medium_dir) < 1e-4
 
 
+@pytest.mark.parametrize(("value", "count"), [(9_999, 30), (99_999, 3)])
+@pytest.mark.parametrize("batches", [3, 30])
+@pytest.mark.parametrize("come_first", [True, False])
+def test_outliers_do_not_spoil_the_refreshed_weights(spark, path, medium_dir, value, count, batches, come_first):
+    rows = bf.table(medium_dir, "loan_observations")[[*bf.BASE, "label"]]
+    rows = rows[np.isfinite(rows).all(axis=1) & rows.label.isin([0, 1])].copy()
+    closed = rows.index[rows.label == 1]
+    # Credit scores that are corrupted for the test.
+    rows.loc[closed[:count] if come_first else closed[-count:], "creditscore"] = value
+    job = ModelStream(spark, path, book.BASE_MODEL)
+    for batch_no, part in enumerate(np.array_split(rows.index, batches)):
+        job.take_batch(spark.createDataFrame(pa.table(rows.loc[part])).coalesce(1), batch_no)
+    p = bf.sigmoid(bf.design(rows, bf.BASE) @ [term.weight for term in job.read().collect()])
+    assert bf.log_loss(p, rows) - bf.log_loss(bf.predict(rows, rows, bf.BASE), rows) < 1e-4
+    assert len(job.current().cells) < 40
+
+
 def test_one_batch_gives_the_best_weights(spark, odd_dir):
     assert excess_loss(streams.stream_model_refresh(spark, odd_dir), odd_dir) < 1e-9
 
