@@ -71,7 +71,7 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 def _select(options: argparse.Namespace) -> None:
     name = options.job_file.job.result_name
-    steps = options.job_file.run(start_session(name)).orderBy("step").collect()
+    steps = options.job_file.run(start_session(name, options.job_file.session)).orderBy("step").collect()
     for segment, last in {step.asDict().get("segment_name", name): step for step in steps}.items():
         print(f"{segment}: score {last.score:.6f} after {last.step} steps with {', '.join(last.variables)}")
 

@@ -53,7 +53,6 @@ class CohortScorer:
             raise ValueError(f"unknown metric {metric!r}; the built-in ones are {', '.join(ROW_ERRORS)}")
         self.spark = cohorts.sparkSession
         self.study = study
-        self.metric_name = metric if isinstance(metric, str) else getattr(metric, "__name__", type(metric).__name__)
         self.penalty = penalty
         self._keys = ["cohort", *by]
         if metric == "rate_error":

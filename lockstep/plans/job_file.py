@@ -5,6 +5,7 @@ from __future__ import annotations
 import pkgutil
 import tomllib
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
@@ -16,25 +17,47 @@ from lockstep import book
 from lockstep.models.newton import Penalty
 from lockstep.operators.features import join_features, require_unique_keys
 from lockstep.operators.search import StopRule
-from lockstep.plans.selection import SelectionJob, Staging, run_segment_selections, run_selection
+from lockstep.plans.selection import SelectionJob, Staging, run_segment_selections, run_selection, run_staged_selection
+from lockstep.session import setting
 from lockstep.sources.deliveries import CsvDelivery, JsonDelivery
 from lockstep.sources.results import ResultStore
-from lockstep.study import TEST, TRAIN, Period, Study
+from lockstep.sources.staging import StagedCohorts
+from lockstep.streaming.cohorts import streamed_cohorts
+from lockstep.study import BACK_TEST, TEST, TRAIN, Period, Study
+
+CATALOG_SETTING = "spark.sql.catalogImplementation"
 
 
 @dataclass(frozen=True)
 class Source:
-    """The observations: a catalog ``table``, or files of some ``format`` under a ``path``."""
+    """Where the rows come from.
+
+    Observations come from a catalog ``table``, or from files of some ``format`` under a ``path``. Cohorts that are
+    already cut come from ``staged_tables`` by cohort name, from a ``staged_folder``, or from a ``streamed_folder``.
+    """
 
     table: str | None = None
     path: str | None = None
     format: str = "parquet"
+    staged_tables: Mapping[str, str] | None = None
+    staged_folder: str | None = None
+    streamed_folder: str | None = None
 
     def __post_init__(self) -> None:
-        if (self.table is None) == (self.path is None):
-            raise ValueError("the source needs either a table or a path")
+        if sum(map(bool, (self.table, self.path, self.staged_tables, self.staged_folder, self.streamed_folder))) != 1:
+            raise ValueError("the source needs either a table, a path or one kind of staged cohorts")
+
+    @property
+    def is_staged(self) -> bool:
+        return not (self.table or self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.staged_tables:
+            return StagedCohorts(spark, self.staged_tables).read_all()
+        if self.staged_folder:
+            return StagedCohorts.reopen(spark, self.staged_folder).read_all()
+        if self.streamed_folder:
+            return streamed_cohorts(spark, self.streamed_folder)
         return spark.table(self.table) if self.table else spark.read.load(self.path, self.format)
 
 
@@ -76,37 +99,53 @@ class NewFeatures:
 
 @dataclass(frozen=True)
 class JobFile:
-    """Everything that one run needs besides a session. Named ``segments`` each get a selection of their own."""
+    """Everything that one run needs. Named ``segments`` each get a selection of their own.
+
+    ``session`` holds the Spark settings to start with. A session that is already running gets those that can still
+    be changed, for the length of the run.
+    """
 
     source: Source
     output: Output
     job: SelectionJob
     new_features: Sequence[NewFeatures] = ()
     segments: Mapping[str, str] = field(default_factory=dict)
+    session: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.segments and self.output.progress_folder:
-            raise ValueError("progress can be saved for a single segment only")
+        if self.segments and (self.output.progress_folder or self.source.is_staged):
+            raise ValueError("saved progress and staged cohorts are for a single segment only")
 
     @classmethod
     def load(cls, path: str | Path) -> JobFile:
         """Read and check a file. A setting that is missing or misspelt is an error."""
         try:
-            return cls._of(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
+            return cls.parse(Path(path).read_text(encoding="utf-8"))
         except (AttributeError, ImportError, TypeError, ValueError) as error:
             raise ValueError(f"{path}: {error}") from error
 
+    @classmethod
+    def parse(cls, text: str) -> JobFile:
+        return cls._of(**tomllib.loads(text))
+
     def run(self, spark: SparkSession) -> DataFrame:
         """Run the job and return its trace as written."""
         results = ResultStore(spark, self.output.folder)
-        with results.recording_errors():
-            observations = self.source.read(spark)
-            for delivery in self.new_features:
-                observations = delivery.join(observations, self.job.study)
-        if self.segments:
-            segments = {name: F.expr(predicate) for name, predicate in self.segments.items()}
-            return run_segment_selections(observations, segments, self.job, results)
-        return run_selection(observations, self.job, results, self.output.progress_folder)
+        with ExitStack() as settings:
+            with results.recording_errors():
+                for key, value in self.session.items():
+                    if spark.conf.isModifiable(key):
+                        settings.enter_context(setting(spark, key, value))
+                    elif key == CATALOG_SETTING and spark.conf.get(key) != value:
+                        raise ValueError(f"the job needs the {value} catalog, but the session was started without it")
+                rows = self.source.read(spark)
+                for delivery in self.new_features:
+                    rows = delivery.join(rows, self.job.study)
+            if self.segments:
+                segments = {name: F.expr(predicate) for name, predicate in self.segments.items()}
+                return run_segment_selections(rows, segments, self.job, results)
+            select = run_staged_selection if self.source.is_staged else run_selection
+            return select(rows, self.job, results, self.output.progress_folder)
 
     @classmethod
     def _of(
@@ -121,11 +160,13 @@ class JobFile:
         staging: Mapping[str, Any] | bool = True,
         new_features: Sequence[Mapping[str, Any]] = (),
         segments: Mapping[str, str] | None = None,
+        session: Mapping[str, Any] | None = None,
     ) -> JobFile:
         deliveries = [NewFeatures(**settings) for settings in new_features]
         study = _study(**cohorts).with_new_candidates([name for delivery in deliveries for name in delivery.columns])
         search = dict(search or {})
         if ":" in search.get("metric", ""):
+            search.setdefault("metric_id", search["metric"])
             search["metric"] = pkgutil.resolve_name(search["metric"])
         job = SelectionJob(
             result_name,
@@ -135,15 +176,27 @@ class JobFile:
             staging=Staging(**staging) if isinstance(staging, Mapping) else Staging() if staging else None,
             **search,
         )
-        return cls(Source(**source), Output(**output), job, deliveries, segments or {})
+        return cls(Source(**source), Output(**output), job, deliveries, segments or {}, _session(**session or {}))
+
+
+def _session(catalog: str | None = None, settings: Mapping[str, Any] | None = None) -> dict[str, str]:
+    if catalog not in (None, "hive", "in-memory"):
+        raise ValueError(f"the catalog is hive or in-memory, not {catalog}")
+    if any(isinstance(value, Mapping) for value in (settings or {}).values()):
+        raise ValueError("the name of a Spark setting needs quotes around it")
+    named = {key: str(value) for key, value in (settings or {}).items()}
+    return {**named, CATALOG_SETTING: catalog} if catalog else named
 
 
 def _study(
     train: Sequence,
     test: Sequence,
+    back_test: Sequence | None = None,
     candidates: Sequence[str] = book.CANDIDATES,
     pass_through: Sequence[str] = (),
     **settings: str,
 ) -> Study:
     periods = {TRAIN: Period.of(*train), TEST: Period.of(*test)}
+    if back_test:
+        periods[BACK_TEST] = Period.of(*back_test)
     return Study(tuple(candidates), periods, pass_through=tuple(pass_through), **settings)

@@ -20,10 +20,10 @@ class SavedProgress:
     Each later entry holds the path so far and the scores that one step added.
     """
 
-    def __init__(self, folder: Folder, climb: Climb, scorer: CohortScorer, split: Split):
+    def __init__(self, folder: Folder, climb: Climb, scorer: CohortScorer, split: Split, metric_id: str):
         self._journal = Journal(folder)
         self._climb = climb
-        question = _describe(climb, scorer, split)
+        question = _describe(climb, scorer, split, metric_id)
         entries = len(self._journal)
         if not entries:
             self._journal.write(0, question)
@@ -44,13 +44,13 @@ class SavedProgress:
         self._saved = set(climb.scores)
 
 
-def _describe(climb: Climb, scorer: CohortScorer, split: Split) -> dict:
+def _describe(climb: Climb, scorer: CohortScorer, split: Split, metric_id: str) -> dict:
     cohorts = [scorer.packed.moments(cells) for cells in (split.train, split.test)]
     settings = {
         "units": climb.space.units,
         "start": climb.start,
         "rule": asdict(climb.rule),
-        "metric": scorer.metric_name,
+        "metric": metric_id,
         "penalty": asdict(scorer.penalty),
         "rows": [moments.rows for moments in cohorts],
     }

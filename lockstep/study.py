@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 TRAIN = "train"
 TEST = "test"
 HOLDOUT = "holdout"
+BACK_TEST = "back_test"
 
 # Columns that the library adds to a cohort's rows.
 RESERVED_COLUMNS = frozenset({"cohort", "segment_name", "fold", "month_no", "model_no", "probability", "row_weight"})

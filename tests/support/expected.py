@@ -78,6 +78,33 @@ def selection_job_resume(data_dir):
         yield step, subset, score, len(seen)
 
 
+def selection_job_from_catalog(data_dir):
+    rows = bf.usable(data_dir, f"{bf.GOVT} and submodel == 'GOVT_15YR_VA'")
+    (train, test), earlier = bf.cohorts(rows), bf.during(rows, ("2017-10-01", "2017-12-31"))
+    for step in bf.trace(bf.climb(train, test, ALL[:15])):
+        yield *step, bf.scorer(train, earlier)(step[1]) if len(earlier) else None
+
+
+def selection_job_from_staged(data_dir):
+    sizes = list(map(len, _returning(data_dir)))
+    steps = list(enumerate(_usual_path(data_dir)))
+    return [(origin, number, *sizes, *step) for origin in ("batch", "stream") for number, step in steps]
+
+
+def publish_selected_models(data_dir):
+    everything, models = (bf.table(data_dir, name) for name in ("loan_observations", "stored_models"))
+    is_later = pd.to_datetime(everything.observation_dt) > bf.TEST[1]
+    later, rows = everything[np.isfinite(everything[ALL]).all(axis=1) & is_later], bf.usable(data_dir)
+    in_force = models[pd.to_datetime(models.valid_from) <= bf.TEST[1]].sort_values(["valid_from", "model_id"])
+    for model in in_force.groupby("hedgegroup").tail(1).itertuples():
+        train, test = bf.cohorts(rows[rows.hedgegroup == model.hedgegroup])
+        entries = () if model.weights is None else model.weights
+        if path := bf.climb(train, test, [entry["variable"] for entry in entries if entry]):
+            scored = later[later.hedgegroup == model.hedgegroup]
+            rate = bf.predict(train, scored, path[-1][0]).mean() if len(scored) else None
+            yield model.hedgegroup, model.model_id, *path[-1], len(scored), rate
+
+
 def fit_logistic(data_dir):
     train, columns = _returning(data_dir)[0], [*BASE, "retentionclient"]
     return zip([*columns, "intercept"], bf.fit(train, columns)) if bf.can_score(train, train) else []

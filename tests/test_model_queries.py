@@ -34,6 +34,9 @@ SEARCHES = [
     jobs.selection_job_all_segments,
     jobs.selection_job_rerun,
     jobs.selection_job_resume,
+    jobs.selection_job_from_catalog,
+    jobs.selection_job_from_staged,
+    jobs.publish_selected_models,
     searches.stepwise_search,
     searches.search_random_start,
     searches.search_warm_start,

@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from lockstep import book, cli
 from lockstep.models.fitter import UnusableCohort
 from lockstep.models.scorer import CohortScorer
+from lockstep.operators.cohorts import complete_cohorts
 from lockstep.operators.search import TRACE_SCHEMA
-from lockstep.plans.job_file import JobFile
+from lockstep.plans.job_file import JobFile, Output, Source
 from lockstep.plans.selection import SelectionJob, Staging, run_segment_selections, run_selection
 from lockstep.queries import deliveries, jobs, storage
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
-from lockstep.sources.staging import staged_tables
+from lockstep.sources.staging import StagingArea, staged_tables
 from lockstep.sources.tables import read_observations
 from tests.support import brute_force as bf
 from tests.support.results import assert_rows, run_sql
@@ -62,8 +64,8 @@ def test_a_run_leaves_its_trace_and_nothing_else(spark, observations, results, t
     assert staged_tables(spark, "trial") == list((tmp_path / "staging").iterdir()) == []
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     assert spark.conf.getAll == settings
-    staged_trace = trace.collect()
-    assert_rows(run_selection(observations, JOB, results), staged_trace)
+    rerun = run_selection(observations, JOB, results)
+    assert_rows(rerun, trace.collect())
 
 
 @pytest.mark.parametrize(
@@ -105,6 +107,36 @@ def test_an_unusable_segment_gets_an_error_record_and_the_others_finish(observat
     assert len(results.folder.names()) == 2
 
 
+def test_a_segment_that_cannot_be_fitted_does_not_end_the_others(observations, results):
+    is_purchase = F.col("ispurchaseloan") == 1
+    extreme = observations.withColumn("ltv", F.when(is_purchase & (F.col("dti") > 45), 1e200).otherwise(F.col("ltv")))
+    segments = {"long": ~is_purchase & (F.col("tenure") > 3), "purchases": is_purchase, "others": ~is_purchase}
+    traces = run_segment_selections(extreme, segments, JOB, results)
+    assert {row.segment_name for row in traces.collect()} == {"long", "others"}
+    assert "variance of ltv" in results.of_segment("purchases").read(results.error_name, ERROR_SCHEMA).first().msg
+
+
+def test_a_job_on_staged_tables_takes_the_path_of_one_on_the_source(spark, observations, results):
+    with StagingArea(spark, "earlier run") as area:
+        area.stage(complete_cohorts(observations, JOB.study).select("cohort", *JOB.study.columns), JOB.cohorts)
+        trace = JobFile(Source(staged_tables=area.tables), Output(results.folder.path), JOB).run(spark)
+        assert len(area.leftovers()) == 3
+    assert_rows(trace, run_selection(observations, JOB, results).collect())
+
+
+def test_progress_is_not_carried_over_to_another_evaluator(observations, results, tmp_path):
+    def error(power, predictions):
+        gap = F.abs(F.col("probability") - F.col("label"))
+        return predictions.groupBy("model_no").agg(F.avg(gap**power).alias("score"))
+
+    progress, squared = str(tmp_path / "progress"), replace(JOB, metric=partial(error, 2))
+    with pytest.raises(ValueError, match="needs a metric_id"):
+        run_selection(observations, squared, results, progress)
+    run_selection(observations, replace(squared, metric_id="squared"), results, progress, pause_after_step=1)
+    with pytest.raises(ValueError, match="other settings"):
+        run_selection(observations, replace(JOB, metric=partial(error, 3), metric_id="cubed"), results, progress)
+
+
 def test_a_resumed_run_refits_nothing_and_ends_like_an_unbroken_one(observations, results, tmp_path, scored_subsets):
     unbroken = run_selection(observations, replace(JOB, result_name="unbroken"), results).collect()
     all_subsets, progress = sorted(scored_subsets), str(tmp_path / "progress")
@@ -192,13 +224,22 @@ def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsy
 
 def test_the_example_file_is_valid_with_and_without_its_optional_settings(tmp_path):
     assert JobFile.load(EXAMPLE).job.study.columns == book.RETURNING_GOVT.columns
-    alternatives = r"(?!staging = |progress_folder = |path = \"/data/loan)"
+    alternatives = r"(?!staging = |staged_|streamed_|progress_folder = |path = \"/data/loan)"
     (tmp_path / "all.toml").write_text(re.sub(rf"(?m)^# {alternatives}(?=\w+ = |\[)", "", EXAMPLE.read_text()))
     job = JobFile.load(tmp_path / "all.toml").job
     assert job.study.candidates[:3] == ("quote_gap", "contact_count", "creditscore")
     assert job.new_climb().start == ("creditscore", "dti")
 
 
+def test_a_job_file_chooses_the_catalog(spark, tmp_path, monkeypatch):
+    asked = {}
+    monkeypatch.setattr(cli, "start_session", lambda name, settings: asked.update(settings) or spark)
+    (tmp_path / "job.toml").write_text(EXAMPLE.read_text().replace("/data/selections", str(tmp_path)))
+    with pytest.raises(ValueError, match="needs the hive catalog"):
+        cli.main(["select", str(tmp_path / "job.toml")])
+    assert asked == {"spark.sql.catalogImplementation": "hive"}
+
+
 def test_a_misspelt_setting_is_reported_before_spark_starts(tmp_path, capsys):
     (tmp_path / "job.toml").write_text(EXAMPLE.read_text().replace("metric =", "metrik ="))
     with pytest.raises(SystemExit):
