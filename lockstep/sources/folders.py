@@ -84,6 +84,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The path by which a task can open files here itself; None in a store that only Spark reaches."""
+        address = self._file_system.makeQualified(self._hadoop_path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
