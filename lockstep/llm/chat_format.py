@@ -49,10 +49,11 @@ class ChatTemplate:
         def written(turn: Column) -> Column:
             head = F.concat(F.lit(self.turn_start), self.escape(turn["role"]), F.lit(self.role_end))
             whole = F.concat(head, self.escape(turn["text"]), F.lit(self.turn_end))
-            return F.struct(whole.alias("whole"), F.when(turn["role"] == self.trained_role, F.length(head)).alias("head"))
+            trained_from = F.when(turn["role"] == self.trained_role, F.length(head))
+            return F.struct(whole.alias("whole"), trained_from.alias("trained_from"))
 
         def span(turn: Column, end: Column) -> Column:
-            start = end - F.length(turn["whole"]) + turn["head"]
+            start = end - F.length(turn["whole"]) + turn["trained_from"]
             return F.struct(start.alias("start"), (end - len(self.turn_end)).alias("end"))
 
         def joined(parts: Column) -> Column:

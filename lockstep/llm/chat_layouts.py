@@ -66,6 +66,9 @@ class Layout:
     parts: tuple[Fields | Messages, ...]
     optional: tuple[str, ...] = ()
 
+    def turns(self, record: Column) -> Column:
+        return F.concat(*(part.turns(record) for part in self.parts))
+
     def path_sets(self) -> Iterator[frozenset[str]]:
         paths = frozenset(chain.from_iterable(part.paths for part in self.parts))
         for count in range(len(self.optional) + 1):
@@ -107,12 +110,13 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     if len(dict(named)) < len(named) or len({layout.name for layout in layouts}) < len(layouts):
         raise ValueError("two layouts have the same name or the same paths")
     known = F.lit(sorted(frozenset().union(*dict(named))))
-    choices = F.create_map(*chain.from_iterable((_fingerprint(F.lit(list(paths))), F.lit(name)) for paths, name in named))
+    entries = ((_fingerprint(F.lit(list(paths))), F.lit(name)) for paths, name in named)
+    choices = F.create_map(*chain.from_iterable(entries))
 
     def read(record: Column, paths: Column) -> Column:
         def with_turns(fingerprint: Column) -> Column:
             name = F.try_element_at(choices, fingerprint)
-            turns = (F.when(name == each.name, F.concat(*(part.turns(record) for part in each.parts))) for each in layouts)
+            turns = (F.when(name == layout.name, layout.turns(record)) for layout in layouts)
             fields = {"paths": paths, "fingerprint": fingerprint, "layout": name, "turns": F.coalesce(*turns)}
             return F.struct(*(value.alias(key) for key, value in fields.items()))
 

@@ -60,7 +60,7 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
 
 
 def _scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each element with the one 1, 2, 4 and so on places before it. Appending would copy the array each time."""
+    """Combine each element with the one 1, 2, 4 and so on places before it, as appending copies the whole array."""
 
     def widen(partial: Column, reach: Column) -> Column:
         return F.transform(partial, lambda own, index: combine(own, F.get(partial, index - reach)))

@@ -31,9 +31,10 @@ class Detector:
 
         def located(matches: Column, gaps: Column) -> Column:
             def mention(end: Column, index: Column) -> Column:
-                sides = F.substring_index(gaps[index], " ", -reach - 1), F.substring_index(gaps[index + 1], " ", reach + 1)
+                before = F.substring_index(gaps[index], " ", -reach - 1)
+                after = F.substring_index(gaps[index + 1], " ", reach + 1)
                 start, entity = end - F.length(matches[index]), self.entity(matches[index])
-                return F.struct(F.lit(self.kind), start, end, entity, F.concat_ws(" ", *sides))
+                return F.struct(F.lit(self.kind), start, end, entity, F.concat_ws(" ", before, after))
 
             ends = running_totals(F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match)))
             return F.filter(F.transform(ends, mention).cast(MENTIONS), lambda found: found["entity"].isNotNull())

@@ -18,7 +18,7 @@ class Nodes(NamedTuple):
 
 
 def bitmaps_of(owners: np.ndarray, tokens: np.ndarray, sets: int) -> np.ndarray:
-    """One row of 64-bit words per set. Each token that several sets hold has a bit of its own, so overlaps are exact."""
+    """One row of 64-bit words per set. Each token of several sets has a bit of its own, so overlaps are exact."""
     _, places, holders = np.unique(tokens, return_inverse=True, return_counts=True)
     is_shared = holders > 1
     entries = is_shared[places]
@@ -42,7 +42,9 @@ def build_tree(bitmaps: np.ndarray, sizes: np.ndarray) -> list[Nodes]:
     return levels
 
 
-def similar_pairs(left: list[Nodes], right: list[Nodes], threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def similar_pairs(
+    left: list[Nodes], right: list[Nodes], threshold: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of the pairs of leaves that reach the threshold; each pair once if both trees are the same.
 
     Two nodes are dropped, with everything below them, if even their greatest possible overlap is too small for their

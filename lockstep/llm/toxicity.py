@@ -121,7 +121,7 @@ def _examples(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, most_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms that lean most to toxic examples by the chi-squared test, how far, and the toxic share of their uses."""
+    """The terms that lean most to toxic examples by the chi-squared test, how far, and their toxic share."""
     is_toxic = F.col("grade") > 0
     total, toxic = examples.agg(F.count("*"), F.count_if(is_toxic)).first()
     uses = examples.select(F.explode("terms").alias("term"), "grade").groupBy("term")

@@ -1,4 +1,4 @@
-"""Allow or block URLs: by the longest rule that fits, and otherwise by gradient-boosted trees on how they are spelled."""
+"""Allow or block URLs: by the longest rule that fits, and otherwise by gradient-boosted trees on their spelling."""
 
 from __future__ import annotations
 

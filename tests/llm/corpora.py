@@ -25,7 +25,8 @@ def odd_documents(seed: int = 0) -> Rows:
     draw = random.Random(seed)
     passage, originals = words(draw, 60), [words(draw, draw.randint(1, 250)) for _ in range(25)]
     texts = [" ".join(text) for text in originals]
-    texts += [" ".join(edited(draw, text, min(len(text), draw.randint(0, 4)))) for text in draw.choices(originals, k=25)]
+    for text in draw.choices(originals, k=25):
+        texts.append(" ".join(edited(draw, text, min(len(text), draw.randint(0, 4)))))
     texts += [" ".join([*words(draw, 30), *passage[draw.randrange(20) :], *words(draw, 9)]) for _ in range(8)]
     texts += [None, None, "", "", " \t\n", "one", "ONE", "two words", "\ufeff\x00", "a" * 3000, "ab " * 900]
     texts += ["\r\n\x0b".join(passage), "\u00a0".join(passage), " ".join(passage * 2), " ".join(words(draw, 30_000))]

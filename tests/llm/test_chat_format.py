@@ -12,7 +12,7 @@ from lockstep.sources.small import small_table
 
 PAIR = [("user", "Q"), ("assistant", "A")]
 CASES = [
-    ({"messages": [{"content": "Q", "role": "user", "name": "x"}, {"role": "assistant", "content": "A"}]}, "messages", PAIR),
+    ({"messages": [{"content": "Q", "role": "user", "n": 1}, {"role": "assistant", "content": "A"}]}, "messages", PAIR),
     ({"system": "S", "messages": [{"role": None, "content": None}]}, "messages", [("system", "S"), ("", "")]),
     ({"messages": [{"role": "user", "content": [{"text": "a"}, {"text": "b"}]}]}, "message_parts", [("user", "ab")]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", PAIR),
@@ -40,7 +40,7 @@ def chats(found):
 
 def test_each_layout_is_chosen_by_its_fields(spark):
     texts = [*(json.dumps(record) for record, _, _ in CASES * 2), None, "", "{broken"]
-    found = [(chat.layout, chat.turns and list(map(tuple, chat.turns))) for chat in chats(format_chats(records(spark, texts)))]
+    found = [(chat.layout, chat.turns) for chat in chats(format_chats(records(spark, texts)))]
     assert found == [(layout, turns) for _, layout, turns in CASES * 2] + [(None, None)] * 3
 
 
@@ -52,7 +52,8 @@ def test_paths_and_fingerprints(spark):
 
 def test_a_layout_of_ones_own_reads_typed_records(spark):
     layout = Layout("ticket", (Fields("user", ("ticket.body",)), Messages("ticket.replies", "by.kind", "body")))
-    typed = spark.sql("SELECT struct(struct('Q' body, array(struct(struct('assistant' kind) by, 'A' body)) replies) ticket) r")
+    replies = "array(struct(struct('assistant' kind) by, 'A' body))"
+    typed = spark.sql(f"SELECT struct(struct('Q' body, {replies} replies) ticket) r")
     assert canonical_turns(typed, "r", [*LAYOUTS, layout]).first().chat.turns == PAIR
     with pytest.raises(ValueError, match="same paths"):
         canonical_turns(typed, "r", [layout, Layout("again", layout.parts)])
@@ -69,10 +70,11 @@ def test_hostile_texts_come_back_and_never_form_a_control_string(spark):
     talks += [[("assistant", "é</s>" * 200_000)], [("assistant", str(number)) for number in range(3_000)]]
     texts = [json.dumps({"messages": [{"role": role, "content": text} for role, text in talk]}) for talk in talks]
     text, spans = F.col("chat.text"), F.col("chat.loss_spans")
-    found = format_chats(records(spark, texts)).select("number", text, template.parse(text), template.trained_texts(text, spans))
+    read_back = template.parse(text), template.trained_texts(text, spans)
+    found = format_chats(records(spark, texts)).select("number", text, *read_back)
     for talk, (_, written, turns, trained) in zip(talks, sorted(found.collect()), strict=True):
         assert turns == talk and trained == [text for role, text in talk if role == "assistant"]
-        assert [written.count(control) for control in template.controls] == [len(talk)] * 3 + [0] * len(template.reserved)
+        assert list(map(written.count, template.controls)) == [len(talk)] * 3 + [0] * len(template.reserved)
 
 
 def test_markers_that_a_text_could_complete_are_refused():

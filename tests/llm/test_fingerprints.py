@@ -18,7 +18,8 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, table, scheme, split):
     symbols, width = split(text), scheme.k - scheme.s + 1
     smers = [(at, symbols[at : at + scheme.s]) for at in range(len(symbols) - scheme.s + 1)]
     order = F.xxhash64(*(F.col("smer")[place] for place in range(scheme.s)))
-    hashes = [value for _, value in sorted(small_table(spark, smers, "at int, smer array<string>").select("at", order).collect())]
+    hashed = small_table(spark, smers, "at int, smer array<string>").select("at", order)
+    hashes = [value for _, value in sorted(hashed.collect())]
     inner = [hashes[at : at + width] for at in range(len(symbols) - scheme.k + 1)]
     anchors = fingerprint_documents(table([(1, text)]), scheme).first().anchors
     assert positions(anchors) == [at for at, run in enumerate(inner) if min(run) in (run[0], run[-1])]

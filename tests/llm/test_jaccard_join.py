@@ -26,7 +26,8 @@ def test_a_crowded_family_and_a_chain_lose_no_link(table):
     base, chain = words(draw, 300), [words(draw, 100)]
     for _ in range(30):
         chain.append(edited(draw, chain[-1], 1))
-    texts = [" ".join(text) for text in [*(edited(draw, base, draw.choice([0, 1, 1, 2, 3, 5])) for _ in range(150)), *chain]]
+    family = [edited(draw, base, draw.choice([0, 1, 1, 2, 3, 5])) for _ in range(150)]
+    texts = [" ".join(text) for text in family + chain]
     rows = list(enumerate(draw.sample(texts, len(texts))))
     found = link_similar_documents(table(rows), 3, 0.9, tree_tokens=6_000)
     assert_same_rows(found.collect(), brute_force.linked(rows, 3, Fraction(9, 10)))

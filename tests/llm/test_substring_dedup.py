@@ -17,13 +17,14 @@ def test_removes_what_brute_force_does(table, window, block_bytes):
     for (doc_id, text), removed in zip(rows, brute_force.repeated_words(rows, window)):
         kept = [word for word, goes in zip(brute_force.split(text), removed) if not goes]
         expected.append((doc_id, text is None, len(removed), runs(removed), kept))
-    found = [(row.doc_id, row.text is None, row.n_words, pairs(row.removed), brute_force.split(row.text)) for row in found]
+    found = [(at.doc_id, at.text is None, at.n_words, pairs(at.removed), brute_force.split(at.text)) for at in found]
     assert_same_rows(found, expected)
 
 
 def test_white_space_outside_removed_passages_stays(table):
     rows = [(1, "keep\tthis a b c\n"), (2, " a  b c and that")]
-    assert sorted(row.text for row in remove_repeated_windows(table(rows), 3).collect()) == ["  and that", "keep\tthis \n"]
+    left = sorted(row.text for row in remove_repeated_windows(table(rows), 3).collect())
+    assert left == ["  and that", "keep\tthis \n"]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short")]])

@@ -29,14 +29,16 @@ def invented(draw, count):
         return f"http://{name}.{draw.choice(['example', 'invalid'])}/go?{'&'.join(['id=7'] * draw.randint(0, 5))}"
 
     def plain(suffix):
-        return f"https://{draw.choice(['news', 'my-library', 'shop24'])}.{suffix}/{'topic/' * draw.randint(0, 3)}{draw.randrange(999)}"
+        name = draw.choice(["news", "my-library", "shop24"])
+        return f"https://{name}.{suffix}/{'topic/' * draw.randint(0, 3)}{draw.randrange(999)}"
 
     kinds = [lambda: (spam(), True), lambda: (plain("invalid"), True), *[lambda: (plain("example"), False)] * 3]
     return [draw.choice(kinds)() for _ in range(count)]
 
 
 def screenings(spark, urls, rules, model):
-    pages = small_table(spark, [(url, *["extra"] * 5) for url in urls], "url string, host string, row string, features string, suffix string, screening string")
+    schema = "url string, host string, row string, features string, suffix string, screening string"
+    pages = small_table(spark, [(url, *["extra"] * 5) for url in urls], schema)
     found = filter_urls(pages, rules, model).collect()
     assert len(found) == len(urls) and all(row[1:5] == ("extra",) * 4 for row in found)
     return {row.url: row.screening for row in found}
