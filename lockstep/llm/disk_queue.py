@@ -54,15 +54,15 @@ class Tape:
 
 
 class DiskQueue:
-    """Rows of integers in the order of their first column, whose values must all differ.
+    """Rows of two integers in the order of the first, whose values must all differ.
 
     New rows gather in a buffer, which is sorted into a run when the front is used up. Runs beyond the memory allowance
     are merged and spilled. The front holds the smallest rows of all runs, so the disk is only ever read in sequence.
     """
 
-    def __init__(self, space: Workspace, width: int):
-        self._space, self._width = space, width
-        self._front = np.empty((0, width), dtype=np.int64)
+    def __init__(self, space: Workspace):
+        self._space = space
+        self._front = np.empty((0, 2), dtype=np.int64)
         self._buffer: list[np.ndarray] = []
         self._in_memory: list[np.ndarray] = []
         self._on_disk: list[np.ndarray] = []
@@ -78,7 +78,7 @@ class DiskQueue:
         if self._held > self._space.tuples_in_memory:
             tape = Tape(self._space, np.int64)
             tape.append(_merged(self._in_memory + self._buffer))
-            self._on_disk.append(tape.finish().reshape(-1, self._width))
+            self._on_disk.append(tape.finish().reshape(-1, 2))
             self._buffer, self._in_memory, self._held = [], [], 0
 
     def start_with(self, run: np.ndarray) -> None:

@@ -20,9 +20,9 @@ from lockstep.llm.disk_queue import DiskQueue, Tape, Workspace
 # Chunks of suffix positions in sorted order, and how much each suffix has in common with the one before it.
 Suffixes = Iterator[tuple[np.ndarray, np.ndarray]]
 
-# A queue tuple is (key, position, common prefix). The key holds the bucket and, below it, the time of induction.
-TIME_BITS = 32
-LAST_TIME = 2**TIME_BITS - 1
+# A queue tuple is (bucket, time of induction, position, common prefix), in the halves of two integers.
+HALF = 32
+LOWER_HALF = 2**HALF - 1
 LONGEST_TEXT = 2**31 - 8
 
 
@@ -49,7 +49,7 @@ class _Level:
 
     def sort(self, cap: int) -> Suffixes:
         """The suffixes from the largest down, with the codes that neighbours have in common."""
-        seeds = DiskQueue(self.space, 3)
+        seeds = DiskQueue(self.space)
         seeds.start_with(self._turned(_completed(self.codes, self._sorted_valleys(cap), cap), upward=True))
         return self._induce(seeds, cap, gain=1)
 
@@ -71,13 +71,13 @@ class _Level:
         and the number of ranks.
         """
         valleys, descending, names = (Tape(self.space, np.uint32) for _ in range(3))
-        seeds, by_position = DiskQueue(self.space, 3), DiskQueue(self.space, 2)
+        seeds, by_position = DiskQueue(self.space), DiskQueue(self.space)
         for chunk in self.space.chunks(self.length):
             positions = np.arange(chunk.start, chunk.stop)
             positions = positions[self._is_valley(positions)]
             valleys.append(positions)
-            keys = np.sort(self._buckets(positions, upward=True) << TIME_BITS | positions)
-            seeds.push(_tuples(keys, keys & LAST_TIME, 1))
+            keys = np.sort(self._buckets(positions, upward=True) << HALF | positions)
+            seeds.push(_tuples(keys, keys & LOWER_HALF, 1))
         valleys.append(np.array([self.length]))
 
         alphabet, differences = 0, 1
@@ -89,8 +89,8 @@ class _Level:
                 ranks = alphabet + np.cumsum(np.diff(seen[found], prepend=0) > 0)
                 alphabet = int(ranks[-1])
                 descending.append(positions[found])
-                pairs = np.sort(positions[found] << TIME_BITS | ranks)
-                by_position.push(np.column_stack([pairs >> TIME_BITS, pairs & LAST_TIME]))
+                pairs = np.sort(positions[found] << HALF | ranks)
+                by_position.push(np.column_stack([pairs >> HALF, pairs & LOWER_HALF]))
         while len(rows := by_position.peek(self.space.chunk)):
             names.append(alphabet - rows[:, 1])
             by_position.drop(len(rows))
@@ -102,10 +102,10 @@ class _Level:
         A predecessor has ``gain`` more in common with its neighbour than its successor has. With a gain of 0 and a
         cap of 1, the value says whether neighbours are equal up to their next valleys.
         """
-        seeds.push(np.array([[1 << TIME_BITS, self.length, 0]]))
+        seeds.push(np.array([[1, self.length]]) << HALF)
         swept = self._sweep(seeds, cap, gain, upward=True)
         falling = (_where(self.codes[positions] & 1 == 0, positions, common) for positions, common in swept)
-        queue = DiskQueue(self.space, 3)
+        queue = DiskQueue(self.space)
         queue.start_with(self._turned(falling, upward=False))
         return self._sweep(queue, cap, gain, upward=False)
 
@@ -114,45 +114,45 @@ class _Level:
         minima = _RangeMinima(self.space.zeros(self.top_code + 1, np.uint32), cap)
         time, bucket, reach, swept, reported = 0, -1, 256, [], 0
         while len(rows := queue.peek(reach)):
+            buckets, positions = rows[:, 0] >> HALF, rows[:, 1] >> HALF
             # Going up, buckets of falling suffixes are even; going down, those of rising suffixes are.
-            targets = self._buckets(rows[:, 1] - 1, upward)
-            sources = np.flatnonzero((targets & 1 == 0) & (rows[:, 1] > 0))
-            targets = targets[sources]
-            buckets = rows[:, 0] >> TIME_BITS
+            targets = self._buckets(positions - 1, upward)
+            sources = np.flatnonzero((targets & 1 == 0) & (positions > 0))
+            targets = targets.take(sources)
             count = int(buckets.searchsorted(targets.min(initial=self.top_code), "right"))
             if count < len(rows) or count == reach:
                 reach = min(max(256, reach // 2 + count), self.space.chunk)
             queue.drop(count)
-            taken = sources.searchsorted(count)
-            rows, sources, targets = rows[:count].copy(), sources[:taken], targets[:taken]
+
             # The first suffix of a bucket has nothing in common with the one before it.
-            rows[0, 2] *= buckets[0] == bucket
-            rows[1:, 2] *= buckets[1:count] == buckets[: count - 1]
-            keys = np.sort(targets << TIME_BITS | sources)
-            sources = keys & LAST_TIME
-            common = minima.advance(rows[:, 2], time, keys >> TIME_BITS, sources)
-            queue.push(_tuples(keys + time, rows[:, 1][sources] - 1, np.minimum(common + gain, cap)))
+            common = rows[:count, 1] & LOWER_HALF
+            common[0] *= buckets[0] == bucket
+            common[1:] *= buckets[1:count] == buckets[: count - 1]
+            keys = np.sort((targets << HALF | sources)[: sources.searchsorted(count)])
+            sources = keys & LOWER_HALF
+            inherited = minima.advance(common, time, keys >> HALF, sources)
+            queue.push(_tuples(keys + time, positions.take(sources) - 1, np.minimum(inherited + gain, cap)))
+
             time, bucket = time + count, buckets[count - 1]
-            swept.append(rows)
+            swept.append((positions[:count].copy(), common))
             if time - reported >= self.space.chunk:
-                yield _columns(swept)
+                yield tuple(map(np.concatenate, zip(*swept, strict=True)))
                 swept, reported = [], time
         if swept:
-            yield _columns(swept)
+            yield tuple(map(np.concatenate, zip(*swept, strict=True)))
 
     def _turned(self, suffixes: Iterable[tuple[np.ndarray, np.ndarray]], upward: bool) -> np.ndarray:
         """Sorted suffixes as tuples on disk for a sweep the other way, in which each has its other neighbour first."""
-        tape, time, held = Tape(self.space, np.int64), LAST_TIME, np.empty((0, 3), dtype=np.int64)
+        tape, time, held = Tape(self.space, np.int64), LOWER_HALF, np.empty((0, 2), dtype=np.int64)
         for positions, common in suffixes:
             if len(positions):
-                keys = self._buckets(positions, upward) << TIME_BITS | np.arange(time, time - len(positions), -1)
+                keys = self._buckets(positions, upward) << HALF | np.arange(time, time - len(positions), -1)
                 rows = _tuples(keys, positions, np.append(common[1:], 0))
-                held[:, 2] = common[0]
-                tape.append(held)
+                tape.append(held | [0, common[0]])
                 tape.append(rows[:-1])
                 time, held = time - len(positions), rows[-1:]
         tape.append(held)
-        return tape.finish().reshape(-1, 3)[::-1]
+        return tape.finish().reshape(-1, 2)[::-1]
 
     def _buckets(self, positions: np.ndarray, upward: bool) -> np.ndarray:
         codes = self.codes.take(positions).astype(np.int64)
@@ -205,14 +205,10 @@ def _completed(symbols: np.ndarray, suffixes: Suffixes, cap: int) -> Suffixes:
 
 
 def _tuples(keys: np.ndarray, positions: np.ndarray, common: np.ndarray | int) -> np.ndarray:
-    rows = np.empty((len(keys), 3), dtype=np.int64)
-    rows[:, 0], rows[:, 1], rows[:, 2] = keys, positions, common
+    rows = np.empty((len(keys), 2), dtype=np.int64)
+    rows[:, 0], rows[:, 1] = keys, positions << HALF | common
     return rows
 
 
-def _columns(batches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([rows[:, 1] for rows in batches]), np.concatenate([rows[:, 2] for rows in batches])
-
-
 def _where(wanted: np.ndarray, positions: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions[wanted], common[wanted]

@@ -32,7 +32,7 @@ from lockstep.llm.texts import Texts, rolling_hashes, scrambled, slices_by_size
 from lockstep.sources.folders import Checkpoints, checkpointed
 from lockstep.sources.small import broadcast_if_small
 
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 3 * 2**20
 ANCHOR_CHOICES = 32
 # Short pieces, each closed by a tag of its own, keep chains of induction short in texts such as "aaaa" or "ababab".
 WINDOWS_PER_PIECE = 2048
