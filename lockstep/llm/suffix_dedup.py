@@ -7,19 +7,21 @@ the shards are cut to bring all occurrences of a window together:
    and neighbouring windows mostly share one, so there are few enough to count over the whole corpus.
 2. A window whose anchor occurs once cannot repeat. Any other goes to its anchor's *home*, one of the documents that
    hold it. A copied passage has one home throughout, so it travels in long pieces.
-3. A shard holds the pieces of many homes in corpus order. Among neighbours in its suffix array that have a whole
-   window in common, all but the earliest are repeats.
+3. A shard holds the pieces of many homes in corpus order, identical ones only once. Among neighbours in its suffix
+   array that have a whole window in common, all but the earliest are repeats.
 4. A home too large for a shard is spread over several. What is earliest in each of them goes through the steps again.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,13 @@ from lockstep.llm.disk_queue import Tape, Workspace
 from lockstep.llm.expressions import let, or_empty
 from lockstep.llm.induced_sorting import sorted_suffixes
 from lockstep.llm.texts import Texts, rolling_hashes, scrambled, slices_by_size
-from lockstep.sources.folders import Checkpoints, checkpointed
+from lockstep.sources.folders import Checkpoints, WorkFolder, checkpointed
 from lockstep.sources.small import broadcast_if_small
 
-SHARD_BYTES = 3 * 2**20
+SHARD_BYTES = 5 * 2**20
 ANCHOR_CHOICES = 32
 # Short pieces, each closed by a tag of its own, keep chains of induction short in texts such as "aaaa" or "ababab".
-WINDOWS_PER_PIECE = 2048
+WINDOWS_PER_PIECE, WINDOWS_PER_PERIODIC_PIECE = 4096, 128
 TAG_BYTES = 4
 HASHED_AT_ONCE = 2**16
 LAID_OUT_AT_ONCE = 2**20
@@ -54,7 +56,8 @@ def remove_repeated_strings(
     """Cut out every byte within ``length`` consecutive bytes of UTF-8 that also start earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one. Strings never cross
-    documents. A task's memory is set by ``space``, whatever ``shard_bytes`` is.
+    documents. Tasks spill to the folder of ``space``, by default a new one in the shared folder, so their memory does
+    not depend on ``shard_bytes``. Where only Spark reaches the shared folder, large shards need ``space`` to name one.
 
     Returns the rows with two more columns, which replace any of the same names: ``removed``, the maximal spans of
     removed bytes, and ``kept``, the other bytes. It is binary, as a span may end within a character.
@@ -70,7 +73,8 @@ def remove_repeated_strings(
     pieces = documents.select("doc_id", version.alias("version"), F.lit(0).cast("long").alias("start"), content)
     pieces = pieces.toDF("doc_id", "version", "start", "text")
     choices, repeats = min(ANCHOR_CHOICES, (length + 2) // 3), []
-    with Checkpoints() as checkpoints:
+    with Checkpoints() as checkpoints, WorkFolder(documents.sparkSession, "queues") as work:
+        space = replace(space, folder=space.folder or work.mounted_path)
         while True:
             suspects = checkpoints.write(_suspects(pieces, length, choices, block_bytes))
             judged = checkpoints.write(_judge(suspects, length, shard_bytes, space))
@@ -168,29 +172,34 @@ def _cut_suspects(length: int, block: pa.Table, anchors: _Anchors, tally: Tally)
     firsts, lasts, owners, homes = (of[shared] for of in (anchors.firsts, anchors.lasts, anchors.owners, tally.homes))
     offsets = firsts - anchors.texts.bounds[owners]
     opens = changes(owners) | changes(homes) | changes(offsets // WINDOWS_PER_PIECE)
+    opens |= changes(offsets // WINDOWS_PER_PERIODIC_PIECE) & ~changes(anchors.hashes[shared])
     opens[1:] |= firsts[1:] > lasts[:-1] + 1
     texts = anchors.texts.parts(firsts[opens], lasts[np.roll(opens, -1)] + length)
     origins = _origins(block, owners[opens], offsets[opens])
     return pa.table({**origins, "text": texts.as_binary(), "home": homes[opens]})
 
 
-def _origins(pieces: pa.Table | pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray) -> dict:
+def _origins(pieces: pa.Table | pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray | int) -> dict:
     starts = pieces["start"].to_numpy()[rows] + offsets
     return {"doc_id": pieces["doc_id"].take(rows), "version": pieces["version"].take(rows), "start": starts}
 
 
 def _judge_shard(length: int, space: Workspace, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay a shard's pieces end to end on disk, mark its windows, and read the marks back piece by piece."""
+    """Lay a shard's distinct pieces end to end on disk, mark its windows, and read the marks back piece by piece."""
     text, windows, stored, sizes = Tape(space, np.uint8), Tape(space, bool), Tape(space, np.uint8), []
-    count, schema = 0, None
-    for batch in batches:
-        for pieces in (batch[rows] for rows in slices_by_size(batch["text"], LAID_OUT_AT_ONCE)):
-            tagged = _tagged(Texts.of(pieces["text"]), count)
-            text.append(tagged.data)
-            windows.append(_starts_window(tagged.bounds, length + TAG_BYTES))
-            stored.append(message := np.frombuffer(pieces.serialize(), np.uint8))
-            sizes.append(len(message))
-            count, schema = count + len(pieces), pieces.schema
+    count, schema, seen = 0, None, set()
+    for pieces in (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], LAID_OUT_AT_ONCE)):
+        is_new = _is_new(pieces["text"], seen, space.tuples_in_memory)
+        pieces, copies = pieces.filter(is_new), pieces.filter(~is_new)
+        copied = Texts.of(copies["text"])
+        yield _spans(copies, np.arange(len(copies)), 0, np.diff(copied.bounds), pa.nulls(len(copies), pa.binary()))
+
+        tagged = _tagged(Texts.of(pieces["text"]), count)
+        text.append(tagged.data)
+        windows.append(_starts_window(tagged.bounds, length + TAG_BYTES))
+        stored.append(message := np.frombuffer(pieces.serialize(), np.uint8))
+        sizes.append(len(message))
+        count, schema = count + len(pieces), pieces.schema
     marks = _mark_windows(text.finish(), windows.finish(), length, space)
     for message in np.split(stored.finish(), np.cumsum(sizes, dtype=np.int64))[:-1]:
         pieces = pa.ipc.read_record_batch(pa.py_buffer(message), schema)
@@ -199,6 +208,16 @@ def _judge_shard(length: int, space: Workspace, batches: Iterable[pa.RecordBatch
         yield _verdicts(pieces, tagged, own, length)
 
 
+def _is_new(texts: pa.Array, seen: set[int], most_seen: int) -> np.ndarray:
+    """False for a text that was seen before. Once there is no room to remember more, their copies are sorted too."""
+    is_new = np.empty(len(texts), dtype=bool)
+    for row, digest in enumerate(map(xxhash.xxh3_128_intdigest, texts.to_numpy(zero_copy_only=False))):
+        is_new[row] = digest not in seen
+        if len(seen) < most_seen:
+            seen.add(digest)
+    return is_new
+
+
 def _tagged(texts: Texts, first_number: int) -> Texts:
     sizes = np.diff(texts.bounds)
     tags = scrambled(np.arange(first_number, first_number + len(sizes), dtype=np.uint64)).astype(f"u{TAG_BYTES}")
@@ -229,9 +248,15 @@ def _verdicts(pieces: pa.RecordBatch, tagged: Texts, marks: np.ndarray, length:
     in_doubt = (marks[starts] == FIRST) & pieces["crowded"].to_numpy(zero_copy_only=False)[rows]
     told = in_doubt | (marks[starts] == REPEAT)
     starts, sizes, rows, in_doubt = starts[told], sizes[told], rows[told], in_doubt[told]
-    origins = _origins(pieces, rows, starts - tagged.bounds[rows])
-    texts = tagged.parts(starts, starts + sizes * in_doubt).as_binary()
-    return pa.record_batch({**origins, "end": origins["start"] + sizes, "text": pc.if_else(in_doubt, texts, None)})
+    texts = pc.if_else(in_doubt, tagged.parts(starts, starts + sizes * in_doubt).as_binary(), None)
+    return _spans(pieces, rows, starts - tagged.bounds[rows], sizes, texts)
+
+
+def _spans(
+    pieces: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray | int, sizes: np.ndarray, texts: pa.Array
+) -> pa.RecordBatch:
+    origins = _origins(pieces, rows, offsets)
+    return pa.record_batch({**origins, "end": origins["start"] + sizes, "text": texts})
 
 
 def _merged(spans: Column) -> Column:
