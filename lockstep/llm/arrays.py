@@ -32,6 +32,25 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def order_of_chains(keys: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """Order items by their key, then by their successor's, and so on. Every chain must lead to a key of its own.
+
+    Each step doubles the compared length for the items that are still tied, and moves their ``successors`` on.
+    """
+    order = np.argsort(keys, kind="stable")
+    ranks, tied, keys = np.empty(len(keys), dtype=np.int64), np.arange(len(keys)), keys[order]
+    while True:
+        opens = changes(keys)
+        ranks[order[tied]] = np.maximum.accumulate(tied * opens)
+        tied = tied[~(opens & np.roll(opens, -1))]
+        if not len(tied):
+            return order
+        items = order[tied]
+        keys = ranks[items] << 32 | ranks[successors[items]]
+        by_key = np.argsort(keys)
+        order[tied], keys, successors[items] = items[by_key], keys[by_key], successors[successors[items]]
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

@@ -1,5 +1,6 @@
 """A priority queue that keeps all but a bounded part of its tuples on disk, and takes and gives them in bulk."""
 
+import bisect
 import os
 import tempfile
 from dataclasses import dataclass
@@ -7,15 +8,15 @@ from typing import BinaryIO
 
 import numpy as np
 
-MOST_RUNS_IN_MEMORY = 24
+MOST_RUNS_IN_MEMORY = 64
 
 
 @dataclass(frozen=True)
 class Workspace:
     """Where a task spills, and how many tuples it may hold in memory at once.
 
-    The files have no names and vanish with the task, which a retry simply starts again. By default they lie where
-    the executor puts its own spills.
+    The files have no names and vanish with the task, which a retry simply starts again. Without a ``folder`` they
+    are files in memory.
     """
 
     tuples_in_memory: int = 2**19
@@ -26,11 +27,12 @@ class Workspace:
         """How many values to work on at a time."""
         return max(16, self.tuples_in_memory // 16)
 
-    def chunks(self, length: int) -> list[slice]:
-        return [slice(start, min(start + self.chunk, length)) for start in range(0, length, self.chunk)]
+    def chunks(self, length: int, size: int | None = None) -> list[slice]:
+        size = size or self.chunk
+        return [slice(start, min(start + size, length)) for start in range(0, length, size)]
 
     def file(self) -> BinaryIO:
-        return tempfile.TemporaryFile(dir=self.folder or os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+        return tempfile.TemporaryFile(dir=self.folder) if self.folder else open(os.memfd_create("tuples"), "w+b")
 
     def zeros(self, length: int, dtype: type | np.dtype) -> np.ndarray:
         """A writable array on disk."""
@@ -56,66 +58,52 @@ class Tape:
 class DiskQueue:
     """Rows of two integers in the order of the first, whose values must all differ.
 
-    New rows gather in a buffer, which is sorted into a run when the front is used up. Runs beyond the memory allowance
-    are merged and spilled. The front holds the smallest rows of all runs, so the disk is only ever read in sequence.
+    It is a list of sorted runs. Those beyond the memory allowance are merged and spilled, and rows are only ever taken
+    from the head of a run, so the disk is written and read in sequence.
     """
 
     def __init__(self, space: Workspace):
         self._space = space
-        self._front = np.empty((0, 2), dtype=np.int64)
-        self._buffer: list[np.ndarray] = []
         self._in_memory: list[np.ndarray] = []
         self._on_disk: list[np.ndarray] = []
         self._held = 0
 
     def push(self, rows: np.ndarray) -> None:
         """Add rows that are in order among themselves."""
-        if len(self._front) and (early := rows[:, 0].searchsorted(self._front[-1, 0])):
-            self._front, rows = _merged([self._front, rows[:early]]), rows[early:]
-        if len(rows):
-            self._buffer.append(rows)
-            self._held += len(rows)
-        if self._held > self._space.tuples_in_memory:
-            tape = Tape(self._space, np.int64)
-            tape.append(_merged(self._in_memory + self._buffer))
-            self._on_disk.append(tape.finish().reshape(-1, 2))
-            self._buffer, self._in_memory, self._held = [], [], 0
-
-    def start_with(self, run: np.ndarray) -> None:
-        """Before the first ``peek``, adopt ordered rows that are on disk already."""
+        self._in_memory.append(rows)
+        self._held += len(rows)
+        if self._held > self._space.tuples_in_memory or len(self._in_memory) > MOST_RUNS_IN_MEMORY:
+            run = _merged(self._in_memory)
+            self._in_memory, self._held = [run], len(run)
+            if 2 * len(run) > self._space.tuples_in_memory:
+                tape = Tape(self._space, np.int64)
+                tape.append(run)
+                self._on_disk.append(tape.finish().reshape(-1, 2))
+                self._in_memory, self._held = [], 0
+
+    def adopt(self, run: np.ndarray) -> None:
+        """Add ordered rows that are on disk already."""
         self._on_disk.append(run)
 
-    def peek(self, count: int) -> np.ndarray:
-        """Up to ``count`` of the smallest rows, in order; none only if the queue is empty."""
-        if not len(self._front):
-            self._refill(min(4 * count, self._space.chunk))
-        return self._front[:count]
-
-    def drop(self, count: int) -> None:
-        """Remove the first of the rows that ``peek`` gave."""
-        self._front = self._front[count:]
-
-    def _refill(self, wanted: int) -> None:
-        if self._buffer:
-            self._in_memory.append(_merged(self._buffer))
-            self._buffer = []
-        if len(self._in_memory) > MOST_RUNS_IN_MEMORY:
-            self._in_memory = [_merged(self._in_memory)]
-            self._held = len(self._in_memory[0])
+    def pop(self, count: int) -> np.ndarray:
+        """Remove and return the ``count`` smallest rows in order, or all if there are fewer."""
         runs = self._on_disk + self._in_memory
         if not runs:
-            return
-        # Each sampled key stands for a stride of rows, which finds a horizon with about the wanted number below it.
-        stride = max(1, wanted // (2 * len(runs)))
-        samples = np.sort(np.concatenate([run[stride - 1 : wanted : stride, 0] for run in runs]))
-        needed = wanted // stride
+            return np.empty((0, 2), dtype=np.int64)
+        # Each sampled key stands for a stride of rows, which finds a horizon with a few more than enough below it.
+        stride = max(1, count // (8 * len(runs)))
+        samples = np.sort(np.concatenate([run[stride - 1 : count + stride : stride, 0] for run in runs]))
+        needed = -(-count // stride)
         horizon = samples[needed - 1] if len(samples) >= needed else np.iinfo(np.int64).max
-        heads = []
+        rows = _merged([run[: _rows_up_to(run, horizon, count)] for run in runs])[:count]
         for group in (self._on_disk, self._in_memory):
-            cuts = [run[: wanted + stride, 0].searchsorted(horizon, "right") for run in group]
-            heads += [run[:cut] for run, cut in zip(group, cuts, strict=True)]
-            group[:] = [run[cut:] for run, cut in zip(group, cuts, strict=True) if cut < len(run)]
-        self._front = _merged(heads)
+            rests = (run[_rows_up_to(run, rows[-1, 0], count) :] for run in group if len(run))
+            group[:] = list(filter(len, rests))
+        return rows
+
+
+def _rows_up_to(run: np.ndarray, key: int, most: int) -> int:
+    return bisect.bisect_right(run[:most, 0], key)
 
 
 def _merged(runs: list[np.ndarray]) -> np.ndarray:

@@ -13,9 +13,11 @@ mapped files, which the operating system caches as far as it has room.
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from lockstep.llm.arrays import changes
+from lockstep.llm.arrays import changes, order_of_chains
 from lockstep.llm.disk_queue import DiskQueue, Tape, Workspace
+from lockstep.llm.texts import Texts
 
 # Chunks of suffix positions in sorted order, and how much each suffix has in common with the one before it.
 Suffixes = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -50,96 +52,118 @@ class _Level:
     def sort(self, cap: int) -> Suffixes:
         """The suffixes from the largest down, with the codes that neighbours have in common."""
         seeds = DiskQueue(self.space)
-        seeds.start_with(self._turned(_completed(self.codes, self._sorted_valleys(cap), cap), upward=True))
-        return self._induce(seeds, cap, gain=1)
+        seeds.adopt(self._turned(_completed(self.codes, self._sorted_valleys(cap), cap), upward=True))
+        return self._induce(seeds, cap)
 
     def _sorted_valleys(self, cap: int) -> Suffixes:
         """The valleys from the largest down, with a lower bound of what neighbours have in common."""
-        valleys, descending, names, alphabet = self._name_stretches()
+        tape = Tape(self.space, np.uint32)
+        for chunk in self.space.chunks(self.length + 1):
+            tape.append(self._valleys_among(np.arange(chunk.start, chunk.stop)))
+        valleys = tape.finish()
+        descending, names, alphabet = self._name_stretches(valleys)
         if alphabet == len(names):
             for chunk in self.space.chunks(alphabet):
                 yield descending[chunk].astype(np.int64), np.zeros(chunk.stop - chunk.start, dtype=np.int64)
             return
-        for numbers, equal_stretches in _Level(names, alphabet, self.space).sort(cap):
+        # A stretch has at least two codes, so half as many equal names reach the cap.
+        for numbers, equal_stretches in _Level(names, alphabet, self.space).sort((cap + 1) // 2):
             positions = valleys[numbers].astype(np.int64)
             yield positions, np.minimum(valleys[numbers + equal_stretches] - positions, cap)
 
-    def _name_stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """Rank the stretches from each valley to the next, equal ones alike.
+    def _name_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Rank the stretches from each valley to the next. Of equal ones in a memory load, only the first is sorted.
 
-        Returns the valleys in text order with the text's end, the valleys by falling rank, the ranks in text order,
-        and the number of ranks.
-        """
-        valleys, descending, names = (Tape(self.space, np.uint32) for _ in range(3))
-        seeds, by_position = DiskQueue(self.space), DiskQueue(self.space)
-        for chunk in self.space.chunks(self.length):
-            positions = np.arange(chunk.start, chunk.stop)
-            positions = positions[self._is_valley(positions)]
-            valleys.append(positions)
-            keys = np.sort(self._buckets(positions, upward=True) << HALF | positions)
-            seeds.push(_tuples(keys, keys & LOWER_HALF, 1))
-        valleys.append(np.array([self.length]))
-
-        alphabet, differences = 0, 1
-        for positions, same in self._induce(seeds, cap=1, gain=0):
-            found = np.flatnonzero(self._is_valley(positions))
-            seen = differences + np.cumsum(same == 0)
-            differences = seen[-1] - (seen[found[-1]] if len(found) else 0)
-            if len(found):
-                ranks = alphabet + np.cumsum(np.diff(seen[found], prepend=0) > 0)
-                alphabet = int(ranks[-1])
-                descending.append(positions[found])
-                pairs = np.sort(positions[found] << HALF | ranks)
-                by_position.push(np.column_stack([pairs >> HALF, pairs & LOWER_HALF]))
-        while len(rows := by_position.peek(self.space.chunk)):
-            names.append(alphabet - rows[:, 1])
-            by_position.drop(len(rows))
-        return valleys.finish(), descending.finish(), names.finish(), alphabet
-
-    def _induce(self, seeds: DiskQueue, cap: int, gain: int) -> Suffixes:
-        """Both sweeps, from a queue of valleys.
-
-        A predecessor has ``gain`` more in common with its neighbour than its successor has. With a gain of 0 and a
-        cap of 1, the value says whether neighbours are equal up to their next valleys.
+        Returns the starts of the sorted stretches by falling rank, all ranks in text order, and the number of ranks.
         """
+        seeds, kinds = DiskQueue(self.space), Tape(self.space, np.uint32)
+        loads = self.space.chunks(len(valleys) - 1, self.space.tuples_in_memory)
+        for load in loads:
+            bounds = valleys[load.start : load.stop + 1].astype(np.int64)
+            kinds.append(kind := self._kinds_of_stretches(bounds))
+            ends = bounds[1:][changes(np.maximum.accumulate(kind))]
+            keys = np.sort(self._buckets(ends, upward=True) << HALF | ends)
+            keys = keys[keys & LOWER_HALF < self.length]
+            seeds.push(_tuples(keys, keys & LOWER_HALF, 0))
+
+        descending, by_position = Tape(self.space, np.uint32), DiskQueue(self.space)
+        alphabet, previous = 0, self.length
+        for starts in filter(len, (self._valleys_among(positions) for positions, _ in self._induce(seeds, cap=0))):
+            sizes = valleys[valleys.searchsorted(starts.astype(valleys.dtype)) + 1] - starts + 1
+            shared = _common_prefixes(self.codes, starts, np.append(previous, starts[:-1]), np.zeros_like(sizes), sizes)
+            ranks = alphabet + np.cumsum(shared < sizes)
+            alphabet, previous = int(ranks[-1]), starts[-1]
+            descending.append(starts)
+            pairs = np.sort(starts << HALF | ranks)
+            by_position.push(np.column_stack([pairs >> HALF, pairs & LOWER_HALF]))
+
+        names, kinds = Tape(self.space, np.uint32), kinds.finish()
+        for load in loads:
+            names.append((alphabet - by_position.pop(int(kinds[load].max()) + 1)[:, 1])[kinds[load]])
+        return descending.finish(), names.finish(), alphabet
+
+    def _kinds_of_stretches(self, bounds: np.ndarray) -> np.ndarray:
+        """Number the stretches between consecutive valleys, both included, in order of first appearance."""
+        bodies = Texts(self.codes[bounds[0] : bounds[-1]].view(np.uint8), (bounds - bounds[0]) * self.codes.itemsize)
+        kinds = bodies.as_binary().dictionary_encode().indices.to_numpy().astype(np.int64)
+        return pa.array(kinds << HALF | self.codes[bounds[1:]]).dictionary_encode().indices.to_numpy()
+
+    def _induce(self, seeds: DiskQueue, cap: int) -> Suffixes:
+        """Both sweeps, from a queue of valleys. They reach the suffixes from each of these back to the one before."""
         seeds.push(np.array([[1, self.length]]) << HALF)
-        swept = self._sweep(seeds, cap, gain, upward=True)
-        falling = (_where(self.codes[positions] & 1 == 0, positions, common) for positions, common in swept)
+        swept = self._sweep(seeds, cap, upward=True)
+        falling = (_where(self.codes.take(positions) & 1 == 0, positions, common) for positions, common in swept)
         queue = DiskQueue(self.space)
-        queue.start_with(self._turned(falling, upward=False))
-        return self._sweep(queue, cap, gain, upward=False)
+        queue.adopt(self._turned(falling, upward=False))
+        return self._sweep(queue, cap, upward=False)
 
-    def _sweep(self, queue: DiskQueue, cap: int, gain: int, upward: bool) -> Suffixes:
-        """Empty the queue, taking as many tuples at once as none of their predecessors can get in between."""
+    def _sweep(self, queue: DiskQueue, cap: int, upward: bool) -> Suffixes:
+        """Empty the queue in batches, each suffix sending in its predecessor if that goes the sweep's way."""
         minima = _RangeMinima(self.space.zeros(self.top_code + 1, np.uint32), cap)
-        time, bucket, reach, swept, reported = 0, -1, 256, [], 0
-        while len(rows := queue.peek(reach)):
-            buckets, positions = rows[:, 0] >> HALF, rows[:, 1] >> HALF
-            # Going up, buckets of falling suffixes are even; going down, those of rising suffixes are.
-            targets = self._buckets(positions - 1, upward)
-            sources = np.flatnonzero((targets & 1 == 0) & (positions > 0))
-            targets = targets.take(sources)
-            count = int(buckets.searchsorted(targets.min(initial=self.top_code), "right"))
-            if count < len(rows) or count == reach:
-                reach = min(max(256, reach // 2 + count), self.space.chunk)
-            queue.drop(count)
-
+        time, last_bucket = 0, -1
+        while len(rows := queue.pop(self.space.chunk)):
+            buckets, positions, common = self._with_early_predecessors(rows, cap, upward)
             # The first suffix of a bucket has nothing in common with the one before it.
-            common = rows[:count, 1] & LOWER_HALF
-            common[0] *= buckets[0] == bucket
-            common[1:] *= buckets[1:count] == buckets[: count - 1]
-            keys = np.sort((targets << HALF | sources)[: sources.searchsorted(count)])
+            common *= buckets == np.append(last_bucket, buckets[:-1])
+            last_bucket = buckets[-1]
+
+            sources, targets = self._inducing(positions, upward)
+            keys = np.sort((targets << HALF | sources)[targets >= last_bucket])
             sources = keys & LOWER_HALF
-            inherited = minima.advance(common, time, keys >> HALF, sources)
-            queue.push(_tuples(keys + time, positions.take(sources) - 1, np.minimum(inherited + gain, cap)))
+            inherited = cap and np.minimum(minima.advance(common, time, keys >> HALF, sources) + 1, cap)
+            queue.push(_tuples(keys + time, positions.take(sources) - 1, inherited))
+            time += len(positions)
+            yield positions, common
 
-            time, bucket = time + count, buckets[count - 1]
-            swept.append((positions[:count].copy(), common))
-            if time - reported >= self.space.chunk:
-                yield tuple(map(np.concatenate, zip(*swept, strict=True)))
-                swept, reported = [], time
-        if swept:
-            yield tuple(map(np.concatenate, zip(*swept, strict=True)))
+    def _with_early_predecessors(self, rows: np.ndarray, cap: int, upward: bool) -> tuple[np.ndarray, ...]:
+        """The buckets, positions and common prefixes of a batch, and of all that it induces before its own end.
+
+        Those follow the queued suffixes of their bucket, in the order of their successors.
+        """
+        keys, positions, successors = [rows[:, 0]], [rows[:, 1] >> HALF], [np.arange(len(rows))]
+        common, last_bucket, earlier = rows[:, 1] & LOWER_HALF, rows[-1, 0] >> HALF, 0
+        while len(keys[-1]) and keys[-1].min() >> HALF < last_bucket:
+            sources, targets = self._inducing(positions[-1], upward)
+            sources, targets = _where(targets < last_bucket, sources, targets)
+            keys.append(targets << HALF | LOWER_HALF)
+            successors.append(earlier + sources)
+            earlier += len(positions[-1])
+            positions.append(positions[-1].take(sources) - 1)
+        if sum(map(len, keys)) == len(rows):
+            return keys[0] >> HALF, positions[0], common
+        keys, positions, successors = map(np.concatenate, (keys, positions, successors))
+        order = order_of_chains(keys, successors)
+        positions, common = positions[order], common.take(order, mode="clip")
+        induced = np.flatnonzero(order >= len(rows))
+        common[induced] = _common_prefixes(self.codes, positions[induced], positions[induced - 1], 0 * induced, cap)
+        return keys[order] >> HALF, positions, common
+
+    def _inducing(self, positions: np.ndarray, upward: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Which suffixes send in their predecessors, and the buckets of these."""
+        # Going up, buckets of falling suffixes are even; going down, those of rising suffixes are.
+        targets = self._buckets(positions - 1, upward)
+        sources = np.flatnonzero((targets & 1 == 0) & (positions > 0))
+        return sources, targets.take(sources)
 
     def _turned(self, suffixes: Iterable[tuple[np.ndarray, np.ndarray]], upward: bool) -> np.ndarray:
         """Sorted suffixes as tuples on disk for a sweep the other way, in which each has its other neighbour first."""
@@ -158,8 +182,8 @@ class _Level:
         codes = self.codes.take(positions).astype(np.int64)
         return codes if upward else self.top_code - codes
 
-    def _is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return self.codes.take(positions) & 1 > self.codes.take(positions - 1) & 1
+    def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
+        return positions.compress(self.codes.take(positions) & 1 > self.codes.take(positions - 1) & 1)
 
 
 class _RangeMinima:
@@ -190,18 +214,26 @@ class _RangeMinima:
 
 
 def _completed(symbols: np.ndarray, suffixes: Suffixes, cap: int) -> Suffixes:
-    """Raise lower bounds of common prefixes to their true values, by comparing the few symbols that follow."""
+    """Raise lower bounds of common prefixes to their true values."""
     previous = len(symbols)
-    for positions, common in suffixes:
+    for positions, known in suffixes:
         neighbours, previous = np.append(previous, positions[:-1]), positions[-1]
-        most = np.minimum(len(symbols) - np.maximum(positions, neighbours), cap)
-        unsure = np.flatnonzero(common < most)
-        while len(unsure):
-            known = common[unsure]
-            unsure = unsure[symbols.take(positions[unsure] + known) == symbols.take(neighbours[unsure] + known)]
-            common[unsure] += 1
-            unsure = unsure[common[unsure] < most[unsure]]
-        yield positions, common
+        yield positions, _common_prefixes(symbols, positions, neighbours, known, cap)
+
+
+def _common_prefixes(
+    symbols: np.ndarray, own: np.ndarray, other: np.ndarray, known: np.ndarray, cap: np.ndarray | int
+) -> np.ndarray:
+    """Compare pairs of suffixes beyond what is ``known`` to be common, updating that in place."""
+    most = np.minimum(len(symbols) - np.maximum(own, other), cap)
+    unsure = np.flatnonzero(known < most)
+    while len(unsure):
+        reached = known.take(unsure)
+        is_equal = symbols.take(own.take(unsure) + reached) == symbols.take(other.take(unsure) + reached)
+        unsure, reached = _where(is_equal, unsure, reached + 1)
+        known[unsure] = reached
+        unsure = unsure.compress(reached < most.take(unsure))
+    return known
 
 
 def _tuples(keys: np.ndarray, positions: np.ndarray, common: np.ndarray | int) -> np.ndarray:
@@ -210,5 +242,6 @@ def _tuples(keys: np.ndarray, positions: np.ndarray, common: np.ndarray | int) -
     return rows
 
 
-def _where(wanted: np.ndarray, positions: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return positions[wanted], common[wanted]
+def _where(wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    places = np.flatnonzero(wanted)
+    return [column.take(places) for column in columns]
