@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from lockstep.llm.arrays import bounds_of, changes
+from lockstep.llm.arrays import bounds_of, order_of_chains
 
 NO_SYMBOL = -1
 
@@ -52,7 +52,7 @@ class FmIndex:
 
     def __init__(self, text: np.ndarray, sampling: int = 16):
         text = np.append(text, 0).astype(np.int32)
-        suffixes = suffix_array(text)
+        suffixes = order_of_chains(text, np.arange(1, len(text) + 1) % len(text))
         self._preceding = WaveletTree(text[suffixes - 1])
         sampled = suffixes % sampling == 0
         self._is_sampled, self._samples = BitVector(sampled), suffixes[sampled]
@@ -77,19 +77,3 @@ class FmIndex:
             positions[waiting[sampled]] = self._samples[self._is_sampled.rank(rows[sampled])] + steps
             rows, waiting, steps = self._preceding.follow(rows[~sampled]), waiting[~sampled], steps + 1
         return positions
-
-
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of a text that ends in its only zero, doubling the compared length for those still tied."""
-    order = np.sort(text.astype(np.int64) << 32 | np.arange(len(text))) & 2**32 - 1
-    ranks, tied, keys, compared = np.empty(len(text), dtype=np.int64), np.arange(len(text)), text[order], 1
-    while True:
-        opens = changes(keys)
-        ranks[order[tied]] = np.maximum.accumulate(tied * opens)
-        tied = tied[~(opens & np.roll(opens, -1))]
-        if not len(tied):
-            return order
-        suffixes = order[tied]
-        keys = ranks[suffixes] << 32 | ranks[suffixes + compared]
-        by_key = np.argsort(keys)
-        order[tied], keys, compared = suffixes[by_key], keys[by_key], 2 * compared
