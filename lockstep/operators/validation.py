@@ -19,7 +19,7 @@ from lockstep.models.scorer import CohortScorer
 from lockstep.operators.cohorts import fold_of_loan, usable_cohorts, usable_rows
 from lockstep.operators.segments import Segments, split_by_segment
 from lockstep.operators.subsets import Subset
-from lockstep.sources.small import small_table
+from lockstep.sources.small import collect_settings, small_table
 from lockstep.study import TEST, TRAIN, Study
 
 GROUPS_AT_ONCE = 1000
@@ -89,7 +89,7 @@ def challenge_score(
     """Per group, the test Brier score of an existing ``score`` column against that of a newly fitted model.
 
     A group needs ``least_per_label`` train rows of each label, and the challenger must win by ``margin``.
-    Groups are fitted a bounded number at a time, however many there are.
+    Groups are fitted a bounded number at a time.
     """
     in_train, in_test, label = F.col("cohort") == TRAIN, F.col("cohort") == TEST, F.col(study.label)
     cohorts = (
@@ -109,7 +109,7 @@ def challenge_score(
     )
     rows = []
     try:
-        for wave in itertools.batched(groups.toLocalIterator(), GROUPS_AT_ONCE):
+        for wave in itertools.batched(collect_settings(groups, "groups with a model of their own"), GROUPS_AT_ONCE):
             members = cohorts.where(F.col(by).isin([group[by] for group in wave]))
             with CohortScorer(members, study, "brier", by=[by], features=variables) as scorer:
                 splits = scorer.splits_by(by)

@@ -9,7 +9,7 @@ from lockstep import book
 from lockstep.operators.cohorts import complete_cohorts
 from lockstep.operators.features import require_dates
 from lockstep.queries import sql_fragments as sql
-from lockstep.sources.folders import WorkFolder, checkpointed
+from lockstep.sources.folders import WorkFolder
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
 from lockstep.sources.small import small_table
 from lockstep.sources.staging import StagingArea
@@ -41,9 +41,9 @@ def refresh_staged_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     first_load = loaded_before(_FIRST_LOAD_ENDS)
     with StagingArea(spark, "whole_book") as area:
         area.stage(rows.where(first_load).select("cohort", *study.columns), [TEST])
-        before = checkpointed(area.read(TEST).groupBy(study.date).agg(F.count("*").alias("rows_before")))
+        before = _rows_per_day(area, "rows_before")
         area.refresh(TEST, rows, arrivals=rows.where(~first_load))
-        after = checkpointed(area.read(TEST).groupBy(study.date).agg(F.count("*").alias("rows_after")))
+        after = _rows_per_day(area, "rows_after")
     days = before.join(after, study.date, "right").fillna({"rows_before": 0})
     return days.withColumn("changed", F.col("rows_before") != F.col("rows_after"))
 
@@ -135,5 +135,11 @@ def sink_error_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read(results.error_name, ERROR_SCHEMA)
 
 
+def _rows_per_day(area: StagingArea, name: str) -> DataFrame:
+    """The staged test rows of each day, counted now, as the table is about to change."""
+    counts = area.read(TEST).groupBy(area.date).count().collect()
+    return small_table(area.spark, counts, f"{area.date} date, {name} bigint")
+
+
 def _stage(area: StagingArea, source: DataFrame, study: Study) -> dict[str, int]:
     return area.stage(complete_cohorts(source, study).select("cohort", *study.columns), list(study.periods))

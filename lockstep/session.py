@@ -26,7 +26,9 @@ _overrides_lock = threading.Lock()
 
 def start_session(name: str = "lockstep", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizes come from ``settings`` or from ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    # A checkpoint that backs a result is removed once nothing refers to that result any more.
+    builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

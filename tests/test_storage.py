@@ -175,7 +175,7 @@ def test_checkpoints_of_a_block_are_removed_with_it(spark):
     with Checkpoints() as checkpoints:
         assert checkpoints.write(spark.range(9).repartition(2)).count() == 9
         assert len(set(shared.glob("*/rdd-*")) - before) == 1
-    assert set(shared.glob("*/rdd-*")) == before
+    assert not set(shared.glob("*/rdd-*")) - before
 
 
 def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
