@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lockstep import book
+from lockstep import Period, Study, book
 from lockstep.operators import validation as validation_operators
 from lockstep.operators.cohorts import usable_cohorts
+from lockstep.operators.discovery import propose_segments
 from lockstep.operators.nonlinear import forest_corrected_predictions
 from lockstep.queries import audits, cohorts, models, profiles, searches, validation
 from lockstep.queries.storage import STAGED_COHORTS_SQL
@@ -150,6 +151,18 @@ def test_discovery_finds_the_planted_segments_and_its_predicates_partition_the_r
     assert sum(node.holdout_loss * node.n_holdout for node in proposed) < tree[0].holdout_loss * tree[0].n_holdout
 
 
+def test_discovery_goes_as_deep_as_splits_gain(spark):
+    random, flags = np.random.default_rng(0), ["a", "b", "c"]
+    rows = pd.DataFrame(random.integers(0, 2, (30_000, 3)) * 1.0, columns=flags).assign(x=random.normal(size=30_000))
+    slope = 1 - 2 * rows.a - 4 * rows.a * rows.b * (1 - 2 * rows.c) + 2 * rows.a * rows.b
+    days = {name: f"2020-01-0{number}" for number, name in enumerate(("train", "test", "holdout"), start=1)}
+    rows["label"] = (random.random(len(rows)) < bf.sigmoid(slope * rows.x)) * 1.0
+    rows["observation_dt"] = random.choice(list(days.values()), len(rows))
+    study = Study((*flags, "x"), {name: Period.of(day, day) for name, day in days.items()})
+    tree = propose_segments(spark.createDataFrame(rows), study, flags, ["x"]).collect()
+    assert max(node.depth for node in tree if node.verdict == "proposed") == 3
+
+
 def test_groups_fitted_in_several_waves_give_the_same_comparison(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(validation_operators, "GROUPS_AT_ONCE", 3)
     assert_rows(validation.champion_challenger(spark, odd_dir), expected.champion_challenger(odd_dir))

@@ -13,6 +13,7 @@ from lockstep import book
 from lockstep.queries import streams
 from lockstep.queries.deliveries import NUMBERED_JSON_LINES_SQL, PERKS, RATES
 from lockstep.queries.storage import STAGED_COHORTS_SQL
+from lockstep.sources.small import small_table
 from lockstep.sources.tables import SCHEMAS, follow_table, read_table
 from lockstep.streaming.cohorts import CohortStream
 from lockstep.streaming.features import DeliveryStream, PairingStream
@@ -86,6 +87,15 @@ def test_current_records_and_quarantine(spark, landing, path, odd_dir):
     assert_matches_sql(rejected, rejected_sql, odd_dir)
 
 
+def test_a_line_that_is_no_valid_json_replaces_no_record(spark, path):
+    # The second line is corrupted for the test.
+    keys = '"loannumber":1,"observation_dt":"2-3-2019"'
+    job, lines = DeliveryStream(spark, path, PERKS), [f'{{{keys},"perk_amount":5}}', f"{{{keys}}},null]}} junk"]
+    for number, line in enumerate(lines):
+        job.take_batch(small_table(spark, [(number, line)], "line_id bigint, raw_line string"), number)
+    assert job.read().collect() == [(1, dt.date(2019, 2, 3), 0, 5.0, None)]
+
+
 def test_pairs(spark, landing, path, odd_dir):
     waves = landing.waves("loan_observations", "new_features")
     pairs = run_in_waves(lambda: PairingStream(spark, path, RATES, dt.timedelta(hours=720)), waves)
