@@ -15,6 +15,7 @@ sequence length. Only counts per length and per range ever leave the executors.
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.batches import totals_before
 from lockstep.llm.arrays import bounds_of, owners_of
 from lockstep.llm.texts import Texts, slices_by_size
-from lockstep.llm.tokenizing import Encoder
+from lockstep.llm.tokenizing import SharedEncoder
 from lockstep.sources.folders import Checkpoints, WorkFolder, checkpointed
 from lockstep.sources.small import small_table
 
@@ -50,7 +51,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
         raise ValueError("a sequence holds at least one token")
     spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
     cut = documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        partial(_pieces, tokenizer, end_id, capacity),
+        partial(_pieces, SharedEncoder(spark, tokenizer), end_id, capacity),
         f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary",
     )
     numbered, path = cut.withColumn("item", F.monotonically_increasing_id()), (WorkFolder(spark, "pieces") / "ids").path
@@ -97,11 +98,11 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
         return checkpointed(reduce(DataFrame.union, placed).select("item", "sequence_id", offset.alias("offset")))
 
 
-def _pieces(tokenizer: str, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _pieces(
+    encoder: SharedEncoder, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for documents in (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], SLICE_BYTES)):
-        encoder = encoder or Encoder(tokenizer)
-        ids, bounds = encoder.encode(Texts.of(documents["text"]))
+        ids, bounds = encoder.get().encode(Texts.of(documents["text"]))
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE), np.diff(bounds) + 1
         piece_bounds = bounds_of(-(-sizes // capacity))
         owners = owners_of(piece_bounds)
@@ -161,7 +162,7 @@ def _sweep(events: DataFrame) -> DataFrame:
 def _match(ranged: DataFrame) -> DataFrame:
     """Give each piece and slot its ``partner``, if any. A level has at most one piece and one slot of each size."""
     totals = sorted(ranged.groupBy("range_no").sum("step").collect())
-    carried = zip([range_no for range_no, _ in totals], bounds_of([total for _, total in totals]).tolist(), strict=False)
+    carried = zip(dict(totals), accumulate(dict(totals).values(), initial=0), strict=False)
     one_per_range = small_table(ranged.sparkSession, carried, "range_no int, carried bigint")
     level = F.col("carried") + F.col("before") + F.col("is_gap").cast("int")
     along = Window.partitionBy(level).orderBy(F.desc("size"), F.desc("is_gap"))

@@ -8,12 +8,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lockstep.llm.arrays import as_lists, bounds_of, from_lists
 from lockstep.llm.texts import Texts, slices_by_size
 
-MOST_REMEMBERED_BYTES = 32 * 2**20
+MOST_REMEMBERED_BYTES = 48 * 2**20
 ENCODED_AT_ONCE = 2**16
 _SPACES, _STOPS = " \n", ".,"
 
@@ -33,7 +34,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._encodes_words_alone = _encodes_words_alone(json.loads(definition))
-        self._forget()
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
@@ -43,23 +44,34 @@ class Encoder:
         return ids, bounds[np.searchsorted(cuts, texts.bounds)]
 
     def _ids_of(self, parts: pa.Array) -> pa.Array:
-        if self._parts.nbytes + self._ids.nbytes > MOST_REMEMBERED_BYTES:
-            self._forget()
         places = np.full(len(parts) + 1, -1)
         places[pc.index_in(self._parts, parts).fill_null(-1).to_numpy()] = np.arange(len(self._parts))
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self._parts) + np.arange(len(new))
         fresh = parts.take(new)
         encoded = [self._tokenize(fresh[some]) for some in slices_by_size(fresh, ENCODED_AT_ONCE)]
-        self._parts, self._ids = pa.concat_arrays([self._parts, fresh]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places[:-1])
+        ids = pa.concat_arrays([self._ids, *encoded])
+        # The common words are among the first to be seen, so there is no need to make room for later ones.
+        if self._parts.nbytes + fresh.nbytes + ids.nbytes <= MOST_REMEMBERED_BYTES:
+            self._parts, self._ids = pa.concat_arrays([self._parts, fresh]), ids
+        return ids.take(places[:-1])
 
     def _tokenize(self, parts: pa.Array) -> pa.Array:
         ids = [each.ids for each in self._tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)]
         return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids))))
 
-    def _forget(self) -> None:
-        self._parts, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+class SharedEncoder:
+    """Hands each Python worker one :class:`Encoder` for all its tasks, so that they share the words it has seen."""
+
+    def __init__(self, spark: SparkSession, definition: str):
+        self._of_worker = spark.sparkContext.broadcast({"definition": definition})
+
+    def get(self) -> Encoder:
+        own = self._of_worker.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(own["definition"])
+        return own["encoder"]
 
 
 def _encodes_words_alone(definition: dict) -> bool:
