@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType, VariantType
 
 from lockstep.llm.expressions import let, or_empty
 
+TURNS_PER_RECORD = 64
 TURNS = "array<struct<role: string, text: string>>"
 # A field name with its colon, an opening, a closing or a plain type, as Spark prints the schema of a variant.
 _SCHEMA_TOKEN = r"(?:`(?:[^`]++|``)*+`|\w++): |OBJECT<|ARRAY<|>|[A-Z_]++(?:\([0-9,]++\))?"
@@ -126,6 +127,22 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     return records.withColumn("chat", let(parsed, lambda record: let(field_paths(record), lambda of: read(record, of))))
 
 
+def records_of_rows(rows: DataFrame, turns_per_record: int = TURNS_PER_RECORD) -> DataFrame:
+    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a ``record`` per ``part`` of a conversation.
+
+    A part covers ``turns_per_record`` turn numbers, so a huge conversation is spread over many tasks, and parts sort
+    in the order of their turns. Null turns come last, and ties go by role and then text. A null role or text is empty,
+    and a null id is a conversation like any other.
+    """
+    message = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("content"))
+    record = F.struct(F.sort_array(F.collect_list(message)).alias("messages"))
+    return rows.groupBy("conv_id", part_of_turn(turns_per_record).alias("part")).agg(record.alias("record"))
+
+
+def part_of_turn(turns_per_record: int) -> Column:
+    return F.struct(F.col("turn").isNull().alias("is_last"), F.floor(F.col("turn") / turns_per_record).alias("number"))
+
+
 def field_paths(record: Column) -> Column:
     """The sorted paths of all plain values in a variant."""
 

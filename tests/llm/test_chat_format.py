@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lockstep.llm.chat_format import ChatTemplate, format_chats
-from lockstep.llm.chat_layouts import LAYOUTS, Fields, Layout, Messages, canonical_turns
+from lockstep.llm.chat_layouts import LAYOUTS, Fields, Layout, Messages, canonical_turns, records_of_rows
 from lockstep.sources.small import small_table
 
 PAIR = [("user", "Q"), ("assistant", "A")]
@@ -59,6 +59,14 @@ def test_a_layout_of_ones_own_reads_typed_records(spark):
         canonical_turns(typed, "r", [layout, Layout("again", layout.parts)])
 
 
+def test_rows_of_turns_are_gathered_in_parts(spark):
+    turns = [(None, "user", "last"), (2, None, None), (0, "user", "b"), (0, "user", "a"), (0, "user", "a")]
+    rows = small_table(spark, turns, "turn int, role string, text string").selectExpr("*", "1 conv_id", "'extra' part")
+    parts = canonical_turns(records_of_rows(rows, turns_per_record=2)).orderBy("part").collect()
+    expected = [[("user", "a"), ("user", "a"), ("user", "b")], [("", "")], [("user", "last")]]
+    assert [part.chat.turns for part in parts] == expected
+
+
 def test_hostile_texts_come_back_and_never_form_a_control_string(spark):
     template, draw = ChatTemplate(), random.Random(0)
     bits = [*template.controls, "\\", "\\\\", "<", "<|", "im_end|>", "/s>", "$1", "\n", "🙂", "\ufeff", "a", "<\\/s>"]
