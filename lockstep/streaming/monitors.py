@@ -29,7 +29,7 @@ class _StoredAggregate(StreamJob):
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], date: str):
         super().__init__(spark, path)
         stored = f"{schema}, batch_no bigint"
-        self._table = CurrentTable(spark, f"{path}/figures", stored, keys, ["batch_no"], date, span="year")
+        self._table = CurrentTable(spark, f"{path}/figures", stored, keys, ["batch_no"], date)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         with setting(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
