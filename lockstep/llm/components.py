@@ -11,17 +11,19 @@ def smallest_reachable(edges: DataFrame, checkpoints: Checkpoints) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node of the edges that is not itself a root.
 
     Large-star and small-star steps alternate until only stars are left, which takes few steps even on long paths
-    (Kiveris and others, 2014). Minima are joined back, so no node's neighbours have to fit in one task.
+    (Kiveris and others, 2014). Minima are written out and joined back, which lets Spark split a node with very many
+    neighbours.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = checkpoints.write(edges.where("node <> root").distinct())
     while not _only_stars(edges):
-        lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        large = edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
-        lowest = large.groupBy("node").agg(F.min("root").alias("lowest"))
-        small = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
-        previous, edges = edges, checkpoints.write(small.where("node <> root").union(lowest).distinct())
+        with Checkpoints() as step:
+            lowest = step.write(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
+            large = edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+            lowest = step.write(large.groupBy("node").agg(F.min("root").alias("lowest")))
+            small = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
+            previous, edges = edges, checkpoints.write(small.where("node <> root").union(lowest).distinct())
         checkpoints.remove(previous)
     return edges
 

@@ -10,6 +10,9 @@ One tree over a whole corpus would have every bit set near its top, so there is
    and each pair of them is traversed by a task of its own.
 4. The *core* of a crowded home is the visitors so close to the home's own text that any two of them must link. Their
    links are counted without being listed, so a huge family of near copies costs only linear work.
+
+Totals per shingle, home or component are written out before they are joined back. Straight from an aggregate, they
+would pass its partitioning on to the join, and Spark could not split a crowded key.
 """
 
 from fractions import Fraction
@@ -70,7 +73,7 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 5, threshold:
     linked = broadcast_if_small(texts.where("n_links > 0").select("digest", "leader"))
     rows = documents.select(F.struct("*").alias("row"), _digest().alias("digest"))
     leads = F.col("row.doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("digest") == F.col("leader.digest"))
-    leaders = rows.join(linked, "digest").where(leads).groupBy("digest")
+    leaders = rows.join(linked.where("digest = leader.digest").select("leader"), leads, "semi").groupBy("digest")
     leaders = leaders.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return rows.join(linked, "digest", "anti").unionByName(leaders).select("row.*")
 
@@ -100,7 +103,8 @@ def _linked_texts(documents: DataFrame, width: int, threshold: float, tree_token
         )
         members = documents.select("doc_id", _digest().alias("digest")).join(texts.where("n_links > 0"), "digest")
         first = F.min(F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "digest"))
-        return checkpointed(texts.join(members.groupBy("root").agg(first.alias("leader")), "root", "left"))
+        leaders = checkpoints.write(members.groupBy("root").agg(first.alias("leader")))
+        return checkpointed(texts.join(leaders, "root", "left"))
 
 
 class _Shingles(NamedTuple):
@@ -142,7 +146,7 @@ def _links(sets: DataFrame, threshold: Fraction, tree_tokens: int, checkpoints:
     """Rows of a ``node``, a ``root`` in its component, and a part of its number of ``links`` with other texts' rows."""
     weight = F.greatest(F.size("tokens"), F.lit(tree_tokens // MOST_LEAVES)).alias("weight")
     sets = sets.select("*", weight)
-    visits = checkpoints.write(_mark_cores(_visits(sets), sets, threshold, tree_tokens))
+    visits = checkpoints.write(_mark_cores(_visits(sets, threshold, checkpoints), sets, threshold, tree_tokens))
 
     def trees(of: Column) -> Column:
         return F.least(F.ceil(F.sum(F.col("weight") * of.cast("int")) / tree_tokens), F.count_if(of)).cast("int")
@@ -153,13 +157,15 @@ def _links(sets: DataFrame, threshold: Fraction, tree_tokens: int, checkpoints:
         trees(in_core).alias("core_trees"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
     )
-    visits = visits.join(checkpoints.write(homes), "home")
-    within_cores = visits.where(in_core).select("node", "home", F.col("core_copies") - F.col("copies"))
+    homes = checkpoints.write(homes)
+    cores = broadcast_if_small(homes.select("home", "core_copies").dropna())
+    other_copies = F.col("core_copies") - F.col("copies")
+    within_cores = visits.where(in_core).join(cores, "home").select("node", "home", other_copies)
 
     draw, rim_trees, core_trees = F.xxhash64("node"), F.col("rim_trees"), F.col("core_trees")
     tree = F.when(in_core, rim_trees + F.pmod(draw, core_trees)).otherwise(F.pmod(draw, rim_trees))
     partners = indexes(F.when(in_core, rim_trees).otherwise(rim_trees + core_trees))
-    leaves = visits.select(
+    leaves = visits.join(homes, "home").select(
         "home", "node", "copies", "size", "tokens", "earlier", tree.alias("tree"), F.explode(partners).alias("partner")
     )
     leaves = leaves.withColumns({"low": F.least("tree", "partner"), "high": F.greatest("tree", "partner")})
@@ -167,18 +173,24 @@ def _links(sets: DataFrame, threshold: Fraction, tree_tokens: int, checkpoints:
     def traverse(pair_of_trees: pa.Table) -> pa.Table:
         return _traverse(pair_of_trees, threshold)
 
-    found = leaves.groupBy("home", "low", "high").applyInArrow(traverse, "node bigint, root bigint, links bigint")
-    return found.union(within_cores)
+    # Left alone, Spark would keep the join's partitioning, in which all trees of a home share one task.
+    pairs_of_trees = leaves.repartition("home", "low", "high").groupBy("home", "low", "high")
+    return pairs_of_trees.applyInArrow(traverse, "node bigint, root bigint, links bigint").union(within_cores)
 
 
-def _visits(sets: DataFrame) -> DataFrame:
+def _visits(sets: DataFrame, threshold: Fraction, checkpoints: Checkpoints) -> DataFrame:
     """Each set at each of its homes, with the ``crowd`` there and its ``earlier`` homes, the more crowded ones."""
     own_shingles = (F.col("size") - F.size("tokens")).alias("own_shingles")
-    postings = sets.select("node", "weight", own_shingles, F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
-    homes = postings.groupBy("token").agg(F.min(F.struct("own_shingles", "node")).alias("host"), F.count("*").alias("n"))
-    homes = homes.where("n > 1").select("token", F.col("host.node").alias("home"))
-    visitors = postings.join(homes, "token").select("home", "node", "weight").distinct()
-    visitors = visitors.join(visitors.groupBy("home").agg(F.sum("weight").alias("crowd")), "home")
+    token = F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token")
+    postings = sets.select("node", "size", "weight", own_shingles, token)
+    # Most shingles that are shared by chance have two holders, whose sizes alone rule out a link.
+    sizes_fit = F.min("size") * threshold.denominator >= F.max("size") * threshold.numerator
+    may_link = (F.count("*") > 2) | (F.count("*") == 2) & sizes_fit
+    host = F.min(F.struct("own_shingles", "node"))["node"]
+    homes = postings.groupBy("token").agg(F.when(may_link, host).alias("home")).dropna()
+    visitors = postings.join(checkpoints.write(homes), "token").select("home", "node", "weight").distinct()
+    visitors = checkpoints.write(visitors)
+    visitors = visitors.join(checkpoints.write(visitors.groupBy("home").agg(F.sum("weight").alias("crowd"))), "home")
     tours = visitors.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("crowd", "home")), False).alias("tour"))
     stops = sets.join(tours, "node").select("*", F.posexplode("tour").alias("stop_no", "stop"))
     earlier = F.slice("tour.home", 1, F.col("stop_no")).alias("earlier")
