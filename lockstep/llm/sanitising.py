@@ -92,7 +92,7 @@ def _digest(text: Column) -> Column:
 
 
 def _disclosures(texts: DataFrame, policy: Policy, checkpoints: Checkpoints) -> DataFrame:
-    """For each distinct text, by ``digest``: each ``term`` near one of its entities, with its ``disclosure`` of that."""
+    """For each distinct text, by ``digest``: each risky ``term`` near one of its entities."""
     text = F.col("text")
     suspects = texts.where(policy.may_apply(text)).groupBy("text").agg(F.count("*").alias("copies"))
     mentions = suspects.withColumn("digest", _digest(text)).select("digest", "copies", F.inline(policy.mentions(text)))
@@ -102,11 +102,13 @@ def _disclosures(texts: DataFrame, policy: Policy, checkpoints: Checkpoints) ->
 
     of_entity = near.drop("term").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     of_both = near.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"))
-    of_term = texts.select(F.explode(policy.terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    words = texts.select(F.explode(policy.terms(text)).alias("term"))
+    of_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
     # A word that is glued to a mention is seen near it without being a word of the document.
     given_term = F.col("with_both") / F.greatest("with_term", "with_both")
     information = -F.log(F.col("with_entity") / max(1, texts.count()))
-    scored = of_both.join(of_term, "term").join(of_entity, "entity")
+    # Spark can split a common term or entity in a join only if neither side comes straight from an aggregate.
+    scored = of_both.join(checkpoints.write(of_term), "term").join(checkpoints.write(of_entity), "entity")
     scored = scored.select("entity", "term", (1 + F.try_divide(F.log(given_term), information)).alias("disclosure"))
     return near.join(checkpoints.write(scored.where(F.col("disclosure") >= policy.threshold)), ["entity", "term"])
 
