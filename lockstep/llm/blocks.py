@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.arrays import as_lists, changes, from_lists
+from lockstep.llm.memory import release_memory
 from lockstep.sources.folders import checkpointed
 from lockstep.sources.small import broadcast_if_small
 
@@ -96,9 +97,9 @@ class Blocks:
             return _questions(block, find(block), buckets, key_type, count_copies, with_homes)
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-            found, answers = find(block), answers.sort_by("bucket")
-            _, places, _ = _distinct(found, buckets)
-            return finish(block, found, Tally(*(from_lists(column)[0][places] for column in answers.columns[2:])))
+            result = _conclusion(block, find(block), answers.sort_by("bucket"), buckets, finish)
+            release_memory()
+            return result
 
         questions = self.rows.groupBy("block").applyInArrow(
             ask, f"block int, bucket int, hashes array<{sql_key_type}>, counts array<float>{homes}"
@@ -154,6 +155,11 @@ def _answers(questions: pa.Table) -> pa.Table:
     return answers.append_column("homes", as_lists(homes[places], bounds))
 
 
+def _conclusion(block: pa.Table, found: Hashed, answers: pa.Table, buckets: int, finish: Callable) -> pa.Table:
+    _, places, _ = _distinct(found, buckets)
+    return finish(block, found, Tally(*(from_lists(column)[0][places] for column in answers.columns[2:])))
+
+
 def _least(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     least = np.full(count, np.iinfo(values.dtype).max, dtype=values.dtype)
     np.minimum.at(least, groups, values)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm.arrays import SPANS, Spans, as_lists, bounds_of, owners_of, ranges
 from lockstep.llm.fm_index import NO_SYMBOL, FmIndex
+from lockstep.llm.memory import released_after
 from lockstep.llm.texts import LETTERS_AND_DIGITS, Texts, Words, slices_by_size, with_nulls_of
 from lockstep.sources.folders import checkpointed
 
@@ -89,7 +90,7 @@ def _phrases(items: pa.Table, width: int) -> _Phrases:
 def _searcher(phrases: _Phrases, shard_bytes: int, ids: str):
     @F.arrow_udf(f"n_words bigint, spans {SPANS}, item_ids {ids}, clean_text string")
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
+        for texts, spans in released_after(batches):
             for shard in slices_by_size(texts, shard_bytes):
                 yield _search_shard(texts[shard], spans[shard], phrases)
 

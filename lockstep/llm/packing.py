@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.batches import totals_before
 from lockstep.llm.arrays import bounds_of, owners_of
+from lockstep.llm.memory import released_after
 from lockstep.llm.texts import Texts, slices_by_size
 from lockstep.llm.tokenizing import SharedEncoder
 from lockstep.sources.folders import Checkpoints, WorkFolder, checkpointed
@@ -101,7 +102,8 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
 def _pieces(
     encoder: SharedEncoder, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for documents in (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], SLICE_BYTES)):
+    slices = (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], SLICE_BYTES))
+    for documents in released_after(slices):
         ids, bounds = encoder.get().encode(Texts.of(documents["text"]))
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE), np.diff(bounds) + 1
         piece_bounds = bounds_of(-(-sizes // capacity))

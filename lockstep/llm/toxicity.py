@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.arrays import as_lists, from_lists, owners_of
+from lockstep.llm.memory import released_after
 from lockstep.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from lockstep.llm.texts import LETTERS_AND_DIGITS, Texts, Words, slices_by_size
 from lockstep.sources.folders import Checkpoints
@@ -44,7 +45,7 @@ class ToxicityModel:
 
         @F.arrow_udf("severity double, grade int, p_toxic double, toxic boolean")
         def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
+            for texts in released_after(batches):
                 for rows in slices_by_size(texts, SLICE_BYTES):
                     yield self._assess(texts[rows], cutoff)
 
@@ -107,7 +108,7 @@ def _examples(labelled: DataFrame) -> DataFrame:
 
     @F.arrow_udf("terms array<bigint>, counts array<int>, n_words bigint")
     def bag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in released_after(batches):
             for rows in slices_by_size(texts, SLICE_BYTES):
                 terms, counts, n_words = _count_terms(texts[rows])
                 bounds = np.searchsorted(counts.rows, np.arange(len(n_words) + 1))
@@ -135,7 +136,7 @@ def _fetch(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, SparseRo
     """The grade of each example, its counts of the given terms, and its number of words."""
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released_after(batches):
             hashes, bounds = from_lists(batch["terms"])
             places = _places(hashes, terms)
             known = np.flatnonzero(places >= 0)
