@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given, with ``n_chars`` brought up to date where a text has changed.
 A null or empty text passes every stage, and is packed as a lone end marker. No documents give no rows. The operators'
 own docstrings say how they treat null ids, repeated rows and ties.
+
+The stages that stream texts to Python limit the session's Arrow batches, which only :func:`run` undoes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +20,16 @@ from lockstep.llm.sanitising import sanitise
 from lockstep.llm.tables import read_corpus_table
 from lockstep.llm.tokenizing import read_tokenizer
 from lockstep.llm.toxicity import train_toxicity_model
+from lockstep.session import setting
 from lockstep.sources.folders import WorkFolder
 
+# A task holds several copies of an Arrow batch outside the heap, and Spark's default lets one reach 64 MB.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, trained on the corpus's labelled ones, judges to be toxic."""
+    spark.conf.set(*BATCH_BYTES)
     corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return train_toxicity_model(corpus, labels).assess(_wrapped(docs)).where("not toxicity.toxic").select("document.*")
 
@@ -34,6 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of the benchmark, and drop the documents that consist of nothing else."""
+    spark.conf.set(*BATCH_BYTES)
     searched = decontaminate(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     has_more = covered("contamination.spans") < F.greatest("contamination.n_words", F.lit(1))
     return _with_text(searched.where(has_more), F.col("contamination.clean_text"))
@@ -46,6 +54,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of at most 1,024 tokens."""
+    spark.conf.set(*BATCH_BYTES)
     return pack_documents(docs, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT_ID)
 
 
@@ -62,8 +71,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written to the shared folder, where only the last one's files stay."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), WorkFolder(spark, name)
-        result.write.parquet((folder / "rows").path)
+        with setting(spark, *BATCH_BYTES):
+            result, folder = stage(spark, docs, sf_dir), WorkFolder(spark, name)
+            result.write.parquet((folder / "rows").path)
         if previous:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet((folder / "rows").path), folder
