@@ -11,15 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.llm.arrays import as_lists, from_lists, owners_of
+from lockstep.llm.arrays import as_lists, bounds_of, from_lists, owners_of
 from lockstep.llm.memory import released_after
 from lockstep.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from lockstep.llm.texts import LETTERS_AND_DIGITS, Texts, Words, slices_by_size
 from lockstep.sources.folders import Checkpoints
 from lockstep.sources.small import broadcast_if_small
 
-STEM_BYTES = 4
-SLICE_BYTES = 2 * 2**20
+# A word also counts towards its first few bytes, so that the inflections and compounds of a root share their evidence.
+STEM_BYTES = np.array([4, 5, 6, 7])
+SLICE_BYTES = 2**20
 # A term is taken for abusive if this share of the examples that hold it are toxic.
 ABUSIVE_SHARE = 0.9
 
@@ -53,9 +54,8 @@ class ToxicityModel:
         return documents.withColumn("toxicity", assess.asNondeterministic()(F.col("text").cast("string")))
 
     def _assess(self, texts: pa.Array, cutoff: float) -> pa.StructArray:
-        terms, counts, n_words = _count_terms(texts)
-        weights = np.append(self.weights, 0)[_places(terms, self.terms)]
-        scores = _dampened(counts, n_words).times(weights)
+        _, counts, n_words = _count_terms(texts, self.terms)
+        scores = _dampened(counts, n_words).times(self.weights)
         at_least = sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds)) * (n_words > 0)[:, None]
         steps = np.diff(self.grades, prepend=0)
         p_toxic = at_least[:, self.grades > 0].max(axis=1, initial=0)
@@ -137,13 +137,10 @@ def _fetch(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, SparseRo
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in released_after(batches):
-            hashes, bounds = from_lists(batch["terms"])
-            places = _places(hashes, terms)
-            known = np.flatnonzero(places >= 0)
-            bounds = np.searchsorted(known, bounds)
-            counts = as_lists(from_lists(batch["counts"])[0][known], bounds)
+            columns, is_known = _places(*from_lists(batch["terms"]), terms)
+            counts = as_lists(from_lists(batch["counts"])[0][is_known], columns.offsets.to_numpy())
             rest = batch.select(["version", "grade", "n_words"])
-            yield rest.append_column("columns", as_lists(places[known], bounds)).append_column("counts", counts)
+            yield rest.append_column("columns", columns).append_column("counts", counts)
 
     schema = "version bigint, grade int, n_words bigint, columns array<int>, counts array<int>"
     table = examples.mapInArrow(narrow, schema).toArrow().sort_by("version")
@@ -152,16 +149,24 @@ def _fetch(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, SparseRo
     return table["grade"].to_numpy(), counts, table["n_words"].to_numpy()
 
 
-def _count_terms(texts: pa.Array) -> tuple[np.ndarray, SparseRows, np.ndarray]:
-    """The hashes of all words and stems, how often each text holds each of them, and its number of words."""
+def _count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The given terms or else all that occur, how often each text holds each of them, and its number of words."""
     words = Words.of(Texts.of(texts).lower(), LETTERS_AND_DIGITS)
-    stems = pc.binary_slice(words.vocabulary, 0, STEM_BYTES).dictionary_encode()
-    # Inverting the bits keeps a stem apart from the word that is spelled alike.
-    terms = np.append(words.vocabulary_hashes(), ~words._replace(vocabulary=stems.dictionary).vocabulary_hashes())
-    codes = np.stack([words.codes, len(words.vocabulary) + stems.indices.to_numpy()[words.codes]])
-    entries, counts = np.unique(owners_of(words.bounds).astype(np.int64) << 32 | codes, return_counts=True)
+    found, bounds = _words_and_stems(words)
+    terms = np.unique(found) if terms is None else terms
+    columns, word_bounds = from_lists(_places(found, bounds, terms)[0].take(words.codes))
+    entries, counts = np.unique(np.int64(owners_of(word_bounds[words.bounds])) << 32 | columns, return_counts=True)
     matrix = SparseRows(*np.divmod(entries, 2**32), counts.astype(np.int32), (len(texts), len(terms)))
-    return terms.view(np.int64), matrix, np.diff(words.bounds)
+    return terms, matrix, np.diff(words.bounds)
+
+
+def _words_and_stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A list of terms for each distinct word: its hash, and each stem that it is long enough for, read as a number."""
+    data, bounds = Texts.of(words.vocabulary)
+    first_bytes = data.take(bounds[:-1, None] + np.arange(8), mode="clip").view("<i8")
+    terms = np.column_stack([words.vocabulary_hashes().view(np.int64), first_bytes & (256**STEM_BYTES - 1)])
+    exists = np.diff(bounds)[:, None] >= np.append(0, STEM_BYTES)
+    return terms[exists], bounds_of(exists.sum(axis=1))
 
 
 def _dampened(counts: SparseRows, n_words: np.ndarray) -> SparseRows:
@@ -169,6 +174,8 @@ def _dampened(counts: SparseRows, n_words: np.ndarray) -> SparseRows:
     return counts._replace(values=np.log1p(200 * counts.values / (100 + n_words[counts.rows])))
 
 
-def _places(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Where each hash stands among the terms, or -1."""
-    return pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+def _places(found: np.ndarray, bounds: np.ndarray, terms: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+    """Lists of found terms as their places among ``terms``, the unknown ones left out, and which ones were known."""
+    places = pc.index_in(found, pa.array(terms)).fill_null(-1).to_numpy()
+    is_known = places >= 0
+    return as_lists(places[is_known], bounds_of(is_known)[bounds]), is_known

@@ -40,6 +40,17 @@ def test_expected_severity_follows_held_out_grades(spark, table):
     assert model.assess(table([])).collect() == []
 
 
+def test_new_endings_of_an_insult_are_told_from_a_harmless_root_that_starts_alike(spark, table):
+    draw = random.Random(0)
+    roots = ["snarkl" if doc_id % 5 == 0 else "snared" for doc_id in range(500)]
+    endings = ("".join(draw.choices("abcdefgh", k=6)) for _ in roots)
+    rows = list(enumerate(" ".join([*words(draw, 40), root + ending]) for root, ending in zip(roots, endings)))
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)]
+    model = train_toxicity_model(table(rows), small_table(spark, labels, LABELS))
+    flagged = model.assess(table(rows[400:])).where("toxicity.toxic").collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(400, 500, 5))
+
+
 @pytest.mark.parametrize(("tables", "least_recall"), [("sf0.01", 0.8), ("sf0.1", 0.9)])
 def test_held_out_flags_of_the_corpus(spark, tables, least_recall):
     folder = Path(os.environ["TEST_DATA_DIR"], tables)
