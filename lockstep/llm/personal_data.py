@@ -44,10 +44,15 @@ class Detector:
         return F.when(text.rlike(self.hint), found).otherwise(F.array().cast(MENTIONS))
 
 
+def whole_word(pattern: str) -> str:
+    """A pattern that matches only where no word goes on before or after it."""
+    return f"(?<![{WORD_CHARACTERS}])(?:{pattern})(?![{WORD_CHARACTERS}])"
+
+
 def topics(terms: Sequence[str]) -> Detector:
     """A detector of sensitive words or phrases, such as diagnoses, in any case."""
     choices = "|".join(map(re.escape, sorted(filter(None, terms), key=len, reverse=True))) or "(?!)"
-    pattern = f"(?iu)(?<![{WORD_CHARACTERS}])(?:{choices})(?![{WORD_CHARACTERS}])"
+    pattern = f"(?iu){whole_word(choices)}"
     return Detector("topic", pattern, pattern, F.lower)
 
 

@@ -11,7 +11,7 @@ from lockstep.llm.expressions import covered, or_empty
 from lockstep.llm.jaccard_join import link_similar_documents
 from lockstep.llm.packing import pack_documents
 from lockstep.llm.personal_data import DETECTORS
-from lockstep.llm.sanitising import sanitise
+from lockstep.llm.sanitising import WORD_SHAPES, Policy, sanitise
 from lockstep.llm.substring_dedup import remove_repeated_windows
 from lockstep.llm.suffix_dedup import remove_repeated_strings
 from lockstep.llm.tables import read_corpus_table
@@ -20,6 +20,7 @@ from lockstep.llm.toxicity import train_toxicity_model
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+PRIVACY_POLICY = Policy(shapes=WORD_SHAPES)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
     kinds = [detector.kind for detector in DETECTORS]
-    return sanitise(_texts(spark, data_dir)).select(
+    return sanitise(_texts(spark, data_dir), PRIVACY_POLICY).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

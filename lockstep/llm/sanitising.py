@@ -14,11 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.expressions import let, or_empty, running_maxima, running_totals, slices
-from lockstep.llm.personal_data import DETECTORS, WORD_CHARACTERS, Detector
+from lockstep.llm.personal_data import DETECTORS, WORD_CHARACTERS, Detector, whole_word
 from lockstep.sources.folders import Checkpoints, checkpointed
 
 FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, replacement: string>>"
 REMOVED = "[REDACTED]"
+# Classes of words that can be told by their spelling in any language, narrow ones first.
+WORD_SHAPES = {
+    "[YEAR]": "(?:19|20)[0-9]{2}",
+    "[NUMBER]": r"\p{N}++",
+    "[CODE]": rf"[\p{{L}}\p{{M}}]*+\p{{N}}[{WORD_CHARACTERS}]*+",
+    "[NAME]": r"\p{Lu}[\p{L}\p{M}]*+",
+}
 
 
 @dataclass(frozen=True)
@@ -27,13 +34,14 @@ class Policy:
 
     A term occurs with an entity if it stands within ``reach`` words of it, and is risky if its disclosure is at least
     ``threshold``. ``categories`` maps a general word to the lower-case words that it may stand in for, narrow
-    categories first.
+    categories first. ``shapes`` does the same with a pattern for each whole word as written, like ``WORD_SHAPES``.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.9
     reach: int = 5
     categories: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    shapes: Mapping[str, str] = field(default_factory=dict)
 
     def may_apply(self, text: Column) -> Column:
         hints = dict.fromkeys(detector.hint for detector in self.detectors)
@@ -43,20 +51,25 @@ class Policy:
         return F.concat(*(detector.mentions(text, self.reach) for detector in self.detectors))
 
     def terms(self, text: Column) -> Column:
-        """The distinct lower-case words of a text, and their categories."""
+        """The distinct lower-case words of a text, and their categories and shapes."""
         words = F.array_remove(F.array_distinct(F.split(F.lower(text), f"[^{WORD_CHARACTERS}]+")), "")
-        return let(words, lambda own: F.array_union(own, self.categories_of(own))) if self.categories else words
+        if self.categories:
+            words = let(words, lambda own: F.array_union(own, self.categories_of(own)))
+        return F.array_union(words, self.shapes_in(text)) if self.shapes else words
 
     def categories_of(self, words: Column) -> Column:
-        names = (F.when(F.arrays_overlap(words, F.lit(list(its))), name) for name, its in self.categories.items())
-        return F.filter(F.array(*names).cast("array<string>"), lambda name: name.isNotNull())
+        return _names_where({name: F.arrays_overlap(words, F.lit(list(its))) for name, its in self.categories.items()})
+
+    def shapes_in(self, text: Column) -> Column:
+        return _names_where({name: text.rlike(whole_word(pattern)) for name, pattern in self.shapes.items()})
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Replace each protected entity by its kind, and generalise or remove the terms that disclose it.
 
     A risky term is changed throughout each document in which it occurs with its entity, so a document without
-    protected entities is never changed. It becomes its first category that is not risky there, or else ``REMOVED``.
+    protected entities is never changed. It becomes its first category, or else its first shape, that is not itself
+    risky there. If it has none, it becomes ``REMOVED``.
 
     Returns the rows with a struct ``pii``, which replaces any column of that name: ``spans`` (kind, code points and
     replacement; by detector and then by start, the risky terms last with kind ``term``) and ``clean_text``. Where
@@ -78,7 +91,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return F.struct(spans.alias("spans"), clean_text.alias("clean_text"))
 
     entities = F.transform(policy.mentions(text), finding).cast(FINDINGS)
-    spans = F.when(F.col("risky").isNull(), entities).otherwise(F.concat(entities, _occurrences(text, F.col("risky"))))
+    terms = _occurrences(text, F.col("risky"), policy)
+    spans = F.when(F.col("risky").isNull(), entities).otherwise(F.concat(entities, terms))
     suspects = rows.where(policy.may_apply(text)).join(risky, _digest(text) == F.col("digest"), "left")
     changed = suspects.select("row", let(spans, lambda found: result(found, _rewritten(text, found))).alias("pii"))
     # Most documents hold no hint of an entity, and are never shuffled.
@@ -87,6 +101,11 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return both.select(F.col("row").withField("pii", F.col("pii")).alias("row")).select("row.*")
 
 
+def _names_where(conditions: Mapping[str, Column]) -> Column:
+    names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())
+    return F.array_remove(F.array(*names).cast("array<string>"), "")
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 224))
 
@@ -114,7 +133,7 @@ def _disclosures(texts: DataFrame, policy: Policy, checkpoints: Checkpoints) ->
 
 
 def _replacements(disclosures: DataFrame, policy: Policy) -> DataFrame:
-    """For each text that has any, ``risky``: a map from its risky terms to what replaces them."""
+    """For each text that has any, ``risky``: a map from its risky terms to their first safe category or ``REMOVED``."""
     terms = F.col("terms")
 
     def replacement(term: Column) -> Column:
@@ -125,12 +144,17 @@ def _replacements(disclosures: DataFrame, policy: Policy) -> DataFrame:
     return per_text.select("digest", F.map_from_arrays(terms, F.transform(terms, replacement)).alias("risky"))
 
 
-def _occurrences(text: Column, risky: Column) -> Column:
-    """Every word of the text that is a key of ``risky``."""
+def _occurrences(text: Column, risky: Column, policy: Policy) -> Column:
+    """Every word of the text that is a key of ``risky``. Its shape depends on how it is written in each place."""
+
+    def replacement(word: Column) -> Column:
+        safe_shape = F.get(F.array_except(policy.shapes_in(word), F.map_keys(risky)), 0)
+        by_category = F.try_element_at(risky, F.lower(word))
+        return let(by_category, lambda chosen: F.coalesce(F.when(chosen == REMOVED, safe_shape), chosen))
 
     def located(words: Column, gaps: Column) -> Column:
         def finding(word: Column, end: Column) -> Column:
-            return F.struct(F.lit("term"), end - F.length(word), end, F.try_element_at(risky, F.lower(word)))
+            return F.struct(F.lit("term"), end - F.length(word), end, replacement(word))
 
         ends = running_totals(F.transform(words, lambda word, index: F.length(gaps[index]) + F.length(word)))
         return F.filter(F.zip_with(words, ends, finding).cast(FINDINGS), lambda each: each["replacement"].isNotNull())

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from lockstep.llm.personal_data import DETECTORS, topics
-from lockstep.llm.sanitising import Policy, sanitise
+from lockstep.llm.sanitising import WORD_SHAPES, Policy, sanitise
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same_rows, odd_documents
 
@@ -61,6 +61,18 @@ def test_a_risky_term_becomes_its_first_safe_category(table):
     assert clean_texts(table(rows), policy)[1] == "ask about drug or [TOPIC]"
 
 
+def test_a_risky_term_becomes_its_narrowest_safe_shape(table):
+    # Names, numbers and codes are everywhere in this corpus, but its only year stands beside the address.
+    common = [(doc_id, f"Room {doc_id} {text}") for doc_id, text in FILLER]
+    rows = [(1, "Žorvath žorvath 1987 zq@mail.example 90417 k9x2"), (2, None), (3, ""), *common]
+    cleaned = clean_texts(table(rows), Policy(shapes=WORD_SHAPES))
+    assert cleaned == {**dict(rows), 1: "[NAME] [REDACTED] [NUMBER] [EMAIL] [NUMBER] [CODE]"}
+
+    dated = [*rows, *((doc_id, "in 2001") for doc_id in range(500, 550))]
+    cleaned = clean_texts(table(dated), Policy(categories={"postcode": ["90417", "2001"]}, shapes=WORD_SHAPES))
+    assert cleaned[1] == "[NAME] [REDACTED] [YEAR] [EMAIL] postcode [CODE]"
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], {}), ([(1, f"pay {CARD}")], {1: "pay [CARD]"})])
 def test_corpora_too_small_to_disclose_anything(table, rows, expected):
     assert clean_texts(table(rows)) == expected
