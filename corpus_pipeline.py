@@ -15,7 +15,7 @@ from lockstep.llm.decontamination import decontaminate
 from lockstep.llm.expressions import covered
 from lockstep.llm.jaccard_join import keep_one_per_group
 from lockstep.llm.packing import pack_documents
-from lockstep.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
+from lockstep.llm.queries import END_OF_DOCUMENT_ID, PRIVACY_POLICY, TOKENIZER_FILE
 from lockstep.llm.sanitising import sanitise
 from lockstep.llm.tables import read_corpus_table
 from lockstep.llm.tokenizing import read_tokenizer
@@ -48,8 +48,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card and phone numbers, and the words that would give them away."""
-    return _with_text(sanitise(_wrapped(docs)), F.col("pii.clean_text"))
+    """Replace addresses, card and phone numbers, and generalise or remove the words that would give them away."""
+    return _with_text(sanitise(_wrapped(docs), PRIVACY_POLICY), F.col("pii.clean_text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
