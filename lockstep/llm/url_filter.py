@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.expressions import let, or_empty
+from lockstep.llm.url_rules import ALLOW, BLOCK, Rules, normal_host, with_ruling
 from lockstep.sources.folders import Checkpoints, checkpointed
 from lockstep.sources.small import broadcast_if_small
 
-ALLOW, BLOCK = "allow", "block"
 FOLDS = 5
 # A suffix's share of blocked URLs is pulled towards the overall share with the weight of this many URLs.
 PRIOR_URLS = 20
@@ -70,39 +68,28 @@ def train_url_model(labelled: DataFrame, most_examples: int = 100_000, trees: in
         return UrlModel(fitted, checkpointed(counts.groupBy("suffix").agg(*sums)), share)
 
 
-def filter_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, cutoff: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Rules, model: UrlModel, cutoff: float = 0.5) -> DataFrame:
     """Judge each ``url``. ``rules`` maps a host with the start of a path, such as ``example.net/en/``, to a verdict.
 
-    A rule fits its host and all subdomains. The longest that fits decides, and of equally long ones that with the
-    longer host. Where none fits, the URL is blocked if the model's probability exceeds ``cutoff``.
+    A large blocklist is given as a table of ``rule`` and ``verdict`` instead, whose rows with a null are ignored. A
+    rule fits its host and all subdomains. The longest that fits decides; ties go to the longer host, and then to
+    ``block``. Where none fits, the URL is blocked if the model's probability exceeds ``cutoff``.
 
     Returns the rows with a struct ``screening``, which replaces any column of that name: ``host`` (A to Z in lower
     case), ``path``, ``rule`` (or null), ``verdict`` and ``p_block``. A URL that is null or has no ``://`` has an empty
     host and path, and is left to the model. Each row is judged alone on its whole URL, so ids and repeated rows do not
     matter. An empty table gives no rows.
     """
-    if any(verdict not in (ALLOW, BLOCK) or not rule.partition("/")[0] for rule, verdict in rules.items()):
-        raise ValueError(f"a rule starts with a host, and its verdict is {ALLOW!r} or {BLOCK!r}")
-    scored = model.score(_parsed(pages.select(F.struct("*").alias("row"), or_empty("url").alias("url"))))
-
-    def ruling(rule: Column, verdict: Column) -> Column:
-        return F.struct("host", "path", rule.cast("string").alias("rule"), verdict.alias("verdict"), "p_block")
-
-    longest_first = sorted(rules, key=lambda rule: (len(rule), len(rule.partition("/")[0])), reverse=True)
-    by_rule = (F.when(_fits(rule), ruling(F.lit(rule), F.lit(rules[rule]))) for rule in longest_first)
-    by_model = ruling(F.lit(None), F.when(F.col("p_block") > cutoff, BLOCK).otherwise(ALLOW))
-    screened = F.col("row").withField("screening", F.coalesce(*by_rule, by_model))
-    return scored.select(screened.alias("row")).select("row.*")
+    parsed = _parsed(pages.select(F.struct("*").alias("row"), or_empty("url").alias("url")))
+    by_model = F.when(F.col("p_block") > cutoff, BLOCK).otherwise(ALLOW)
+    rule, verdict = F.col("ruling.rule").alias("rule"), F.coalesce("ruling.verdict", by_model).alias("verdict")
+    screened = F.col("row").withField("screening", F.struct("host", "path", rule, verdict, "p_block"))
+    return model.score(with_ruling(parsed, rules)).select(screened.alias("row")).select("row.*")
 
 
 def _parsed(urls: DataFrame) -> DataFrame:
-    host = F.translate(F.regexp_extract("url", _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
-    return urls.withColumns({"host": host, "path": F.regexp_extract("url", _HOST_AND_PATH, 2)})
-
-
-def _fits(rule: str) -> Column:
-    host, slash, path = rule.partition("/")
-    return F.concat(F.lit("."), "host").endswith(f".{host.lower()}") & F.col("path").startswith(slash + path)
+    host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
+    return urls.withColumns({"host": normal_host(host), "path": path})
 
 
 def _suffix(kind: str) -> Column:

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from lockstep.llm.url_filter import ALLOW, BLOCK, filter_urls, train_url_model
+from lockstep.llm.url_filter import filter_urls, train_url_model
+from lockstep.llm.url_rules import ALLOW, BLOCK
 from lockstep.sources.small import small_table
 
 LABELLED = "url string, blocked boolean"
@@ -56,8 +57,10 @@ def test_held_out_urls_are_told_by_spelling_and_suffix(spark, model):
     assert sum((found[url].verdict == BLOCK) == blocked for url, blocked in held_out.items()) >= 0.98 * len(held_out)
 
 
-def test_the_longest_rule_decides_and_the_model_takes_the_rest(spark, model):
-    for url, screening in screenings(spark, [*ODD, *ODD], RULES, model).items():
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_rule_decides_and_the_model_takes_the_rest(spark, model, as_table):
+    rules = small_table(spark, RULES.items(), "rule string, verdict string") if as_table else RULES
+    for url, screening in screenings(spark, [*ODD, *ODD], rules, model).items():
         assert screening[:4] == (*ODD[url], BLOCK if screening.p_block > 0.5 else ALLOW)[:4]
 
 
