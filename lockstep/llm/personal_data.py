@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lockstep.llm.expressions import let, running_totals
+from lockstep.llm.expressions import indexes, let, running_totals, slices
 
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-MENTIONS = "array<struct<kind: string, start: bigint, end: bigint, entity: string, context: string>>"
+MENTIONS = "array<struct<kind: string, start: bigint, end: bigint, entity: string>>"
 
 
 @dataclass(frozen=True)
@@ -26,15 +26,12 @@ class Detector:
     hint: str
     entity: Callable[[Column], Column]
 
-    def mentions(self, text: Column, reach: int) -> Column:
-        """The accepted matches in code points, each with up to ``reach`` words on either side as its ``context``."""
+    def mentions(self, text: Column) -> Column:
+        """The accepted matches in code points, in order."""
 
         def located(matches: Column, gaps: Column) -> Column:
             def mention(end: Column, index: Column) -> Column:
-                before = F.substring_index(gaps[index], " ", -reach - 1)
-                after = F.substring_index(gaps[index + 1], " ", reach + 1)
-                start, entity = end - F.length(matches[index]), self.entity(matches[index])
-                return F.struct(F.lit(self.kind), start, end, entity, F.concat_ws(" ", before, after))
+                return F.struct(F.lit(self.kind), end - F.length(matches[index]), end, self.entity(matches[index]))
 
             ends = running_totals(F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match)))
             return F.filter(F.transform(ends, mention).cast(MENTIONS), lambda found: found["entity"].isNotNull())
@@ -44,6 +41,32 @@ class Detector:
         return F.when(text.rlike(self.hint), found).otherwise(F.array().cast(MENTIONS))
 
 
+def contexts(text: Column, mentions: Column, reach: int) -> Column:
+    """For each of one detector's mentions, up to ``reach`` words on either side. Bare punctuation is no word."""
+
+    def pieces(edges: Column) -> Column:
+        starts = indexes(F.size(edges) - 1)
+        spans = F.transform(starts, lambda at: F.struct(edges[at].alias("start"), edges[at + 1].alias("end")))
+        word = F.lit(rf"[{WORD_CHARACTERS}]\S*+")
+        return F.transform(slices(text, spans), lambda piece: F.regexp_extract_all(piece, word, 0))
+
+    def around(words: Column, ends: Column) -> Column:
+        def context(_: Column, index: Column) -> Column:
+            first, beyond = ends[2 * index], ends[2 * index + 1]
+            count = F.least(first, F.lit(reach))
+            return F.concat_ws(" ", F.slice(words, first - count + 1, count), F.slice(words, beyond + 1, reach))
+
+        return F.transform(mentions, context)
+
+    def joined(parts: Column) -> Column:
+        ends = running_totals(F.transform(parts, lambda part: F.size(part))).cast("array<int>")
+        return let(F.flatten(parts), lambda words: let(ends, lambda bound: around(words, bound)))
+
+    inner = F.flatten(F.transform(mentions, lambda mention: F.array(mention["start"], mention["end"])))
+    parts = let(F.array_append(F.array_prepend(inner, 0), F.length(text).cast("long")), pieces)
+    return F.when(F.size(mentions) > 0, let(parts, joined)).otherwise(F.array().cast("array<string>"))
+
+
 def whole_word(pattern: str) -> str:
     """A pattern that matches only where no word goes on before or after it."""
     return f"(?<![{WORD_CHARACTERS}])(?:{pattern})(?![{WORD_CHARACTERS}])"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.expressions import let, or_empty, running_maxima, running_totals, slices
-from lockstep.llm.personal_data import DETECTORS, WORD_CHARACTERS, Detector, whole_word
+from lockstep.llm.personal_data import DETECTORS, WORD_CHARACTERS, Detector, contexts, whole_word
 from lockstep.sources.folders import Checkpoints, checkpointed
 
 FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, replacement: string>>"
@@ -32,9 +32,12 @@ WORD_SHAPES = {
 class Policy:
     """What to protect, and how strictly.
 
-    A term occurs with an entity if it stands within ``reach`` words of it, and is risky if its disclosure is at least
-    ``threshold``. ``categories`` maps a general word to the lower-case words that it may stand in for, narrow
-    categories first. ``shapes`` does the same with a pattern for each whole word as written, like ``WORD_SHAPES``.
+    A term occurs with an entity if one document holds both, however far apart, and is risky if its disclosure is at
+    least ``threshold``. Any word that the corpus has only once would pass that test. So the two must also share
+    ``support`` distinct texts, or stand within ``reach`` words of each other in one.
+
+    ``categories`` maps a general word to the lower-case words that it may stand in for, narrow categories first.
+    ``shapes`` does the same with a pattern for each whole word as written, like ``WORD_SHAPES``.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -42,13 +45,26 @@ class Policy:
     reach: int = 5
     categories: Mapping[str, Sequence[str]] = field(default_factory=dict)
     shapes: Mapping[str, str] = field(default_factory=dict)
+    support: int = 2
 
     def may_apply(self, text: Column) -> Column:
         hints = dict.fromkeys(detector.hint for detector in self.detectors)
         return reduce(operator.or_, map(text.rlike, hints))
 
     def mentions(self, text: Column) -> Column:
-        return F.concat(*(detector.mentions(text, self.reach) for detector in self.detectors))
+        return F.concat(*(detector.mentions(text) for detector in self.detectors))
+
+    def entities(self, text: Column) -> Column:
+        """For each mention, its ``entity`` and the words within reach as its ``context``."""
+
+        def entity(mention: Column, context: Column) -> Column:
+            name = F.concat_ws(":", mention["kind"], mention["entity"])
+            return F.struct(name.alias("entity"), context.alias("context"))
+
+        def in_context(mentions: Column) -> Column:
+            return F.zip_with(mentions, contexts(text, mentions, self.reach), entity)
+
+        return F.concat(*(let(detector.mentions(text), in_context) for detector in self.detectors))
 
     def terms(self, text: Column) -> Column:
         """The distinct lower-case words of a text, and their categories and shapes."""
@@ -73,7 +89,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Returns the rows with a struct ``pii``, which replaces any column of that name: ``spans`` (kind, code points and
     replacement; by detector and then by start, the risky terms last with kind ``term``) and ``clean_text``. Where
-    spans overlap, the one that starts first, and then the longer, gives the replacement for all.
+    spans overlap, the one that starts first, and then the longer, gives the replacement for all. A word that lies
+    wholly within an entity has no span of its own.
 
     A null or empty text has no spans and is its own clean text, and a long one is read whole. Ids play no part, and a
     repeated row counts as one more document. An empty table gives no rows.
@@ -92,7 +109,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     entities = F.transform(policy.mentions(text), finding).cast(FINDINGS)
     terms = _occurrences(text, F.col("risky"), policy)
-    spans = F.when(F.col("risky").isNull(), entities).otherwise(F.concat(entities, terms))
+    with_terms = let(entities, lambda found: F.concat(found, _outside(terms, found)))
+    spans = F.when(F.col("risky").isNull(), entities).otherwise(with_terms)
     suspects = rows.where(policy.may_apply(text)).join(risky, _digest(text) == F.col("digest"), "left")
     changed = suspects.select("row", let(spans, lambda found: result(found, _rewritten(text, found))).alias("pii"))
     # Most documents hold no hint of an entity, and are never shuffled.
@@ -111,25 +129,51 @@ def _digest(text: Column) -> Column:
 
 
 def _disclosures(texts: DataFrame, policy: Policy, checkpoints: Checkpoints) -> DataFrame:
-    """For each distinct text, by ``digest``: each risky ``term`` near one of its entities."""
+    """For each distinct text, by ``digest``: each ``term``, anywhere in it, that is risky for one of its entities."""
+    holders = checkpoints.write(_holders(texts, policy))
+    mentions = checkpoints.write(_in_circles(holders.select("digest", "copies", F.inline("entities")), checkpoints))
+    words = texts.select(F.explode(policy.terms(F.col("text"))).alias("term"))
+    # Spark can split a common term or entity in a join only if neither side comes straight from an aggregate.
+    of_term = checkpoints.write(words.groupBy("term").agg(F.count("*").alias("with_term")))
+    information = -F.log(F.col("with_entity") / max(1, texts.count()))
+
+    def discloses(with_both: Column) -> Column:
+        return 1 + F.try_divide(F.log(with_both / F.col("with_term")), information) >= policy.threshold
+
+    circles = mentions.select("digest", "copies", "circle", "with_entity").distinct()
+    terms = holders.select("digest", F.explode("terms").alias("term")).join(of_term, "term")
+    # No pair is more frequent than the rarer of the two, which rules out most pairs before they are counted.
+    pairs = checkpoints.write(terms.join(circles, "digest").where(discloses(F.least("with_entity", "with_term"))))
+    of_both = pairs.groupBy("circle", "term", "with_entity", "with_term")
+    scored = of_both.agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+    near = mentions.select("circle", F.explode(policy.terms(F.col("context"))).alias("term"), F.lit(True).alias("near"))
+    scored = scored.where(discloses(F.col("with_both"))).join(near.distinct(), ["circle", "term"], "left")
+    risky = scored.where(F.col("near") | (F.col("support") >= policy.support)).select("circle", "term")
+    return pairs.join(checkpoints.write(risky), ["circle", "term"])
+
+
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that has ``entities``: these, its ``digest``, its number of ``copies`` and its ``terms``."""
     text = F.col("text")
+
+    def if_any(entities: Column) -> Column:
+        found = F.struct(entities.alias("entities"), policy.terms(text).alias("terms"))
+        return F.when(F.size(entities) > 0, F.array(found))
+
     suspects = texts.where(policy.may_apply(text)).groupBy("text").agg(F.count("*").alias("copies"))
-    mentions = suspects.withColumn("digest", _digest(text)).select("digest", "copies", F.inline(policy.mentions(text)))
-    entity = F.concat_ws(":", "kind", "entity").alias("entity")
-    near = mentions.select("digest", "copies", entity, F.explode_outer(policy.terms(F.col("context"))).alias("term"))
-    near = checkpoints.write(near.distinct())
-
-    of_entity = near.drop("term").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    of_both = near.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"))
-    words = texts.select(F.explode(policy.terms(text)).alias("term"))
-    of_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    # A word that is glued to a mention is seen near it without being a word of the document.
-    given_term = F.col("with_both") / F.greatest("with_term", "with_both")
-    information = -F.log(F.col("with_entity") / max(1, texts.count()))
-    # Spark can split a common term or entity in a join only if neither side comes straight from an aggregate.
-    scored = of_both.join(checkpoints.write(of_term), "term").join(checkpoints.write(of_entity), "entity")
-    scored = scored.select("entity", "term", (1 + F.try_divide(F.log(given_term), information)).alias("disclosure"))
-    return near.join(checkpoints.write(scored.where(F.col("disclosure") >= policy.threshold)), ["entity", "term"])
+    return suspects.select(_digest(text).alias("digest"), "copies", F.inline(let(policy.entities(text), if_any)))
+
+
+def _in_circles(mentions: DataFrame, checkpoints: Checkpoints) -> DataFrame:
+    """The mentions with the number of documents ``with_entity``, and a 128-bit hash of their set as its ``circle``.
+
+    Entities that stand in the same documents are disclosed alike. Scored once for all of them, the terms of a long
+    list of addresses need not be paired with each address.
+    """
+    circle = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "digest")).alias(half) for half in ("upper", "lower")))
+    per_entity = mentions.select("entity", "digest", "copies").distinct().groupBy("entity")
+    of_entity = per_entity.agg(F.sum("copies").alias("with_entity"), circle.alias("circle"))
+    return mentions.join(checkpoints.write(of_entity), "entity").drop("entity")
 
 
 def _replacements(disclosures: DataFrame, policy: Policy) -> DataFrame:
@@ -148,7 +192,7 @@ def _occurrences(text: Column, risky: Column, policy: Policy) -> Column:
     """Every word of the text that is a key of ``risky``. Its shape depends on how it is written in each place."""
 
     def replacement(word: Column) -> Column:
-        safe_shape = F.get(F.array_except(policy.shapes_in(word), F.map_keys(risky)), 0)
+        safe_shape = F.get(F.filter(policy.shapes_in(word), lambda shape: F.try_element_at(risky, shape).isNull()), 0)
         by_category = F.try_element_at(risky, F.lower(word))
         return let(by_category, lambda chosen: F.coalesce(F.when(chosen == REMOVED, safe_shape), chosen))
 
@@ -164,6 +208,22 @@ def _occurrences(text: Column, risky: Column, policy: Policy) -> Column:
     return let(cut, lambda both: located(both[0], both[1]))
 
 
+def _outside(terms: Column, entities: Column) -> Column:
+    """The spans of terms that do not lie within the span of an entity."""
+
+    def sortable(spans: Column, is_term: bool) -> Column:
+        flag = F.lit(is_term).alias("is_term")
+        return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), flag, span.alias("span")))
+
+    def uncovered(ordered: Column) -> Column:
+        def beyond(covered_to: Column) -> Column:
+            return F.filter(ordered, lambda each, at: each["is_term"] & (each["span"]["end"] > covered_to[at]))
+
+        return let(running_maxima(F.array_prepend(ordered["span"]["end"], 0)), beyond)
+
+    return let(F.sort_array(F.concat(sortable(entities, False), sortable(terms, True))), uncovered)["span"]
+
+
 def _rewritten(text: Column, spans: Column) -> Column:
     def sortable(span: Column) -> Column:
         return F.struct(span["start"].alias("start"), (-span["end"]).alias("longer_first"), span.alias("span"))

@@ -54,6 +54,58 @@ def test_the_threshold_is_a_share_of_the_entitys_information(table, margin, expe
     assert (cleaned[1], cleaned[4]) == (expected, "quill")
 
 
+def test_a_far_name_goes_if_distinct_texts_have_it_with_the_address(table):
+    text = "Zorvath, please write to me or ask the nurse about zq@mail.example"
+    once = "Quibble, please write to me or ask the nurse about other@mail.example"
+    documents = table([(1, text), (2, f"Oneoff {text}"), (3, once), (4, once), *FILLER])
+    found = {row.doc_id: row.pii for row in sanitise(documents).collect()}
+    expected = "[REDACTED], please write to me or ask the nurse about [EMAIL]"
+    assert (found[1].clean_text, found[2].clean_text) == (expected, f"Oneoff {expected}")
+    assert [span.kind for span in found[1].spans] == ["email", "term"]
+    assert found[3].clean_text.startswith("Quibble") and clean_texts(documents, Policy(support=1))[3] == expected
+
+
+def test_far_occurrences_count_towards_disclosure(table):
+    far = "Zorvath please write to me or ask the nurse about zq@mail.example"
+    cleaned = clean_texts(table([*[(1, "Zorvath zq@mail.example")] * 4, *[(2, far)] * 6, *FILLER]))
+    assert cleaned[1] == "[REDACTED] [EMAIL]" and cleaned[2].startswith("[REDACTED] please")
+
+
+def test_rejected_matches_and_padding_do_not_shorten_the_reach(table):
+    rows = [(1, f"Zorvath number12 or {CARD} number13 Quill"), (2, "Vexley - - -       zq@mail.example"), *FILLER]
+    cleaned = clean_texts(table(rows))
+    assert cleaned[1] == "[REDACTED] number12 or [CARD] number13 [REDACTED]"
+    assert cleaned[2] == "[REDACTED] - - -       [EMAIL]"
+
+
+def test_risky_terms_are_those_of_counting_every_pair(table):
+    draw, addresses = random.Random(0), [f"a{number}@x.example" for number in range(60)]
+    vocabulary = [*addresses, *(f"w{number}" for number in range(700))]
+    texts = [draw.choices(vocabulary, k=draw.randint(1, 25)) for _ in range(150)]
+    texts += [*texts[:10], *(text[2:] for text in texts[5:40])]
+    holders = {word: {at for at, text in enumerate(texts) if word in text} for word in vocabulary}
+    near = {(one, other) for text in texts for at, one in enumerate(text) for other in text[max(0, at - 5) : at + 6]}
+
+    def is_risky(word, address):
+        both = holders[word] & holders[address]
+        disclosure = 1 - math.log(len(both) / len(holders[word])) / math.log(len(holders[address]) / len(texts))
+        return disclosure >= 0.9 and ((address, word) in near or len({tuple(texts[at]) for at in both}) > 1)
+
+    def cleaned(word, text):
+        if word in addresses:
+            return "[EMAIL]"
+        return "[REDACTED]" if any(is_risky(word, other) for other in text if other in addresses) else word
+
+    expected = {at: " ".join(cleaned(word, text) for word in text) for at, text in enumerate(texts)}
+    assert clean_texts(table(list(enumerate(map(" ".join, texts))))) == expected
+
+
+def test_a_long_directory_loses_every_name(table):
+    text = "\n".join(f"name{number} box{number}@mail.example" for number in range(3_000))
+    cleaned = clean_texts(table([(1, text), (2, f"please {text}"), *FILLER]))
+    assert cleaned[1] == "\n".join(["[REDACTED] [EMAIL]"] * 3_000)
+
+
 def test_a_risky_term_becomes_its_first_safe_category(table):
     categories = {"antiviral": ["zolvex"], "drug": ["zolvex", "aspirin"]}
     policy = Policy((*DETECTORS, topics(["green pox"])), threshold=0.7, categories=categories)
