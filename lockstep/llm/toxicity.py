@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.llm.arrays import as_lists, bounds_of, from_lists, owners_of
+from lockstep.llm.arrays import as_lists, bounds_of, from_lists, owners_of, ranges
 from lockstep.llm.memory import released_after
 from lockstep.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from lockstep.llm.texts import LETTERS_AND_DIGITS, Texts, Words, slices_by_size
@@ -23,6 +23,8 @@ STEM_BYTES = np.array([4, 5, 6, 7])
 SLICE_BYTES = 2**20
 # A term is taken for abusive if this share of the examples that hold it are toxic.
 ABUSIVE_SHARE = 0.9
+# Passages overlap by half, so any hundred consecutive words lie together in one of them.
+PASSAGE_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,9 @@ class ToxicityModel:
         It holds ``severity``, the expected grade; ``grade``, the median one; ``p_toxic``, the probability of a grade
         above 0; and ``toxic``, whether that exceeds ``cutoff``. The default weighs a miss as three false alarms.
 
-        Every row is scored alone on its whole text, so ids and repeated rows do not matter. A null or empty text has
-        grade 0 for certain. No documents give no rows.
+        A text scores the highest of its whole and of overlapping passages that cover it, so that clean pages cannot
+        dilute an abusive one. Every row is scored alone, so ids and repeated rows do not matter. A null or empty text
+        has grade 0 for certain. No documents give no rows.
         """
 
         @F.arrow_udf("severity double, grade int, p_toxic double, toxic boolean")
@@ -54,8 +57,10 @@ class ToxicityModel:
         return documents.withColumn("toxicity", assess.asNondeterministic()(F.col("text").cast("string")))
 
     def _assess(self, texts: pa.Array, cutoff: float) -> pa.StructArray:
-        _, counts, n_words = _count_terms(texts, self.terms)
-        scores = _dampened(counts, n_words).times(self.weights)
+        words = _words(texts)
+        n_words, (starts, lengths, firsts) = np.diff(words.bounds), _passages(words.bounds)
+        _, counts = _count_terms(words, starts, lengths, self.terms)
+        scores = np.maximum.reduceat(_dampened(counts, lengths).times(self.weights), firsts)
         at_least = sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds)) * (n_words > 0)[:, None]
         steps = np.diff(self.grades, prepend=0)
         p_toxic = at_least[:, self.grades > 0].max(axis=1, initial=0)
@@ -110,7 +115,9 @@ def _examples(labelled: DataFrame) -> DataFrame:
     def bag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in released_after(batches):
             for rows in slices_by_size(texts, SLICE_BYTES):
-                terms, counts, n_words = _count_terms(texts[rows])
+                words = _words(texts[rows])
+                n_words = np.diff(words.bounds)
+                terms, counts = _count_terms(words, words.bounds[:-1], n_words)
                 bounds = np.searchsorted(counts.rows, np.arange(len(n_words) + 1))
                 fields = [as_lists(terms[counts.columns], bounds), as_lists(counts.values, bounds), n_words]
                 yield pa.StructArray.from_arrays(fields, ["terms", "counts", "n_words"])
@@ -149,15 +156,31 @@ def _fetch(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, SparseRo
     return table["grade"].to_numpy(), counts, table["n_words"].to_numpy()
 
 
-def _count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, SparseRows, np.ndarray]:
-    """The given terms or else all that occur, how often each text holds each of them, and its number of words."""
-    words = Words.of(Texts.of(texts).lower(), LETTERS_AND_DIGITS)
+def _words(texts: pa.Array) -> Words:
+    return Words.of(Texts.of(texts).lower(), LETTERS_AND_DIGITS)
+
+
+def _passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and lengths in words of each whole text and then its passages, and where each text's entries begin."""
+    n_words, step = np.diff(bounds), PASSAGE_WORDS // 2
+    entries = bounds_of(np.where(n_words > PASSAGE_WORDS, -(-n_words // step), 1))
+    owners = owners_of(entries)
+    numbers, whole = np.arange(len(owners)) - entries[owners], n_words[owners]
+    lengths = np.where(numbers == 0, whole, PASSAGE_WORDS)
+    return bounds[owners] + np.clip((numbers - 1) * step, 0, whole - lengths), lengths, entries[:-1]
+
+
+def _count_terms(
+    words: Words, starts: np.ndarray, lengths: np.ndarray, terms: np.ndarray | None = None
+) -> tuple[np.ndarray, SparseRows]:
+    """The given terms or else all that occur, and how often each run of words holds each of them."""
     found, bounds = _words_and_stems(words)
     terms = np.unique(found) if terms is None else terms
     columns, word_bounds = from_lists(_places(found, bounds, terms)[0].take(words.codes))
-    entries, counts = np.unique(np.int64(owners_of(word_bounds[words.bounds])) << 32 | columns, return_counts=True)
-    matrix = SparseRows(*np.divmod(entries, 2**32), counts.astype(np.int32), (len(texts), len(terms)))
-    return terms, matrix, np.diff(words.bounds)
+    sizes = word_bounds[starts + lengths] - word_bounds[starts]
+    uses = np.int64(owners_of(bounds_of(sizes))) << 32 | columns[ranges(word_bounds[starts], sizes)]
+    entries, counts = np.unique(uses, return_counts=True)
+    return terms, SparseRows(*np.divmod(entries, 2**32), counts.astype(np.int32), (len(starts), len(terms)))
 
 
 def _words_and_stems(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -51,6 +51,16 @@ def test_new_endings_of_an_insult_are_told_from_a_harmless_root_that_starts_alik
     assert sorted(row.doc_id for row in flagged) == list(range(400, 500, 5))
 
 
+def test_an_abusive_passage_is_found_anywhere_in_a_long_clean_text(spark, table):
+    draw, abuse = random.Random(0), INSULTS[4] * 2
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)]
+    rows = [(doc_id, " ".join([*words(draw, 150), *abuse * toxic])) for doc_id, toxic in labels]
+    model = train_toxicity_model(table(rows), small_table(spark, labels, LABELS))
+    clean, places = words(draw, 6_030), [0, 197, 3_000, 6_030]
+    long = [(-1, " ".join(clean)), *((at, " ".join([*clean[:at], *abuse, *clean[at:]])) for at in places)]
+    assert sorted(row.doc_id for row in model.assess(table(long)).where("toxicity.toxic").collect()) == places
+
+
 @pytest.mark.parametrize(("tables", "least_recall"), [("sf0.01", 0.8), ("sf0.1", 0.9)])
 def test_held_out_flags_of_the_corpus(spark, tables, least_recall):
     folder = Path(os.environ["TEST_DATA_DIR"], tables)
