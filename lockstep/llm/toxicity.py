@@ -25,6 +25,8 @@ SLICE_BYTES = 2**20
 ABUSIVE_SHARE = 0.9
 # Passages overlap by half, so any hundred consecutive words lie together in one of them.
 PASSAGE_WORDS = 200
+# The value of chi-squared, at one degree of freedom, that chance exceeds one time in twenty.
+SIGNIFICANT = 3.84
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,6 @@ def train_toxicity_model(
     *,
     split_flags: bool = True,
     most_examples: int = 20_000,
-    most_terms: int = 1_000,
     penalty: float = 0.02,
 ) -> ToxicityModel:
     """Fit a model to ``labels``, which give some ``doc_id`` values a whole ``grade`` from 0 (clean) upwards.
@@ -83,8 +84,8 @@ def train_toxicity_model(
     If the grades are only 0 and 1 and ``split_flags`` is set, the half of the toxic examples in which abusive terms
     are denser gets grade 2, so that the model tells mild from severe.
 
-    The fit uses a hash sample of at most ``most_examples`` labelled ids, and of their terms the ``most_terms`` that
-    depend most on the label. The two bound what the fit holds in memory.
+    The fit uses a hash sample of at most ``most_examples`` labelled ids, which bounds what it holds in memory. It
+    weighs every term that two toxic examples share and that leans significantly to them, however many there are.
 
     Labels with a null id or a null or negative grade are ignored, as are null texts. An id with several grades has
     the highest, and of several texts under one id only one is used. Copies of a text count once. Without examples
@@ -96,7 +97,7 @@ def train_toxicity_model(
     labelled = texts.join(broadcast_if_small(sample.limit(most_examples)), "doc_id")
     with Checkpoints() as checkpoints:
         examples = checkpoints.write(_examples(labelled))
-        terms, leans, toxic_shares = _telling_terms(examples, most_terms)
+        terms, leans, toxic_shares = _telling_terms(examples)
         grades, counts, n_words = _fetch(examples, terms)
     if split_flags and set(grades) == {0, 1}:
         density = counts.times(1.0 * (toxic_shares >= ABUSIVE_SHARE)) / np.maximum(n_words, 1)
@@ -128,15 +129,18 @@ def _examples(labelled: DataFrame) -> DataFrame:
     return per_text.select("version", "grade", bag("text").alias("bag")).select("version", "grade", "bag.*")
 
 
-def _telling_terms(examples: DataFrame, most_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms that lean most to toxic examples by the chi-squared test, how far, and their toxic share."""
+def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms that lean to toxic examples by the chi-squared test, how far, and their toxic share."""
     is_toxic = F.col("grade") > 0
     total, toxic = examples.agg(F.count("*"), F.count_if(is_toxic)).first()
     uses = examples.select(F.explode("terms").alias("term"), "grade").groupBy("term")
     uses = uses.agg(F.count("*").alias("uses"), F.count_if(is_toxic).alias("toxic"))
     lean = (F.col("toxic") - F.col("uses") * toxic / max(total, 1)) / F.sqrt("uses")
-    best = uses.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "term").limit(most_terms)
-    return tuple(column.to_numpy() for column in best.select("term", lean, F.col("toxic") / F.col("uses")).toArrow())
+    share = toxic / max(total, 1)
+    variance = share * (1 - share) * (1 - F.col("uses") / max(total, 1))
+    telling = uses.where((F.col("toxic") > 1) & (lean > 0) & (lean * lean >= SIGNIFICANT * variance))
+    table = telling.select("term", lean, F.col("toxic") / F.col("uses")).toArrow().sort_by("term")
+    return tuple(column.to_numpy() for column in table)
 
 
 def _fetch(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, SparseRows, np.ndarray]:

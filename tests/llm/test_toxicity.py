@@ -61,6 +61,20 @@ def test_an_abusive_passage_is_found_anywhere_in_a_long_clean_text(spark, table)
     assert sorted(row.doc_id for row in model.assess(table(long)).where("toxicity.toxic").collect()) == places
 
 
+def test_every_insult_of_a_large_vocabulary_counts(spark, table):
+    draw = random.Random(0)
+    # Random letters, made up to stand for insults.
+    insults = ["".join(draw.choices("cdfghjqvwx", k=9)) for _ in range(1_500)]
+    abuse = [[insult] * 3 for insult in insults]
+    added = [*abuse * 3, *[[]] * 9_000]
+    rows = [(doc_id, " ".join([*words(draw, 30), *own])) for doc_id, own in enumerate(added)]
+    labels = [(doc_id, int(bool(own))) for doc_id, own in enumerate(added)]
+    model = train_toxicity_model(table(rows), small_table(spark, labels, LABELS))
+    new = [(doc_id, " ".join([*words(draw, 30), *own])) for doc_id, own in enumerate([*abuse, *[[]] * 50])]
+    flagged = model.assess(table(new)).where("toxicity.toxic").collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(len(abuse)))
+
+
 @pytest.mark.parametrize(("tables", "least_recall"), [("sf0.01", 0.8), ("sf0.1", 0.9)])
 def test_held_out_flags_of_the_corpus(spark, tables, least_recall):
     folder = Path(os.environ["TEST_DATA_DIR"], tables)
