@@ -4,8 +4,13 @@ A k-mer is a closed syncmer if the smallest of its s-mers is its first or its la
 so a shared passage gets the same anchors wherever it stands, and any ``2k - s - 1`` symbols hold at least one.
 
 An *anchor* is one 64-bit integer: a hash of the k-mer in its upper half, and its position in symbols in the lower.
+
+Half of a short text can be too few words for a k-mer. Such a text is therefore also *spelled*: its anchors are followed
+by marked ones over its characters other than white space. Two spelled texts are compared by these, and any other two
+by their ordinary anchors, so a short text still matches a long one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +19,16 @@ from pyspark.sql import functions as F
 from lockstep.llm.expressions import indexes, let, or_empty
 
 # Patterns for one symbol. WORDS takes each character of Thai, Japanese and Chinese alone, as they have no spaces.
-WORDS = r"[^\s\x{0E00}-\x{0E7F}\x{3000}-\x{9FFF}]++|\S"
+# So it does with a run of more than 60 other characters, such as base64 or minified code.
+_LETTER = r"[^\s\x{0E00}-\x{0E7F}\x{3000}-\x{9FFF}]"
+WORDS = rf"(?<!{_LETTER}){_LETTER}{{1,60}}+(?!{_LETTER})|\S"
 CHARACTERS = r"(?s)."
+# A text is short up to this many characters, and beyond if a quarter of its symbols might hold no anchor.
+SHORT_CHARACTERS = 200
 
 _OF_SECOND = 2**31
-_POSITION = _OF_SECOND - 1
+_SPELLED = 2**30
+_POSITION = _SPELLED - 1
 
 
 @dataclass(frozen=True)
@@ -34,7 +44,7 @@ class Syncmers:
             raise ValueError("s must be positive and smaller than k")
 
     def anchors(self, text: Column | str) -> Column:
-        """A text's anchors in order. If it has symbols but no syncmer, all of it is one anchor."""
+        """A text's anchors in order, then any spelled ones. Symbols without a syncmer are one anchor together."""
 
         def smers(symbols: Column) -> Column:
             starts = indexes(F.size(symbols) - self.s + 1)
@@ -57,11 +67,22 @@ class Syncmers:
 
             return let(let(smers(symbols), closed), or_whole)
 
-        width = self.k - self.s + 1
-        return let(F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0), chosen)
+        def with_spelled(symbols: Column) -> Column:
+            is_short = (F.size(symbols) < 4 * (2 * self.k - self.s - 1)) | (F.length(whole) <= SHORT_CHARACTERS)
+            spelled = let(F.regexp_extract_all(whole, F.lit(r"\S"), 0), chosen)
+            marked = F.transform(spelled, lambda anchor: anchor.bitwiseOR(_SPELLED))
+            extra = F.when(is_short & (F.size(symbols) > 0), marked).otherwise(F.array().cast("array<bigint>"))
+            return F.concat(chosen(symbols), extra)
+
+        width, whole = self.k - self.s + 1, or_empty(text)
+        symbols = F.regexp_extract_all(whole, F.lit(self.symbol), 0)
+        return let(symbols, chosen if self.symbol == CHARACTERS else with_spelled)
 
     def shared_passages(self, first: Column, second: Column) -> Column:
-        """Runs of matching anchors at one distance: ``start`` and ``end`` in the first text, and ``other_start``."""
+        """Runs of matching anchors at one distance: ``start`` and ``end`` in the first text, and ``other_start``.
+
+        These count symbols, or characters other than white space where ``spelled`` is true.
+        """
 
         def runs(pairs: Column) -> Column:
             def apart(index: Column) -> Column:
@@ -71,7 +92,7 @@ class Syncmers:
 
             def passage(head: Column, tail: Column) -> Column:
                 start, end = head["position"].alias("start"), (tail["position"] + self.k).alias("end")
-                return F.struct(start, end, head["other"].alias("other_start"))
+                return F.struct(start, end, head["other"].alias("other_start"), head["spelled"].alias("spelled"))
 
             heads = F.filter(pairs, lambda _, index: apart(index))
             return F.zip_with(heads, F.filter(pairs, lambda _, index: apart(index + 1)), passage)
@@ -100,8 +121,10 @@ def likeness(first: Column, second: Column) -> Column:
         sizes = F.size(sets[0]) + F.size(sets[1])
         return let(F.size(F.array_intersect(sets[0], sets[1])), lambda shared: F.try_divide(shared, sizes - shared))
 
-    kmers = F.array(*(F.array_distinct(F.transform(anchors, _kmer)) for anchors in (first, second)))
-    return F.coalesce(let(kmers, jaccard), F.lit(1.0))
+    def compare(*both: Column) -> Column:
+        return let(F.array(*(F.array_distinct(F.transform(anchors, _kmer)) for anchors in both)), jaccard)
+
+    return F.coalesce(_on_equal_terms(first, second, compare), F.lit(1.0))
 
 
 def matches(first: Column, second: Column) -> Column:
@@ -115,11 +138,35 @@ def matches(first: Column, second: Column) -> Column:
 
         return F.sort_array(F.filter(F.transform(merged, pair), lambda found: found.isNotNull()))
 
-    def unpacked(pair: Column) -> Column:
-        return F.struct(F.shiftright(pair, 32).alias("position"), pair.bitwiseAND(_POSITION).alias("other"))
+    def compare(one: Column, other: Column) -> Column:
+        def unpacked(pair: Column) -> Column:
+            places = F.shiftright(pair, 32).alias("position"), pair.bitwiseAND(_POSITION).alias("other")
+            return F.struct(*places, _is_spelled(one).alias("spelled"))
+
+        both = F.concat(one, F.transform(other, lambda anchor: anchor.bitwiseOR(_OF_SECOND)))
+        return F.transform(let(F.sort_array(both), neighbours), unpacked)
+
+    return _on_equal_terms(first, second, compare)
+
+
+def _on_equal_terms(first: Column, second: Column, compare: Callable[[Column, Column], Column]) -> Column:
+    """Compare the spelled anchors of two fingerprints if both have some, and else their ordinary ones."""
+
+    def narrowed(both: Column) -> Column:
+        def of_one_kind(mark: Column) -> Column:
+            def narrow(anchors: Column) -> Column:
+                kept = F.filter(anchors, lambda anchor: anchor.bitwiseAND(_SPELLED) == mark)
+                return F.when(_is_spelled(anchors), kept).otherwise(anchors)
+
+            return F.transform(both, narrow)
+
+        return let(F.when(_is_spelled(both[0]) & _is_spelled(both[1]), _SPELLED).otherwise(0), of_one_kind)
+
+    return let(let(F.array(first, second), narrowed), lambda both: compare(both[0], both[1]))
+
 
-    both = F.concat(first, F.transform(second, lambda anchor: anchor.bitwiseOR(_OF_SECOND)))
-    return F.transform(let(F.sort_array(both), neighbours), unpacked)
+def _is_spelled(anchors: Column) -> Column:
+    return F.try_element_at(anchors, F.lit(-1)).bitwiseAND(_SPELLED) != 0
 
 
 def _run(values: Column, start: Column, length: int) -> list[Column]:

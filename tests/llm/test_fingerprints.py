@@ -1,3 +1,4 @@
+import base64
 import random
 
 import pytest
@@ -55,5 +56,34 @@ def test_a_script_without_spaces_gets_many_anchors(table):
     assert len(fingerprint_documents(table([(1, text)])).first().anchors) > 60
 
 
+def compared(spark, pairs):
+    scheme, one, other = Syncmers(), F.col("one"), F.col("other")
+    texts = small_table(spark, pairs, "one string, other string")
+    prints = texts.select(scheme.anchors(one).alias("one"), scheme.anchors(other).alias("other"))
+    return prints.select(likeness(one, other), scheme.shared_passages(one, other)).collect()
+
+
+def test_short_texts_match_by_their_unchanged_half(spark):
+    pairs = [("morning walks along quiet rivers", other) for other in ("morning walks alter my mood", "just by luck")]
+    (near, (passage,)), unrelated = compared(spark, pairs)
+    assert 0.1 < near < 0.6 and tuple(unrelated) == (0, [])
+    assert passage.spelled and passage.start == passage.other_start <= 2 and 12 <= passage.end <= 14
+
+
+def test_one_more_word_changes_little_at_any_length(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("abcdefghijkl", k=5)) for _ in range(60)]
+    pairs = [(" ".join(words[:count]), " ".join(words[: count + 1])) for count in range(15, 60)]
+    assert min(near for near, _ in compared(spark, pairs)) > 0.8
+
+
+def test_a_long_run_without_spaces_matches_by_its_shifted_half(spark):
+    # Random bytes, made up for the test.
+    run = base64.b64encode(random.Random(0).randbytes(2_250)).decode()
+    ((near, passages),) = compared(spark, [(run[:2_000], run[1_001:])])
+    assert near == pytest.approx(1 / 3, abs=0.05)
+    assert {passage.start - passage.other_start for passage in passages} == {1_001}
+
+
 def test_an_empty_table(table):
     assert fingerprint_documents(table([])).collect() == []
