@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# The most bytes of files that fill one cached partition. Cached rows take up to ten times the room of compressed ones.
+CACHED_SPLIT_BYTES = 16 * 2**20
+
 # For each session and key with open :func:`setting` blocks: its original value, then each block's.
 _overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _overrides_lock = threading.Lock()
@@ -68,3 +71,13 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, latest)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """Cut the files of scans that first run in this block into splits whose rows a task can hold with ease.
+
+    Left alone, Spark widens the splits as a table grows, and a partition that is cached grows with its split.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    chosen = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    return setting(spark, key, min(chosen, CACHED_SPLIT_BYTES))

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.values import on_days, quoted, text_literal
-from lockstep.session import concurrently, setting
+from lockstep.session import concurrently, setting, small_splits
 from lockstep.sources.folders import Folder, Journal, WorkFolder
 from lockstep.study import Period
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_WRITE_TASK = 4_000_000
+# A write task sorts its rows by day, at some eight bytes a value.
+VALUES_PER_WRITE_TASK = 24_000_000
 
 _CONTENTS = "_contents"
 _TABLE_OPTIONS = {
@@ -110,8 +111,9 @@ class StagingArea(StagedCohorts):
         rows = self._dated(rows).where(F.col("cohort").isin(*cohorts)).persist()
         try:
             days = {cohort: {} for cohort in cohorts}
-            for cohort, day, count in rows.groupBy("cohort", self.date).count().collect():
-                days[cohort][day] = count
+            with small_splits(self.spark):
+                for cohort, day, count in rows.groupBy("cohort", self.date).count().collect():
+                    days[cohort][day] = count
 
             def write(cohort: str) -> None:
                 self._write(cohort, rows.where(F.col("cohort") == cohort).drop("cohort"), days[cohort])
@@ -183,7 +185,8 @@ def staged_tables(spark: SparkSession, run_name: str) -> list[str]:
 def spread_by_day(rows: DataFrame, date: str, days: Mapping[dt.date, int]) -> DataFrame:
     """Shuffle rows for a write by day: one file for a usual day, several tasks for a crowded one."""
     total = sum(days.values())
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_WRITE_TASK))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total * len(rows.columns) / VALUES_PER_WRITE_TASK))
     crowded = {day: math.ceil(2 * count * tasks / total) for day, count in days.items() if 2 * count * tasks > total}
     if not crowded:
         return rows.repartition(tasks, date)
