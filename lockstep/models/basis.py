@@ -48,7 +48,7 @@ class Basis:
         self.features = np.flatnonzero(moments.varies[:-1])
         self.size = 1 + len(self.features)
         self.centre = moments.mean[self.features]
-        self._all_centres = moments.mean[:-1]
+        self._names, self._all_centres = names, moments.mean[:-1]
         variance = moments.scatter.diagonal()[self.features] / moments.weight
         self.scale = np.sqrt(variance * moments.rows / (moments.rows - 1))
         self._term_of = {names[feature]: term for term, feature in enumerate(self.features, start=1)}
@@ -95,6 +95,12 @@ class Basis:
         slopes = np.array([model.weights.get(name, 0.0) for name in self._term_of])
         return np.concatenate([[model.intercept + slopes @ self.centre], slopes * self.scale])
 
+    def landmark(self, model: LogisticModel) -> Landmark:
+        """A model of similar rows, taken as the best for these. Columns that are constant here join its intercept."""
+        weights = self.weights(model)
+        weights[0] = model.intercept + self._all_centres @ [model.weights.get(name, 0.0) for name in self._names]
+        return Landmark(weights, np.zeros(self.size), self.intercept_only.curvature)
+
     def scaled_moments(self, moments: Moments) -> tuple[np.ndarray, np.ndarray]:
         """The mean and covariance of the terms over some other set of rows."""
         mean, covariance = np.ones(self.size), np.zeros((self.size, self.size))
@@ -114,10 +120,11 @@ class Basis:
         return unscaled
 
     def curve_probe(self, parts: Sequence[Part], weights: np.ndarray, used: np.ndarray) -> CurveProbe:
-        """A probe for models-by-terms ``weights``, where ``used`` marks the terms of each model."""
-        shared = used.sum(axis=0) >= max(LEAST_SHARERS, len(used) / 2)
+        """A probe for models-by-terms ``weights``, where ``used`` marks the terms of each model's Hessian, if any."""
+        curved = np.flatnonzero(used.any(axis=1))
+        shared = used.sum(axis=0) >= max(LEAST_SHARERS, len(curved) / 2)
         own = np.nonzero(used & ~shared)
-        return CurveProbe(parts, self.features, self.centre, self.scale, weights, np.flatnonzero(shared), own)
+        return CurveProbe(parts, self.features, self.centre, self.scale, weights, curved, np.flatnonzero(shared), own)
 
     def error_probe(self, parts: Sequence[Part], weights: np.ndarray, metric: str) -> ErrorProbe:
         return ErrorProbe(parts, self.features, self.centre, self.scale, weights, metric)

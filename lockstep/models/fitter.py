@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 # Bounds what one pass sends out and gets back. Further models wait for the next passes.
 MOST_HESSIAN_ENTRIES = 2_000_000
+# A fit that began at a similar model and has not converged after this many passes begins again without it.
+# Where the labels are separable, the end depends on the start.
+HEAD_START_PASSES = 5
 
 
 class UnusableCohort(ValueError):
@@ -55,11 +58,12 @@ class Split:
 
 
 class Request(NamedTuple):
-    """One model to fit."""
+    """One model to fit. A model of similar rows, ``like``, saves passes and leads to the same result."""
 
     split: Split
     variables: Sequence[str]
     penalty: Penalty = NO_PENALTY
+    like: LogisticModel | None = None
 
 
 @dataclass(frozen=True)
@@ -128,8 +132,8 @@ class Fitter:
     def _start(self, requests: Sequence[Request]) -> list[tuple[_Family, Terms]]:
         if unknown := set().union(*(request.variables for request in requests)).difference(self.packed.features):
             raise ValueError(f"not among the packed columns: {', '.join(sorted(unknown))}")
-        families = [(self._family(split, penalty), variables) for split, variables, penalty in requests]
-        return [(family, family.start(variables, self.tolerance)) for family, variables in families]
+        families = [(self._family(split, penalty), variables, like) for split, variables, penalty, like in requests]
+        return [(family, family.start(variables, self.tolerance, like)) for family, variables, like in families]
 
     def _family(self, split: Split, penalty: Penalty) -> _Family:
         if (family := self._families.get((split, penalty))) is None:
@@ -157,6 +161,7 @@ class _Family:
     def __init__(self, packed: PackedRows, split: Split, penalty: Penalty, metric: str):
         self.running: dict[Terms, Descent] = {}
         self.best: dict[Terms, _Solution] = {}
+        self._fallbacks: dict[Terms, Descent] = {}
         self._terms_of: dict[tuple[str, ...], Terms] = {}
         self._basis = Basis(packed.features, packed.moments(split.train))
         self._penalty = penalty
@@ -166,7 +171,7 @@ class _Family:
         self._groups = [packed.parts(group) for group in split.test_groups]
         self._group_weights = [packed.weight(group) for group in split.test_groups]
 
-    def start(self, variables: Sequence[str], tolerance: float) -> Terms:
+    def start(self, variables: Sequence[str], tolerance: float, like: LogisticModel | None) -> Terms:
         """The terms of a list's model, which is set going unless it has been before."""
         basis, variables = self._basis, tuple(variables)
         if variables not in self._terms_of:
@@ -174,7 +179,9 @@ class _Family:
             self._terms_of[variables] = terms if self._penalty.strength else basis.independent(terms)
         terms = self._terms_of[variables]
         if terms not in self.best and terms not in self.running:
-            self.running[terms] = self._descent(terms, tolerance)
+            self.running[terms] = self._descent(terms, tolerance, like)
+            if like:
+                self._fallbacks[terms] = self._descent(terms, tolerance)
         return terms
 
     def is_near(self, terms: Terms) -> bool:
@@ -188,6 +195,7 @@ class _Family:
             row[list(terms)] = True
         weights = np.zeros(used.shape)
         weights[used] = np.concatenate([self.running[terms].trial for terms in models])
+        used[[not self.running[terms].needs_hessian for terms in models]] = False
         errors = [self._basis.error_probe(cells, weights, self._metric) for cells in self._groups]
         return [self._basis.curve_probe(self._train, weights, used), *errors]
 
@@ -198,7 +206,14 @@ class _Family:
         nudges, improved = np.zeros_like(curve_probe.weights), []
         for row, terms in enumerate(models):
             descent, used = self.running[terms], np.array(terms)
-            if descent.report(curve.loss[row], curve.gradient[row, used], curve.hessian[row, used][:, used]):
+            hessian = curve.hessian[row, used][:, used] if descent.needs_hessian else None
+            accepted = descent.report(curve.loss[row], curve.gradient[row, used], hessian)
+            is_stuck = not descent.converged and (descent.done or descent.passes >= HEAD_START_PASSES)
+            if is_stuck and terms in self._fallbacks:
+                self.running[terms] = self._fallbacks.pop(terms)
+                self.best.pop(terms, None)
+                continue
+            if accepted:
                 nudges[row, used] = descent.last_step
                 improved.append((row, terms, descent))
             if descent.done:
@@ -208,7 +223,7 @@ class _Family:
         errors = [probe.read(sums[probe] / total, nudges) for probe, total in zip(error_probes, self._group_weights)]
         scores = np.abs(errors).mean(axis=0) if errors else np.full(len(models), np.nan)
         for row, terms, descent in improved:
-            measured = Landmark(curve_probe.weights[row], curve.gradient[row].copy(), curve.hessian[row, 0, 0])
+            measured = Landmark(curve_probe.weights[row], curve.gradient[row].copy(), descent.hessian[0, 0])
             weights = measured.weights + nudges[row]
             self.best[terms] = _Solution(measured, weights, descent.objective, scores[row], descent.converged)
 
@@ -219,13 +234,15 @@ class _Family:
             self._has_warned = True
         return Fit(self._basis.model(variables, best.weights), float(best.objective), float(best.score), best.converged)
 
-    def _descent(self, terms: Terms, tolerance: float) -> Descent:
-        """Begin at the guess from the closest known model one term away, with the intercept to fall back on."""
+    def _descent(self, terms: Terms, tolerance: float, like: LogisticModel | None = None) -> Descent:
+        """Begin at the guess from ``like`` or the closest model one term away, with the intercept to fall back on."""
         basis, used = self._basis, np.array(terms)
         flips = (_flip(terms, term) for term in range(1, basis.size))
         landmarks = [basis.intercept_only, *(self.best[near].landmark for near in flips if self.is_near(near))]
         guesses = [basis.guess(terms, landmark, self._penalty) for landmark in landmarks]
         safe, closest = basis.intercept_only.weights[used], min(guesses, key=lambda guess: guess.distance)
+        if like:
+            closest = basis.guess(terms, basis.landmark(like))
         first_step = guesses[0].weights[used] - safe
         return Descent(safe, basis.intercept_only_loss, first_step, closest.weights[used], self._penalty, tolerance)
 

@@ -10,6 +10,8 @@ import numpy as np
 TOLERANCE = 2e-5
 # A step this short foretells the finished model well enough to plan the next fits by it.
 NEAR = 0.05
+# A step this short changes the Hessian so little that the pass after it need not measure it again.
+SAME_HESSIAN = 7e-4
 # A step that promises less than this has nothing to gain: the rows are separable.
 NO_GAIN = 1e-14
 # How much a mean loss may rise through the order of additions alone.
@@ -97,6 +99,8 @@ class Descent:
     Attributes:
         weights: the best point measured so far, and ``objective`` its mean loss plus penalty.
         is_near: whether the Newton step from there is short enough to be trusted without measuring it.
+        hessian: the latest one reported at a best point.
+        needs_hessian: false if ``trial`` is so close to that point that the next report may leave it out.
     """
 
     def __init__(
@@ -112,47 +116,55 @@ class Descent:
         self.objective = objective
         self.trial = guess
         self.is_near = self.converged = self.done = False
+        self.hessian: np.ndarray | None = None
+        self.needs_hessian = True
+        self.passes = 0
         self._step = step
         self._stride = 2.0
         self._penalty = penalty
         self._tolerance = tolerance
-        self._passes = 0
 
     @property
     def last_step(self) -> np.ndarray:
         """What is known to be missing from ``weights``."""
         return self._step * self.is_near
 
-    def report(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> bool:
+    def report(self, loss: float, gradient: np.ndarray, hessian: np.ndarray | None) -> bool:
         """Take the mean loss and its derivatives at ``trial``; return whether that is the new best point."""
-        self._passes += 1
+        self.passes += 1
         objective = loss + self._penalty.of(self.trial)
         accepted = objective <= self.objective + NOISE
+        self.needs_hessian = True
         if accepted:
+            drift = float(np.linalg.norm(self.trial - self.weights))
+            if hessian is not None:
+                self.hessian, drift = hessian, 0.0
             self.weights, self.objective = self.trial, objective
-            self._aim(gradient, hessian)
+            self._aim(gradient, self.hessian, drift)
         else:
             self._stride = 1.0 if self._stride > 1 else self._stride / 4
             self.done = self._stride < LEAST_STRIDE
-        if self._passes >= MOST_PASSES and not self.done:
+        if self.passes >= MOST_PASSES and not self.done:
             raise FitFailed(f"a fit was still gaining after {MOST_PASSES} passes")
         self.trial = self.weights + self._stride * self._step
         return accepted
 
-    def _aim(self, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def _aim(self, gradient: np.ndarray, hessian: np.ndarray, drift: float) -> None:
+        """Plan the next step. A Hessian from ``drift`` away adds an error of about that times the step's length."""
         step = newton_step(self.weights, gradient, hessian, self._penalty)
         length = float(np.linalg.norm(step))
         gain = self._penalty.of(self.weights) - self._penalty.of(self.weights + step)
         gain -= step @ (gradient + hessian @ step / 2)
         self.is_near = length <= max(NEAR, self._tolerance)
-        if length <= self._tolerance:
+        if length <= self._tolerance and length * drift <= self._tolerance**2:
             self.objective -= gain
             self.done = self.converged = True
-        elif gain < NO_GAIN:
+        elif gain < NO_GAIN and not drift:
             self.done = True
         else:
             # Where a column separates the labels, Newton repeats one step without end. Stride ahead.
             repeats = np.linalg.norm(step - self._step) < length / 5
             reach = 4 + 2 * np.linalg.norm(self.weights)
             self._stride = min(self._stride * 4 if repeats else 1.0, reach / length)
+            self.needs_hessian = bool(drift or repeats or length > SAME_HESSIAN)
         self._step = step

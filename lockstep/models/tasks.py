@@ -34,6 +34,8 @@ PARTITION_SIZES = ""
 
 # The size of the arrays that are worked on: small enough to stay in the processor's cache.
 BLOCK_VALUES = 49_152
+# Flagged parts are picked from this many values at a time, so that rare ones fill their blocks too.
+SIFTED_VALUES = 1_000_000
 # What a task may hold back while it waits for the blocks of rare cells to fill.
 MOST_WAITING_VALUES = 8_000_000
 # exp() overflows a little above this.
@@ -201,7 +203,8 @@ class Probe:
         sign = 1 - 2 * block[-2]
         terms = np.empty((1 + len(self.features), len(sign)))
         terms[0] = 1
-        np.subtract(block[self.features], self.centre[:, None], out=terms[1:])
+        block.take(self.features, axis=0, out=terms[1:], mode="clip")
+        terms[1:] -= self.centre[:, None]
         terms[1:] *= (1 / self.scale)[:, None]
         terms *= sign
         odds = self.weights @ terms
@@ -227,40 +230,54 @@ class ErrorProbe(Probe):
 
 @dataclass(frozen=True, eq=False)
 class CurveProbe(Probe):
-    """Sums the log-loss, its gradient in every term, and its Hessian in the terms that a model uses.
+    """Sums the log-loss, its gradient in every term, and each ``curved`` model's Hessian in the terms it uses.
 
     Neighbouring models have most terms in common. The products of those ``shared`` terms are formed
     once, and one matrix product then gives that part of every Hessian. Each other pair of a model and
-    a term, listed in ``own``, adds one row.
+    a term, listed in ``own``, adds one row. Where nothing is shared, each Hessian is a matrix times its own
+    transpose, of which only one half is computed.
     """
 
+    curved: np.ndarray
     shared: np.ndarray
     own: tuple[np.ndarray, np.ndarray]
 
     def measure(self, block: np.ndarray) -> np.ndarray:
         terms, odds = self._odds_against(block)
-        loss = np.log1p(odds) @ block[-1]
         hit = 1 / (1 + odds)
+        loss = -(np.log(hit) @ block[-1])
         miss = np.multiply(odds, hit, out=odds)
         miss *= block[-1]
         curvature = np.multiply(miss, hit, out=hit)
-        models, own_terms = self.own
-        parts = (
-            loss,
-            miss @ terms.T,
-            curvature @ _pair_products(terms[self.shared]).T,
-            (curvature[models] * terms[own_terms]) @ terms.T,
-        )
+        parts = (loss, miss @ terms.T, *self._hessian_sums(terms, curvature))
         return np.concatenate([part.ravel() for part in parts])
 
+    def _hessian_sums(self, terms: np.ndarray, curvature: np.ndarray) -> Iterator[np.ndarray]:
+        models, own_terms = self.own
+        if len(self.shared):
+            yield curvature[self.curved] @ _pair_products(terms[self.shared]).T
+            yield (curvature[models] * terms[own_terms]) @ terms.T
+        else:
+            for model in self.curved:
+                weighted = terms[own_terms[models == model]]
+                weighted *= np.sqrt(curvature[model])
+                yield weighted @ weighted.T
+
     def read(self, sums: np.ndarray) -> Curve:
         n_models, n_terms = self.weights.shape
         first, second = (self.shared[side] for side in np.triu_indices(len(self.shared)))
-        loss, gradient, shared, own = np.split(sums, np.cumsum([1, n_terms, len(first)]) * n_models)
+        sizes = n_models, n_models * n_terms, len(self.curved) * len(first)
+        loss, gradient, shared, own = np.split(sums, np.cumsum(sizes))
         models, own_terms = self.own
         hessian = np.zeros((n_models, n_terms, n_terms))
-        hessian[:, first, second] = hessian[:, second, first] = shared.reshape(n_models, -1)
-        hessian[models, own_terms, :] = hessian[models, :, own_terms] = own.reshape(-1, n_terms)
+        if len(self.shared):
+            curved = self.curved[:, None]
+            hessian[curved, first, second] = hessian[curved, second, first] = shared.reshape(len(curved), -1)
+            hessian[models, own_terms, :] = hessian[models, :, own_terms] = own.reshape(-1, n_terms)
+        else:
+            used = np.zeros((n_models, n_terms), dtype=bool)
+            used[self.own] = True
+            hessian[used[:, :, None] & used[:, None, :]] = own
         return Curve(loss, gradient.reshape(n_models, n_terms), hessian)
 
 
@@ -285,29 +302,39 @@ def measure_probes(width: int, probes: Sequence[Probe], batches: Batches) -> Key
 
 
 def _blocks_of(unions: Sequence[Sequence[Part]], width: int, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    """The blocks of each union of parts, beside its position."""
+    """The blocks of each union of parts, beside its position. All flagged parts of a cell share one expansion."""
+    flagged = defaultdict(list)
+    for position, parts in enumerate(unions):
+        for cell, flags in parts:
+            if flags:
+                flagged[cell].append((position, flags))
     for batch in batches:
         by_cell = defaultdict(list)
         for cell, stored in decode([batch], np.uint8):
             by_cell[cell].append(stored)
         for position, parts in enumerate(unions):
-            blocks = (_flagged(_expand(stored, width), flags) for cell, flags in parts for stored in by_cell[cell])
-            for block in _join_small_blocks(blocks):
+            blocks = (_expand(stored, width) for cell, flags in parts if not flags for stored in by_cell[cell])
+            for block in _join_small_blocks(blocks, BLOCK_VALUES // 2):
                 yield position, block
+        for cell, wanted in flagged.items():
+            for rows in _join_small_blocks((_expand(stored, width) for stored in by_cell[cell]), SIFTED_VALUES):
+                for position, flags in wanted:
+                    for block in _flagged(rows, flags):
+                        yield position, block
 
 
-def _flagged(block: np.ndarray, flags: Sequence[tuple[int, bool]]) -> np.ndarray:
-    if not flags:
-        return block
-    return block.compress(np.all([(block[feature] == 1) == is_set for feature, is_set in flags], axis=0), axis=1)
+def _flagged(rows: np.ndarray, flags: Sequence[tuple[int, bool]]) -> Iterator[np.ndarray]:
+    """The rows that agree with all flags, in blocks."""
+    members = np.flatnonzero(np.all([(rows[feature] == 1) == is_set for feature, is_set in flags], axis=0))
+    return (rows.take(piece[0], axis=1, mode="clip") for piece in _cut(members[None], len(rows)))
 
 
-def _join_small_blocks(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _join_small_blocks(blocks: Iterable[np.ndarray], least_values: int) -> Iterator[np.ndarray]:
     held, size = [], 0
     for block in blocks:
         held.append(block)
         size += block.size
-        if 2 * size >= BLOCK_VALUES:
+        if size >= least_values:
             yield block if len(held) == 1 else np.hstack(held)
             held, size = [], 0
     if size:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lockstep.models.fitter import Split
+from lockstep.models.fitter import Request, Split
 from lockstep.models.packed import Flags, Narrowed
-from lockstep.models.scorer import CohortScorer
+from lockstep.models.scorer import CohortScorer, Wanted
 from lockstep.operators.cohorts import usable_cohorts
 from lockstep.operators.search import Climb, first_best, run_together
 from lockstep.operators.subsets import Subset, SubsetSpace
@@ -101,7 +101,7 @@ class _Grower:
             return []
         self._climb([root])
         if root.holdout.test:
-            (root.loss,) = self._scorer.score([(root.holdout, root.variables)])
+            (root.loss,) = self._score([(root.holdout, root.variables)], like=[root])
         return [root]
 
     def children(self, level: Sequence[_Node]) -> list[_Node]:
@@ -113,7 +113,7 @@ class _Grower:
         self._climb(sides)
         own = [(side.holdout, side.variables) for side in sides]
         inherited = [(Split(s.parent.holdout.train, s.holdout.test_groups), s.parent.variables) for s in sides]
-        losses = self._scorer.score(own + inherited)
+        losses = self._score(own + inherited, like=[*sides, *(side.parent for side in sides)])
         for side, loss, parent_loss in zip(sides, losses, losses[len(sides) :]):
             side.loss, side.parent_loss = loss, parent_loss
         for cut in cuts:
@@ -150,7 +150,7 @@ class _Grower:
         """
         sides = [side for cuts in options for cut in cuts for side in cut]
         wanted = [(side.steering, columns) for side in sides for columns in (side.variables, self._space.candidates)]
-        scores = self._scorer.score(wanted)
+        scores = self._score(wanted, like=[side.parent for side in sides for _ in range(2)])
         promise = dict(zip(sides, map(min, scores[::2], scores[1::2])))
         return [
             cuts[first_best([self._mean({side.steering: promise[side] for side in cut}) for cut in cuts])]
@@ -158,6 +158,12 @@ class _Grower:
             if cuts
         ]
 
+    def _score(self, wanted: Wanted, like: Sequence[_Node]) -> list[float]:
+        """Score each subset on its split, starting from its model in a segment with the same or more rows."""
+        known = self._scorer.fit([(node.steering, columns) for (_, columns), node in zip(wanted, like, strict=True)])
+        requests = [Request(*pair, like=fit.model if fit.converged else None) for pair, fit in zip(wanted, known)]
+        return [fit.score for fit in self._scorer.fitter.fit(requests)]
+
     def _side(self, parent: _Node, flag: str, is_set: bool) -> _Node:
         flags = (*parent.flags, (flag, is_set))
         train, test, holdout = ((Narrowed(self._cohorts[cohort], flags),) for cohort in (TRAIN, TEST, HOLDOUT))

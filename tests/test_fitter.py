@@ -8,11 +8,11 @@ import pytest
 
 from lockstep import book
 from lockstep.models import fitter as fitter_module
-from lockstep.models import newton
+from lockstep.models import newton, tasks
 from lockstep.models import packed as packed_module
 from lockstep.models.fitter import Fitter, Request, Split, UnusableCohort
 from lockstep.models.newton import NO_PENALTY, FitFailed, Penalty
-from lockstep.models.packed import PackedRows
+from lockstep.models.packed import Narrowed, PackedRows
 from lockstep.models.scorer import CohortScorer
 from lockstep.operators.cohorts import usable_cohorts
 from lockstep.operators.comparisons import compare_neighbours, estimate_neighbours
@@ -117,6 +117,40 @@ def test_models_share_passes_and_none_is_fitted_twice(packed, split):
     assert fitter.passes == passes
 
 
+def test_a_similar_model_saves_passes_and_changes_no_score(packed, split, frame):
+    (of_all_rows,) = Fitter(packed).fit([Request(Split(packed.cells()), ["a", "b"])])
+    plain, helped = Fitter(packed), Fitter(packed)
+    plain.fit([Request(split, ["a", "b"])])
+    (fit,) = helped.fit([Request(split, ["a", "b"], like=of_all_rows.model)])
+    assert helped.passes < plain.passes
+    assert fit.score == pytest.approx(true_score(frame, ["a", "b"]), abs=1e-9)
+
+
+def test_a_separable_fit_ends_alike_with_and_without_a_similar_model(packed, split):
+    (similar,) = Fitter(packed).fit([Request(split, ["a"])])
+    plain, helped = (Fitter(packed).fit([Request(split, ["a", "rare"], like=like)]) for like in (None, similar.model))
+    assert helped == plain
+
+
+def test_a_very_short_step_is_confirmed_without_a_new_hessian():
+    descent = newton.Descent(np.ones(1), 0.5, -np.ones(1), guess=np.full(1, 1e-4))
+    descent.report(5e-9, descent.trial, np.eye(1))
+    assert not descent.done and not descent.needs_hessian
+    descent.report(0.0, descent.trial, None)
+    assert descent.converged and descent.weights == pytest.approx([0], abs=1e-15)
+
+
+def test_the_flagged_parts_of_a_cell_share_one_expansion(packed, split, frame, monkeypatch):
+    (cell,), expand, calls = split.train, tasks._expand, []
+    sides = packed.narrow([Narrowed(cell, (("rare", is_set),)) for is_set in (False, True)])
+    parts = packed.parts(sides)
+    blocks = packed._blocks.where(packed._blocks.key == parts[0].cell).toArrow()
+    monkeypatch.setattr(tasks, "_expand", lambda *stored: calls.append(stored) or expand(*stored))
+    list(tasks.part_moments(len(packed.features) + 2, parts, blocks.to_batches()))
+    assert len(calls) == len(blocks)
+    assert [packed.count([side]) for side in sides] == [2000 - frame.rare.sum(), frame.rare.sum()]
+
+
 def test_a_merge_tree_and_a_full_pass_change_no_result(spark, frame, monkeypatch):
     monkeypatch.setattr(packed_module, "FAN_IN", 2)
     monkeypatch.setattr(packed_module, "MOST_FETCHED", 2)
