@@ -13,6 +13,7 @@ from lockstep.models.logistic import LogisticModel
 from lockstep.models.newton import Penalty
 from lockstep.models.packed import PackedRows
 from lockstep.operators.cohorts import usable_cohorts
+from lockstep.session import setting, small_splits
 from lockstep.study import TEST, TRAIN, Study
 
 # Log-odds within this bound give probabilities strictly between 0 and 1 in double precision.
@@ -67,11 +68,13 @@ def forest_corrected_predictions(
     )
     tasks = max(least_tasks, math.ceil(n_rows / rows_per_task))
     residuals = assembler.transform(_working_residuals(train, study, linear.model, tasks))
-    residuals = residuals.select("features", "residual", "curvature").persist()
-    try:
-        forest = learner.fit(residuals)
-    finally:
-        residuals.unpersist()
+    # Counting copies holds all of a task's distinct rows in memory, both before the shuffle and after it.
+    with small_splits(source.sparkSession), setting(source.sparkSession, "spark.sql.shuffle.partitions", tasks):
+        residuals = residuals.select("features", "residual", "curvature").persist()
+        try:
+            forest = learner.fit(residuals)
+        finally:
+            residuals.unpersist()
 
     log_odds = linear.model.log_odds() + F.col("correction")
     bounded = F.greatest(F.least(log_odds, F.lit(LARGEST_LOG_ODDS)), F.lit(-LARGEST_LOG_ODDS))
