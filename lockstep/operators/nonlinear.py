@@ -22,6 +22,8 @@ LARGEST_LOG_ODDS = 30.0
 LEAST_CURVATURE = 0.01
 # The linear part is shrunk as if this many rows per column showed no effect.
 PRIOR_ROWS = 40
+# The last digits of a fit depend on the order of the rows, and would decide between equally good splits of a tree.
+STABLE_DIGITS = 9
 
 
 def forest_corrected_predictions(
@@ -53,6 +55,7 @@ def forest_corrected_predictions(
             return test.withColumn("probability", F.lit(None).cast("double")).where(F.lit(False))
         n_rows = packed.count(cells)
         (linear,) = Fitter(packed).fit([Request(Split(cells), study.candidates, Penalty(PRIOR_ROWS / 4 / n_rows))])
+    model = _rounded(linear.model)
 
     assembler = VectorAssembler(inputCols=list(study.candidates), outputCol="features")
     learner = RandomForestRegressor(
@@ -67,7 +70,7 @@ def forest_corrected_predictions(
         seed=seed,
     )
     tasks = max(least_tasks, math.ceil(n_rows / rows_per_task))
-    residuals = assembler.transform(_working_residuals(train, study, linear.model, tasks))
+    residuals = assembler.transform(_working_residuals(train, study, model, tasks))
     # Counting copies holds all of a task's distinct rows in memory, both before the shuffle and after it.
     with small_splits(source.sparkSession), setting(source.sparkSession, "spark.sql.shuffle.partitions", tasks):
         residuals = residuals.select("features", "residual", "curvature").persist()
@@ -76,11 +79,16 @@ def forest_corrected_predictions(
         finally:
             residuals.unpersist()
 
-    log_odds = linear.model.log_odds() + F.col("correction")
+    log_odds = model.log_odds() + F.col("correction")
     bounded = F.greatest(F.least(log_odds, F.lit(LARGEST_LOG_ODDS)), F.lit(-LARGEST_LOG_ODDS))
     return forest.transform(assembler.transform(test)).select(*test.columns, sigmoid(bounded).alias("probability"))
 
 
+def _rounded(model: LogisticModel) -> LogisticModel:
+    *weights, intercept = (float(f"{weight:.{STABLE_DIGITS}g}") for _, weight in model.terms())
+    return LogisticModel(intercept, dict(zip(model.weights, weights)))
+
+
 def _working_residuals(train: DataFrame, study: Study, model: LogisticModel, tasks: int) -> DataFrame:
     """Each distinct row of candidates, with the change of log-odds that its labels ask for and its weight.
 
