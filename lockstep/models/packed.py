@@ -17,14 +17,14 @@ from lockstep.functions.values import as_vector, quoted
 from lockstep.models import tasks
 from lockstep.models.logistic import LogisticModel
 from lockstep.models.moments import Moments
-from lockstep.session import setting
+from lockstep.session import setting, small_splits
 
 # Partial results are merged in a tree, this many to a task, until few enough are left to be fetched.
-FAN_IN = 64
+FAN_IN = 32
 MOST_FETCHED = 16
 # A task needs some numbers to be worth starting, and its blocks should fit in memory with ease.
 LEAST_TASK_VALUES = 400_000
-MOST_TASK_VALUES = 64_000_000
+MOST_TASK_VALUES = 24_000_000
 
 _WEIGHT = "_row_weight"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -73,7 +73,7 @@ class PackedRows:
         self._caches = [packed.persist()] if keep else []
         self._blocks = packed.where("is_block").drop("is_block")
         try:
-            with setting(rows.sparkSession, _BATCH_BYTES, _UNMEASURED):
+            with small_splits(rows.sparkSession), setting(rows.sparkSession, _BATCH_BYTES, _UNMEASURED):
                 self._partitions = packed.rdd.getNumPartitions()
                 found = self._gather(packed.where("NOT is_block").drop("is_block"), tasks.merge_moments)
             sizes = found.pop(tasks.PARTITION_SIZES, None)
@@ -179,5 +179,7 @@ class PackedRows:
         values, cores = rows * self._width, self._blocks.sparkSession.sparkContext.defaultParallelism
         wanted = math.ceil(max(min(cores, values / LEAST_TASK_VALUES), values / MOST_TASK_VALUES))
         if self._partitions > 2 * wanted or largest > 2.5 * rows / wanted:
+            # A last wave of fewer tasks than cores would leave the others idle in every pass.
+            wanted += -wanted % min(cores, wanted)
             self._blocks, self._partitions = self._blocks.repartition(wanted).persist(), wanted
             self._caches.append(self._blocks)
