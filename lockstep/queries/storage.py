@@ -9,6 +9,7 @@ from lockstep import book
 from lockstep.operators.cohorts import complete_cohorts
 from lockstep.operators.features import require_dates
 from lockstep.queries import sql_fragments as sql
+from lockstep.session import small_splits
 from lockstep.sources.folders import WorkFolder
 from lockstep.sources.results import ERROR_SCHEMA, ResultStore
 from lockstep.sources.small import small_table
@@ -82,7 +83,7 @@ def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     study, report = book.ADJUSTABLE, []
     rows = complete_cohorts(read_observations(spark, data_dir), study)
     first_load = loaded_before(_FIRST_LOAD_ENDS)
-    with StagingArea(spark, "adjustable") as area:
+    with StagingArea(spark, "adjustable") as area, small_splits(spark):
         area.stage(rows.where(first_load).select("cohort", *study.columns), list(study.periods))
         for cohort in study.periods:
             spark.catalog.cacheTable(area.tables[cohort])
