@@ -93,6 +93,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each entry, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._file_system.listStatus(self._hadoop_path)}
+
     def names(self) -> list[str]:
         """What the folder holds, sorted."""
         if not self.exists():

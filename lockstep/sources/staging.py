@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.values import on_days, quoted, text_literal
 from lockstep.session import concurrently, setting, small_splits
 from lockstep.sources.folders import Folder, Journal, WorkFolder
+from lockstep.sources.splits import split_row_groups
 from lockstep.study import Period
 
 log = logging.getLogger(__name__)
@@ -108,7 +109,7 @@ class StagingArea(StagedCohorts):
 
         The source is read once. Staging a cohort again replaces its content.
         """
-        rows = self._dated(rows).where(F.col("cohort").isin(*cohorts)).persist()
+        rows = split_row_groups(self._dated(rows).where(F.col("cohort").isin(*cohorts))).persist()
         try:
             days = {cohort: {} for cohort in cohorts}
             with small_splits(self.spark):
