@@ -18,6 +18,7 @@ from lockstep.models import tasks
 from lockstep.models.logistic import LogisticModel
 from lockstep.models.moments import Moments
 from lockstep.session import setting, small_splits
+from lockstep.sources.splits import split_row_groups
 
 # Partial results are merged in a tree, this many to a task, until few enough are left to be fetched.
 FAN_IN = 32
@@ -69,7 +70,8 @@ class PackedRows:
         self._width = len(self.features) + 2
         weighted = rows.withColumn(_WEIGHT, F.col(weight) if weight else F.lit(1.0))
         flat = weighted.select(*map(quoted, by), as_vector([*self.features, label, _WEIGHT]).alias("_values"))
-        packed = flat.mapInArrow(partial(tasks.pack, keep), tasks.PACKED_SCHEMA)
+        as_read = flat.mapInArrow(partial(tasks.pack, keep), tasks.PACKED_SCHEMA)
+        packed = split_row_groups(as_read) if keep else as_read
         self._caches = [packed.persist()] if keep else []
         self._blocks = packed.where("is_block").drop("is_block")
         try:
@@ -81,7 +83,8 @@ class PackedRows:
             self._moments = {cell: Moments.from_vector(found[part.cell]) for cell, part in self._parts.items()}
             self._cells = tuple(self._parts)
             if keep and found:
-                self._resize(largest=Moments.from_vector(sizes).high[0])
+                even_share = self.count(self._cells) / self._partitions
+                self._resize(largest=Moments.from_vector(sizes).high[0] if packed is as_read else even_share)
         except BaseException:
             self.close()
             raise
