@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +110,9 @@ class StagingArea(StagedCohorts):
 
         The source is read once. Staging a cohort again replaces its content.
         """
-        rows = split_row_groups(self._dated(rows).where(F.col("cohort").isin(*cohorts))).persist()
+        rows = split_row_groups(self._dated(rows).where(F.col("cohort").isin(*cohorts)))
+        # This level is serialised, and so compressed. The default keeps eight bytes for every double, even for a flag.
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = {cohort: {} for cohort in cohorts}
             with small_splits(self.spark):
